@@ -121,11 +121,15 @@ def movies_with_stored_ratings(target: Target) -> DataFrame:
     return counted.select(*MOVIE_COLUMNS, "stored_ratings").fillna(0, ["stored_ratings"])
 
 
-def first_load(films: DataFrame, ratings: DataFrame, target: Target) -> list[LoadReport]:
+def first_load(
+    films: DataFrame, ratings: DataFrame, target: Target, rejects: DataFrame | None = None
+) -> list[LoadReport]:
     """Create movies, with lists as JSON text, and append the ratings; refuse if movies exists."""
     with target.transaction() as changes:
         changes.create("movies", nested_as_json(movies.published(films)))
         changes.append("ratings", ratings)
+        if rejects is not None:
+            changes.append("quarantine", rejects)
     return changes.reports
 
 

@@ -1,6 +1,6 @@
 """Suggesting record keys that mean the same, to extend the hand-made list of synonyms.
 
-A key is described by four sets: the trigrams of its name, its distinct values, the common shapes
+A key is described by four sets: the trigrams of its name, its distinct values, the shapes
 of those values, and the records it occurs in. Synonyms have like names or like values, and they
 stand in for each other, so they share fewer records than chance would give them.
 """
@@ -16,7 +16,7 @@ from filmloom.operators.skew import lookup_join
 from filmloom.workspace import materialize
 
 MIN_SCORE = 0.4
-COMMON_SHAPE_SHARE = 0.02
+SHAPE_PORTIONS = 50
 
 _FACETS = ("name", "value", "shape", "record")
 
@@ -41,14 +41,18 @@ def _features(cells: DataFrame) -> DataFrame:
     values = values.filter("value != ''")
     shapes = values.groupBy("key_name", _shape(F.col("value")).alias("shape")).count()
     totals = values.groupBy("key_name").agg(F.count("*").alias("total"))
-    common_shapes = lookup_join(shapes, totals, "key_name", spread_by=["shape"]).filter(
-        F.col("count") >= F.col("total") * COMMON_SHAPE_SHARE
+    # A shape is a member once per portion of the key's values, so that frequent ones weigh more.
+    portions = F.round(F.col("count") / F.col("total") * SHAPE_PORTIONS).cast("int")
+    weighted_shapes = (
+        lookup_join(shapes, totals, "key_name", spread_by=["shape"])
+        .select("key_name", F.posexplode(F.array_repeat("shape", portions)))
+        .selectExpr("key_name", "struct(col, pos) AS shape")
     )
     keys = cells.select("key_name").distinct()
     sets = {
         "name": keys.withColumn("name", F.explode(_name_trigrams(F.col("key_name")))),
         "value": values,
-        "shape": common_shapes,
+        "shape": weighted_shapes,
         "record": cells.withColumnRenamed("record_no", "record"),
     }
     members = [
@@ -68,6 +72,7 @@ def _target_of(key: str, synonyms: Synonyms) -> Column:
 def suggest_synonyms(parsed: DataFrame, known: Synonyms, min_score: float = MIN_SCORE) -> DataFrame:
     """Pairs of keys that score at least ``min_score`` out of 1, with the evidence for each.
 
+    Pass records of one kind: keys of different kinds never meet, and so would look like synonyms.
     ``already_merged`` marks the pairs that the ``known`` synonyms cover.
     """
     cells = materialize(explode_cells(parsed, ["record_no"]))

@@ -1,6 +1,8 @@
 """What each exact query returns, stated independently in DuckDB SQL, one file per result.
 
-A file may read other results by naming them in a line ``-- uses: a, b``.
+The SQL is written to be obviously right, not to scale; the tests compare the queries with it.
+A file reads other results by naming them in a line ``-- uses: a, b``. It may also write
+``{{name}}`` to compute that result afresh from the table names in scope at that place.
 """
 
 import re
@@ -19,11 +21,11 @@ def _gather(name: str, steps: dict[str, str]) -> dict[str, str]:
         for used in re.findall(r"^-- uses: (.+)$", text, flags=re.MULTILINE):
             for other in used.split(", "):
                 _gather(other, steps)
-        steps[name] = text
+        steps[name] = re.sub(r"\{\{(\w+)\}\}", lambda nested: definition(nested[1]), text)
     return steps
 
 
 def definition(name: str) -> str:
     """One statement that computes the named result from views of the source tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{sql})" for step, sql in _gather(name, {}).items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    steps = [f"{step} AS MATERIALIZED (\n{sql})" for step, sql in _gather(name, {}).items()]
+    return f"WITH {', '.join(steps)}\nSELECT * FROM {name}"

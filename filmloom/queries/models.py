@@ -61,5 +61,5 @@ def score_source_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_synonym_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of record keys that probably mean the same."""
-    return suggest_synonyms(FilmData(spark, data_dir).records.rows, SYNONYMS)
+    """Pairs of keys in the film records that probably mean the same."""
+    return suggest_synonyms(FilmData(spark, data_dir).film_records, SYNONYMS)

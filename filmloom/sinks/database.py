@@ -73,7 +73,7 @@ class DatabaseLoad:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, creating the table if it is missing."""
-        rows = self._fitted(name, rows)
+        rows = materialize(self._fitted(name, rows))
         self._replaced.pop(name, None)
         self._load(name, rows, "append", rows_kept=self._database.row_count(name))
 
@@ -104,7 +104,11 @@ class DatabaseLoad:
             raise SchemaError(f"types do not fit table {name}: {error}") from error
 
     def _load(self, name: str, rows: DataFrame, mode: str, rows_kept: int) -> None:
-        report = timed_load(name, rows, lambda df: self._save(name, df, mode))
+        def write() -> int:
+            self._save(name, rows, mode)
+            return rows.count()
+
+        report = timed_load(name, write)
         # A task that is lost just after its commit runs again and inserts its rows twice.
         surplus = self._database.row_count(name) - rows_kept - report.rows_loaded
         if surplus:

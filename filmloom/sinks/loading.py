@@ -1,11 +1,11 @@
-"""What the two kinds of target share: load reports and the checks made before a write."""
+"""What the two kinds of target share: load reports, and scalar forms of nested columns."""
 
 import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -24,12 +24,10 @@ class LoadReport:
     seconds: float
 
 
-def timed_load(table: str, rows: DataFrame, write: Callable[[DataFrame], None]) -> LoadReport:
-    """Run ``write`` on the rows, counting them as they pass, and log the report."""
-    counter = Observation()
+def timed_load(table: str, write: Callable[[], int]) -> LoadReport:
+    """Run ``write``, which returns its number of rows, and log the report."""
     started = time.monotonic()
-    write(rows.observe(counter, F.count("*").alias("rows")))
-    report = LoadReport(table, counter.get["rows"], time.monotonic() - started)
+    report = LoadReport(table, write(), time.monotonic() - started)
     log.info("loaded %d rows into %s in %.1f s", report.rows_loaded, table, report.seconds)
     return report
 

@@ -8,13 +8,14 @@ A merge writes only the changed rows, as a layer that hides the same keys in the
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.filesystem import Location
@@ -26,6 +27,8 @@ from filmloom.workspace import side_by_side
 
 MAX_LAYERS = 8
 
+_SUBFOLDER = re.compile(r"\d{12}-[0-9a-f]{32}")
+
 
 @dataclass
 class _Layer:
@@ -73,10 +76,12 @@ class Snapshot:
     def unused_folders(self) -> list[str]:
         """Subfolders that are superseded or were never published, for a retention job to remove."""
         unused = []
-        for name, table in self._tables.items():
-            used = {folder for layer in table.layers for folder in (*layer.folders, layer.hides)}
+        for name in Location(self._spark, self._root).child_names():
+            layers = self._tables[name].layers if self.has_table(name) else []
+            used = {folder for layer in layers for folder in (*layer.folders, layer.hides)}
             found = Location(self._spark, f"{self._root}/{name}").child_names()
-            unused += [f"{self._root}/{name}/{folder}" for folder in found if folder not in used]
+            ours = [folder for folder in found if _SUBFOLDER.fullmatch(folder)]
+            unused += [f"{self._root}/{name}/{folder}" for folder in ours if folder not in used]
         return unused
 
     def _commit_file(self, commit_no: int) -> Location:
@@ -195,9 +200,14 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, label: str | None = None) -> str:
         folder = f"{self._commit_no + 1:012d}-{uuid.uuid4().hex}"
-        path = f"{self._root}/{name}/{folder}"
-        write = self._start(timed_load, label or name, rows, lambda df: df.write.parquet(path))
-        self._writes.append((folder, write))
+
+        def write() -> int:
+            counter = Observation()
+            counted = rows.observe(counter, F.count("*").alias("rows"))
+            counted.write.parquet(f"{self._root}/{name}/{folder}")
+            return counter.get["rows"]
+
+        self._writes.append((folder, self._start(timed_load, label or name, write)))
         return folder
 
     def _add_layer(self, name: str, keys: Sequence[str], layer: _Layer) -> None:
