@@ -31,16 +31,17 @@ def open_target(spark: SparkSession, address: str) -> film_database.Target:
 def refresh(args: argparse.Namespace) -> None:
     """Replace the rows of movies, ratings and movies_with_ratings from three source files."""
     target = open_target(build_session(), args.target)
-    film_database.refresh(args.wiki, args.metadata, args.ratings, target, json_lines=args.json_lines)
+    paths = args.wiki, args.metadata, args.ratings
+    film_database.refresh(*paths, target, json_lines=args.json_lines)
 
 
 def first_load(args: argparse.Namespace) -> None:
     """Create movies and append the ratings from three source files; fail if movies exists."""
     target = open_target(build_session(), args.target)
-    sources = film_database.SourceFiles(
+    files = film_database.SourceFiles(
         target.spark, args.wiki, args.metadata, args.ratings, json_lines=args.json_lines
     )
-    reports = film_database.first_load(sources.movies(), sources.ratings(), target, sources.rejects())
+    reports = film_database.first_load(files.movies(), files.ratings(), target, files.rejects())
     film_database.verify_load(target, reports).show()
 
 

@@ -15,32 +15,28 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
-def null_if_missing(text: Column, tokens: Sequence[str] = ()) -> Column:
+def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Null in place of empty text and of the given tokens."""
     return F.when(~text.isin("", *tokens), text)
 
 
 @dataclass(frozen=True)
 class TextType:
-    """An SQL type and the only spelling accepted for it, surrounding spaces aside."""
+    """An SQL type, the only spelling accepted for it, and an SQL condition on the cast value."""
 
     sql_type: str
     pattern: str
+    value_check: str = "true"
 
-    def fits(self, text: Column) -> Column:
-        """Whether the text converts to this type; null for null."""
-        spelled_right = text.rlike(rf"\A *(?:{self.pattern}) *\z")
-        if self.sql_type == "double":
-            return spelled_right & is_finite(text.try_cast("double"))
-        if self.sql_type == "date":
-            return F.when(spelled_right, text.try_cast("date").isNotNull()).otherwise(spelled_right)
-        return spelled_right
+    def fits(self, column: str) -> Column:
+        """Whether the column's text converts, surrounding spaces aside; null for null."""
+        check = self.value_check.format(f"try_cast(`{column}` AS {self.sql_type})")
+        spelled_right = rf"`{column}` RLIKE r'\A *(?:{self.pattern}) *\z'"
+        return F.expr(f"{spelled_right} AND (`{column}` IS NULL OR {check})")
 
-    def convert(self, text: Column) -> Column:
-        """The typed value, or null if the text does not fit."""
-        return F.when(self.fits(text), text.try_cast(self.sql_type))
 
-
-WHOLE = TextType("bigint", r"[+-]?\d{1,18}")
-DECIMAL = TextType("double", r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
-ISO_DATE = TextType("date", r"(?!0000)\d{4}-\d\d-\d\d")
+WHOLE = TextType("bigint", r"[+-]?\d{1,18}+")
+DECIMAL = TextType(
+    "double", r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?", "abs({}) < double('Infinity')"
+)
+ISO_DATE = TextType("date", r"(?!0000)\d{4}-\d\d-\d\d", "{} IS NOT NULL")

@@ -42,8 +42,9 @@ def calendar_date(date_text: Column) -> Column:
     day = F.regexp_substr(date_text, F.lit("[0-9]+(?=,)"))
     spelled = F.concat_ws("-", F.substring(date_text, -4, 4), month, day)
     numeric = F.regexp_replace(date_text, "(?s)^(.{4}).(..).(..)", "$1-$2-$3")
-    date = F.when(month > 0, spelled).otherwise(numeric).try_cast("date")
-    return F.when(F.year(date) >= 1, date)
+    in_year_zero = date_text.rlike("(?s)^0000|^[A-Z].*0000$")
+    iso = F.when(in_year_zero, None).when(date_text.rlike("^[A-Z]"), spelled).otherwise(numeric)
+    return iso.try_cast("date")
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmloom.functions.patterns import TextFormat
+from filmloom.functions.patterns import TextFormat, captured
 
 # A running time: hours with optional minutes ("1 hr 42"), or minutes alone ("102 min").
 DURATION = TextFormat("DURATION", r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m")
@@ -19,7 +19,7 @@ DURATION_PARTS = ("hours_part", "extra_minutes", "plain_minutes")
 def duration_parts(text: Column) -> dict[str, Column]:
     """The three numbers of the first duration in the text, by name; null where one is unused."""
     return {
-        name: F.regexp_extract(text, DURATION.regex, group).try_cast("double")
+        name: captured(text, DURATION.regex, group).try_cast("double")
         for group, name in enumerate(DURATION_PARTS, start=1)
     }
 

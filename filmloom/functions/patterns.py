@@ -41,3 +41,11 @@ def matches_any(text: Column, formats: Sequence[TextFormat]) -> Column:
 def first_match(text: Column, formats: Sequence[TextFormat]) -> Column:
     """The leftmost match of any format, the first listed winning a tie; null without one."""
     return F.regexp_substr(text, F.lit(_alternatives(formats)))
+
+
+def captured(text: Column, regex: str, group: int = 1) -> Column:
+    """A group of the first match, or null where Spark would give empty text.
+
+    That matters before a cast: try_cast turns empty text into null by way of a costly exception.
+    """
+    return F.nullif(F.regexp_extract(text, regex, group), F.lit(""))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.casts import MISSING_TOKENS
 from filmloom.operators.checked import Checked
-from filmloom.operators.profile import union_all
+from filmloom.operators.reshape import labelled_union
 from filmloom.plans import deliveries, movies, wiki
 from filmloom.plans.metadata import check_metadata
 from filmloom.schemas import METADATA_COLUMNS, MOVIE_COLUMNS
@@ -26,17 +26,12 @@ Target = Warehouse | Database
 
 def quarantine(**stages: Checked) -> DataFrame:
     """The rejects of several stages as one table, each with its stage and its place as JSON."""
-    return union_all(
-        *(
-            checked.rejects.select(
-                F.lit(stage).alias("stage"),
-                F.to_json(F.struct(*checked.place)).alias("place"),
-                "problem",
-                "raw_text",
-            )
-            for stage, checked in stages.items()
-        )
-    )
+
+    def uniform(checked: Checked) -> DataFrame:
+        place = F.to_json(F.struct(*checked.place)).alias("place")
+        return checked.rejects.select(place, "problem", "raw_text")
+
+    return labelled_union("stage", {stage: uniform(checked) for stage, checked in stages.items()})
 
 
 def _read_json_arrays(spark: SparkSession, path: str) -> Checked:
@@ -135,19 +130,16 @@ def first_load(
 
 def verify_load(target: Target, reports: Sequence[LoadReport]) -> DataFrame:
     """Set the rows loaded into movies and ratings beside the rows and films read back."""
-    film_column = {"movies": "kaggle_id", "ratings": "movie_id"}
-    return union_all(
-        *(
-            target.read(report.table_name).agg(
-                F.lit(report.table_name).alias("table_name"),
-                F.lit(report.rows_loaded).cast("bigint").alias("rows_loaded"),
-                F.count("*").alias("rows_stored"),
-                F.count_distinct(film_column[report.table_name]).alias("n_films"),
-            )
-            for report in reports
-            if report.table_name in film_column
+    loaded = {report.table_name: report.rows_loaded for report in reports}
+    checks = {
+        table: target.read(table).agg(
+            F.lit(loaded[table]).cast("bigint").alias("rows_loaded"),
+            F.count("*").alias("rows_stored"),
+            F.count_distinct(film_id).alias("n_films"),
         )
-    )
+        for table, film_id in (("movies", "kaggle_id"), ("ratings", "movie_id"))
+    }
+    return labelled_union("table_name", checks)
 
 
 def build_from_deliveries(

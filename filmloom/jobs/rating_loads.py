@@ -7,7 +7,7 @@ stops has either happened or not, and running it again never loses or doubles a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.profile import union_all
+from filmloom.operators.reshape import labelled_union
 from filmloom.schemas import RATINGS
 from filmloom.sinks.loading import LoadReport
 from filmloom.sinks.warehouse import Snapshot, Warehouse
@@ -54,9 +54,8 @@ def append_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 def growth_by_film(before: DataFrame, added: DataFrame, after: DataFrame) -> DataFrame:
     """Per movie_id, its rows before an append, in it and after it."""
     stages = {"rows_before": before, "rows_added": added, "rows_after": after}
-    tagged = [df.select("movie_id", F.lit(name).alias("stage")) for name, df in stages.items()]
     counts = [F.count_if(F.col("stage") == name).alias(name) for name in stages]
-    return union_all(*tagged).groupBy("movie_id").agg(*counts)
+    return labelled_union("stage", stages).groupBy("movie_id").agg(*counts)
 
 
 def table_summary(ratings: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def _store_with_key_names(
 
 
 def store_wide_table(parsed: DataFrame, warehouse: Warehouse) -> list[LoadReport]:
-    """Store ``wiki_wide``: one row per record and one variant column per key that any record has."""
+    """Store ``wiki_wide``: one row per record and a variant column for every key in use."""
     columns = records.name_columns(records.discover_keys(parsed), taken=["record_no"])
     table = records.records_to_table(parsed.select("record_no", "record"), columns)
     with warehouse.transaction() as changes:

@@ -5,8 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.operators.skew import cluster_by, hot_keys
 from filmloom.plans.ratings import PAIR, latest
-from filmloom.workspace import materialize
+from filmloom.workspace import materialize, stage
 
 TEST_EVERY = 5
 ACTIVE_USER_FILMS = 5
@@ -27,9 +28,10 @@ def film_split(is_known: Column) -> Column:
 
 def hold_out_last_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the current ratings into those to train on and each active user's most recent one."""
-    current = materialize(latest(ratings))
+    hot_users = hot_keys(ratings, "user_id")
+    current = materialize(cluster_by(latest(ratings), "user_id", ["movie_id"], hot_users))
     last = F.max(F.struct("epoch_seconds", "movie_id", "rating")).alias("last")
-    held_out = materialize(
+    held_out = stage(
         current.groupBy("user_id")
         .agg(last, F.count("*").alias("n_films"))
         .filter(F.col("n_films") >= ACTIVE_USER_FILMS)

@@ -54,6 +54,6 @@ def cluster_films(ratings: DataFrame, k: int = 5, min_ratings: int = 20) -> Data
 
     labels = F.lit([cluster.cluster for cluster in clusters]).cast("array<int>")
     centres = F.lit([cluster.centre for cluster in clusters]).cast("array<array<double>>")
-    numbered = assigned.withColumn("cluster_no", F.array_position(labels, F.col("cluster")).cast("int"))
-    distance = _distance_to(F.get(centres, F.col("cluster_no") - 1))
-    return numbered.select("movie_id", "n_ratings", "cluster_no", distance.alias("centre_distance"))
+    number = F.array_position(labels, F.col("cluster")).cast("int")
+    distance = _distance_to(F.get(centres, number - 1)).alias("centre_distance")
+    return assigned.select("movie_id", "n_ratings", number.alias("cluster_no"), distance)

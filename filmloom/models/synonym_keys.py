@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.money import strip_citations
 from filmloom.operators.overlap import overlapping_pairs
-from filmloom.operators.profile import union_all
 from filmloom.operators.records import Synonyms, explode_cells
+from filmloom.operators.reshape import union_all
 from filmloom.operators.skew import lookup_join
 from filmloom.workspace import materialize
 
 MIN_SCORE = 0.4
 SHAPE_PORTIONS = 50
 
-_FACETS = ("name", "value", "shape", "record")
-
 
 def _name_trigrams(key: Column) -> Column:
     """Ignoring case, spacing, punctuation and the "by" and "(s)" that many keys end in."""

@@ -40,22 +40,23 @@ class Checked:
             raise BadInputError(f"{where}: {reject.problem}")
 
 
-def _failure(text: Column, text_type: TextType, required: bool) -> Column:
-    """Why the text does not convert, 'missing' or 'malformed'; null if it does."""
-    malformed = F.when(~text_type.fits(text), "malformed")
-    return F.when(text != "", malformed).otherwise("missing" if required else None)
+def _failure(column: str, text_type: TextType, required: bool, suffix: str = "") -> Column:
+    """Why the column's text does not convert, 'missing' or 'malformed'; null if it does."""
+    is_empty = F.expr(f"coalesce(`{column}`, '') = ''")
+    if_empty = F.when(is_empty, f"missing{suffix}" if required else None)
+    return if_empty.when(~text_type.fits(column), f"malformed{suffix}")
 
 
 def convert_columns(
     df: DataFrame, place: str, types: Mapping[str, TextType], required: Collection[str] = ()
 ) -> Checked:
     """Give text columns their types. A row is bad if a value is malformed or required and empty."""
-    failures = [
-        F.concat(_failure(F.col(name), text_type, name in required), F.lit(f" {name}"))
-        for name, text_type in types.items()
-    ]
+    failures = [_failure(name, kind, name in required, f" {name}") for name, kind in types.items()]
     verdict = {"problem": F.coalesce(*failures), "raw_text": F.to_json(F.struct("*"))}
-    values = {name: F.col(name).try_cast(text_type.sql_type) for name, text_type in types.items()}
+    values = {
+        name: F.expr(f"IF(`{name}` = '', NULL, try_cast(`{name}` AS {kind.sql_type}))")
+        for name, kind in types.items()
+    }
     return Checked(df.withColumns(verdict | values), [place])
 
 
@@ -67,7 +68,7 @@ def conversion_failures(
         F.struct(
             F.lit(name).alias("column_name"),
             F.col(name).alias("raw_text"),
-            _failure(F.col(name), text_type, name in required).alias("reason"),
+            _failure(name, text_type, name in required).alias("reason"),
         )
         for name, text_type in types.items()
     ]

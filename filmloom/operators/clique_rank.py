@@ -20,9 +20,10 @@ def clique_pagerank(cliques: DataFrame, iterations: int = 10, damping: float = 0
 
     ``cliques`` has one array column, ``members``. Sharing several cliques is one partnership.
     """
-    different = cliques.select(F.sort_array(F.array_distinct("members")).alias("members")).distinct()
     seats = materialize(
-        different.filter(F.size("members") > 1)
+        cliques.select(F.sort_array(F.array_distinct("members")).alias("members"))
+        .filter(F.size("members") > 1)
+        .distinct()
         .withColumn("group", F.monotonically_increasing_id())
         .select("group", F.explode("members").alias("item"))
     )
@@ -47,9 +48,9 @@ def clique_pagerank(cliques: DataFrame, iterations: int = 10, damping: float = 0
         if done % _PASSES_PER_STAGE == 0:
             state = stage(state)
 
+    # Copies share a clique, so there are never more of them than one array value held.
     ranks = state.join(nodes, "item").select("cliques", "n_partners", "rank")
-    ranked = lookup_join(members, ranks, "cliques", spread_by=["item"], hot=[])
-    return ranked.selectExpr("item AS member", "n_partners", "rank")
+    return members.join(ranks, "cliques").selectExpr("item AS member", "n_partners", "rank")
 
 
 def _weighted_links(seats: DataFrame) -> DataFrame:

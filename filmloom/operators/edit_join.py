@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.profile import union_all
+from filmloom.operators.reshape import union_all
 from filmloom.operators.skew import lookup_join
 from filmloom.workspace import stage
 
@@ -29,7 +29,8 @@ def near_matches(
     about seven times the keys of a target, so pass the smaller side first.
     """
     length = F.length("text")
-    target_widths = F.explode(F.sequence(F.greatest(length - MAX_EDITS, F.lit(0)), length + MAX_EDITS))
+    shortest = F.greatest(length - MAX_EDITS, F.lit(0))
+    target_widths = F.explode(F.sequence(shortest, length + MAX_EDITS))
     probes, targets = (
         side.select("block", "text")
         .distinct()

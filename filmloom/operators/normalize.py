@@ -1,35 +1,35 @@
 """Turning free-text columns into typed ones, and measuring how well known formats cover them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.dates import DATE_FORMATS, calendar_date
 from filmloom.functions.durations import minutes
 from filmloom.functions.money import MONEY_FORMATS, dollars
 from filmloom.functions.patterns import TextFormat, first_match, matches_any
-from filmloom.operators.profile import aggregate_rows, labelled_rows
+from filmloom.operators.reshape import aggregate_rows, labelled_rows
 
 
-def normalize_money(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add the first dollar amount in a text column: its ``amount_text`` and its value."""
-    matched = df.withColumn("amount_text", first_match(F.col(text), MONEY_FORMATS))
-    return matched.withColumn(out, dollars(F.col("amount_text")))
+@dataclass(frozen=True)
+class Reading:
+    """How to read free text: ``find`` the part that matters, then take its ``value``."""
 
+    find: Callable[[Column], Column]
+    value: Callable[[Column], Column]
 
-def normalize_dates(
-    df: DataFrame, text: str, out: str, formats: Sequence[TextFormat] = DATE_FORMATS
-) -> DataFrame:
-    """Add the first date in a text column: its ``date_text`` and the day it names."""
-    matched = df.withColumn("date_text", first_match(F.col(text), formats))
-    return matched.withColumn(out, calendar_date(F.col("date_text")))
+
+MONEY = Reading(lambda text: first_match(text, MONEY_FORMATS), dollars)
+DATE = Reading(lambda text: first_match(text, DATE_FORMATS), calendar_date)
+MINUTES = Reading(lambda text: text, minutes)
 
 
-def normalize_duration(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add the first duration in a text column, in minutes."""
-    return df.withColumn(out, minutes(F.col(text)))
+def normalize_columns(df: DataFrame, readings: Mapping[str, Reading]) -> DataFrame:
+    """Replace free-text columns by their values. Two steps, so that each text is searched once."""
+    found = df.withColumns({name: how.find(F.col(name)) for name, how in readings.items()})
+    return found.withColumns({name: how.value(F.col(name)) for name, how in readings.items()})
 
 
 @dataclass(frozen=True)

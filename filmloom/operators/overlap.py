@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from filmloom.operators.dedup import top_per_group
 from filmloom.operators.skew import hot_keys, lookup_join, parallelism
-from filmloom.workspace import materialize
+from filmloom.workspace import stage
 
 _MASK_BITS = 63
 
@@ -45,7 +45,7 @@ def overlapping_pairs(
     other_size. With ``best_per_item``, pairs may be left out that provably are not among that
     many best of their item by Jaccard similarity, ties going to the lower ``other``.
     """
-    groups = materialize(memberships.groupBy("group").agg(F.count("*").alias("degree")))
+    groups = stage(memberships.groupBy("group").agg(F.count("*").alias("degree")))
     totals = groups.agg(F.sum("degree"), F.sum(F.pow("degree", 2)), F.max("degree")).first()
     n_memberships, steps, largest = (total or 1 for total in totals)
 
@@ -55,16 +55,19 @@ def overlapping_pairs(
     if largest > giant_degree:
         by_size = groups.filter(F.col("degree") > giant_degree).orderBy(F.desc("degree"), "group")
         giants = dict(by_size.take(_MASK_BITS))
-    items = materialize(_describe_items(memberships, list(giants), min_common, best_per_item))
+    items = stage(_describe_items(memberships, list(giants), min_common, best_per_item))
     n_listed = items.filter("mask != withheld").count() if giants else 0
     steps -= sum(degree * max(degree - n_listed, 0) for degree in giants.values())
     n_blocks = max(parallelism(groups.sparkSession), math.ceil(steps / tiling.steps_per_block))
 
     hot_items = hot_keys(memberships, "item")
     members = lookup_join(memberships, items, "item", spread_by=["group"], hot=hot_items)
-    long_groups = groups.filter(F.col("degree") > tiling.list_length)
-    members = lookup_join(members, long_groups, "group", "left", spread_by=["item"])
-    in_giant, degree = F.col("group").isin(*giants), F.coalesce("degree", F.lit(1))
+    in_giant, degree = F.col("group").isin(*giants), F.lit(1)
+    if largest > tiling.list_length:
+        long_groups = stage(groups.filter(F.col("degree") > tiling.list_length))
+        hot = hot_keys(memberships, "group")
+        members = lookup_join(members, long_groups, "group", "left", spread_by=["item"], hot=hot)
+        degree = F.coalesce("degree", degree)
     n_partners = F.when(in_giant, F.least(degree, F.lit(n_listed))).otherwise(degree)
     members = members.withColumns(
         {

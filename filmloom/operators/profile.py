@@ -3,36 +3,15 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.casts import DECIMAL, ISO_DATE, WHOLE, is_finite
+from filmloom.operators.reshape import labelled_rows, values_as_text
 from filmloom.operators.running import exact_quantiles, look_back
 
 
-def union_all(*frames: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
-def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
-    """An array with one struct per entry: the entry's name under ``label``, then its fields."""
-    return F.array(
-        *(
-            F.struct(F.lit(name).alias(label), *(v.alias(k) for k, v in fields.items()))
-            for name, fields in rows.items()
-        )
-    )
-
-
-def aggregate_rows(
-    df: DataFrame, label: str, rows: Mapping[str, Mapping[str, Column]]
-) -> DataFrame:
-    """Several named rows of aggregates from a single pass; they appear even for an empty input."""
-    return df.agg(labelled_rows(label, rows).alias("rows")).select(F.inline("rows"))
-
-
 def null_profile(df: DataFrame) -> DataFrame:
     """Each column's type and its numbers of rows, missing values (null or NaN) and filled ones."""
     summaries = []
@@ -45,20 +24,6 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def values_as_text(df: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """One row per cell, as column_name and a text ``value`` that is equal when the cells are."""
-    types = dict(df.dtypes)
-
-    def text(name: str) -> Column:
-        if types[name].startswith(("array", "struct", "map")):
-            return F.to_json(name)
-        # Adding zero turns -0.0 into 0.0.
-        return (F.col(name) + 0.0 if types[name] == "double" else F.col(name)).cast("string")
-
-    cells = [part for name in columns for part in (F.lit(name), text(name))]
-    return df.select(*carry, F.stack(F.lit(len(columns)), *cells).alias("column_name", "value"))
-
-
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Each column's exact number of different values, null being one, and whether it is just 1."""
     names = df.sparkSession.range(1).select(
@@ -83,9 +48,9 @@ def infer_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name")
         .agg(
             F.count_if(value != "").alias("n_values"),
-            F.count_if(WHOLE.fits(value)).alias("n_whole"),
-            F.count_if(DECIMAL.fits(value)).alias("n_decimal"),
-            F.count_if(ISO_DATE.fits(value)).alias("n_date"),
+            F.count_if(WHOLE.fits("value")).alias("n_whole"),
+            F.count_if(DECIMAL.fits("value")).alias("n_decimal"),
+            F.count_if(ISO_DATE.fits("value")).alias("n_date"),
             F.count_if(value.isin("True", "False")).alias("n_boolean"),
         )
     )
@@ -164,7 +129,7 @@ class Grid:
 
 
 def grid_counts(df: DataFrame, label: str, grids: Mapping[str, Grid]) -> DataFrame:
-    """Count the rows on each occupied cell of several grids: scatter plots for any number of rows."""
+    """Count the rows on each occupied cell of several grids: scatter plots at any scale."""
 
     def cell(value: Column, width: float) -> Column:
         place = value / float(width)

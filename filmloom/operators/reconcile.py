@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.profile import values_as_text
+from filmloom.operators.reshape import values_as_text
 from filmloom.operators.skew import lookup_join
 
 

@@ -18,7 +18,9 @@ Synonyms = Mapping[str, Sequence[str]]
 
 def cell(*keys: str) -> Column:
     """The value of the first of these keys that the record has, even if that is JSON null."""
-    return F.coalesce(*(F.try_element_at("record", F.lit(key)) for key in keys))
+    record = F.col("record")
+    values = [record[key] for key in keys]
+    return values[0] if len(values) == 1 else F.coalesce(*values)
 
 
 def has_keys(

@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.filmloom.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
 # A key at the threshold is expected this often in the sample that looks for hot keys.
 _SIGHTINGS = 200
 # An input with fewer bytes than this per row of the threshold cannot overload a task.
-_BYTES_PER_ROW = 64
+_BYTES_PER_ROW = 40
 _SPREAD_BYTES_PER_CORE = 16 * 2**20
 _SALT = "_salt"
+_SALTS_PER_TASK = 4
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -77,10 +78,26 @@ def lookup_join(
     if not hot:
         return facts.join(table, key, how)
 
-    salts = 2 * parallelism(facts.sparkSession)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    own_salt = F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = facts.withColumn(_SALT, F.when(is_hot | F.col(key).isNull(), own_salt).otherwise(0))
-    copied = table.withColumn(_SALT, F.explode(all_salts))
+    n_salts = _SALTS_PER_TASK * parallelism(facts.sparkSession)
+    last_salt = F.when(_is_among(key, hot), n_salts - 1).otherwise(0)
+    salted = facts.withColumn(_SALT, _salt(key, hot, spread_by, n_salts))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [key, _SALT], how).drop(_SALT)
+
+
+def cluster_by(df: DataFrame, key: str, spread_by: Sequence[str], hot: Sequence) -> DataFrame:
+    """Bring each key's rows into one partition, except the hot keys', which go to all of them.
+
+    Later aggregations by the key then do nearly all their work before they shuffle.
+    """
+    n_salts = _SALTS_PER_TASK * parallelism(df.sparkSession)
+    return df.repartition(key, _salt(key, hot, spread_by, n_salts))
+
+
+def _is_among(key: str, hot: Sequence) -> Column:
+    return F.col(key).isin([value for value in hot if value is not None])
+
+
+def _salt(key: str, hot: Sequence, spread_by: Sequence[str], n_salts: int) -> Column:
+    own_salt = F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)).cast("int")
+    return F.when(_is_among(key, hot) | F.col(key).isNull(), own_salt).otherwise(0)

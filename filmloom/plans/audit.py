@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions import cells
-from filmloom.operators.profile import aggregate_rows, union_all
 from filmloom.operators.records import cell
+from filmloom.operators.reshape import aggregate_rows, union_all
 from filmloom.operators.skew import lookup_join
 from filmloom.plans import movies, wiki
 from filmloom.plans.metadata import check_metadata

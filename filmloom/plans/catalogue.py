@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmloom.functions import names, scores
 from filmloom.functions.dates import epoch_to_date
 from filmloom.operators.dedup import top_per_group
-from filmloom.operators.profile import labelled_rows
+from filmloom.operators.reshape import labelled_rows
 from filmloom.operators.running import exact_quantiles, look_back
 from filmloom.plans.ratings import score_counts, valid, valid_and_timed
 from filmloom.workspace import materialize
@@ -59,7 +59,7 @@ def film_credits(films: DataFrame, roles: Sequence[str] = CREDIT_ROLES) -> DataF
 
 
 def _score_statistics(ratings: DataFrame) -> DataFrame:
-    """Per rated film: count, mean, median, deviation and the mean damped towards the overall one."""
+    """Per rated film: count, mean, median, deviation and weighted rating."""
     overall_mean = valid(ratings).agg(F.avg("rating")).scalar()
     means = {"n_ratings": scores.number_of_scores(), "mean_rating": scores.mean_score()}
     damped_sum = scores.sum_of_scores() + overall_mean * PRIOR_RATINGS

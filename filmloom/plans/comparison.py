@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from filmloom.functions import cells
 from filmloom.operators import reconcile
-from filmloom.operators.profile import Grid, aggregate_rows, grid_counts, labelled_rows
+from filmloom.operators.profile import Grid, grid_counts
+from filmloom.operators.reshape import aggregate_rows, labelled_rows
 from filmloom.plans import movies, wiki
 
 # The seven things that both sources say about a film, as the wiki and the metadata column.

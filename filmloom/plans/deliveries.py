@@ -42,7 +42,8 @@ def validate_files(files: DataFrame, parsed: Checked) -> DataFrame:
 
 def delivered_metadata(rows: DataFrame) -> Checked:
     """Type the rows of parsed metadata files, ordered by file and then by place in the file."""
-    return check_metadata(rows.withColumn("row_no", F.struct("file_no", "file_name", "row_in_file")))
+    numbered = rows.withColumn("row_no", F.struct("file_no", "file_name", "row_in_file"))
+    return check_metadata(numbered)
 
 
 def delivered_movies(elements: DataFrame, metadata: DataFrame) -> DataFrame:

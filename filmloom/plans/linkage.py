@@ -47,7 +47,9 @@ def _members(films: DataFrame, metadata: DataFrame) -> DataFrame:
     pages = films.selectExpr(
         "record_no", "imdb_id", "coalesce('url ' || nullif(url, ''), 'record ' || record_no) AS key"
     )
-    entries = metadata.selectExpr("row_no", "imdb_id", "coalesce('id ' || id, 'row ' || row_no) AS key")
+    entries = metadata.selectExpr(
+        "row_no", "imdb_id", "coalesce('id ' || id, 'row ' || row_no) AS key"
+    )
     return pages.unionByName(entries, allowMissingColumns=True).withColumn("imdb_id", film_id)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.casts import DECIMAL, ISO_DATE, WHOLE
 from filmloom.operators.checked import Checked, conversion_failures, convert_columns
-from filmloom.operators.profile import labelled_rows, value_counts
+from filmloom.operators.profile import value_counts
+from filmloom.operators.reshape import labelled_rows
 from filmloom.schemas import METADATA_COLUMNS, require_columns
 
 COLUMN_TYPES = {

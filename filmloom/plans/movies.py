@@ -11,7 +11,7 @@ from filmloom.operators.dedup import keep_first
 from filmloom.operators.skew import lookup_join
 from filmloom.plans.ratings import score_counts
 from filmloom.schemas import MOVIE_COLUMNS
-from filmloom.workspace import materialize
+from filmloom.workspace import stage
 
 # The metadata wins every competing column, except that the wiki fills these where it has a 0.
 ZERO_FALLBACKS = {
@@ -19,6 +19,9 @@ ZERO_FALLBACKS = {
     "budget_kaggle": "budget_wiki",
     "revenue": "box_office",
 }
+# The two release dates that one film cannot lie on either side of.
+OLD_BEFORE = "1965-01-01"
+RECENT_AFTER = "1996-01-01"
 
 
 def join_sources(wiki_films: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -31,7 +34,8 @@ def join_sources(wiki_films: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def is_wrong_match() -> Column:
     """A recent page joined to an old catalogue entry: a remake that links to the original."""
-    return F.expr("release_date_wiki > DATE '1996-01-01' AND release_date_kaggle < DATE '1965-01-01'")
+    recent_page = F.col("release_date_wiki") > RECENT_AFTER
+    return recent_page & (F.col("release_date_kaggle") < OLD_BEFORE)
 
 
 def right_matches(joined: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def right_matches(joined: DataFrame) -> DataFrame:
 
 
 def reconcile_movies(joined: DataFrame) -> DataFrame:
-    """MOVIE_COLUMNS for every right match, with the ``row_no`` and ``video`` of its metadata row."""
+    """MOVIE_COLUMNS for every right match, with its metadata row's row_no and video."""
     settled = reconcile.fill_zeros(right_matches(joined), ZERO_FALLBACKS)
     winners = {c: c.removesuffix("_kaggle") for c in settled.columns if c.endswith("_kaggle")}
     named = settled.withColumnsRenamed(winners | {"url": "wikipedia_url"})
@@ -75,9 +79,12 @@ def in_whole_dollars(movies: DataFrame) -> DataFrame:
     return movies.withColumns({name: F.round(name) for name in ("budget", "revenue")})
 
 
-def refresh_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def refresh_changes(
+    stored: DataFrame, delivered: DataFrame, hot_ids: Sequence | None = None
+) -> DataFrame:
     """For each delivered imdb_id, whether it is new or changed, and in which columns."""
-    delivered = materialize(delivered)
-    affected = stored.join(delivered.select("imdb_id").distinct(), "imdb_id", "left_semi")
+    delivered = stage(published(delivered))
+    ids = delivered.select("imdb_id").distinct()
+    affected = lookup_join(stored, ids, "imdb_id", spread_by=stored.columns, hot=hot_ids)
     old, new = (in_whole_dollars(published(side)) for side in (affected, delivered))
     return reconcile.compare_versions(old, new, "imdb_id")

@@ -11,7 +11,7 @@ from filmloom.functions import scores
 from filmloom.functions.dates import epoch_to_date, epoch_to_timestamp
 from filmloom.functions.scores import SCORE_COLUMNS
 from filmloom.operators import pivot
-from filmloom.operators.profile import aggregate_rows
+from filmloom.operators.reshape import aggregate_rows
 from filmloom.operators.skew import hot_keys, lookup_join
 
 PAIR = ("user_id", "movie_id")

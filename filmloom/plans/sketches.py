@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.scores import has_both_ids
-from filmloom.operators.profile import aggregate_rows
+from filmloom.operators.reshape import aggregate_rows
 
 QUANTILE_PERCENTS = (1, 25, 50, 75, 99)
 FILM_MEASURES = ("budget", "revenue", "runtime", "popularity")
@@ -42,10 +42,8 @@ def column_quantiles(metadata: DataFrame, ratings: DataFrame) -> DataFrame:
 def distinct_raters(ratings: DataFrame) -> DataFrame:
     """Per film, and under a null movie_id for all films, the rows and the estimated raters."""
     rated = ratings.filter(has_both_ids())
-    estimates = [
-        F.count("*").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _HLL_LOG_REGISTERS)).alias("approx_users"),
-    ]
+    raters = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _HLL_LOG_REGISTERS))
+    estimates = [F.count("*").alias("n_rows"), raters.alias("approx_users")]
     per_film = rated.groupBy("movie_id").agg(*estimates)
     return per_film.unionByName(rated.agg(*estimates), allowMissingColumns=True)
 

@@ -13,7 +13,7 @@ from filmloom.functions.durations import MINUTE_FORMATS, duration_parts
 from filmloom.functions.money import MONEY_FORMATS, collapse_ranges, strip_citations
 from filmloom.operators import normalize, records
 from filmloom.operators.dedup import keep_first, keep_first_and_count
-from filmloom.operators.normalize import TextField
+from filmloom.operators.normalize import DATE, MINUTES, MONEY, TextField
 from filmloom.operators.pivot import column_labels
 from filmloom.workspace import materialize
 
@@ -84,6 +84,8 @@ FILM_COLUMNS = ("record_no", "imdb_id", *PAGE_KEYS, *FREE_TEXT_KEYS, *LIST_KEYS)
 
 MAX_NULL_PERCENT = 90
 
+_READINGS = {"box_office": MONEY, "budget": MONEY, "release_date": DATE, "running_time": MINUTES}
+
 
 def merged_cell(key: str) -> Column:
     """The record's value for a key, its synonyms taking precedence."""
@@ -138,14 +140,7 @@ def type_films(films: DataFrame) -> DataFrame:
     texts = {field: _free_text(field) for field in FREE_TEXT_KEYS}
     texts["budget"] = _cleaned_budget(texts["budget"])
     lists = {name: cells.texts(merged_cell(key)) for name, key in LIST_KEYS.items()}
-    return (
-        films.withColumns(texts | lists)
-        .transform(normalize.normalize_money, "box_office", "box_office")
-        .transform(normalize.normalize_money, "budget", "budget")
-        .transform(normalize.normalize_dates, "release_date", "release_date")
-        .transform(normalize.normalize_duration, "running_time", "running_time")
-        .drop("amount_text", "date_text")
-    )
+    return normalize.normalize_columns(films.withColumns(texts | lists), _READINGS)
 
 
 def clean_films(films: DataFrame) -> DataFrame:
@@ -213,25 +208,29 @@ def _raw_texts(films: DataFrame, field: str) -> DataFrame:
 
 def box_office_trace(films: DataFrame) -> DataFrame:
     """Each box office text, the amount found in it and that amount's value."""
-    return normalize.normalize_money(_raw_texts(films, "box_office"), "raw_text", "box_office")
+    found = _raw_texts(films, "box_office").withColumn("amount_text", MONEY.find(F.col("raw_text")))
+    return found.withColumn("box_office", MONEY.value(F.col("amount_text")))
 
 
 def budget_trace(films: DataFrame) -> DataFrame:
     """Each budget text, what is left without ranges and citations, and its value."""
     texts = _raw_texts(films, "budget")
     cleaned = texts.withColumn("cleaned_text", _cleaned_budget(F.col("raw_text")))
-    return normalize.normalize_money(cleaned, "cleaned_text", "budget").drop("amount_text")
+    amounts = cleaned.withColumn("budget", F.col("cleaned_text"))
+    return normalize.normalize_columns(amounts, {"budget": MONEY})
 
 
 def release_date_trace(films: DataFrame) -> DataFrame:
     """Each release date text, the date found in it and the day it names."""
-    return normalize.normalize_dates(_raw_texts(films, "release_date"), "raw_text", "release_date")
+    found = _raw_texts(films, "release_date").withColumn("date_text", DATE.find(F.col("raw_text")))
+    return found.withColumn("release_date", DATE.value(F.col("date_text")))
 
 
 def running_time_trace(films: DataFrame) -> DataFrame:
     """Each running time text, the numbers found in it and their total in minutes."""
-    parts = _raw_texts(films, "running_time").withColumns(duration_parts(F.col("raw_text")))
-    return normalize.normalize_duration(parts, "raw_text", "running_time")
+    text = F.col("raw_text")
+    numbers = duration_parts(text) | {"running_time": MINUTES.value(text)}
+    return _raw_texts(films, "running_time").withColumns(numbers)
 
 
 _PROFILED_FIELDS = {

@@ -1,5 +1,6 @@
 """The tables of one data folder, and the cleaned tables that most queries start from."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from filmloom.sources.rating_csv import parse_rating_files
 from filmloom.sources.tables import read_table
 from filmloom.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 class FilmData:
     """Lazy views of a data folder. Each is planned once and computed only as far as it is used."""
@@ -24,7 +27,8 @@ class FilmData:
 
     @cached_property
     def raw_records(self) -> DataFrame:
-        return spread_small_input(read_table(self._spark, self._data_dir, "wiki_records"), "record_no")
+        table = read_table(self._spark, self._data_dir, "wiki_records")
+        return spread_small_input(table, "record_no")
 
     @cached_property
     def raw_metadata(self) -> DataFrame:
@@ -88,6 +92,7 @@ class FilmData:
 def new_warehouse(spark: SparkSession, **tables: DataFrame) -> Warehouse:
     """A warehouse in a new part of the shared folder that starts with the given tables."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    log.info("writing tables to %s", warehouse.root)
     if tables:
         with warehouse.transaction() as changes:
             for name, rows in tables.items():

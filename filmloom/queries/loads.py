@@ -1,10 +1,10 @@
 """Queries that read files, load tables and return what was stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filmloom.jobs import film_database, merges, rating_loads
-from filmloom.operators.profile import union_all
+from filmloom.operators.reshape import labelled_union
+from filmloom.operators.skew import hot_keys
 from filmloom.plans import deliveries, movies
 from filmloom.queries.film_data import FilmData, new_warehouse
 from filmloom.sinks import exports
@@ -83,12 +83,11 @@ def bulk_load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file's verdict, with the reason for each rejection."""
     data = FilmData(spark, data_dir)
-    verdicts = []
+    verdicts = {}
     for table, parse in _READERS.items():
         files = data.files(table)
-        checked = deliveries.validate_files(files, parse(files))
-        verdicts.append(checked.select(F.lit(table).alias("source_table"), "*"))
-    return union_all(*verdicts)
+        verdicts[table] = deliveries.validate_files(files, parse(files))
+    return labelled_union("source_table", verdicts)
 
 
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,12 +116,8 @@ def replace_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.transaction() as changes:
         changes.clear("ratings")
     stages["cleared"] = warehouse.read("ratings")
-    return union_all(
-        *(
-            rating_loads.table_summary(rows).select(F.lit(stage).alias("stage"), "*")
-            for stage, rows in stages.items()
-        )
-    )
+    summaries = {stage: rating_loads.table_summary(rows) for stage, rows in stages.items()}
+    return labelled_union("stage", summaries)
 
 
 def upsert_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,4 +147,5 @@ def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def movies_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which films the deliveries would add or change, and in which columns."""
     data = FilmData(spark, data_dir)
-    return movies.refresh_changes(data.movies, data.delivered_movies)
+    hot_ids = hot_keys(data.metadata, "imdb_id")
+    return movies.refresh_changes(data.movies, data.delivered_movies, hot_ids)

@@ -14,14 +14,15 @@ from filmloom.models.source_matches import score_matches
 from filmloom.models.synonym_keys import suggest_synonyms
 from filmloom.models.tastes import predict_last_ratings
 from filmloom.plans.wiki import SYNONYMS
-from filmloom.queries.film_data import FilmData
+from filmloom.queries.film_data import FilmData, new_warehouse
 
 log = logging.getLogger(__name__)
 
 
 def _reported(model_name: str, evaluated: Evaluated) -> DataFrame:
-    """Log how the model did beside its baseline, and return its predictions."""
-    log.info("%s model: %s", model_name, evaluated.report.first().asDict())
+    """Store and log how the model did beside its baseline, and return its predictions."""
+    warehouse = new_warehouse(evaluated.report.sparkSession, model_report=evaluated.report)
+    log.info("%s model: %s", model_name, warehouse.read("model_report").first().asDict())
     return evaluated.predictions
 
 

@@ -1,9 +1,9 @@
 """Queries that build the movies table and examine how its two sources fit together."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filmloom.operators import profile
+from filmloom.operators.reshape import labelled_union
 from filmloom.operators.skew import hot_keys
 from filmloom.plans import audit, comparison, linkage, movies
 from filmloom.queries.film_data import FilmData
@@ -82,12 +82,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "ratings": data.ratings,
         "movies": movies.published(data.movies),
     }
-    return profile.union_all(
-        *(
-            profile.null_profile(table).select(F.lit(name).alias("table_name"), "*")
-            for name, table in tables.items()
-        )
-    )
+    profiles = {name: profile.null_profile(table) for name, table in tables.items()}
+    return labelled_union("table_name", profiles)
 
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:

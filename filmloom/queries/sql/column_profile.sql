@@ -19,6 +19,7 @@ WITH counted AS (
     ) UNPIVOT (tally FOR column_name IN (COLUMNS(*)))
 )
 SELECT table_name, column_name,
-    lower(tally.type).replace('varchar[]', 'array<string>').replace('varchar', 'string') AS data_type,
+    lower(tally.type).replace('varchar[]', 'array<string>').replace('varchar', 'string')
+        AS data_type,
     tally.rows AS n_rows, tally.rows - tally.n AS n_null, tally.n AS n_filled
 FROM counted

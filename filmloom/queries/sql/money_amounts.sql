@@ -6,10 +6,10 @@ WITH patterns AS (
         '(\$[\t-\r\x85\pZ]*\d{1,3}(?:[,.]\d{3})+)(?:[^\x01]|$)' AS digits,
         '([\t-\r\x85\pZ][mb]illion)' AS unit
 ), cleaned AS (
-    SELECT *,
-        if(key_name = 'Budget', regexp_replace(raw_text, '\$.*[-—–]([^a-z]|$)', '$\1', 'g'), raw_text)
+    SELECT *, key_name = 'Budget' AS budget,
+        if(budget, regexp_replace(raw_text, '\$.*[-—–]([^a-z]|$)', '$\1', 'g'), raw_text)
             AS ranged_text,
-        if(key_name = 'Budget', regexp_replace(ranged_text, '\[\d+\][\t-\r\x85\pZ]*', '', 'g'), raw_text)
+        if(budget, regexp_replace(ranged_text, '\[\d+\][\t-\r\x85\pZ]*', '', 'g'), raw_text)
             AS cleaned_text
     FROM free_texts, patterns
     WHERE key_name IN ('Box office', 'Budget')

@@ -11,7 +11,8 @@ WITH audiences AS (
     HAVING count(*) >= 3
 )
 SELECT movie_id,
-    row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, other_movie_id)::INT AS rank_no,
+    row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, other_movie_id)::INT
+        AS rank_no,
     other_movie_id, n_common, similarity
 FROM pairs
 QUALIFY rank_no <= 10

@@ -18,5 +18,6 @@ SELECT w.record_no, m.row_no, w.title AS title_wiki, m.title AS title_kaggle,
         array_to_string([chr(coalesce(list_position(w.letters, c), 127)) FOR c IN m.letters], '')
     )::INT AS edit_distance,
     abs(w.release_year - m.release_year)::INT AS year_gap
-FROM titles AS w JOIN titles AS m ON m.release_year BETWEEN w.release_year - 1 AND w.release_year + 1
+FROM titles AS w
+JOIN titles AS m ON m.release_year BETWEEN w.release_year - 1 AND w.release_year + 1
 WHERE w.record_no IS NOT NULL AND m.row_no IS NOT NULL AND edit_distance <= 2

@@ -15,5 +15,6 @@ WITH files AS (
 )
 SELECT source_table, file_no, file_name, good IS NOT NULL AS accepted,
     coalesce(good, 0) AS n_good, coalesce(bad, 0) AS n_set_aside,
-    nullif(min(file_no) OVER (PARTITION BY source_table, file_name, file_text), file_no) AS resent_of
+    nullif(min(file_no) OVER (PARTITION BY source_table, file_name, file_text), file_no)
+        AS resent_of
 FROM files LEFT JOIN tallies USING (source_table, file_no)

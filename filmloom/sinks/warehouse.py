@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.filesystem import Location
-from filmloom.operators.profile import union_all
+from filmloom.operators.reshape import union_all
 from filmloom.operators.skew import input_bytes
 from filmloom.schemas import SchemaError
 from filmloom.sinks.loading import LoadReport, TableExistsError, timed_load

@@ -4,13 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from filmloom.functions.casts import MISSING_TOKENS, null_if_missing
+from filmloom.functions.csv_text import split_fields, unquote
 from filmloom.operators.checked import Checked
 from filmloom.schemas import require_columns
 from filmloom.sources.folders import file_order
-from filmloom.sources.metadata_csv import split_fields
 
 # Quotes are escaped by doubling them, and white space belongs to the value.
 CSV_DIALECT = {
@@ -20,7 +19,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_RAGGED = "_ragged_row"
+_UNREAD = "_unread_row"
 
 
 def read_csv_table(
@@ -41,21 +40,35 @@ def read_csv_table(
     header = spark.read.options(**options).csv(path).columns
     require_columns(header, types, path)
 
-    schema = StructType([StructField(name, StringType()) for name in (*header, _RAGGED)])
-    texts = (
-        spark.read.options(**options, columnPruning=False)
-        .csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED)
-        .select(
-            file_order().alias("row_no"),
-            *(null_if_missing(F.col(name), missing_tokens).alias(name) for name in types),
-            _RAGGED,
-        )
+    schema = ", ".join(f"{_quoted(c)} {types.get(c, 'string')}" for c in (*header, _UNREAD))
+    scan = spark.read.options(**options, columnPruning=False).csv(
+        path, schema, enforceSchema=False, columnNameOfCorruptRecord=_UNREAD
+    )
+    # Spark types the regular rows itself. The few that it cannot, which include harmless ones such
+    # as short rows and "NA" for a number, are split again as text and judged field by field.
+    unread = F.col(_UNREAD)
+    fields = F.transform(
+        split_fields(unread), lambda field: null_if_missing(unquote(field), missing_tokens)
+    )
+    problem = F.when(F.size("_fields") > len(header), "more fields than the header")
+    values = []
+    for name, sql_type in types.items():
+        value, field = F.col(_quoted(name)), F.get("_fields", header.index(name))
+        if sql_type == "string":
+            value = null_if_missing(value, missing_tokens)
+        else:
+            value = F.coalesce(value, field.try_cast(sql_type))
+            problem = problem.when(field.isNotNull() & value.isNull(), f"malformed {name}")
+        if sql_type == "double" and "NaN" in missing_tokens:
+            value = F.nanvl(value, F.lit(None))
+        values.append(value.alias(name))
+    # Spark refuses a scan of the unread rows alone, so the evidence also refers to the columns.
+    raw_text = F.coalesce(unread, F.to_csv(F.struct(*map(_quoted, types))))
+    items = scan.withColumns({"row_no": file_order(), "_fields": fields}).select(
+        "row_no", *values, problem.alias("problem"), raw_text.alias("raw_text")
     )
-    overlong = F.size(split_fields(F.col(_RAGGED))) > len(header)
-    problem = F.when(overlong, "more fields than the header")
-    values = {name: F.col(name).try_cast(kind) for name, kind in types.items() if kind != "string"}
-    for name, value in values.items():
-        problem = problem.when(F.col(name).isNotNull() & value.isNull(), f"malformed {name}")
-    raw_text = F.coalesce(_RAGGED, F.to_json(F.struct(*types)))
-    items = texts.withColumns(values | {"problem": problem, "raw_text": raw_text}).drop(_RAGGED)
     return Checked(items, ["row_no"])
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -7,6 +7,8 @@ folder named ``file_no=<n>`` or else from the digits that end its name, and is 0
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.functions.patterns import captured
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _NUMBERED_FOLDER = r"/file_no=(-?\d+)/[^/]+$"
 _NUMBERED_NAME = r"(\d+)(?:\.[A-Za-z]+)*$"
@@ -15,10 +17,7 @@ _NUMBERED_NAME = r"(\d+)(?:\.[A-Za-z]+)*$"
 def file_identity() -> list[Column]:
     """The file_no and file_name of the file that a row was read from."""
     path = F.col("_metadata.file_path")
-    numbers = [
-        F.regexp_extract(path, pattern, 1).try_cast("bigint")
-        for pattern in (_NUMBERED_FOLDER, _NUMBERED_NAME)
-    ]
+    numbers = [captured(path, p).try_cast("bigint") for p in (_NUMBERED_FOLDER, _NUMBERED_NAME)]
     return [F.coalesce(*numbers, F.lit(0)).alias("file_no"), path.alias("file_name")]
 
 

@@ -6,32 +6,14 @@ rename columns from one delivery to the next, so these files are split by expres
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.functions.casts import MISSING_TOKENS, null_if_missing
+from filmloom.functions.casts import null_if_missing
+from filmloom.functions.csv_text import split_fields, split_rows, unquote
 from filmloom.operators.checked import Checked
 from filmloom.schemas import METADATA_COLUMNS
 
-# Every repetition is possessive: matching takes linear time and no stack, however long a field.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_ROW = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-
-
-def _split_rows(text: Column) -> Column:
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_ROW), 1), "")
-
-
-def split_fields(row: Column) -> Column:
-    """The fields of one CSV row, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(f",({_FIELD})"), 1)
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
 
 def _read_headers(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file: why it is rejected, or else its data rows and where the columns stand in them."""
@@ -44,8 +26,8 @@ def _read_headers(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     data_rows = F.slice("rows", 2, F.size("rows"))
     return (
-        files.withColumn("rows", _split_rows(text))
-        .withColumn("header", F.transform(split_fields(first_row), _unquote))
+        files.withColumn("rows", split_rows(text))
+        .withColumn("header", F.transform(split_fields(first_row), unquote))
         .withColumn("file_problem", problem)
         .select(
             "file_no",
@@ -70,8 +52,8 @@ def parse_metadata_files(files: DataFrame, columns: Sequence[str] = METADATA_COL
         .select("*", F.posexplode("rows").alias("index", "raw_text"))
         .withColumn("fields", F.explode(F.array(F.when(accepted, split_fields(F.col("raw_text"))))))
     )
-    picked = F.transform("places", lambda place: _unquote(F.get("fields", place.cast("int"))))
-    values = F.transform(picked, lambda value: null_if_missing(value, MISSING_TOKENS))
+    picked = F.transform("places", lambda place: unquote(F.get("fields", place.cast("int"))))
+    values = F.transform(picked, lambda value: null_if_missing(value))
     overlong = F.when(F.size("fields") > F.col("width"), "more fields than the header")
     items = rows.withColumn("picked", values).select(
         "file_no",

@@ -17,6 +17,7 @@ RATING_FIELDS = (
     ("timestamp", "epoch_seconds", WHOLE),
 )
 HEADER_NAMES = [header_name for header_name, _, _ in RATING_FIELDS]
+HEADER = ",".join(HEADER_NAMES)
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
@@ -27,10 +28,9 @@ _GOOD_LINE = ",".join(
 
 
 def _header_problem(first_line: Column) -> Column:
-    expected = ",".join(HEADER_NAMES)
     missing = F.array_join(F.array_except(F.lit(HEADER_NAMES), F.split(first_line, ",")), ", ")
     return F.when(missing != "", F.concat(F.lit("missing columns: "), missing)).when(
-        first_line != expected, f"header is not exactly {expected}"
+        first_line != HEADER, f"header is not exactly {HEADER}"
     )
 
 
@@ -116,11 +116,10 @@ class RatingFolder:
                 F.regexp_replace("value", r"\r\z", "").alias("raw_text"),
             )
         )
-        header = ",".join(HEADER_NAMES)
-        is_header = F.col("raw_text") == header
+        first_line, is_header = F.min_by("raw_text", "order"), F.col("raw_text") == HEADER
         verdicts = materialize(
             lines.groupBy("file_no", "file_name")
-            .agg(F.min_by("raw_text", "order").alias("raw_text"), F.count_if(is_header).alias("n"))
+            .agg(first_line.alias("raw_text"), F.count_if(is_header).alias("n_headers"))
             .join(large_files, "file_name", "left_semi")
             .withColumn("file_problem", _header_problem(F.col("raw_text")))
         )
@@ -132,6 +131,7 @@ class RatingFolder:
             "left_semi",
             spread_by=["raw_text"],
         )
-        stray_headers = accepted.filter("n > 1").withColumn("n", F.explode(F.sequence(F.lit(2), "n")))
+        repeats = F.explode(F.sequence(F.lit(2), "n_headers"))
+        stray_headers = accepted.filter("n_headers > 1").withColumn("n_headers", repeats)
         others = verdicts.filter("file_problem IS NOT NULL").unionByName(stray_headers)
-        return data_lines.unionByName(others.drop("n"), allowMissingColumns=True)
+        return data_lines.unionByName(others.drop("n_headers"), allowMissingColumns=True)

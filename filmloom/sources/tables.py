@@ -1,5 +1,7 @@
 """The source tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.schemas import SOURCE_TABLES, require_columns
@@ -7,12 +9,17 @@ from filmloom.schemas import SOURCE_TABLES, require_columns
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
+@lru_cache(maxsize=64)
+def _check_columns(spark: SparkSession, path: str, name: str) -> None:
+    """A declared schema would read a missing column as nulls. Looking takes a job, so look once."""
+    require_columns(spark.read.parquet(path).columns, SOURCE_TABLES[name].fieldNames(), path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a source table, failing at once if it lacks one of its declared columns."""
-    columns = SOURCE_TABLES[name].fieldNames()
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    require_columns(table.columns, columns, name)
-    return table.select(*columns)
+    """Read a source table by its declared schema, failing at once if it lacks a column."""
+    path = f"{data_dir}/{name}.parquet"
+    _check_columns(spark, path, name)
+    return spark.read.schema(SOURCE_TABLES[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

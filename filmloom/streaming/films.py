@@ -10,7 +10,7 @@ from filmloom.plans.metadata import clean_metadata
 from filmloom.sinks.warehouse import Transaction, Warehouse
 from filmloom.sources.json_records import parse_records
 from filmloom.streaming.runner import start_stream
-from filmloom.workspace import materialize
+from filmloom.workspace import stage
 
 
 def clean_wiki_films(raw_records: DataFrame, warehouse: Warehouse, **trigger) -> StreamingQuery:
@@ -25,7 +25,7 @@ def clean_wiki_films(raw_records: DataFrame, warehouse: Warehouse, **trigger) ->
 
 
 def _apply_arrivals(batch: DataFrame, changes: Transaction) -> None:
-    """Remember the batch's films and rows, and rebuild the movies of every id that it touches."""
+    """Add the movies of the batch's rows, and rebuild those of the ids its records take over."""
     raw_records = batch.filter("record IS NOT NULL").select("record.*")
     parsed = parse_records(spread_small_input(raw_records, "record_no"))
     new_films = wiki.clean_films(wiki.select_films(parsed.rows)).filter("imdb_id IS NOT NULL")
@@ -41,16 +41,17 @@ def _apply_arrivals(batch: DataFrame, changes: Transaction) -> None:
         changes.create("live_movies", reconciled(*stored))
         return
 
-    new_films, new_rows = materialize(new_films), materialize(new_rows)
-    touched = materialize(new_films.select("imdb_id").union(new_rows.select("imdb_id")).distinct())
-    old_films = changes.read("arrived_films").join(touched, "imdb_id", "left_semi")
-    old_rows = lookup_join(
-        changes.read("arrived_metadata"), touched, "imdb_id", "left_semi", spread_by=["row_no"]
+    holders = changes.read("arrived_films").selectExpr("imdb_id", "record_no AS holder")
+    challengers = new_films.join(holders, "imdb_id", "left")
+    winners = stage(challengers.filter("holder IS NULL OR record_no < holder").drop("holder"))
+    taken_over = winners.select("imdb_id")
+    waiting_rows = lookup_join(
+        changes.read("arrived_metadata"), taken_over, "imdb_id", "left_semi", spread_by=["row_no"]
     )
-    films = materialize(wiki.first_per_film(old_films.unionByName(new_films)))
-    changes.upsert("arrived_films", films, ["imdb_id"])
+    changes.upsert("arrived_films", winners, ["imdb_id"])
     changes.append("arrived_metadata", new_rows)
-    changes.replace_groups("live_movies", touched, reconciled(films, old_rows.unionByName(new_rows)))
+    built = reconciled(changes.read("arrived_films"), waiting_rows.unionByName(new_rows))
+    changes.replace_groups("live_movies", taken_over, built)
 
 
 def build_movies(

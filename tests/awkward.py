@@ -23,44 +23,59 @@ N_FILMS = 90
 HOT_FILM = 7
 WIDE_ID = 999_999_999_999_999_995
 
-MONEY = (
-    "$21.5 million|$1.25 Billion|$ 3millon|US$12,345,678 (worldwide)|$10–12 million|$8.2 million|"
-    "$10 million–$12 million|$5 million (2001–2002)|$5 million (co-financed)|$6 [1] million|"
-    "$1,200 million|$1,200,000 million|$1.234|$1.234.567|$1.234,567|$500|£3 million|$7. million|"
-    "$4 million|$ 1,000|$1-2\n$3—4 million|$1\r-2 million|$٣ million|$0 million|$9-|"
-    "$99999999999999999999999 billion|"
-).split("|")
-DATES = (
-    "July 14, 1995|July 14, 1997|1995-07-14|1999/07/14|1995😀07😀14|1995\n07\n14|1995\r07\r14|"
-    "14 July 2005|july 14, 1995|July 4, 1995|1995-07-04|February 30, 1995|February 29, 2000|0000|"
-    "May 0000|1995-00-14|1995-13-14|1582-10-10|0001|9999-12-31|19950714|1995007014|1996|TBA|"
-).split("|")
-DURATIONS = (
-    "102 minutes|102 minutes\n|102 minutes\r|1 hour 42 minutes|1 hr 42|2h|90–100 minutes|minutes|"
-    "1 hour, 42 minutes|1.5 hours|90 Minutes|unknown|0 m|95 min|99999999999999999999999 m|"
-).split("|")
-TITLES = (
-    "Harbour Lights|Harbor Lights (film)|harbour-light|Harbour Nights II|Ébène Noire|Ebene Noire|"
-    "Ébène Noire|𠁫𠂼𠁽𠂣𠃱𠂭|𠁫𠂼𠁽𠂭𠃱|Up|NA|null| | Padded |\"Quoted\", she wrote|back\\slash\\|"
-).split("|")
+MONEY = [
+    "$21.5 million", "$1.25 Billion", "$ 3millon", "US$12,345,678 (worldwide)", "$10–12 million",
+    "$8.2 million", "$10 million–$12 million", "$5 million (2001–2002)",
+    "$5 million (co-financed)", "$6 [1] million", "$1,200 million", "$1,200,000 million",
+    "$1.234", "$1.234.567", "$1.234,567", "$500", "£3 million", "$7. million", "$4\xa0million",
+    "$\u20031,000", "$1-2\n$3—4 million", "$1\r-2 million", "$٣ million", "$0 million", "$9-",
+    "$99999999999999999999999 billion", "",
+]
+DATES = [
+    "July 14, 1995", "July\xa014,\xa01997", "1995-07-14", "1999/07/14", "1995😀07😀14",
+    "1995\n07\n14", "1995\r07\r14", "14 July 2005", "july 14, 1995", "July 4, 1995",
+    "1995-07-04", "February 30, 1995", "February 29, 2000", "0000", "May 0000", "1995-00-14",
+    "1995-13-14", "1582-10-10", "0001", "9999-12-31", "19950714", "1995007014", "1996", "TBA",
+    "",
+]
+DURATIONS = [
+    "102 minutes", "102 minutes\n", "102 minutes\r", "1 hour 42 minutes", "1 hr 42", "2h",
+    "90–100 minutes", "minutes", "1 hour, 42 minutes", "1.5 hours", "90 Minutes", "unknown",
+    "0 m", "95\xa0min", "99999999999999999999999 m", "",
+]
+TITLES = [
+    "Harbour Lights", "Harbor Lights (film)", "harbour-light", "Harbour Nights II",
+    "Ébène Noire", "Ebene Noire", "E\u0301be\u0300ne Noire", "𠁫𠂼𠁽𠂣𠃱𠂭", "𠁫𠂼𠁽𠂭𠃱", "Up", "NA",
+    "null", " ", " Padded ", '"Quoted", she wrote', "back\\slash\\", "",
+]
 PEOPLE = [
-    *"Ana Vell|Ana Vell[1]| Ana Vell |ana vell|Bo Ré|Bo Ré|[2]|\tTab|".split("|"),
-    *(f"Person {n}" for n in range(40)),
+    "Ana Vell", "Ana Vell[1]", " Ana Vell ", "ana vell", "Bo Ré", "Bo Re\u0301", "[2]", "\tTab",
+    "", *(f"Person {n}" for n in range(40)),
 ]
-ODD_KEYS = "imdb_id|alt_titles|record_no|record|Box Office|budget|a.b|`|Running time |題|".split("|")
+ODD_KEYS = [
+    "imdb_id", "alt_titles", "record_no", "record", "Box Office", "budget", "a.b", "`",
+    "Running time ", "題", "",
+]
+ODD_LINKS = [None, "/tt123/", "/tt00000129/", "TT0000001", ["tt0000002"]]
+ODD_TIMES = [0, -1, 1, 4_102_444_799, 4_102_444_800, 1_500_000_000_000, -(2**63), -62_135_596_800]
 ODD_VALUES = [None, [], 7, 1.5, True, {"a": ["b"]}, [1, None, "x", ["y"]], '["a"]', "null", ""]
 LIST_TEXTS = [
     "[{'id': 1, 'name': 'Drama'}]",
     "[{'id': 2, 'name': 'Comedy'}, {'id': 1, 'name': 'Drama'}, {'id': 2, 'name': 'Comedy'}]",
     """[{'name': ''}, {'name': "Ma's Films"}, {'name': ' drama '}, {'name': 'say "hi"'}]""",
-    "[{'Name': 'Drama'}]",
-    "[]",
-    "",
-    None,
+    "[{'Name': 'Drama'}]", "[]", "", None,
+]
+REVENUES = ["0", "0.0", "-0.0", "21500000", "8.2e6", ".5", "1e30", "-3.", "", None]
+DAYS = ["1995-07-14", " 1996-01-01", "1964-12-31", "1965-01-01", "0001-01-01", "1582-10-10", None]
+BAD_NUMBERS = [
+    " ", "1d", "0x10", "1,000", "NaN", "Infinity", "1e999", "1.5", "\t5", "5\n", "٣",
+    "1234567890123456789", "-", "",
+]
+BAD_DATES = [" ", "1995-7-4", "1995", "0000-01-01", "1987-02-30", "1995-07-14T00", "+1995-07-14"]
+OVERVIEWS = [
+    'Two\nlines, "quoted"', "CRLF\r\n\r\nin it", "CR\r", "#hash", '"', ",", 'x""y', "\\",
+    '\x00"\x00', "", None,
 ]
-BAD_NUMBERS = " |1d|0x10|1,000|NaN|Infinity|1e999|1.5|\t5|5\n|٣|1234567890123456789|-|".split("|")
-BAD_DATES = " |1995-7-4|1995|0000-01-01|1987-02-30|1995-07-14T00|+1995-07-14".split("|")
-OVERVIEWS = ['Two\nlines, "quoted"', "CRLF\r\n\r\ninside", "#hash", '"', ",", 'x""y', "\\", "", None]
 
 
 def _film_number(rng):
@@ -83,7 +98,7 @@ def _record(rng):
         if rng.random() < 0.02:
             record[key] = _value(rng, TITLES)
     if rng.random() < 0.2:
-        record["imdb_link"] = rng.choice([None, "/tt123/", "/tt00000129/", "TT0000001", ["tt0000002"]])
+        record["imdb_link"] = rng.choice(ODD_LINKS)
     if rng.random() < 0.2:
         record["url"] = rng.choice(["", None, 5, infobox(rng.randrange(N_FILMS))["url"]])
     if rng.random() < 0.1:
@@ -102,14 +117,12 @@ def _entry(rng):
         title=rng.choice([*TITLES, None]),
         overview=rng.choice(OVERVIEWS),
         budget=rng.choice(["0", "-0", " 8200000 ", "+12000000", "-5"]),
-        revenue=rng.choice(["0", "0.0", "-0.0", "21500000", "8.2e6", ".5", "1e30", "-3.", "", None]),
+        revenue=rng.choice(REVENUES),
         runtime=rng.choice(["0", "102.0", "95", None]),
         popularity=rng.choice(["2e-06", "1.5", "-0.0", "0", None]),
         vote_count=rng.choice(["3", "0", "-4", None]),
         video=rng.choice(["True", "False", "true", "", None]),
-        release_date=rng.choice(
-            ["1995-07-14", " 1996-01-01", "1964-12-31", "1965-01-01", "0001-01-01", "1582-10-10", None]
-        ),
+        release_date=rng.choice(DAYS),
         **{name: rng.choice(LIST_TEXTS) for name in ("genres", "production_companies")},
     )
     dirt = {
@@ -134,15 +147,16 @@ def _rating(rng):
         [None, -3, 2**63 - 1],
         [None, -5, WIDE_ID, 5_000],
         [None, float("nan"), float("inf"), -float("inf"), -0.0, 0.0, 3.7, -1.0, 1e-7, 9.0],
-        [None, 0, -1, 1, 4_102_444_799, 4_102_444_800, 1_500_000_000_000, -(2**63), -62_135_596_800],
+        [None, *ODD_TIMES],
     )
-    return tuple(rng.choice(rare) if rng.random() < 0.05 else value for value, rare in zip(usual, odd))
+    return tuple(rng.choice(rare) if rng.random() < 0.05 else v for v, rare in zip(usual, odd))
 
 
 def _wiki_files(rng):
     files = [_json_text(rng, [_record(rng) for _ in range(15)]) for _ in range(5)]
     strays = json.dumps([1, {}, None, "x", [infobox(3)], infobox(4)])
-    return [*files, strays, " [ ]\n", "", files[0][:-9], files[1] + "]", "[{}] x", "{}", "[{'a': 1}]"]
+    broken = ["", files[0][:-9], files[1] + "]", "[{}] x", "{}", "[{'a': 1}]"]
+    return [*files, strays, " [ ]\n", *broken]
 
 
 def _metadata_files(rng):
@@ -173,7 +187,7 @@ def _rating_files(rng):
         f"{RATING_HEADER}| 1 , +2 , 3.5e0 , -4 |NA,N/A,NaN,null|1,2,nan,3|,,,|| |1,2,3|1,2,3,4,|"
         f'1,2,four,4|1, NA,3,4|1,2,1e999,4|1.0,2,3,4|1,2,3d,4|"1",2,3,4|1, ,3,4|{RATING_HEADER}|'
     ).replace("|", "\n")
-    rejected = ["", "\n" + lines("\n"), "﻿" + lines("\n"), "user,movie,rating,timestamp\n1,2,3,4"]
+    rejected = ["", "\n" + lines("\n"), "\ufeff" + lines("\n"), "user,movie,rating,time\n1,2,3,4"]
     return [lines("\n"), lines("\r\n") + "\r\n", dirt, RATING_HEADER, *rejected]
 
 

@@ -1,4 +1,4 @@
-"""The batch jobs from end to end, run twice and after stops. All films are made up for the tests."""
+"""The batch jobs, run twice and after stops. All films are made up for the tests."""
 
 import json
 
@@ -23,9 +23,9 @@ from tests.support import (
     stop_at_commit,
 )
 
-FULL_PAGE = {"Box office": "$21.5 million", "Budget": "$10–12 million", "Running time": "102 minutes"}
+PAGE = {"Box office": "$21.5 million", "Budget": "$10–12 million", "Running time": "102 minutes"}
 RECORDS = [
-    infobox(1, FULL_PAGE),
+    infobox(1, PAGE),
     infobox(1, {"Box office": "$1 million"}),
     infobox(2, {"Box office": ["$1,500,000", "[1]"], "Running time": "1 hour 30 minutes"}),
     infobox(3, {"Release date": "March 20, 2006"}),
@@ -43,7 +43,7 @@ ENTRIES = [
     catalogue_entry(7, adult="True"),
     catalogue_entry(8, budget="junk"),
 ]
-RATING_LINES = ["1,1,4.0,10", "2,1,4.0,10", "3,1,1.5,10", "5,1,,10", "1,2,5.0,10", ",2,5.0,10", "x,1,1,1"]
+RATING_LINES = "1,1,4.0,10 2,1,4.0,10 3,1,1.5,10 5,1,,10 1,2,5.0,10 ,2,5.0,10 x,1,1,1".split()
 # kaggle_id, runtime, budget, revenue, and the counts at 1.5, 4.0 and 5.0.
 RATED_MOVIES = [
     (1, 102.0, 12e6, 21.5e6, 1, 2, 0),

@@ -161,14 +161,14 @@ def test_few_profiles_get_a_cluster_each(spark, scores):
 
 
 def test_match_scores_catch_remakes_that_the_date_rule_misses(spark, tmp_path):
-    original_years = {0: 1950, 1: 1955, 2: 1980, 3: 1985}
+    originals = {0: 1950, 1: 1955, 2: 1980, 3: 1985}
     records, entries = [], []
     for n in range(100):
         page = {"Release date": "2005", "Running time": "100 min", "Budget": "$9 million"}
         records.append(infobox(n, page))
         entry = {"release_date": "2005-06-01", "runtime": str(100 + n % 4), "budget": "9000000"}
-        if n in original_years:
-            entry = {"release_date": f"{original_years[n]}-06-01", "runtime": "70", "budget": "8000"}
+        if n in originals:
+            entry = {"release_date": f"{originals[n]}-06-01", "runtime": "70", "budget": "8000"}
         entries.append(catalogue_entry(n, **entry) | ({"title": "Retitled"} if n > 94 else {}))
     data_dir = write_tables(
         tmp_path, wiki_records=record_rows(records), film_metadata=metadata_rows(entries, start=0)
@@ -183,7 +183,8 @@ def test_suggestions_rediscover_known_synonyms_and_find_new_spellings(data):
     merged = {(row.key_name, row.other_key_name): row.already_merged for row in suggested}
     assert merged["Length", "Running time"] and merged["Directed by", "Director"]
     assert merged["Box Office", "Box office"] is False
-    assert not {("Country", "Language"), ("Starring", "url"), ("Box office", "Budget")} & set(merged)
+    unrelated = {("Country", "Language"), ("Starring", "url"), ("Box office", "Budget")}
+    assert not unrelated & set(merged)
     rediscovered = {key for pair, known in merged.items() if known for key in pair}
     sources = {key for keys in SYNONYMS.values() for key in keys}
     assert len(sources & rediscovered) >= 0.8 * len(sources)
@@ -201,7 +202,7 @@ def test_estimated_raters_are_close(data):
 
 
 def test_heavy_films_are_found_among_more_films_than_the_sketch_tracks(spark):
-    film = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 = 1 THEN -2 WHEN id % 1500 = 2 THEN -3 ELSE id END"
+    film = "IF(id % 3 = 0, -1, IF(id % 300 = 1, -2, IF(id % 1500 = 2, -3, id)))"
     found = sketches.most_rated_films(spark.range(300_000).selectExpr(f"{film} AS movie_id"))
     counts = dict(rows_of(found.drop("n_total")))
     assert counts == pytest.approx({-1: 100_000, -2: 1_000}, abs=100)

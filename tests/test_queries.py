@@ -34,12 +34,10 @@ def checks(request, spark, sample_dir, awkward_dir, empty_dir):
         "awkward": (salting, awkward_dir),
         "empty": (spark, empty_dir),
     }
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
     pool = ThreadPoolExecutor(5)
-    yield {
-        (case["tables"], case["name"]): pool.submit(check_query, *inputs[case["tables"]], case["name"])
-        for case in cases
-    }
+    yield {(kind, name): pool.submit(check_query, *inputs[kind], name) for kind, name in cases}
     pool.shutdown(cancel_futures=True)
 
 

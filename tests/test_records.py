@@ -1,4 +1,4 @@
-"""Schemaless records and their cleaning. All records, broken ones too, are made up for the tests."""
+"""Cleaning records and metadata. All rows, broken ones too, are made up for the tests."""
 
 import json
 

@@ -58,7 +58,8 @@ def test_json_lines_keep_their_order_across_splits(spark, tmp_path):
 def test_a_csv_table_pads_short_rows_and_sets_bad_ones_aside(spark, tmp_path, multiline):
     lines = ["extra,n,text", 'x,1," a,""b""\\"', "x,2", "x,NA,NA", "x,3,a,b", "x,three,a"]
     (tmp_path / "table.csv").write_text("\n".join(lines))
-    table = read_csv_table(spark, str(tmp_path), {"text": "string", "n": "int"}, multiline=multiline)
+    types = {"text": "string", "n": "int"}
+    table = read_csv_table(spark, str(tmp_path), types, multiline=multiline)
     rows = table.rows.orderBy("row_no").drop("row_no")
     assert rows_of(rows) == [(' a,"b"\\', 1), (None, 2), (None, None)]
     problems = rows_of(table.rejects.orderBy("row_no").select("problem"))
@@ -73,11 +74,12 @@ def test_a_huge_quoted_field_is_read_whole(spark):
 
 
 def test_the_delivery_report_says_why_files_fail(spark, tmp_path):
+    headers = ["user,movieId,rating,timestamp", "movieId,userId,rating,timestamp"]
     data_dir = write_tables(
         tmp_path,
         wiki_files=file_rows(["[]", "[{}"]),
         metadata_files=file_rows([metadata_csv([]).replace("budget", "cost"), '"']),
-        rating_files=file_rows(["user,movieId,rating,timestamp", "movieId,userId,rating,timestamp"]),
+        rating_files=file_rows(headers),
     )
     report = delivery_report(spark, data_dir).orderBy("source_table", "file_no")
     assert [row.rejection for row in report.collect()] == [

@@ -83,8 +83,8 @@ def test_merges_agree_with_a_list_through_folding(warehouse, frame, monkeypatch,
                 keys = []
                 changes.append("people", frame(*rows))
             elif step % 2:
-                rows = rows[:1] * 2
-                changes.replace_groups("people", frame(*zip(keys, "xyz")).drop("name"), frame(*rows))
+                groups, rows = frame(*rows).select("id"), rows[:1] * 2
+                changes.replace_groups("people", groups, frame(*rows))
             else:
                 changes.upsert("people", frame(*rows), ["id"])
         expected = [row for row in expected if row[0] not in keys] + rows

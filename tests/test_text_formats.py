@@ -85,13 +85,15 @@ def test_free_text_examples(spark, field, examples, column):
     "text_type, good, bad",
     [
         (WHOLE, ["0", " -5 ", "+" + "9" * 18], ["", " ", "1.0", "9" * 19, "5\n", "\t5", "٣", "1L"]),
-        (DECIMAL, ["1", "1.", " .5 ", "-2E-6"], [".", "1e", "1e999", "NaN", "Infinity", "1d", "0x1"]),
-        (ISO_DATE, ["2000-02-29", " 0001-01-01 "], ["1900-02-29", "0000-01-01", "1995-7-4", "1995"]),
+        (DECIMAL, ["1", "1.", " .5 ", "-2E-6"], [".", "1e", "1d", "0x1"]),
+        (DECIMAL, ["1e308"], ["1e999", "NaN", "Infinity"]),
+        (ISO_DATE, ["2000-02-29", " 0001-01-01 "], ["1900-02-29", "0000-01-01"]),
+        (ISO_DATE, ["1995-07-04"], ["1995-7-4", "1995"]),
     ],
 )
 def test_strict_types_refuse_what_a_plain_cast_lets_through(spark, text_type, good, bad):
     texts = spark.createDataFrame([(text,) for text in good + bad], "text string")
-    assert [row.text for row in texts.filter(text_type.fits(F.col("text"))).collect()] == good
+    assert [row.text for row in texts.filter(text_type.fits("text")).collect()] == good
 
 
 def test_epoch_seconds_ignore_the_session_time_zone(spark):
