@@ -27,6 +27,12 @@ DATE_FORMATS = (
     TextFormat("MONTHLY", _MONTH + r"\s\d{4}"),
     TextFormat("YEAR", r"\d{4}"),
 )
+# Complete dates of which the formats above see only the month or the year.
+FULL_DATE_FORMATS = (
+    TextFormat("MONTH_FIRST", _MONTH + r"\s\d\d?,\s\d{4}"),
+    TextFormat("DAY_FIRST", r"\b\d\d?\s" + _MONTH + r"\s\d{4}"),
+    TextFormat("YEAR_FIRST", r"\d{4}[-/.]\d\d[-/.]\d\d"),
+)
 
 SECONDS_PER_DAY = 86_400
 FIRST_SECOND_OF_YEAR_1 = -62_135_596_800
@@ -34,16 +40,16 @@ LAST_SECOND_OF_YEAR_9999 = 253_402_300_799
 
 
 def calendar_date(date_text: Column) -> Column:
-    """The date that a match of DATE_FORMATS names, or null if there is no such day.
+    """The date that a match of one of the formats names, or null if there is no such day.
 
     A missing month or day is 1, which is how Spark casts "1995" and "1995-7".
     """
-    month = F.find_in_set(F.regexp_extract(date_text, "^[A-Za-z]*", 0), F.lit(",".join(MONTHS)))
-    day = F.regexp_substr(date_text, F.lit("[0-9]+(?=,)"))
+    month = F.find_in_set(F.regexp_extract(date_text, "[A-Za-z]+", 0), F.lit(",".join(MONTHS)))
+    day = F.regexp_substr(date_text, F.lit(r"\b\d\d?\b"))
     spelled = F.concat_ws("-", F.substring(date_text, -4, 4), month, day)
     numeric = F.regexp_replace(date_text, "(?s)^(.{4}).(..).(..)", "$1-$2-$3")
-    in_year_zero = date_text.rlike("(?s)^0000|^[A-Z].*0000$")
-    iso = F.when(in_year_zero, None).when(date_text.rlike("^[A-Z]"), spelled).otherwise(numeric)
+    in_year_zero = date_text.rlike("(?s)^0000|[a-z]{2}.*0000$")
+    iso = F.when(in_year_zero, None).when(date_text.rlike("[a-z]{2}"), spelled).otherwise(numeric)
     return iso.try_cast("date")
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.functions.dates import DATE_FORMATS, calendar_date
+from filmloom.functions.dates import DATE_FORMATS, FULL_DATE_FORMATS, calendar_date
 from filmloom.functions.durations import minutes
 from filmloom.functions.money import MONEY_FORMATS, dollars
 from filmloom.functions.patterns import TextFormat, first_match, matches_any
@@ -23,6 +23,7 @@ class Reading:
 
 MONEY = Reading(lambda text: first_match(text, MONEY_FORMATS), dollars)
 DATE = Reading(lambda text: first_match(text, DATE_FORMATS), calendar_date)
+FULL_DATE = Reading(lambda text: first_match(text, FULL_DATE_FORMATS + DATE_FORMATS), calendar_date)
 MINUTES = Reading(lambda text: text, minutes)
 
 

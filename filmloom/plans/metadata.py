@@ -10,6 +10,7 @@ from filmloom.functions.casts import DECIMAL, ISO_DATE, WHOLE
 from filmloom.operators.checked import Checked, conversion_failures, convert_columns
 from filmloom.operators.profile import value_counts
 from filmloom.operators.reshape import labelled_rows
+from filmloom.operators.running import look_back
 from filmloom.schemas import METADATA_COLUMNS, require_columns
 
 COLUMN_TYPES = {
@@ -58,6 +59,28 @@ def corrupt_rows(raw: DataFrame) -> DataFrame:
     return raw.filter("adult IS NULL OR adult NOT IN ('True', 'False')")
 
 
+def mend_torn_rows(raw: DataFrame) -> DataFrame:
+    """Put together the rows that an unquoted line break in the overview tore in two.
+
+    The first half ends at the overview. The next row holds the rest, shifted to the front, and
+    is named in ``tail_row_no``.
+    """
+    tear = METADATA_COLUMNS.index("overview")
+    front, back = METADATA_COLUMNS[:tear], METADATA_COLUMNS[tear + 1 :]
+    heads = raw.filter(F.coalesce(*back).isNull()).select("row_no", *front, "overview")
+    tails = (
+        corrupt_rows(raw)
+        .filter(F.coalesce(*METADATA_COLUMNS[-tear:]).isNull())
+        .select("row_no", *METADATA_COLUMNS[:-tear])
+        .toDF("tail_row_no", "overview_end", *back)
+    )
+    # Row numbers may have gaps, so the row before has to be looked up.
+    adjacent = look_back(raw.select("row_no"), [], ["row_no"], sums=[], maxima=["row_no"])
+    halves = tails.join(adjacent.toDF("tail_row_no", "row_no"), "tail_row_no").join(heads, "row_no")
+    overview = F.concat_ws("\n", "overview", "overview_end").alias("overview")
+    return halves.select("row_no", "tail_row_no", *front, overview, *back)
+
+
 def flag_counts(raw: DataFrame) -> DataFrame:
     """The values of the adult flag, and of the video flag in non-adult rows, by frequency."""
     flags = {

@@ -13,7 +13,7 @@ from filmloom.functions.durations import MINUTE_FORMATS, duration_parts
 from filmloom.functions.money import MONEY_FORMATS, collapse_ranges, strip_citations
 from filmloom.operators import normalize, records
 from filmloom.operators.dedup import keep_first, keep_first_and_count
-from filmloom.operators.normalize import DATE, MINUTES, MONEY, TextField
+from filmloom.operators.normalize import DATE, FULL_DATE, MINUTES, MONEY, TextField
 from filmloom.operators.pivot import column_labels
 from filmloom.workspace import materialize
 
@@ -226,6 +226,14 @@ def release_date_trace(films: DataFrame) -> DataFrame:
     return found.withColumn("release_date", DATE.value(F.col("date_text")))
 
 
+def refined_release_dates(films: DataFrame) -> DataFrame:
+    """The texts that name a day which release_date loses: days 1 to 9, and days written first."""
+    readings = {"release_date": DATE, "refined_date": FULL_DATE}
+    copies = dict.fromkeys(readings, F.col("raw_text"))
+    texts = _raw_texts(films, "release_date").withColumns(copies)
+    return normalize.normalize_columns(texts, readings).filter("refined_date != release_date")
+
+
 def running_time_trace(films: DataFrame) -> DataFrame:
     """Each running time text, the numbers found in it and their total in minutes."""
     text = F.col("raw_text")

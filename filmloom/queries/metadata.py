@@ -32,6 +32,11 @@ def metadata_corrupt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.corrupt_rows(FilmData(spark, data_dir).raw_metadata)
 
 
+def repair_torn_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that were torn at the overview, whole again with their title, date and revenue."""
+    return metadata.mend_torn_rows(FilmData(spark, data_dir).raw_metadata)
+
+
 def metadata_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that a strict conversion would stop at."""
     return metadata.cast_failures(FilmData(spark, data_dir).raw_metadata)

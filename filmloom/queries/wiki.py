@@ -73,6 +73,11 @@ def parse_release_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return wiki.release_date_trace(FilmData(spark, data_dir).film_records)
 
 
+def refine_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release dates that the standard formats cut to a month or a year, with their true day."""
+    return wiki.refined_release_dates(FilmData(spark, data_dir).film_records)
+
+
 def parse_running_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each running time text in minutes."""
     return wiki.running_time_trace(FilmData(spark, data_dir).film_records)

@@ -15,6 +15,8 @@ from filmloom.sources.folders import file_order
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, the parser gives this role to the NUL character and drops it from values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

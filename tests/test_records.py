@@ -10,7 +10,7 @@ from filmloom.operators import records
 from filmloom.operators.checked import BadInputError
 from filmloom.operators.pivot import MAX_COLUMNS_SETTING
 from filmloom.plans import metadata, wiki
-from filmloom.schemas import SchemaError
+from filmloom.schemas import METADATA_COLUMNS, SchemaError
 from filmloom.sources.json_records import parse_records
 from tests.support import (
     catalogue_entry,
@@ -114,3 +114,12 @@ def test_unconvertible_metadata_is_quarantined_or_refused(spark):
         metadata.clean_metadata(raw, strict=True)
     with pytest.raises(SchemaError, match="budget, title"):
         metadata.clean_metadata(raw.drop("title", "budget"))
+
+
+def test_a_torn_row_is_mended_only_with_the_row_right_after_it(spark):
+    entry = catalogue_entry(1, overview="one\n two", revenue="5", vote_count="7")
+    whole = [entry[name] for name in METADATA_COLUMNS]
+    head, tail = [*whole[:8], "one", *[None] * 12], [" two", *whole[9:], *[None] * 8]
+    rows = [(10 * n, *fields) for n, fields in enumerate([tail, head, tail, head, whole, tail])]
+    mended = metadata.mend_torn_rows(source_frame(spark, "film_metadata", rows))
+    assert rows_of(mended) == [(10, 20, *whole)]
