@@ -9,7 +9,6 @@ from filmloom.operators import records
 from filmloom.plans import wiki
 from filmloom.sinks.loading import LoadReport
 from filmloom.sinks.warehouse import Transaction, Warehouse
-from filmloom.workspace import materialize
 
 
 def _store_with_key_names(
@@ -44,10 +43,8 @@ def store_dense_table(films: DataFrame, warehouse: Warehouse) -> list[LoadReport
 
     The null counts that decided which columns stay are stored as ``wiki_column_density``.
     """
-    merged = wiki.merge_keys(films).select("record_no", "imdb_id", "alt_titles", "record")
-    first = materialize(wiki.first_per_film(merged))
     with warehouse.transaction() as changes:
-        changes.replace("wiki_column_density", wiki.column_density(merged, first))
-        table, columns = wiki.dense_table(first, changes.read("wiki_column_density"))
+        changes.replace("wiki_column_density", wiki.column_density(films))
+        table, columns = wiki.dense_table(films, changes.read("wiki_column_density"))
         _store_with_key_names(changes, "wiki_dense", table, columns)
     return changes.reports

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.operators.dedup import top_per_group
-from filmloom.operators.skew import hot_keys, lookup_join, parallelism
+from filmloom.operators.skew import hot_keys_by_count, lookup_join, parallelism
 from filmloom.workspace import stage
 
 _MASK_BITS = 63
@@ -60,12 +60,12 @@ def overlapping_pairs(
     steps -= sum(degree * max(degree - n_listed, 0) for degree in giants.values())
     n_blocks = max(parallelism(groups.sparkSession), math.ceil(steps / tiling.steps_per_block))
 
-    hot_items = hot_keys(memberships, "item")
+    hot_items = hot_keys_by_count(items, "item", "size")
     members = lookup_join(memberships, items, "item", spread_by=["group"], hot=hot_items)
     in_giant, degree = F.col("group").isin(*giants), F.lit(1)
     if largest > tiling.list_length:
         long_groups = stage(groups.filter(F.col("degree") > tiling.list_length))
-        hot = hot_keys(memberships, "group")
+        hot = hot_keys_by_count(long_groups, "group", "degree")
         members = lookup_join(members, long_groups, "group", "left", spread_by=["item"], hot=hot)
         degree = F.coalesce("degree", degree)
     n_partners = F.when(in_giant, F.least(degree, F.lit(n_listed))).otherwise(degree)

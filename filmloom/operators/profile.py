@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.casts import DECIMAL, ISO_DATE, WHOLE, is_finite
-from filmloom.operators.reshape import labelled_rows, values_as_text
-from filmloom.operators.running import exact_quantiles, look_back
+from filmloom.operators.reshape import constant_rows, labelled_rows, values_as_text
+from filmloom.operators.running import exact_quantile, look_back, place_values
+from filmloom.workspace import materialize
+
+_QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -26,9 +29,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Each column's exact number of different values, null being one, and whether it is just 1."""
-    names = df.sparkSession.range(1).select(
-        F.explode(F.lit(df.columns)).alias("column_name"), F.lit(0).alias("n")
-    )
+    names = constant_rows(df.sparkSession, "column_name", df.columns).withColumn("n", F.lit(0))
     values = values_as_text(df, df.columns).distinct().select("column_name", F.lit(1).alias("n"))
     return (
         values.unionByName(names)
@@ -41,7 +42,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 def infer_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many values of each text column fit each type, and the narrowest type that all fit."""
     value = F.col("value")
-    names = df.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    names = constant_rows(df.sparkSession, "column_name", columns)
     counts = (
         values_as_text(df, columns)
         .unionByName(names, allowMissingColumns=True)
@@ -74,21 +75,29 @@ def value_counts(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return ranked.select(*keys, column, "n_rows", (F.col("values_before") + 1).alias("rank_no"))
 
 
-def describe(df: DataFrame, column: str) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of a column's finite values."""
+def describe(df: DataFrame, column: str, values_per_task: int = 100_000) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of a column's finite values.
+
+    Spark's own percentile gathers the distinct values in one task, so it serves only for few.
+    """
     value, weight = F.col("value"), F.col("weight")
-    finite = df.filter(is_finite(F.col(column)))
-    tallies = finite.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("weight"))
-    n_values = F.coalesce(F.sum(weight), F.lit(0))
-    summary = exact_quantiles(
-        tallies,
-        keys=[],
-        quantiles={"p25": 0.25, "p50": 0.5, "p75": 0.75},
-        also=[n_values.alias("n_values"), F.min(value).alias("min"), F.max(value).alias("max")],
-    )
-    moments = finite.agg(F.struct(F.avg(column).alias("mean"), F.stddev(column).alias("std")))
-    return summary.withColumn("moments", moments.scalar()).select(
-        "n_values", "moments.mean", "moments.std", "min", "p25", "p50", "p75", "max"
+    finite = df.select(F.col(column).alias("value")).filter(is_finite(value))
+    tallies = materialize(finite.groupBy("value").agg(F.count("*").alias("weight")))
+    n_distinct, mean = tallies.agg(F.count("*"), F.sum(value * weight) / F.sum(weight)).first()
+    if n_distinct <= values_per_task:
+        quartiles = [F.percentile(value, share, weight) for share in _QUARTILES.values()]
+    else:
+        tallies = place_values(tallies, keys=[])
+        quartiles = [exact_quantile(share) for share in _QUARTILES.values()]
+    mean = F.lit(mean).cast("double")
+    variance = F.try_divide(F.sum(weight * F.pow(value - mean, 2)), F.sum(weight) - 1)
+    return tallies.agg(
+        F.coalesce(F.sum(weight), F.lit(0)).alias("n_values"),
+        mean.alias("mean"),
+        F.sqrt(variance).alias("std"),
+        F.min(value).alias("min"),
+        *(quartile.alias(name) for name, quartile in zip(_QUARTILES, quartiles)),
+        F.max(value).alias("max"),
     )
 
 

@@ -33,14 +33,15 @@ def has_keys(
     return condition & cell(*none_of).isNull() if none_of else condition
 
 
-def _without(keys: Iterable[str]) -> Column:
+def without_keys(keys: Collection[str]) -> Column:
+    """The record less the given keys."""
     return F.map_filter("record", lambda key, _: ~key.isin(*keys))
 
 
 def pack_keys(df: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
     """Move some keys out of the record into a map column, which is null if it has none of them."""
     packed = F.map_filter("record", lambda key, _: key.isin(*keys))
-    moved = df.withColumns({into: packed, "record": _without(keys)})
+    moved = df.withColumns({into: packed, "record": without_keys(keys)})
     return moved.withColumn(into, F.when(F.size(into) > 0, F.col(into)))
 
 
@@ -56,7 +57,7 @@ def merge_synonyms(df: DataFrame, synonyms: Synonyms) -> DataFrame:
         F.lit(list(synonyms)), F.array(*(merged_cell(target, synonyms) for target in synonyms))
     )
     present = F.map_filter(targets, lambda _, value: value.isNotNull())
-    return df.withColumn("record", F.map_concat(_without(involved), present))
+    return df.withColumn("record", F.map_concat(without_keys(involved), present))
 
 
 def explode_cells(df: DataFrame, carry: Sequence[str], source: str = "record") -> DataFrame:
@@ -81,6 +82,35 @@ def key_inventory(df: DataFrame, position: str) -> DataFrame:
     )
 
 
+def filled_keys() -> Column:
+    """The keys under which the record holds something other than JSON null."""
+    return F.map_keys(F.map_filter("record", lambda _, value: cells.has_value(value)))
+
+
+def column_density(
+    df: DataFrame, max_null_percent: int, also: DataFrame | None = None
+) -> DataFrame:
+    """For each name in the rows' ``filled`` arrays, its nulls and whether it is to be ``kept``.
+
+    ``also`` holds further names to report. Names are counted as rows, so any number will do.
+    """
+    names = df.select(F.explode("filled").alias("column_name"), F.lit(1).alias("filled"))
+    if also is not None:
+        names = names.unionByName(also.toDF("column_name"), allowMissingColumns=True)
+    return (
+        names.groupBy("column_name")
+        .agg(F.count("filled").alias("n_filled"))
+        .withColumn("n_rows", df.agg(F.count("*")).scalar())
+        .selectExpr("column_name", "n_rows", "n_rows - n_filled AS n_null")
+        .withColumn("kept", F.col("n_null") * 100 < F.col("n_rows") * max_null_percent)
+    )
+
+
+def kept_columns(density: DataFrame) -> list[str]:
+    """The names that column_density keeps, in ascending order."""
+    return column_labels(density.filter("kept").select("column_name"))
+
+
 def discover_keys(df: DataFrame) -> list[str]:
     """The keys that any record has, in ascending order."""
     return column_labels(df.select(F.explode(F.map_keys("record"))))

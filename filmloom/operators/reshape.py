@@ -3,10 +3,15 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def constant_rows(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
+    """One row per name. Added to a grouping, it makes those groups appear even without data."""
+    return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

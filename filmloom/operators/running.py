@@ -4,7 +4,7 @@ A window puts a whole group into one task. Here the rows are cut into ranges of
 instead: each range runs its own window and adds what the ranges before it carry in.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,29 +72,21 @@ def _carried_over(ranged: DataFrame, sums: Sequence[str], maxima: Sequence[str])
     )
 
 
-def exact_quantiles(
-    tallies: DataFrame,
-    keys: Sequence[str],
-    quantiles: Mapping[str, float],
-    also: Sequence[Column] = (),
-) -> DataFrame:
-    """Per group, the named quantiles, interpolated at place q * (n - 1) of the sorted values.
+def place_values(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Find where each value stands in its group's sorted values, for use with exact_quantile.
 
     ``tallies`` has one row per group and distinct ``value``, with its number of occurrences in
-    ``weight``; rows of weight 0 take no place. The aggregates in ``also`` are computed alongside.
+    ``weight``. Rows of weight 0 take no place.
     """
-    placed = look_back(tallies, keys, ["value"], sums=["weight"])
-    start = F.col("weight_before")
-
-    def value_at(place: Column) -> Column:
-        return F.max(F.when((start <= place) & (place < start + F.col("weight")), F.col("value")))
+    return look_back(tallies, keys, ["value"], sums=["weight"])
 
-    def quantile(share: float) -> Column:
-        place = (F.col("weight_total") - 1) * share
-        low, high = value_at(F.floor(place)), value_at(F.ceil(place))
-        fraction = F.max(place - F.floor(place))
-        return F.when(low == high, low).otherwise(low * (1 - fraction) + high * fraction)
 
-    return placed.groupBy(*keys).agg(
-        *also, *(quantile(share).alias(name) for name, share in quantiles.items())
+def exact_quantile(share: float) -> Column:
+    """An aggregate over a group of place_values: the value interpolated at share * (n - 1)."""
+    start, place = F.col("weight_before"), (F.col("weight_total") - 1) * share
+    low, high = (
+        F.max(F.when((start <= near) & (near < start + F.col("weight")), F.col("value")))
+        for near in (F.floor(place), F.ceil(place))
     )
+    fraction = F.max(place - F.floor(place))
+    return F.when(low == high, low).otherwise(low * (1 - fraction) + high * fraction)

@@ -44,13 +44,22 @@ def hot_keys(df: DataFrame, key: str) -> list:
     They are estimated from a sample and only steer how rows are spread, never which rows come
     out. A key beyond the MAX_HOT_KEYS largest holds less than that fraction of the rows.
     """
-    threshold = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = _hot_key_rows(df.sparkSession)
     if input_bytes(df) < threshold * _BYTES_PER_ROW:
         return []
     fraction = min(1.0, _SIGHTINGS / threshold)
     sightings = df.select(key).sample(fraction, seed=0).groupBy(key).count()
-    largest = sightings.filter(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in largest.take(MAX_HOT_KEYS)]
+    return hot_keys_by_count(sightings.withColumn("count", F.col("count") / fraction), key, "count")
+
+
+def hot_keys_by_count(counts: DataFrame, key: str, count: str) -> list:
+    """Like hot_keys, for when each key's number of rows is at hand already."""
+    hot = counts.filter(F.col(count) >= _hot_key_rows(counts.sparkSession))
+    return [row[key] for row in hot.orderBy(F.desc(count)).select(key).take(MAX_HOT_KEYS)]
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
 def lookup_join(

@@ -32,25 +32,30 @@ def preview(raw_records: DataFrame, raw_metadata: DataFrame, n: int = 5) -> Data
 def stage_row_counts(
     raw_records: DataFrame, raw_metadata: DataFrame, ratings: DataFrame
 ) -> DataFrame:
-    """The rows left after each stage. Stages of the same source are counted in the same pass."""
-    parsed, typed = parse_records(raw_records), check_metadata(raw_metadata)
-    joined = movies.join_sources(wiki.clean_films(wiki.select_films(parsed.rows)), typed.rows)
-    flagged = parsed.items.select(
-        F.col("problem").isNull().alias("is_object"),
-        F.when(wiki.is_film(), F.coalesce(wiki.linked_id(), F.lit("no id"))).alias("film"),
+    """The rows left after each stage. The records are parsed only once for all of them."""
+    kinds = F.isnull("problem").alias("is_object"), wiki.is_film().alias("is_film")
+    groups = materialize(
+        wiki.type_films(parse_records(raw_records).items)
+        .groupBy(*kinds, wiki.linked_id().alias("imdb_id"))
+        .agg(F.count("*").alias("n"), F.min_by("release_date", "record_no").alias("release_date"))
     )
+    typed = check_metadata(raw_metadata)
+    joined = movies.join_sources(groups.filter("is_film"), typed.rows)
     every_row = F.count("*")
 
+    def records_where(condition: str) -> Column:
+        return F.expr(f"coalesce(sum(n) FILTER (WHERE {condition}), 0)")
+
     def stages(df: DataFrame, **counts: Column) -> DataFrame:
         return aggregate_rows(df, "stage", {name: {"n_rows": n} for name, n in counts.items()})
 
     return union_all(
         stages(
-            flagged,
-            wiki_raw=every_row,
-            wiki_objects=F.count_if("is_object"),
-            wiki_films=F.count("film"),
-            wiki_deduplicated=F.count_distinct("film"),
+            groups,
+            wiki_raw=records_where("true"),
+            wiki_objects=records_where("is_object"),
+            wiki_films=records_where("is_film"),
+            wiki_deduplicated=F.count_if("is_film"),
         ),
         stages(raw_metadata, metadata_raw=every_row),
         stages(

@@ -9,8 +9,8 @@ from filmloom.functions import names, scores
 from filmloom.functions.dates import epoch_to_date
 from filmloom.operators.dedup import top_per_group
 from filmloom.operators.reshape import labelled_rows
-from filmloom.operators.running import exact_quantiles, look_back
-from filmloom.plans.ratings import score_counts, valid, valid_and_timed
+from filmloom.operators.running import exact_quantile, look_back, place_values
+from filmloom.plans.ratings import valid, valid_and_timed
 from filmloom.workspace import materialize
 
 ATTRIBUTE_COLUMNS = (
@@ -58,33 +58,28 @@ def film_credits(films: DataFrame, roles: Sequence[str] = CREDIT_ROLES) -> DataF
     return _first_places(people).toDF("kaggle_id", "credit_role", "person_name", "billing_no")
 
 
-def _score_statistics(ratings: DataFrame) -> DataFrame:
-    """Per rated film: count, mean, median, deviation and weighted rating."""
-    overall_mean = valid(ratings).agg(F.avg("rating")).scalar()
+def _score_statistics(ratings: DataFrame, *also: Column) -> DataFrame:
+    """Per rated film: count, mean, median, deviation, weighted rating and further aggregates."""
+    by_film = valid(ratings).groupBy(F.col("movie_id").alias("kaggle_id"))
+    counts = materialize(by_film.agg(*scores.count_each_score(), *also))
+    overall_mean = counts.agg(F.sum(scores.sum_of_scores()) / F.sum(scores.number_of_scores()))
+    damped_sum = scores.sum_of_scores() + overall_mean.scalar() * PRIOR_RATINGS
     means = {"n_ratings": scores.number_of_scores(), "mean_rating": scores.mean_score()}
-    damped_sum = scores.sum_of_scores() + overall_mean * PRIOR_RATINGS
-    return (
-        score_counts(ratings)
-        .withColumns(means)
-        .select(
-            F.col("movie_id").alias("kaggle_id"),
-            "n_ratings",
-            "mean_rating",
-            scores.median_score("n_ratings").alias("median_rating"),
-            scores.score_deviation("mean_rating").alias("std_rating"),
-            (damped_sum / (F.col("n_ratings") + PRIOR_RATINGS)).alias("weighted_rating"),
-        )
+    return counts.withColumns(means).withColumns(
+        {
+            "median_rating": scores.median_score("n_ratings"),
+            "std_rating": scores.score_deviation("mean_rating"),
+            "weighted_rating": damped_sum / (F.col("n_ratings") + PRIOR_RATINGS),
+        }
     )
 
 
 def rating_summary(films: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each film's number of ratings and raters and the exact statistics of its scores."""
-    by_film = valid(ratings).groupBy(F.col("movie_id").alias("kaggle_id"))
-    audiences = by_film.agg(F.count_distinct("user_id").alias("n_users"))
+    rated = _score_statistics(ratings, F.count_distinct("user_id").alias("n_users"))
     statistics = ("mean_rating", "median_rating", "std_rating", "weighted_rating")
     return (
-        films.join(_score_statistics(ratings), "kaggle_id", "left")
-        .join(audiences, "kaggle_id", "left")
+        films.join(rated, "kaggle_id", "left")
         .select("kaggle_id", "title", "n_ratings", "n_users", *statistics)
         .fillna(0, ["n_ratings", "n_users"])
     )
@@ -124,13 +119,14 @@ def genre_decade_financials(films: DataFrame) -> DataFrame:
         F.count_if(priced).alias("weight"),
         *(F.sum(F.when(priced, F.col(name))).alias(name) for name in ("budget", "revenue")),
     )
-    totals = [
+    placed = place_values(tallies, keys)
+    return placed.groupBy(*keys).agg(
         F.sum("n_films").alias("n_films"),
         F.sum("weight").alias("n_priced"),
         F.sum("budget").alias("total_budget"),
         F.sum("revenue").alias("total_revenue"),
-    ]
-    return exact_quantiles(tallies, keys, {"median_return": 0.5}, also=totals)
+        exact_quantile(0.5).alias("median_return"),
+    )
 
 
 def director_track_record(films: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from filmloom.functions.dates import epoch_to_date, epoch_to_timestamp
 from filmloom.functions.scores import SCORE_COLUMNS
 from filmloom.operators import pivot
 from filmloom.operators.reshape import aggregate_rows
-from filmloom.operators.skew import hot_keys, lookup_join
+from filmloom.operators.skew import hot_keys_by_count, lookup_join
+from filmloom.workspace import materialize, stage
 
 PAIR = ("user_id", "movie_id")
 TRAILING_MONTHS = 12
@@ -59,10 +60,9 @@ def counts_by_film_and_score(ratings: DataFrame) -> DataFrame:
 
 def count_pivot(ratings: DataFrame) -> DataFrame:
     """counts_by_film_and_score as one row per film and one column per score that occurs."""
-    scored = ratings.dropna(subset=["movie_id", "rating"])
-    columns = {scores.score_column(s): s for s in pivot.column_labels(scored.select("rating"))}
-    counted = scored.withColumn("counts", F.col("user_id").isNotNull().cast("bigint"))
-    return pivot.spread(counted, "movie_id", "rating", "counts", columns)
+    counts = materialize(counts_by_film_and_score(ratings))
+    columns = {scores.score_column(s): s for s in pivot.column_labels(counts.select("rating"))}
+    return pivot.spread(counts, "movie_id", "rating", "n_ratings", columns)
 
 
 def on_standard_scale(wide: DataFrame) -> DataFrame:
@@ -148,11 +148,12 @@ def monthly_trend(ratings: DataFrame) -> DataFrame:
 def user_profiles(ratings: DataFrame) -> DataFrame:
     """Per rater: how much they rate, and their scores beside the rated films' usual scores."""
     rated = valid(ratings)
-    film_means = rated.groupBy("movie_id").agg(F.avg("rating").alias("film_mean"))
-    pairs = rated.groupBy(*PAIR).agg(*scores.count_each_score())
-    compared = lookup_join(
-        pairs, film_means, "movie_id", spread_by=["user_id"], hot=hot_keys(rated, "movie_id")
+    films = stage(
+        rated.groupBy("movie_id").agg(F.avg("rating").alias("film_mean"), F.count("*").alias("n"))
     )
+    hot_films = hot_keys_by_count(films, "movie_id", "n")
+    pairs = rated.groupBy(*PAIR).agg(*scores.count_each_score())
+    compared = lookup_join(pairs, films, "movie_id", spread_by=["user_id"], hot=hot_films)
     users = compared.groupBy("user_id").agg(
         *(F.sum(name).alias(name) for name in SCORE_COLUMNS),
         F.count("*").alias("n_films"),

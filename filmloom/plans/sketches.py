@@ -41,11 +41,12 @@ def column_quantiles(metadata: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def distinct_raters(ratings: DataFrame) -> DataFrame:
     """Per film, and under a null movie_id for all films, the rows and the estimated raters."""
-    rated = ratings.filter(has_both_ids())
-    raters = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _HLL_LOG_REGISTERS))
-    estimates = [F.count("*").alias("n_rows"), raters.alias("approx_users")]
-    per_film = rated.groupBy("movie_id").agg(*estimates)
-    return per_film.unionByName(rated.agg(*estimates), allowMissingColumns=True)
+    raters = F.hll_sketch_agg("user_id", _HLL_LOG_REGISTERS).alias("raters")
+    films = ratings.filter(has_both_ids()).groupBy("movie_id").agg(F.count("*").alias("n"), raters)
+    overall = films.agg(F.sum("n").alias("n"), F.hll_union_agg("raters").alias("raters"))
+    return films.unionByName(overall, allowMissingColumns=True).selectExpr(
+        "movie_id", "coalesce(n, 0) AS n_rows", "hll_sketch_estimate(raters) AS approx_users"
+    )
 
 
 def most_rated_films(ratings: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:

@@ -4,6 +4,8 @@ Every function takes rows with a ``record`` map and a ``record_no``, which may b
 that sorts in file order.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from filmloom.functions.money import MONEY_FORMATS, collapse_ranges, strip_citat
 from filmloom.operators import normalize, records
 from filmloom.operators.dedup import keep_first, keep_first_and_count
 from filmloom.operators.normalize import DATE, FULL_DATE, MINUTES, MONEY, TextField
-from filmloom.operators.pivot import column_labels
+from filmloom.operators.reshape import constant_rows
 from filmloom.workspace import materialize
 
 # The form of a film id inside a link.
@@ -84,6 +86,7 @@ FILM_COLUMNS = ("record_no", "imdb_id", *PAGE_KEYS, *FREE_TEXT_KEYS, *LIST_KEYS)
 
 MAX_NULL_PERCENT = 90
 
+_DERIVED_COLUMNS = ("imdb_id", "alt_titles")
 _READINGS = {"box_office": MONEY, "budget": MONEY, "release_date": DATE, "running_time": MINUTES}
 
 
@@ -148,57 +151,39 @@ def clean_films(films: DataFrame) -> DataFrame:
     return first_per_film(type_films(films).select(*FILM_COLUMNS))
 
 
-def column_density(merged: DataFrame, first: DataFrame) -> DataFrame:
-    """For each key in ``merged``, its nulls among the records in ``first`` and whether to keep it.
-
-    Both hold rows of merge_keys. Keys are counted as rows, so there can be any number of them.
-    """
-    derived = ("imdb_id", "alt_titles")
-    filled_keys = F.map_keys(
-        F.map_filter("record", lambda key, value: cells.has_value(value) & ~key.isin(*derived))
-    )
-    seen = merged.select(F.explode(F.map_keys("record")).alias("column_name"), F.lit(0).alias("n"))
-    filled = first.select(F.explode(filled_keys).alias("column_name"), F.lit(1).alias("n"))
-    derived_filled = first.agg(*(F.count(name).alias(name) for name in derived)).unpivot(
-        [], list(derived), "column_name", "n"
-    )
-    n_null = F.col("n_rows") - F.col("n_filled")
-    return (
-        seen.union(filled)
-        .union(derived_filled)
-        .groupBy("column_name")
-        .agg(F.sum("n").alias("n_filled"))
-        .withColumn("n_rows", first.agg(F.count("*")).scalar())
-        .select(
-            "column_name",
-            "n_rows",
-            n_null.alias("n_null"),
-            (n_null * 100 < F.col("n_rows") * MAX_NULL_PERCENT).alias("kept"),
-        )
-    )
-
-
-def _kept_keys(density: DataFrame) -> list[str]:
-    return column_labels(density.filter("kept").select("column_name"))
-
-
-def dense_table(first: DataFrame, density: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-    """The records as a table of only the kept columns, and the key behind each column's name."""
-    kept = _kept_keys(density)
-    derived = [name for name in ("imdb_id", "alt_titles") if name in kept]
-    keys = [key for key in kept if key not in derived]
-    columns = records.name_columns(keys, taken=["record_no", *derived])
-    table = records.records_to_table(first.select("record_no", *derived, "record"), columns)
-    return table, columns
-
-
 def clean_films_with_extras(films: DataFrame) -> DataFrame:
     """The rows of clean_films with ``alt_titles`` and every further key that is dense enough."""
-    first = materialize(first_per_film(merge_keys(films)))
-    used = {"alt_titles", "imdb_id", *PAGE_KEYS, *FREE_TEXT_KEYS.values(), *LIST_KEYS.values()}
-    further = [key for key in _kept_keys(column_density(first, first)) if key not in used]
-    typed = type_films(first).select(*FILM_COLUMNS, "alt_titles", "record")
-    return records.records_to_table(typed, records.name_columns(further, taken=typed.columns))
+    used = [*_DERIVED_COLUMNS, *PAGE_KEYS, *FREE_TEXT_KEYS.values(), *LIST_KEYS.values()]
+    further_keys = records.without_keys([*used, *chain(*SYNONYMS.values())]).alias("record")
+    typed = records.pack_keys(type_films(films), ALTERNATE_TITLE_KEYS, "alt_titles")
+    first = materialize(first_per_film(typed.select(*FILM_COLUMNS, "alt_titles", further_keys)))
+    filled = first.select(records.filled_keys().alias("filled"))
+    dense = records.kept_columns(records.column_density(filled, MAX_NULL_PERCENT))
+    return records.records_to_table(first, records.name_columns(dense, taken=first.columns))
+
+
+def column_density(films: DataFrame) -> DataFrame:
+    """Every column of the merged records, its nulls among the films, and whether to keep it."""
+    from_keys = F.array_except(records.filled_keys(), F.lit(list(_DERIVED_COLUMNS)))
+    derived = F.array(*(F.when(F.isnotnull(name), name) for name in _DERIVED_COLUMNS))
+    filled = F.concat(from_keys, F.array_compact(derived))
+    outlines = materialize(
+        merge_keys(films).select(
+            "record_no", "imdb_id", F.map_keys("record").alias("keys"), filled.alias("filled")
+        )
+    )
+    always = constant_rows(films.sparkSession, "column_name", _DERIVED_COLUMNS)
+    every_name = always.union(outlines.select(F.explode("keys")))
+    return records.column_density(first_per_film(outlines), MAX_NULL_PERCENT, also=every_name)
+
+
+def dense_table(films: DataFrame, density: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Each film's first record as a row of the kept columns, and the key behind each column."""
+    kept = records.kept_columns(density)
+    own = ["record_no", *_DERIVED_COLUMNS]
+    columns = records.name_columns([key for key in kept if key not in _DERIVED_COLUMNS], taken=own)
+    table = records.records_to_table(merge_keys(films).select(*own, "record"), columns)
+    return first_per_film(table).drop(*set(_DERIVED_COLUMNS) - set(kept)), columns
 
 
 def _raw_texts(films: DataFrame, field: str) -> DataFrame:

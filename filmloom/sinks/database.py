@@ -2,11 +2,14 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.operators.reshape import union_all
 from filmloom.schemas import SchemaError
 from filmloom.sinks.loading import LoadReport, TableExistsError, nested_as_json, timed_load
 from filmloom.workspace import materialize
@@ -44,73 +47,93 @@ class Database:
         """The table's number of rows, counted by the database itself."""
         return int(self.read(f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0])
 
+    def write(self, name: str, rows: DataFrame, mode: str) -> None:
+        """Save rows in one of Spark's modes. Overwriting truncates, so the definition stays."""
+        rows.write.format("jdbc").mode(mode).save(dbtable=name, truncate=True, **self.options)
+
     @contextmanager
     def transaction(self) -> Iterator["DatabaseLoad"]:
-        yield DatabaseLoad(self)
+        """Collect changes, and write them once the block has succeeded."""
+        changes = DatabaseLoad(self)
+        yield changes
+        changes.commit()
+
+
+@dataclass(frozen=True)
+class _Change:
+    table: str
+    rows: DataFrame
+    keeps_rows: bool = True
+    must_be_new: bool = False
 
 
 class DatabaseLoad:
-    """A series of writes to a database, with their reports."""
+    """Changes to a database. All rows are computed first, so bad input cannot empty a table."""
 
     def __init__(self, database: Database):
         self._database = database
-        self._replaced: dict[str, DataFrame] = {}
+        self._changes: list[_Change] = []
         self.reports: list[LoadReport] = []
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows; from their copy in the shared folder if this load has replaced them."""
-        return self._replaced[name] if name in self._replaced else self._database.read(name)
+        """The rows that the table will hold after the changes made so far."""
+        added = []
+        for change in reversed(self._changes):
+            if change.table == name:
+                added.append(change.rows)
+                if change.must_be_new or not change.keeps_rows:
+                    return union_all(*added)
+        return union_all(self._database.read(name), *added)
 
     def create(self, name: str, rows: DataFrame) -> None:
-        """Make a new table; refuse if it exists."""
-        try:
-            self._save(name, nested_as_json(rows).filter(F.lit(False)), "errorifexists")
-        except AnalysisException as error:
-            if "already exists" in str(error):
-                raise TableExistsError(f"table {name} exists in the database") from error
-            raise
-        self.append(name, rows)
+        """Make a new table; the load is refused if it exists."""
+        self._add(name, rows, must_be_new=True)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, creating the table if it is missing."""
-        rows = materialize(self._fitted(name, rows))
-        self._replaced.pop(name, None)
-        self._load(name, rows, "append", rows_kept=self._database.row_count(name))
+        self._add(name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace all rows by truncating the table, which keeps its definition and its indexes."""
-        # The new rows are complete before the old ones go, so bad input cannot empty the table.
-        self._replaced[name] = materialize(self._fitted(name, rows))
-        self._load(name, self._replaced[name], "overwrite", rows_kept=0)
+        """Replace all rows, creating the table if it is missing."""
+        self._add(name, rows, keeps_rows=False)
 
     def clear(self, name: str) -> None:
         """Remove all rows, keeping the table."""
         self.replace(name, self.read(name).filter(F.lit(False)))
 
-    def _save(self, name: str, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.format("jdbc").mode(mode)
-        writer.save(dbtable=name, truncate=True, **self._database.options)
+    def commit(self) -> None:
+        """Check that every change fits its table, and only then write them."""
+        fitted = [self._fitted(change) for change in self._changes]
+        for change, rows in zip(self._changes, fitted):
+            self.reports.append(timed_load(change.table, partial(self._write, change, rows)))
 
-    def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
-        rows = nested_as_json(rows)
-        self._save(name, rows.filter(F.lit(False)), "ignore")
+    def _add(self, name: str, rows: DataFrame, **how: bool) -> None:
+        self._changes.append(_Change(name, materialize(nested_as_json(rows)), **how))
+
+    def _fitted(self, change: _Change) -> DataFrame:
+        """Create the table if need be, and give the rows its column order and types."""
+        name, no_rows = change.table, change.rows.filter(F.lit(False))
+        try:
+            self._database.write(name, no_rows, "error" if change.must_be_new else "ignore")
+        except AnalysisException as error:
+            if "already exists" in str(error):
+                raise TableExistsError(f"table {name} exists in the database") from error
+            raise
         stored = self._database.read(name)
-        misfits = {c.lower() for c in stored.columns} ^ {c.lower() for c in rows.columns}
+        misfits = {c.lower() for c in stored.columns} ^ {c.lower() for c in no_rows.columns}
         if misfits:
             raise SchemaError(f"columns do not fit table {name}: {', '.join(sorted(misfits))}")
         try:
-            return rows.to(stored.schema.toNullable())
+            return change.rows.to(stored.schema.toNullable())
         except AnalysisException as error:
             raise SchemaError(f"types do not fit table {name}: {error}") from error
 
-    def _load(self, name: str, rows: DataFrame, mode: str, rows_kept: int) -> None:
-        def write() -> int:
-            self._save(name, rows, mode)
-            return rows.count()
-
-        report = timed_load(name, write)
+    def _write(self, change: _Change, rows: DataFrame) -> int:
+        name, n_rows = change.table, rows.count()
+        expected = n_rows + (self._database.row_count(name) if change.keeps_rows else 0)
+        self._database.write(name, rows, "append" if change.keeps_rows else "overwrite")
         # A task that is lost just after its commit runs again and inserts its rows twice.
-        surplus = self._database.row_count(name) - rows_kept - report.rows_loaded
-        if surplus:
-            raise RuntimeError(f"table {name} is off by {surplus} rows; replace its rows again")
-        self.reports.append(report)
+        stored = self._database.row_count(name)
+        if stored != expected:
+            raise RuntimeError(f"table {name} has {stored} rows, not {expected}; refresh it")
+        return n_rows

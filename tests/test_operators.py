@@ -64,13 +64,14 @@ def test_look_back_carries_totals_across_ranges(spark, as_if_huge, rng):
     assert_same_rows(look_back(df, ["name"], ["step"], ["amount"], maxima=["step"]), expected)
 
 
-def test_describe_is_exact(spark, as_if_huge, rng):
+@pytest.mark.parametrize("values_per_task", [10, 1_000])
+def test_describe_is_exact(spark, as_if_huge, rng, values_per_task):
     values = [rng.choice([3.0, rng.random() * 9, rng.random()]) for _ in range(502)]
     odd = [None, float("nan"), float("inf")]
     df = spark.createDataFrame([(value,) for value in values + odd], "x double")
     quantiles = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
     expected = (len(values), np.mean(values), np.std(values, ddof=1), *quantiles)
-    assert_same_rows(profile.describe(df, "x"), [expected])
+    assert_same_rows(profile.describe(df, "x", values_per_task), [expected])
 
 
 @pytest.mark.parametrize("values", [[0.5, 1.0, 2.75, 5.0, 5.0], [3.5, 3.5], [0.0, 1.0, 10.0]])
