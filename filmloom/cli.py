@@ -6,18 +6,24 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.jobs import film_database, rating_loads
+from filmloom.operators.checked import BadInputError
 from filmloom.queries.index import all_queries
+from filmloom.schemas import SchemaError
 from filmloom.session import build_session
 from filmloom.sinks.database import Database
+from filmloom.sinks.loading import NoSuchTableError, TableExistsError
 from filmloom.sinks.warehouse import Warehouse
 from filmloom.sources.folders import stream_folder
 from filmloom.streaming.ratings import load_rating_files
 
 # Credentials come from the environment, so that they appear in no process list or job history.
 CREDENTIAL_VARIABLES = {"user": "FILMLOOM_DB_USER", "password": "FILMLOOM_DB_PASSWORD"}
+# Problems with the arguments or the data, for which a message helps more than a traceback.
+INPUT_ERRORS = (AnalysisException, BadInputError, NoSuchTableError, SchemaError, TableExistsError)
 
 
 def open_target(spark: SparkSession, address: str) -> film_database.Target:
@@ -52,7 +58,7 @@ def build_deliveries(args: argparse.Namespace) -> None:
 
 
 def load_ratings(args: argparse.Namespace) -> None:
-    """Load a folder's new rating files into a warehouse, once or continuously."""
+    """Load a folder's new rating files into rating_lines, once or continuously."""
     warehouse = Warehouse(build_session(), args.target)
     if args.every:
         files = stream_folder(warehouse.spark, args.folder)
@@ -63,9 +69,17 @@ def load_ratings(args: argparse.Namespace) -> None:
 
 def query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder, and show its first rows or write them all."""
-    result = all_queries()[args.name](build_session(), args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(all_queries()[args.name](build_session(), args.data), args.output)
+
+
+def table(args: argparse.Namespace) -> None:
+    """Show the first rows of a stored table, or write them all as plain Parquet."""
+    _deliver(open_target(build_session(), args.target).read(args.name), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -104,6 +118,11 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--data", required=True, help="folder of the source tables")
     command.add_argument("--output", help="new folder for the result as Parquet")
 
+    command = add(table)
+    command.add_argument("name")
+    command.add_argument("--target", required=True, help="warehouse folder or JDBC address")
+    command.add_argument("--output", help="new folder for the rows as Parquet")
+
     add(list_queries)
     return parser
 
@@ -112,4 +131,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("filmloom").setLevel(logging.INFO)
-    args.run(args)
+    try:
+        args.run(args)
+    except INPUT_ERRORS as error:
+        raise SystemExit(f"filmloom: {error}") from None

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.casts import MISSING_TOKENS
 from filmloom.operators.checked import Checked
 from filmloom.operators.reshape import labelled_union
+from filmloom.operators.skew import lookup_join
 from filmloom.plans import deliveries, movies, wiki
 from filmloom.plans.metadata import check_metadata
 from filmloom.schemas import METADATA_COLUMNS, MOVIE_COLUMNS
@@ -109,10 +110,8 @@ def refresh(
 def movies_with_stored_ratings(target: Target) -> DataFrame:
     """The stored movies, each with its number of stored ratings: a check of a finished load."""
     by_film = target.read("ratings").groupBy(F.col("movie_id").alias("kaggle_id"))
-    # Copies of a stored row have nothing to be salted by. With the counts materialized, both
-    # sides are bare shuffles, so adaptive execution can split a much-repeated id instead.
-    counts = materialize(by_film.agg(F.count("*").alias("stored_ratings")))
-    counted = target.read("movies").join(counts, "kaggle_id", "left")
+    counts = by_film.agg(F.count("*").alias("stored_ratings"))
+    counted = lookup_join(target.read("movies"), counts, "kaggle_id", "left", spread_by=["*"])
     return counted.select(*MOVIE_COLUMNS, "stored_ratings").fillna(0, ["stored_ratings"])
 
 

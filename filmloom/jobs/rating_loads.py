@@ -4,33 +4,45 @@ The rows, the quarantine and the list of loaded files are published by one commi
 stops has either happened or not, and running it again never loses or doubles a line.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.operators.checked import Checked
 from filmloom.operators.reshape import labelled_union
 from filmloom.schemas import RATINGS
 from filmloom.sinks.loading import LoadReport
-from filmloom.sinks.warehouse import Snapshot, Warehouse
+from filmloom.sinks.warehouse import Snapshot, Transaction, Warehouse
 from filmloom.sources.rating_csv import RatingFolder, parse_rating_files
 from filmloom.workspace import materialize
 
 RATING_COLUMNS = tuple(RATINGS.fieldNames())
 
 
-def _loaded_names(tables: Snapshot) -> DataFrame | None:
-    if tables.has_table("loaded_files"):
-        return tables.read("loaded_files").select("file_name")
-    return None
+def _not_in(ledger: str, files: DataFrame, keys: list[str], tables: Snapshot) -> DataFrame:
+    return files.join(tables.read(ledger), keys, "anti") if tables.has_table(ledger) else files
+
 
+def load_new_files(
+    files: DataFrame,
+    changes: Transaction,
+    parse: Callable[[DataFrame], Checked] = parse_rating_files,
+) -> None:
+    """Copy the files that are not in ``loaded_files`` yet, line for line, into ``rating_lines``."""
+    identity = ["file_no", "file_name"]
+    new = _not_in("loaded_files", files, identity, changes)
+    parsed = parse(new)
+    changes.append("rating_lines", parsed.rows.select("file_no", *RATING_COLUMNS))
+    changes.append("rating_quarantine", parsed.rejects)
+    changes.append("loaded_files", new.select(*identity))
 
-def bulk_load(folder: str, warehouse: Warehouse) -> list[LoadReport]:
-    """Copy the folder's files that are not loaded yet, line for line, into ``rating_lines``."""
+
+def bulk_load(path: str, warehouse: Warehouse) -> list[LoadReport]:
+    """Load the new files of a folder, whatever their size."""
+    folder = RatingFolder(warehouse.spark, path)
     with warehouse.transaction() as changes:
-        pending = RatingFolder(warehouse.spark, folder, skip=_loaded_names(changes))
-        parsed = pending.parse()
-        changes.append("rating_lines", parsed.rows.select("file_no", *RATING_COLUMNS))
-        changes.append("rating_quarantine", parsed.rejects)
-        changes.append("loaded_files", pending.files.select("file_name", "file_no"))
+        load_new_files(folder.files, changes, folder.parse)
     return changes.reports
 
 
@@ -41,13 +53,12 @@ def append_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     with warehouse.transaction() as changes:
         firsts = files.groupBy("file_name").agg(F.min("file_no").alias("file_no"))
-        loaded = _loaded_names(changes)
-        new = materialize(firsts if loaded is None else firsts.join(loaded, "file_name", "anti"))
+        new = materialize(_not_in("appended_names", firsts, ["file_name"], changes))
         parsed = parse_rating_files(files.join(new, "file_no", "left_semi"))
         added = parsed.rows.select(*RATING_COLUMNS)
         changes.append("ratings", added)
         changes.append("rating_quarantine", parsed.rejects)
-        changes.append("loaded_files", new)
+        changes.append("appended_names", new)
     return added
 
 

@@ -73,10 +73,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` with one row per key, salting the keys that are hot.
 
-    The facts of a hot key are spread by a hash of the columns ``spread_by``, which must tell
-    them apart, and its table row is copied once per salt. The salt is a function of the row, so
-    a task that is run again sends it to the same place. Without hot keys this is a plain join,
-    and Spark broadcasts the table only if it measures it to be small.
+    The facts of a hot key are spread by a hash of the columns ``spread_by``, and its table row is
+    copied once per salt. The salt is a function of the row, so a task that is run again sends it
+    to the same place; facts that are equal in those columns are left to adaptive execution to
+    split. Without hot keys this is a plain join, which Spark broadcasts only if a side is small.
 
     Pass ``hot`` where the hot keys are known, or cheaper to find in an ancestor of ``facts``.
     """

@@ -85,6 +85,6 @@ def refresh_changes(
     """For each delivered imdb_id, whether it is new or changed, and in which columns."""
     delivered = stage(published(delivered))
     ids = delivered.select("imdb_id").distinct()
-    affected = lookup_join(stored, ids, "imdb_id", spread_by=stored.columns, hot=hot_ids)
+    affected = lookup_join(stored, ids, "imdb_id", spread_by=["*"], hot=hot_ids)
     old, new = (in_whole_dollars(published(side)) for side in (affected, delivered))
     return reconcile.compare_versions(old, new, "imdb_id")

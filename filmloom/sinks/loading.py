@@ -15,6 +15,10 @@ class TableExistsError(RuntimeError):
     """A table that was to be created is already there."""
 
 
+class NoSuchTableError(LookupError):
+    """A table that was to be read has not been created."""
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """How many rows one write put into a table, and how long it took."""

@@ -22,7 +22,7 @@ from filmloom.filesystem import Location
 from filmloom.operators.reshape import union_all
 from filmloom.operators.skew import input_bytes
 from filmloom.schemas import SchemaError
-from filmloom.sinks.loading import LoadReport, TableExistsError, timed_load
+from filmloom.sinks.loading import LoadReport, NoSuchTableError, TableExistsError, timed_load
 from filmloom.workspace import side_by_side
 
 MAX_LAYERS = 8
@@ -70,7 +70,7 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """The table's rows. Later commits do not change what the returned frame reads."""
         if not self.has_table(name):
-            raise LookupError(f"no table {name} in {self._root}")
+            raise NoSuchTableError(f"no table {name} in {self._root}")
         return self._visible_rows(name, self._tables[name].layers)
 
     def unused_folders(self) -> list[str]:

@@ -80,28 +80,21 @@ def parse_rating_files(files: DataFrame) -> Checked:
 
 
 class RatingFolder:
-    """The rating files below a folder, except those whose file_name is in ``skip``.
+    """The rating files below a folder.
 
     Files over ``whole_file_bytes`` are read in parallel splits, so no file is too large. Their
     lines have no line_no, and if one is rejected, only its first line is kept as evidence.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        skip: DataFrame | None = None,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-    ):
+    def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         self._spark, self._path, self._whole_file_bytes = spark, path, whole_file_bytes
-        files = read_folder(spark, path)
-        self.files = files if skip is None else files.join(skip, "file_name", "left_anti")
+        self.files = read_folder(spark, path)
 
-    def parse(self) -> Checked:
-        """The ratings, by the rules of parse_rating_files."""
+    def parse(self, files: DataFrame) -> Checked:
+        """The ratings in some or all of ``self.files``, by the rules of parse_rating_files."""
         is_large = F.col("n_bytes") > self._whole_file_bytes
-        lines = _lines_of_whole_files(self.files.filter(~is_large))
-        large_files = self.files.filter(is_large).select("file_name")
+        lines = _lines_of_whole_files(files.filter(~is_large))
+        large_files = files.filter(is_large).select("file_name")
         if not large_files.isEmpty():
             lines = lines.unionByName(self._split_lines(large_files), allowMissingColumns=True)
         return _parse_lines(lines)

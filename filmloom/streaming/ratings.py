@@ -4,20 +4,20 @@ Ratings come up to years late and some carry impossible times, so no job here us
 it would drop the former, and one of the latter would make it drop everything else.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmloom.functions.dates import epoch_to_date
 from filmloom.functions.scores import SCORE_COLUMNS
-from filmloom.jobs.rating_loads import RATING_COLUMNS
+from filmloom.jobs.rating_loads import load_new_files
+from filmloom.operators.skew import lookup_join
 from filmloom.plans.ratings import score_counts, valid_and_timed
+from filmloom.plans.sessions import join_into_sessions, rating_bursts
 from filmloom.sinks.warehouse import Transaction, Warehouse
-from filmloom.sources.rating_csv import parse_rating_files
 from filmloom.streaming.runner import start_stream
 from filmloom.workspace import materialize
 
-SESSION_GAP_SECONDS = 1_800
 HIGHEST_LOW_SCORE = 2.0
 LOWEST_HIGH_SCORE = 4.0
 
@@ -25,15 +25,9 @@ LOWEST_HIGH_SCORE = 4.0
 def load_rating_files(files: DataFrame, warehouse: Warehouse, **trigger) -> StreamingQuery:
     """Append the good lines of arriving files to ``rating_lines`` and quarantine the rest.
 
-    The rows loaded by each batch are in the warehouse's load history.
+    Files that a bulk load has taken are skipped. Each batch's rows are in the load history.
     """
-
-    def append(batch: DataFrame, changes: Transaction) -> None:
-        parsed = parse_rating_files(batch)
-        changes.append("rating_lines", parsed.rows.select("file_no", *RATING_COLUMNS))
-        changes.append("rating_quarantine", parsed.rejects)
-
-    return start_stream(files, warehouse, "rating_lines", append, **trigger)
+    return start_stream(files, warehouse, "rating_lines", load_new_files, **trigger)
 
 
 def summarise_files(lines: DataFrame) -> DataFrame:
@@ -88,54 +82,22 @@ def total_by_day(ratings: DataFrame, warehouse: Warehouse, **trigger) -> Streami
     return start_stream(days, warehouse, "daily_ratings", update, **trigger)
 
 
-def _bursts(ratings: DataFrame) -> DataFrame:
-    """Sum up each user's ratings per slot of the gap's length, within which no session can end."""
-    slot = F.floor(F.col("epoch_seconds") / SESSION_GAP_SECONDS).alias("slot")
-    bursts = ratings.groupBy("user_id", slot).agg(
-        F.min("epoch_seconds").alias("first_epoch"),
-        F.max("epoch_seconds").alias("last_epoch"),
-        F.count("*").alias("n_ratings"),
-        F.sum("rating").alias("rating_sum"),
-    )
-    return bursts.drop("slot")
-
-
-def _join_spans(spans: DataFrame) -> DataFrame:
-    """Join each user's spans of time that overlap or lie within the gap of each other.
-
-    A user has at most one burst and one session per slot of the calendar, so the window's size
-    has a fixed bound however many ratings the user sends.
-    """
-    in_order = Window.partitionBy("user_id").orderBy("first_epoch", "last_epoch")
-    reached = F.max("last_epoch").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("after_gap", F.col("first_epoch") - reached > SESSION_GAP_SECONDS)
-        .withColumn("session", F.count_if("after_gap").over(in_order))
-        .groupBy("user_id", "session")
-        .agg(
-            F.min("first_epoch").alias("first_epoch"),
-            F.max("last_epoch").alias("last_epoch"),
-            F.sum("n_ratings").alias("n_ratings"),
-            F.sum("rating_sum").alias("rating_sum"),
-        )
-        .drop("session")
-    )
-
-
 def track_sessions(ratings: DataFrame, warehouse: Warehouse, **trigger) -> StreamingQuery:
     """Keep ``rating_sessions``: each user's sittings, which a late rating may extend or join."""
 
     def update(batch: DataFrame, changes: Transaction) -> None:
-        bursts = _bursts(batch)
+        bursts = rating_bursts(batch)
         if not changes.has_table("rating_sessions"):
-            changes.create("rating_sessions", _join_spans(bursts))
+            changes.create("rating_sessions", join_into_sessions(bursts))
             return
         bursts = materialize(bursts)
         users = bursts.select("user_id").distinct()
-        known = changes.read("rating_sessions").join(users, "user_id", "left_semi")
-        changes.replace_groups("rating_sessions", users, _join_spans(known.unionByName(bursts)))
+        stored = changes.read("rating_sessions")
+        known = lookup_join(stored, users, "user_id", spread_by=["first_epoch"])
+        sessions = join_into_sessions(known.unionByName(bursts))
+        changes.replace_groups("rating_sessions", users, sessions)
 
-    return start_stream(valid_and_timed(ratings), warehouse, "rating_sessions", update, **trigger)
+    return start_stream(ratings, warehouse, "rating_sessions", update, **trigger)
 
 
 def read_sessions(warehouse: Warehouse) -> DataFrame:

@@ -10,6 +10,9 @@ from filmloom.sinks.warehouse import Warehouse
 from tests import awkward
 from tests.support import settings, write_tables
 
+# Tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={home}",
             "spark.ui.showConsoleProgress": "false",
         },
     )

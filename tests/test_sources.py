@@ -8,7 +8,7 @@ from filmloom.sources.csv_tables import read_csv_table
 from filmloom.sources.folders import read_folder
 from filmloom.sources.json_records import read_json_lines
 from filmloom.sources.metadata_csv import parse_metadata_files
-from filmloom.sources.rating_csv import RatingFolder
+from filmloom.sources.rating_csv import RatingFolder, parse_rating_files
 from tests import awkward
 from tests.support import (
     assert_same_rows,
@@ -39,9 +39,10 @@ def test_files_are_numbered_by_their_folder_or_their_name(spark, tmp_path):
 def test_large_rating_files_are_split_without_changing_the_result(spark, tmp_path):
     for number, _, text in awkward.tables()["rating_files"]:
         (tmp_path / f"ratings_{number}.csv").write_bytes(text.removeprefix("\ufeff").encode())
-    whole = RatingFolder(spark, str(tmp_path)).parse()
+    folder = RatingFolder(spark, str(tmp_path), whole_file_bytes=33)
+    whole = parse_rating_files(folder.files)
     with settings(spark, TINY_SPLITS):
-        split = RatingFolder(spark, str(tmp_path), whole_file_bytes=33).parse()
+        split = folder.parse(folder.files)
         assert_same_rows(split.rows.drop("line_no"), whole.rows.drop("line_no"))
         assert_same_rows(*(side.rejects.select("file_no", "problem") for side in (split, whole)))
 

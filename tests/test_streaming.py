@@ -1,10 +1,14 @@
 """Each streaming job gives the batch result, whatever the order, the batching and the stops."""
 
 import random
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
 
+from filmloom.jobs.rating_loads import bulk_load
+from filmloom.operators.reshape import union_all
+from filmloom.plans import sessions
 from filmloom.plans.wiki import FILM_COLUMNS
 from filmloom.queries.film_data import FilmData
 from filmloom.sources.folders import stream_folder
@@ -17,6 +21,7 @@ from tests.support import (
     assert_same_rows,
     defined_rows,
     rows_of,
+    source_frame,
     stop_at_commit,
 )
 
@@ -109,10 +114,27 @@ def test_a_late_rating_joins_two_sessions(spark, tmp_path, deliver, warehouse):
     assert sessions_after(1_900) == [(100, 3_700), (5_501, 5_501)]
 
 
-def test_a_folder_of_csv_files_can_be_followed(spark, tmp_path, warehouse):
+def test_following_a_folder_and_bulk_loading_it_never_double_a_file(spark, tmp_path, warehouse):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for number in (1, 2):
         (inbox / f"ratings_{number}.csv").write_text(f"{RATING_HEADER}\n7,8,4.5,9\n")
+        if number == 2:
+            bulk_load(str(inbox), warehouse)
         ratings.load_rating_files(stream_folder(spark, str(inbox)), warehouse).awaitTermination()
     assert_same_rows(warehouse.read("rating_lines"), [(1, 7, 8, 4.5, 9), (2, 7, 8, 4.5, 9)])
+
+
+def test_sessions_are_joined_across_the_periods_that_split_a_user(spark, monkeypatch):
+    rng = random.Random(5)
+    times = list(accumulate(rng.choices([1, 900, 1_800, 1_801], [4, 4, 4, 1], k=600)))
+    old, new = ([(1, 1, 3.0, time) for time in part] for part in (times, rng.sample(times, 80)))
+
+    def sessions_of(*spans):
+        return sessions.join_into_sessions(union_all(*spans))
+
+    old, new = (sessions.rating_bursts(source_frame(spark, "ratings", rows)) for rows in (old, new))
+    expected = rows_of(sessions_of(old, new))
+    assert len(expected) == 1 + sum(b - a > 1_800 for a, b in zip(times, times[1:]))
+    monkeypatch.setattr(sessions, "PERIOD_SECONDS", 7_200)
+    assert_same_rows(sessions_of(sessions_of(old), new), expected)
