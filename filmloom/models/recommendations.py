@@ -52,10 +52,8 @@ def recommend(
     askers = model.users.join(users, "user_id", "left_semi").select("user_id", "bias", "taste")
 
     first_requests = askers.withColumn("block", F.lit(0).cast("bigint"))
-    first = materialize(
-        _best_of_blocks(first_requests, films.filter("block = 0"), seen.filter("block = 0"), n)
-    )
-    first = first.withColumn("last_block", _last_promising_block(films, n))
+    first = _best_of_blocks(first_requests, films.filter("block = 0"), seen.filter("block = 0"), n)
+    first = materialize(first.withColumn("last_block", _last_promising_block(films, n)))
     unsettled = first.filter("last_block > 0")
     listed = F.posexplode(F.arrays_zip("movie_id", "score"))
     columns = ("user_id", "pos + 1 AS rank_no", "col.movie_id", "col.score")

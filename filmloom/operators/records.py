@@ -62,9 +62,10 @@ def merge_synonyms(df: DataFrame, synonyms: Synonyms) -> DataFrame:
 
 def explode_cells(df: DataFrame, carry: Sequence[str], source: str = "record") -> DataFrame:
     """One row per key of each record: the ``carry`` columns, key_name, kind and texts."""
-    entries = df.select(*carry, F.explode(source).alias("key_name", "value"))
+    # A plain explode would make Spark compute the map a second time, to test that it is not empty.
+    entries = df.select(*carry, F.explode_outer(source).alias("key_name", "value"))
     value = F.col("value")
-    return entries.select(
+    return entries.filter("key_name IS NOT NULL").select(
         *carry, "key_name", cells.kind(value).alias("kind"), cells.texts(value).alias("texts")
     )
 

@@ -7,6 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters will test.
+
+    Spark moves a filter below an ordinary column by pasting the column's expression into it, once
+    for every mention. It moves none below a generator, so the value comes out of one.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def constant_rows(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
     """One row per name. Added to a grouping, it makes those groups appear even without data."""
     return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))

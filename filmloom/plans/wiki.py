@@ -16,7 +16,7 @@ from filmloom.functions.money import MONEY_FORMATS, collapse_ranges, strip_citat
 from filmloom.operators import normalize, records
 from filmloom.operators.dedup import keep_first, keep_first_and_count
 from filmloom.operators.normalize import DATE, FULL_DATE, MINUTES, MONEY, TextField
-from filmloom.operators.reshape import constant_rows
+from filmloom.operators.reshape import constant_rows, with_column_once
 from filmloom.workspace import materialize
 
 # The form of a film id inside a link.
@@ -216,7 +216,9 @@ def refined_release_dates(films: DataFrame) -> DataFrame:
     readings = {"release_date": DATE, "refined_date": FULL_DATE}
     copies = dict.fromkeys(readings, F.col("raw_text"))
     texts = _raw_texts(films, "release_date").withColumns(copies)
-    return normalize.normalize_columns(texts, readings).filter("refined_date != release_date")
+    dates = normalize.normalize_columns(texts, readings)
+    compared = with_column_once(dates, "differs", F.col("refined_date") != F.col("release_date"))
+    return compared.filter("differs").drop("differs")
 
 
 def running_time_trace(films: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def read_csv_table(
     fields = F.transform(
         split_fields(unread), lambda field: null_if_missing(unquote(field), missing_tokens)
     )
-    problem = F.when(F.size("_fields") > len(header), "more fields than the header")
+    overlong = F.size("_fields") > len(header)
+    problem = F.when(unread.isNull(), None).when(overlong, "more fields than the header")
     values = []
     for name, sql_type in types.items():
         value, field = F.col(_quoted(name)), F.get("_fields", header.index(name))

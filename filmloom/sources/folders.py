@@ -14,7 +14,7 @@ _NUMBERED_FOLDER = r"/file_no=(-?\d+)/[^/]+$"
 _NUMBERED_NAME = r"(\d+)(?:\.[A-Za-z]+)*$"
 
 
-def file_identity() -> list[Column]:
+def _file_identity() -> list[Column]:
     """The file_no and file_name of the file that a row was read from."""
     path = F.col("_metadata.file_path")
     numbers = [captured(path, p).try_cast("bigint") for p in (_NUMBERED_FOLDER, _NUMBERED_NAME)]
@@ -23,8 +23,8 @@ def file_identity() -> list[Column]:
 
 def _whole_files(reader, folder: str) -> DataFrame:
     files = reader.format("binaryFile").schema(_BINARY_FILE).load(folder, recursiveFileLookup=True)
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return files.select(*file_identity(), text.alias("file_text"), F.col("length").alias("n_bytes"))
+    text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
+    return files.select(*_file_identity(), text, F.col("length").alias("n_bytes"))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

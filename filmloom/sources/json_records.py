@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filmloom.functions import cells
 from filmloom.operators.checked import Checked
 from filmloom.operators.records import cell
+from filmloom.operators.reshape import with_column_once
 from filmloom.sources.folders import file_order
 
 
@@ -18,12 +19,8 @@ def _with_parsed(df: DataFrame, text: Column, name: str, sql_type: str) -> DataF
     pair = F.col("_pair")
     intact = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == seal)
     value = F.when(intact, F.get(pair, 0).try_cast(sql_type))
-    # Filters are not pushed through a generator, so they cannot cause a second parse.
-    return (
-        df.withColumn("_pair", F.try_parse_json(sealed).try_cast("array<variant>"))
-        .withColumn(name, F.explode(F.array(value)))
-        .drop("_pair")
-    )
+    paired = df.withColumn("_pair", F.try_parse_json(sealed).try_cast("array<variant>"))
+    return with_column_once(paired, name, value).drop("_pair")
 
 
 def parse_records(raw: DataFrame) -> Checked:
@@ -56,9 +53,8 @@ def parse_array_files(files: DataFrame) -> Checked:
         "elements",
     ).select("*", F.posexplode_outer("elements").alias("index", "element"))
     rejected = F.col("rejected_text").isNotNull()
-    records = elements.filter(rejected | F.col("index").isNotNull()).withColumn(
-        "record", F.explode(F.array(F.col("element").try_cast(cells.RECORD_TYPE)))
-    )
+    present = elements.filter(rejected | F.col("index").isNotNull())
+    records = with_column_once(present, "record", F.col("element").try_cast(cells.RECORD_TYPE))
     problem = F.when(rejected, "not one complete JSON array").when(
         F.col("record").isNull(), "element is not a JSON object"
     )

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from filmloom.functions.casts import null_if_missing
 from filmloom.functions.csv_text import split_fields, split_rows, unquote
 from filmloom.operators.checked import Checked
+from filmloom.operators.reshape import with_column_once
 from filmloom.schemas import METADATA_COLUMNS
 
 
 def _read_headers(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per file: why it is rejected, or else its data rows and where the columns stand in them."""
+    """Add each file's rows, why it is rejected if it is, and where the columns stand in a row."""
     text, wanted = F.col("file_text"), F.lit(list(columns))
     first_row = F.coalesce(F.get("rows", 0), F.lit(""))
     missing = F.array_except(wanted, "header")
@@ -24,19 +25,11 @@ def _read_headers(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     problem = F.when(quotes % 2 == 1, "odd number of double quotes").when(
         F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", "))
     )
-    data_rows = F.slice("rows", 2, F.size("rows"))
+    places = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
     return (
         files.withColumn("rows", split_rows(text))
         .withColumn("header", F.transform(split_fields(first_row), unquote))
-        .withColumn("file_problem", problem)
-        .select(
-            "file_no",
-            "file_name",
-            "file_problem",
-            F.size("header").alias("width"),
-            F.transform(wanted, lambda name: F.array_position("header", name) - 1).alias("places"),
-            F.when(F.isnull("file_problem"), data_rows).otherwise(F.array(text)).alias("rows"),
-        )
+        .withColumns({"file_problem": problem, "width": F.size("header"), "places": places})
     )
 
 
@@ -47,20 +40,23 @@ def parse_metadata_files(files: DataFrame, columns: Sequence[str] = METADATA_COL
     or has an unpaired quote is rejected whole, as a single item without a row_in_file.
     """
     accepted = F.col("file_problem").isNull()
+    data_rows = F.slice("rows", 2, F.size("rows"))
+    items_of_file = F.when(accepted, data_rows).otherwise(F.array("file_text"))
     rows = (
         _read_headers(files, columns)
-        .select("*", F.posexplode("rows").alias("index", "raw_text"))
-        .withColumn("fields", F.explode(F.array(F.when(accepted, split_fields(F.col("raw_text"))))))
+        .select("*", F.posexplode(items_of_file).alias("index", "raw_text"))
+        .withColumn("fields", F.when(accepted, split_fields(F.col("raw_text"))))
     )
-    picked = F.transform("places", lambda place: unquote(F.get("fields", place.cast("int"))))
+    picked = F.transform("places", lambda place: unquote(F.get("fields", place)))
     values = F.transform(picked, lambda value: null_if_missing(value))
     overlong = F.when(F.size("fields") > F.col("width"), "more fields than the header")
-    items = rows.withColumn("picked", values).select(
+    parsed = F.struct(values.alias("values"), F.coalesce("file_problem", overlong).alias("problem"))
+    items = with_column_once(rows, "parsed", parsed).select(
         "file_no",
         "file_name",
         F.when(accepted, F.col("index") + 1).cast("bigint").alias("row_in_file"),
-        *(F.get("picked", i).alias(name) for i, name in enumerate(columns)),
-        F.coalesce("file_problem", overlong).alias("problem"),
+        *(F.get("parsed.values", i).alias(name) for i, name in enumerate(columns)),
+        "parsed.problem",
         "raw_text",
     )
     return Checked(items, ["file_no", "file_name", "row_in_file"])

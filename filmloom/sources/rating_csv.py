@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.casts import DECIMAL, MISSING_TOKENS, WHOLE
 from filmloom.operators.checked import Checked
-from filmloom.operators.skew import lookup_join
-from filmloom.sources.folders import file_identity, file_order, read_folder
-from filmloom.workspace import materialize
+from filmloom.sources.folders import read_folder
+from filmloom.workspace import stage
 
 # The declared schema of a line: each field's name in the header, its column and its type.
 RATING_FIELDS = (
@@ -38,15 +37,18 @@ def _parse_lines(lines: DataFrame) -> Checked:
     """Type the lines in ``raw_text``; a ``file_problem`` overrules whatever a line holds."""
     line = F.col("raw_text")
     values = {
-        name: F.get("fields", i).try_cast(text_type.sql_type)
+        name: F.nullif(F.get("fields", i), F.lit("")).try_cast(text_type.sql_type)
         for i, (_, name, text_type) in enumerate(RATING_FIELDS)
     }
     values["rating"] = F.nanvl(values["rating"], F.lit(None))
-    overflows = F.abs(values["rating"]) == float("inf")
+    # Only an exponent or hundreds of digits can make a score infinite, so few lines need the test.
+    may_overflow = line.contains("e") | line.contains("E") | (F.octet_length(line) > 300)
+    score = F.split_part(line, F.lit(","), F.lit(3)).try_cast("double")
+    overflows = may_overflow & (F.abs(score) == float("inf"))
     malformed = F.when(~line.rlike(rf"\A{_GOOD_LINE}\z") | overflows, "not four numeric fields")
     items = (
         lines.filter((line != "") | F.col("file_problem").isNotNull())
-        .withColumn("fields", F.explode(F.array(F.split(line, ",", len(RATING_FIELDS)))))
+        .withColumn("fields", F.split(line, ","))
         .select(
             *_PLACE,
             *(value.alias(name) for name, value in values.items()),
@@ -83,18 +85,19 @@ class RatingFolder:
     """The rating files below a folder.
 
     Files over ``whole_file_bytes`` are read in parallel splits, so no file is too large. Their
-    lines have no line_no, and if one is rejected, only its first line is kept as evidence.
+    lines have no line_no, and if one is rejected, only its header is kept as evidence.
     """
 
     def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         self._spark, self._path, self._whole_file_bytes = spark, path, whole_file_bytes
         self.files = read_folder(spark, path)
 
-    def parse(self, files: DataFrame) -> Checked:
-        """The ratings in some or all of ``self.files``, by the rules of parse_rating_files."""
+    def parse(self, files: DataFrame | None = None) -> Checked:
+        """The ratings in all of ``self.files`` or in some, by the rules of parse_rating_files."""
+        files = self.files if files is None else files
         is_large = F.col("n_bytes") > self._whole_file_bytes
         lines = _lines_of_whole_files(files.filter(~is_large))
-        large_files = files.filter(is_large).select("file_name")
+        large_files = files.filter(is_large).select("file_name", "file_no")
         if not large_files.isEmpty():
             lines = lines.unionByName(self._split_lines(large_files), allowMissingColumns=True)
         return _parse_lines(lines)
@@ -103,28 +106,33 @@ class RatingFolder:
         lines = (
             self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True)
             .filter(F.col("_metadata.file_size") > self._whole_file_bytes)
-            .select(
-                *file_identity(),
-                file_order().dropFields("path").alias("order"),
-                F.regexp_replace("value", r"\r\z", "").alias("raw_text"),
+            .selectExpr(
+                "_metadata.file_path AS file_name",
+                "_metadata.file_block_start = 0 AS in_first_split",
+                r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_text",
             )
         )
-        first_line, is_header = F.min_by("raw_text", "order"), F.col("raw_text") == HEADER
-        verdicts = materialize(
-            lines.groupBy("file_no", "file_name")
-            .agg(first_line.alias("raw_text"), F.count_if(is_header).alias("n_headers"))
-            .join(large_files, "file_name", "left_semi")
-            .withColumn("file_problem", _header_problem(F.col("raw_text")))
-        )
-        accepted = verdicts.filter("file_problem IS NULL")
-        data_lines = lookup_join(
-            lines.drop("order").filter(~is_header),
-            accepted.select("file_name"),
-            "file_name",
-            "left_semi",
-            spread_by=["raw_text"],
-        )
+        headers = stage(_find_headers(lines).join(large_files, "file_name"))
+        accepted = headers.filter("file_problem IS NULL")
+        data_lines = lines.filter(F.col("raw_text") != HEADER).drop("in_first_split")
+        data_lines = data_lines.join(accepted.select("file_name", "file_no"), "file_name")
         repeats = F.explode(F.sequence(F.lit(2), "n_headers"))
         stray_headers = accepted.filter("n_headers > 1").withColumn("n_headers", repeats)
-        others = verdicts.filter("file_problem IS NOT NULL").unionByName(stray_headers)
+        others = headers.filter("file_problem IS NOT NULL").unionByName(stray_headers)
         return data_lines.unionByName(others.drop("n_headers"), allowMissingColumns=True)
+
+
+def _find_headers(lines: DataFrame) -> DataFrame:
+    """Per file: its first line as ``raw_text``, what is wrong with it, and n_headers."""
+    # Lines that begin like data share one group, so that nothing has to be sorted.
+    line = F.col("raw_text")
+    wordy = F.when(F.substring(line, 1, 1).isin(*"0123456789,"), "").otherwise(line)
+    place = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
+    return (
+        lines.select("file_name", wordy.alias("raw_text"), place.alias("place"))
+        .groupBy("file_name", "raw_text")
+        .agg(F.min("place").alias("place"), F.count_if(line == HEADER).alias("n"))
+        .groupBy("file_name")
+        .agg(F.min_by(line, "place").alias("raw_text"), F.sum("n").alias("n_headers"))
+        .withColumn("file_problem", _header_problem(line))
+    )

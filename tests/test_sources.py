@@ -42,7 +42,7 @@ def test_large_rating_files_are_split_without_changing_the_result(spark, tmp_pat
     folder = RatingFolder(spark, str(tmp_path), whole_file_bytes=33)
     whole = parse_rating_files(folder.files)
     with settings(spark, TINY_SPLITS):
-        split = folder.parse(folder.files)
+        split = folder.parse()
         assert_same_rows(split.rows.drop("line_no"), whole.rows.drop("line_no"))
         assert_same_rows(*(side.rejects.select("file_no", "problem") for side in (split, whole)))
 
