@@ -18,11 +18,16 @@ def distinct_entry_names(list_text: Column) -> Column:
     return F.array_distinct(F.array_remove(entry_names(list_text), ""))
 
 
-def person_name(credit: Column) -> Column:
+def credited_name(credit: Column) -> Column:
     """A credit without its citation marks and the spaces around it."""
     return F.trim(F.regexp_replace(credit, r"\[[0-9]+\]", ""))
 
 
+def letters_and_digits(text: Column) -> Column:
+    """A text in lower case without its spacing and punctuation."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]", "")
+
+
 def simplified_title(title: Column) -> Column:
     """The lower-case letters and digits of a title before any "(1999 film)" qualifier."""
-    return F.regexp_replace(F.lower(F.substring_index(title, "(", 1)), r"[^\p{L}\p{Nd}]", "")
+    return letters_and_digits(F.substring_index(title, "(", 1))

@@ -18,7 +18,7 @@ from filmloom.models.evaluation import Evaluated, hold_out_last_ratings
 from filmloom.models.tastes import TasteModel, fit_tastes
 from filmloom.operators.dedup import top_per_group
 from filmloom.operators.running import look_back
-from filmloom.operators.skew import hot_keys, lookup_join, parallelism
+from filmloom.operators.skew import hot_keys, lookup_join
 from filmloom.plans.ratings import PAIR
 from filmloom.workspace import materialize, stage
 
@@ -115,7 +115,8 @@ def _best_of_blocks(requests: DataFrame, films: DataFrame, seen: DataFrame, n: i
 
     # A list holds no more than one block's films, however much its user has rated.
     seen_lists = seen.groupBy("user_id", "block").agg(F.collect_list("movie_id").alias("seen"))
-    least_shards = F.when(F.col("block") == 0, parallelism(films.sparkSession)).otherwise(1)
+    cores = films.sparkSession.sparkContext.defaultParallelism
+    least_shards = F.when(F.col("block") == 0, cores).otherwise(1)
     n_shards = F.greatest(F.ceil(F.count("*") / USERS_PER_TASK), least_shards).alias("n_shards")
     shards = stage(requests.groupBy("block").agg(n_shards))
     askers = (

@@ -1,8 +1,8 @@
 """Finding the items that share several groups, exactly and without listing each group's pairs.
 
-This is a sparse matrix product. Items are dealt into blocks of bounded work, each block receives
-the member lists of its items' groups, and one task counts a block in arrays. Only pairs that can
-reach the required overlap ever become rows.
+This is a sparse matrix product. Items are dealt, as anchors, into blocks of bounded work. Each
+block receives the members of its anchors' groups as their partners, and one task counts it in
+arrays. Only pairs that can reach the required overlap ever become rows.
 
 Both kinds of skew are split. An item in very many groups is counted in slices. A giant group
 becomes one bit of a mask on its items, and its share of an overlap is read off the masks.
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.operators.dedup import top_per_group
-from filmloom.operators.skew import hot_keys_by_count, lookup_join, parallelism
+from filmloom.operators.skew import hot_keys_by_count, lookup_join
 from filmloom.workspace import stage
 
 _MASK_BITS = 63
@@ -45,49 +45,57 @@ def overlapping_pairs(
     other_size. With ``best_per_item``, pairs may be left out that provably are not among that
     many best of their item by Jaccard similarity, ties going to the lower ``other``.
     """
-    groups = stage(memberships.groupBy("group").agg(F.count("*").alias("degree")))
-    totals = groups.agg(F.sum("degree"), F.sum(F.pow("degree", 2)), F.max("degree")).first()
-    n_memberships, steps, largest = (total or 1 for total in totals)
-
-    # A group is giant when its pairs alone would outnumber all memberships.
-    giant_degree = max(tiling.list_length, math.isqrt(n_memberships))
-    giants = {}
-    if largest > giant_degree:
-        by_size = groups.filter(F.col("degree") > giant_degree).orderBy(F.desc("degree"), "group")
-        giants = dict(by_size.take(_MASK_BITS))
-    items = stage(_describe_items(memberships, list(giants), min_common, best_per_item))
-    n_listed = items.filter("mask != withheld").count() if giants else 0
-    steps -= sum(degree * max(degree - n_listed, 0) for degree in giants.values())
-    n_blocks = max(parallelism(groups.sparkSession), math.ceil(steps / tiling.steps_per_block))
-
+    groups = _measure_groups(memberships, tiling)
+    items = stage(_describe_items(memberships, list(groups.giants), min_common, best_per_item))
     hot_items = hot_keys_by_count(items, "item", "size")
+    n_listed = items.filter("mask != withheld").count() if groups.giants else 0
+    cores = memberships.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(cores, math.ceil(groups.steps(n_listed) / tiling.steps_per_block))
+
     members = lookup_join(memberships, items, "item", spread_by=["group"], hot=hot_items)
-    in_giant, degree = F.col("group").isin(*giants), F.lit(1)
-    if largest > tiling.list_length:
-        long_groups = stage(groups.filter(F.col("degree") > tiling.list_length))
-        hot = hot_keys_by_count(long_groups, "group", "degree")
-        members = lookup_join(members, long_groups, "group", "left", spread_by=["item"], hot=hot)
-        degree = F.coalesce("degree", degree)
-    n_partners = F.when(in_giant, F.least(degree, F.lit(n_listed))).otherwise(degree)
-    members = members.withColumns(
-        {
-            "is_partner": ~in_giant | (F.col("withheld") == 0),
-            "anchor_lists": F.ceil(degree / tiling.list_length),
-            "partner_lists": F.ceil(n_partners / tiling.list_length),
-            "slices": F.ceil(F.col("size") * (2 * n_blocks / n_memberships)),
-        }
-    )
+    members = _with_list_counts(members, groups, n_listed, tiling.list_length)
+    # No slice of an item holds more than half a block's share of the memberships.
+    slices = F.ceil(F.col("size") * (2 * n_blocks / groups.n_memberships))
+    tiles = _tiles(members.withColumn("slices", slices), n_blocks, min_common)
+    counted = _count_blocks(tiles, n_blocks, tiling)
 
-    counted = _count_blocks(_tiles(members, n_blocks, min_common), n_blocks, tiling)
-    summed = counted.groupBy("item", "other").agg(F.sum("n").alias("n"))
+    pairs = counted.groupBy("item", "other").agg(F.sum("n").alias("n"))
     others = items.selectExpr("item AS other", "size AS other_size", "withheld")
-    pairs = lookup_join(summed, others, "other", spread_by=["item"], hot=hot_items)
+    pairs = lookup_join(pairs, others, "other", spread_by=["item"], hot=hot_items)
     pairs = lookup_join(pairs, items.drop("withheld"), "item", spread_by=["other"], hot=hot_items)
     return pairs.selectExpr(
         "item", "other", "n + bit_count(mask & withheld) AS n_common", "size", "other_size"
     ).filter(F.col("n_common") >= min_common)
 
 
+@dataclass(frozen=True)
+class _Groups:
+    """Each group's number of items, its ``degree``, and the totals that size the work."""
+
+    degrees: DataFrame
+    n_memberships: int
+    n_pairs: float
+    largest: int
+    giants: dict
+
+    def steps(self, n_listed: int) -> float:
+        """The pairs left to count when the giants list only ``n_listed`` items as partners."""
+        return self.n_pairs - sum(n * max(n - n_listed, 0) for n in self.giants.values())
+
+
+def _measure_groups(memberships: DataFrame, tiling: Tiling) -> _Groups:
+    degrees = stage(memberships.groupBy("group").agg(F.count("*").alias("degree")))
+    totals = degrees.agg(F.sum("degree"), F.sum(F.pow("degree", 2)), F.max("degree")).first()
+    n_memberships, n_pairs, largest = (total or 1 for total in totals)
+    # A group is giant when its pairs alone would outnumber all memberships.
+    giant_degree = max(tiling.list_length, math.isqrt(n_memberships))
+    giants = {}
+    if largest > giant_degree:
+        by_size = degrees.filter(F.col("degree") > giant_degree).orderBy(F.desc("degree"), "group")
+        giants = dict(by_size.take(_MASK_BITS))
+    return _Groups(degrees, n_memberships, n_pairs, largest, giants)
+
+
 def _describe_items(
     memberships: DataFrame, giants: list, min_common: int, best_per_item: int | None
 ) -> DataFrame:
@@ -113,6 +121,25 @@ def _describe_items(
     return marked.withColumn("withheld", F.coalesce("withheld", "mask"))
 
 
+def _with_list_counts(members: DataFrame, groups: _Groups, n_listed: int, length: int) -> DataFrame:
+    """Add into how many lists a member's group is cut, and whether it is listed as a partner."""
+    degree = F.lit(1)
+    if groups.largest > length:
+        long_groups = stage(groups.degrees.filter(F.col("degree") > length))
+        hot = hot_keys_by_count(long_groups, "group", "degree")
+        members = lookup_join(members, long_groups, "group", "left", spread_by=["item"], hot=hot)
+        degree = F.coalesce("degree", degree)
+    in_giant = F.col("group").isin(*groups.giants)
+    n_partners = F.when(in_giant, F.least(degree, F.lit(n_listed))).otherwise(degree)
+    return members.withColumns(
+        {
+            "is_partner": ~in_giant | (F.col("withheld") == 0),
+            "anchor_lists": F.ceil(degree / length),
+            "partner_lists": F.ceil(n_partners / length),
+        }
+    )
+
+
 def _bucket(column: str, n: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(column, F.lit(seed)), n)
 

@@ -15,13 +15,7 @@ _SIGHTINGS = 200
 _BYTES_PER_ROW = 40
 _SPREAD_BYTES_PER_CORE = 16 * 2**20
 _SALT = "_salt"
-_SALTS_PER_TASK = 4
-
-
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks it takes to occupy the cluster."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+_SALTS_PER_PARTITION = 4
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -87,7 +81,7 @@ def lookup_join(
     if not hot:
         return facts.join(table, key, how)
 
-    n_salts = _SALTS_PER_TASK * parallelism(facts.sparkSession)
+    n_salts = _n_salts(facts.sparkSession)
     last_salt = F.when(_is_among(key, hot), n_salts - 1).otherwise(0)
     salted = facts.withColumn(_SALT, _salt(key, hot, spread_by, n_salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
@@ -99,10 +93,14 @@ def cluster_by(df: DataFrame, key: str, spread_by: Sequence[str], hot: Sequence)
 
     Later aggregations by the key then do nearly all their work before they shuffle.
     """
-    n_salts = _SALTS_PER_TASK * parallelism(df.sparkSession)
+    n_salts = _n_salts(df.sparkSession)
     return df.repartition(key, _salt(key, hot, spread_by, n_salts))
 
 
+def _n_salts(spark: SparkSession) -> int:
+    return _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _is_among(key: str, hot: Sequence) -> Column:
     return F.col(key).isin([value for value in hot if value is not None])
 

@@ -14,7 +14,7 @@ from filmloom.workspace import materialize
 
 
 def preview(raw_records: DataFrame, raw_metadata: DataFrame, n: int = 5) -> DataFrame:
-    """The title and film reference of the first ``n`` rows of each source, dirty or not."""
+    """The title and the film id or link of the first ``n`` rows of each source, even if dirty."""
     first_records = parse_records(raw_records.orderBy("record_no").limit(n)).items.select(
         "record_no", cells.as_string(cell("title")), cells.as_string(cell("imdb_link"))
     )

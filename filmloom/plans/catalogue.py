@@ -54,7 +54,7 @@ def film_attributes(films: DataFrame, columns: Sequence[str] = ATTRIBUTE_COLUMNS
 def film_credits(films: DataFrame, roles: Sequence[str] = CREDIT_ROLES) -> DataFrame:
     """One row per film, role and person, with the person's place in the billing."""
     entries = _list_entries(films, {role: F.col(role) for role in roles})
-    people = entries.withColumn("name", names.person_name(F.col("name")))
+    people = entries.withColumn("name", names.credited_name(F.col("name")))
     return _first_places(people).toDF("kaggle_id", "credit_role", "person_name", "billing_no")
 
 
@@ -133,7 +133,7 @@ def director_track_record(films: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each dated film beside its director's earlier ones: their number, revenue and ratings."""
     by_film = valid(ratings).groupBy(F.col("movie_id").alias("kaggle_id"))
     means = by_film.agg(F.avg("rating").alias("mean_rating"))
-    directors = F.array_distinct(F.array_remove(F.transform("director", names.person_name), ""))
+    directors = F.array_distinct(F.array_remove(F.transform("director", names.credited_name), ""))
     careers = (
         films.filter("release_date IS NOT NULL")
         .join(means, "kaggle_id", "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.functions import cells
+from filmloom.functions import cells, names
 from filmloom.operators import reconcile
 from filmloom.operators.profile import Grid, grid_counts
 from filmloom.operators.reshape import aggregate_rows, labelled_rows
@@ -93,6 +93,32 @@ def language_counts(films: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
+def company_agreement(joined: DataFrame) -> DataFrame:
+    """Per right match, the production companies that each source names and that both do.
+
+    Names are compared without case, punctuation and citation marks.
+    """
+
+    def plain(companies: Column) -> Column:
+        credited = F.transform(companies, names.credited_name)
+        spellings = F.transform(credited, names.letters_and_digits)
+        return F.coalesce(F.array_distinct(F.array_remove(spellings, "")), F.array())
+
+    in_wiki, in_metadata = map(F.col, COMPETING_COLUMNS["production_companies"])
+    lists = {"wiki": plain(in_wiki), "metadata": plain(names.entry_names(in_metadata))}
+    return (
+        movies.right_matches(joined)
+        .withColumns(lists)
+        .select(
+            "row_no",
+            "imdb_id",
+            F.size("wiki").alias("n_wiki"),
+            F.size("metadata").alias("n_metadata"),
+            F.size(F.array_intersect("wiki", "metadata")).alias("n_common"),
+        )
+    )
+
+
 def _agreement(wiki_value: Column, metadata_value: Column) -> dict[str, Column]:
     kept = F.count_if(metadata_value != 0)
     filled = F.count_if((metadata_value == 0) & (wiki_value != 0))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.functions.names import person_name
+from filmloom.functions.names import credited_name
 from filmloom.operators.clique_rank import clique_pagerank
 from filmloom.operators.dedup import top_per_group
 from filmloom.operators.overlap import overlapping_pairs
@@ -26,5 +26,6 @@ def similar_films(ratings: DataFrame, n: int = 10, min_common: int = 3) -> DataF
 
 def cast_influence(films: DataFrame) -> DataFrame:
     """Each performer's number of co-stars and PageRank in the network of shared casts."""
-    casts = films.select(F.array_remove(F.transform("starring", person_name), "").alias("members"))
+    performers = F.array_remove(F.transform("starring", credited_name), "")
+    casts = films.select(performers.alias("members"))
     return clique_pagerank(casts).toDF("person_name", "n_partners", "influence")

@@ -57,6 +57,11 @@ def language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.language_counts(data.film_records, data.metadata)
 
 
+def production_company_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each movie's production companies the two sources agree on."""
+    return comparison.company_agreement(FilmData(spark, data_dir).joined)
+
+
 def source_reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the sources agree on runtime, budget and revenue, and what the wiki fills in."""
     return comparison.reconciliation_report(FilmData(spark, data_dir).joined)

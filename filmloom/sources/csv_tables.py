@@ -47,7 +47,7 @@ def read_csv_table(
         path, schema, enforceSchema=False, columnNameOfCorruptRecord=_UNREAD
     )
     # Spark types the regular rows itself. The few that it cannot, which include harmless ones such
-    # as short rows and "NA" for a number, are split again as text and judged field by field.
+    # as short rows and "NA" for a number, are split again as text and checked field by field.
     unread = F.col(_UNREAD)
     fields = F.transform(
         split_fields(unread), lambda field: null_if_missing(unquote(field), missing_tokens)
