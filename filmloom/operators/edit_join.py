@@ -31,9 +31,12 @@ def near_matches(
     length = F.length("text")
     shortest = F.greatest(length - MAX_EDITS, F.lit(0))
     target_widths = F.explode(F.sequence(shortest, length + MAX_EDITS))
+    # The cut multiplies the rows, so adaptive execution must not pack them into few tasks first.
+    n_tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes, targets = (
         side.select("block", "text")
         .distinct()
+        .repartition(n_tasks, "block", "text")
         .withColumn("width", width)
         .withColumns({"bucket": F.xxhash64("block", "width"), "rest": F.col("text")})
         for side, width in ((probes, target_widths), (targets, length))

@@ -10,10 +10,14 @@ from filmloom.schemas import METADATA_COLUMNS
 from filmloom.sources.csv_tables import CSV_DIALECT
 from filmloom.sources.rating_csv import RATING_FIELDS
 
+# Spark lists a folder with more subfolders than this by starting a task for each of them.
+_FILES_PER_LOT = 32
+
 
 def export_deliveries(files: DataFrame, folder: str) -> None:
-    """Unpack a table of delivered files, each into a subfolder ``file_no=<n>``."""
-    files.select("file_no", "file_text").write.partitionBy("file_no").text(folder)
+    """Unpack a table of delivered files, each into a subfolder ``lot=<m>/file_no=<n>``."""
+    lot = F.floor(F.col("file_no") / _FILES_PER_LOT).alias("lot")
+    files.select(lot, "file_no", "file_text").write.partitionBy("lot", "file_no").text(folder)
 
 
 def export_records(raw: DataFrame, folder: str) -> None:
