@@ -1,24 +1,24 @@
-"""Predicting a film's main genre from the words of its overview and tagline, by naive Bayes."""
+"""Predicting a film's main genre from the words of its overview and tagline, by naive Bayes.
+
+The model is a table of the (word, genre) pairs that occur, so there is no limit on either.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.names import distinct_entry_names
 from filmloom.models.evaluation import Evaluated, film_split
-from filmloom.workspace import materialize
+from filmloom.operators.dedup import keep_first
+from filmloom.operators.skew import lookup_join
+from filmloom.workspace import materialize, stage
 
-# The model has one weight per genre and word, so both are limited to the most frequent.
-MAX_GENRES = 256
-MAX_WORDS = 2**16
 SMOOTHING = 0.5
 
 
 def predict_genres(films: DataFrame) -> Evaluated:
     """Predict every film's genre from the 'train' films, and measure that on the 'test' films."""
     text = F.lower(F.concat_ws(" ", "overview", "tagline"))
-    # Every film has the empty word, so that there is a vocabulary even without any text.
+    # Every film has the empty word, so that it meets every genre even without any text.
     words = F.array_union(F.split(text, r"[^\p{L}\p{M}\p{N}]+"), F.array(F.lit("")))
     main_genre = F.get(distinct_entry_names(F.col("genres")), 0)
     examples = materialize(
@@ -26,19 +26,9 @@ def predict_genres(films: DataFrame) -> Evaluated:
     ).withColumn("data_split", film_split(F.col("genre").isNotNull()))
     training = examples.filter("data_split = 'train'")
 
-    by_frequency = training.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    genres = [row.genre for row in by_frequency.take(MAX_GENRES)]
-    baseline = F.lit(genres[0] if genres else None).cast("string")
-    if len(genres) < 2:
-        scored = examples.withColumn("predicted_genre", baseline)
-    else:
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS)
-        vocabulary = counter.fit(training)
-        labels = StringIndexerModel.from_labels(genres, inputCol="genre", outputCol="label")
-        labelled = labels.transform(training.filter(F.col("genre").isin(genres)))
-        model = NaiveBayes(smoothing=SMOOTHING).fit(vocabulary.transform(labelled))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres)
-        scored = naming.transform(model.transform(vocabulary.transform(examples)))
+    commonest = training.groupBy("genre").count().orderBy(F.desc("count"), "genre").first()
+    baseline = F.lit(commonest.genre if commonest else None).cast("string")
+    scored = examples.join(stage(_likeliest_genres(training, examples)), "kaggle_id", "left")
 
     report = scored.filter("data_split = 'test'").agg(
         F.count("*").alias("n_test"),
@@ -46,3 +36,29 @@ def predict_genres(films: DataFrame) -> Evaluated:
         F.avg((F.col("genre") == baseline).cast("int")).alias("baseline_accuracy"),
     )
     return Evaluated(scored.select("kaggle_id", "data_split", "genre", "predicted_genre"), report)
+
+
+def _likeliest_genres(training: DataFrame, films: DataFrame) -> DataFrame:
+    """Each film's predicted_genre.
+
+    A film's known words first count as if a genre had never had them. Only the pairs that did
+    occur are then joined in, with what they gain over that.
+    """
+    pairs = training.select("genre", F.explode("words").alias("word")).groupBy("word", "genre")
+    gain = F.struct("genre", F.log1p(F.col("count") / SMOOTHING).alias("gain"))
+    vocabulary = stage(pairs.count().groupBy("word").agg(F.collect_list(gain).alias("gains")))
+    smoothed_words = F.sum(F.size("words")) + SMOOTHING * vocabulary.count()
+    genres = training.groupBy("genre").agg(
+        F.log(F.count("*")).alias("prior"), F.log(SMOOTHING / smoothed_words).alias("if_unseen")
+    )
+
+    uses = films.select("kaggle_id", F.explode("words").alias("word"))
+    known = lookup_join(uses, vocabulary, "word", spread_by=["kaggle_id"])
+    n_known = known.groupBy("kaggle_id").agg(F.count("*").alias("n_known"))
+    gains = known.select("kaggle_id", F.inline("gains")).groupBy("kaggle_id", "genre")
+    gains = stage(gains.agg(F.sum("gain").alias("gain")).join(n_known, "kaggle_id"))
+    scores = lookup_join(gains, genres, "genre", spread_by=["kaggle_id"])
+    # Rounded, so that the order of summation settles no tie.
+    score = F.expr("round(prior + n_known * if_unseen + gain, 8)")
+    best = keep_first(scores, ["kaggle_id"], [score.desc(), "genre"])
+    return best.selectExpr("kaggle_id", "genre AS predicted_genre")

@@ -127,6 +127,18 @@ def test_genre_predictions_beat_the_commonest_without_seeing_the_answers(films):
     assert_same_rows(again.predictions.select(*answers), predictions.select(*answers))
 
 
+def test_every_genre_and_every_rare_word_counts(spark):
+    # Each genre's own word is rarer than 70,000 others, which are each shared by three genres.
+    filler = "array_join(transform(sequence(1, 700), n -> 'w' || n || 'x' || id % 100), ' ')"
+    made_up = spark.range(600).selectExpr(
+        "id * 5 + int(id < 300) AS kaggle_id",
+        """concat("[{'id': 1, 'name': 'G", id % 300, "'}]") AS genres""",
+        f"IF(id < 300, {filler}, NULL) AS overview",
+        "'own' || id % 300 AS tagline",
+    )
+    assert predict_genres(made_up).report.first()[:2] == (300, 1.0)
+
+
 @pytest.mark.parametrize("model", [estimate_revenue, predict_genres])
 @pytest.mark.parametrize("n_train", [0, 1, 3])
 def test_models_cope_with_next_to_nothing_to_learn_from(films, model, n_train):
