@@ -2,7 +2,8 @@
 
 A key is described by four sets: the trigrams of its name, its distinct values, the shapes
 of those values, and the records it occurs in. Synonyms have like names or like values, and they
-stand in for each other, so they share fewer records than chance would give them.
+stand in for each other, so they share fewer records than chance would give them. Most keys share
+a shape, so shapes are compared only for the pairs that names or values have brought together.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from filmloom.operators.overlap import overlapping_pairs
 from filmloom.operators.records import Synonyms, explode_cells
 from filmloom.operators.reshape import union_all
 from filmloom.operators.skew import lookup_join
-from filmloom.workspace import materialize
+from filmloom.workspace import materialize, stage
 
 MIN_SCORE = 0.4
 SHAPE_PORTIONS = 50
@@ -31,26 +32,42 @@ def _shape(value: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(value, r"[\p{L}\p{M}]+", "a"), r"\p{N}+", "9")
 
 
-def _features(cells: DataFrame) -> DataFrame:
-    """The members of every key's four sets: ``item`` names the set and ``group`` the member."""
+def _values(cells: DataFrame) -> DataFrame:
     values = cells.select("key_name", F.explode("texts").alias("text")).select(
         "key_name", F.lower(F.trim(strip_citations(F.col("text")))).alias("value")
     )
-    values = values.filter("value != ''")
+    return values.filter("value != ''")
+
+
+def _shapes(values: DataFrame) -> DataFrame:
+    """Each key's ``shapes``: at most twice SHAPE_PORTIONS members, so they fit one row."""
     shapes = values.groupBy("key_name", _shape(F.col("value")).alias("shape")).count()
     totals = values.groupBy("key_name").agg(F.count("*").alias("total"))
     # A shape is a member once per portion of the key's values, so that frequent ones weigh more.
     portions = F.round(F.col("count") / F.col("total") * SHAPE_PORTIONS).cast("int")
-    weighted_shapes = (
+    return (
         lookup_join(shapes, totals, "key_name", spread_by=["shape"])
         .select("key_name", F.posexplode(F.array_repeat("shape", portions)))
-        .selectExpr("key_name", "struct(col, pos) AS shape")
+        .groupBy("key_name")
+        .agg(F.collect_list(F.xxhash64("col", "pos")).alias("shapes"))
     )
+
+
+def _with_shape_similarity(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
+    others = shapes.toDF("other_key_name", "other_shapes")
+    pairs = lookup_join(pairs, shapes, "key_name", "left", spread_by=["other_key_name"])
+    pairs = lookup_join(pairs, others, "other_key_name", "left", spread_by=["key_name"])
+    both = F.size(F.array_intersect("shapes", "other_shapes"))
+    either = F.size(F.array_union("shapes", "other_shapes"))
+    return pairs.withColumn("shape_similarity", F.when(both > 0, both / either).otherwise(0.0))
+
+
+def _features(cells: DataFrame, values: DataFrame) -> DataFrame:
+    """The members of every key's other sets: ``item`` names the set and ``group`` the member."""
     keys = cells.select("key_name").distinct()
     sets = {
         "name": keys.withColumn("name", F.explode(_name_trigrams(F.col("key_name")))),
         "value": values,
-        "shape": weighted_shapes,
         "record": cells.withColumnRenamed("record_no", "record"),
     }
     members = [
@@ -74,9 +91,10 @@ def suggest_synonyms(parsed: DataFrame, known: Synonyms, min_score: float = MIN_
     ``already_merged`` marks the pairs that the ``known`` synonyms cover.
     """
     cells = materialize(explode_cells(parsed, ["record_no"]))
+    values = _values(cells)
     n_records = cells.agg(F.count_distinct("record_no")).scalar()
     overlaps = (
-        overlapping_pairs(materialize(_features(cells)), min_common=1)
+        overlapping_pairs(materialize(_features(cells, values)), min_common=1)
         .withColumns({side: F.split(side, " ", 2) for side in ("item", "other")})
         .filter("item[0] = other[0] AND item[1] < other[1]")
         .selectExpr(
@@ -95,9 +113,12 @@ def suggest_synonyms(parsed: DataFrame, known: Synonyms, min_score: float = MIN_
     pairs = overlaps.groupBy("key_name", "other_key_name").agg(
         measure("name", "jaccard").alias("name_similarity"),
         measure("value", "containment").alias("value_overlap"),
-        measure("shape", "jaccard").alias("shape_similarity"),
         measure("record", "density").alias("density"),
     )
+    candidates = pairs.filter("name_similarity > 0 OR value_overlap > 0")
+    pairs = _with_shape_similarity(stage(candidates), stage(_shapes(values))).select(
+        *pairs.columns[:-1], "shape_similarity", "density"
+    )
     by_values = F.sqrt(F.col("value_overlap") * F.col("shape_similarity")) * F.expr(
         "0.25 + 0.75 * sqrt(exclusiveness)"
     )

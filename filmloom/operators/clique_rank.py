@@ -2,16 +2,20 @@
 
 What a node receives through a clique is the clique's total less its own share, so a pass costs
 as much as there are members. Only nodes that meet in several cliques are counted too often that
-way. Each such pair is cancelled by a two-member clique of negative weight.
+way, and further cliques of negative weight cancel that. For small cliques these are pairs. The
+members of large ones are cancelled in classes, so two huge cliques that overlap add one clique.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.operators.overlap import overlapping_pairs
+from filmloom.operators.reshape import union_all
 from filmloom.operators.skew import hot_keys, lookup_join
 from filmloom.workspace import materialize, stage
 
+LARGE_CLIQUE = 512
+
 _PASSES_PER_STAGE = 4
 
 
@@ -55,13 +59,54 @@ def clique_pagerank(cliques: DataFrame, iterations: int = 10, damping: float = 0
 
 def _weighted_links(seats: DataFrame) -> DataFrame:
     """The seats with weight 1, and those of the cliques that cancel repeated meetings."""
-    cancelling = (
-        overlapping_pairs(seats, min_common=2)
-        .filter("item < other")
-        .withColumn("group", -1 - F.monotonically_increasing_id())
-        .selectExpr("group", "explode(array(item, other)) AS item", "1 - n_common AS weight")
+    large = stage(seats.groupBy("group").count().filter(F.col("count") > LARGE_CLIQUE))
+    if large.isEmpty():
+        cancelling = [_pair_cliques(overlapping_pairs(seats, min_common=2))]
+    else:
+        in_large, in_small = (stage(seats.join(large, "group", how)) for how in ("semi", "anti"))
+        own_large = F.sort_array(F.collect_list("group")).alias("large")
+        classed = stage(in_large.groupBy("item").agg(own_large))
+        cancelling = [_pair_cliques(_meetings(in_small, classed)), _class_cliques(classed)]
+    whole = seats.selectExpr("string(group) AS group", "item", "1 AS weight")
+    return stage(union_all(whole, *cancelling))
+
+
+def _pair_cliques(pairs: DataFrame) -> DataFrame:
+    repeated = pairs.filter("item < other AND n_common > 1")
+    return repeated.selectExpr(
+        "to_json(array(item, other)) AS group",
+        "explode(array(item, other)) AS item",
+        "1 - n_common AS weight",
     )
-    return stage(seats.withColumn("weight", F.lit(1)).unionByName(cancelling))
+
+
+def _meetings(in_small: DataFrame, classed: DataFrame) -> DataFrame:
+    """The pairs of small cliques that may meet again, all their large cliques counting as one."""
+    also_in_large = stage(lookup_join(in_small, classed, "item", "left_semi", spread_by=["group"]))
+    once = overlapping_pairs(also_in_large, min_common=1).filter("n_common = 1")
+    pairs = stage(overlapping_pairs(in_small, min_common=2).unionByName(once))
+    pairs = lookup_join(pairs, classed, "item", "left", spread_by=["other"])
+    pairs = lookup_join(pairs, classed.toDF("other", "theirs"), "other", "left", spread_by=["item"])
+    in_large = F.arrays_overlap("large", "theirs").eqNullSafe(True).cast("int")
+    return pairs.withColumn("n_common", F.col("n_common") + in_large)
+
+
+def _class_cliques(classed: DataFrame) -> DataFrame:
+    """Cliques that leave one meeting to every pair that has several in large cliques.
+
+    A class has the members of the same large cliques. The pairs between two classes are those of
+    their union less those inside each.
+    """
+    members = classed.selectExpr("item", "large", "to_json(large) AS class")
+    classes = members.select("class", "large").distinct()
+    seats = stage(classes.selectExpr("explode(large) AS group", "class AS item"))
+    unions = _pair_cliques(overlapping_pairs(seats, min_common=2))
+    unions = stage(unions.withColumnRenamed("item", "class"))
+    inside = classes.selectExpr("class", "1 - size(large) AS weight")
+    inside = inside.union(unions.selectExpr("class", "-weight")).groupBy("class")
+    inside = inside.agg(F.sum("weight").alias("weight")).withColumn("group", F.col("class"))
+    cliques = unions.unionByName(inside).filter("weight != 0")
+    return members.join(cliques, "class").selectExpr("'class ' || group AS group", "item", "weight")
 
 
 def _pass_to_partners(links: DataFrame, state: DataFrame, share: Column, hot: list) -> DataFrame:

@@ -81,13 +81,37 @@ def lookup_join(
     if not hot:
         return facts.join(table, key, how)
 
-    n_salts = _n_salts(facts.sparkSession)
-    last_salt = F.when(_is_among(key, hot), n_salts - 1).otherwise(0)
-    salted = facts.withColumn(_SALT, _salt(key, hot, spread_by, n_salts))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    salted, copied = _salted_sides(facts, table, key, spread_by, hot)
     return salted.join(copied, [key, _SALT], how).drop(_SALT)
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: str, *, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner join in which a key is hot by the rows that it makes. Both sides are read twice.
+
+    Adaptive execution judges a partition by its input, and would leave such a key in one task.
+    """
+    sizes = left.groupBy(key).count().join(right.groupBy(key).count().toDF(key, "other"), key)
+    hot = hot_keys_by_count(sizes.selectExpr(key, "double(count) * other AS pairs"), key, "pairs")
+    if not hot:
+        return left.join(right, key)
+    salted, copied = _salted_sides(left, right, key, spread_by, hot)
+    n_tasks = _n_salts(left.sparkSession) // _SALTS_PER_PARTITION
+    return salted.repartition(n_tasks, key, _SALT).join(copied, [key, _SALT]).drop(_SALT)
+
+
+def _salted_sides(
+    spread: DataFrame, copied: DataFrame, key: str, spread_by: Sequence[str], hot: Sequence
+) -> tuple[DataFrame, DataFrame]:
+    n_salts = _n_salts(spread.sparkSession)
+    last_salt = F.when(_is_among(key, hot), n_salts - 1).otherwise(0)
+    return (
+        spread.withColumn(_SALT, _salt(key, hot, spread_by, n_salts)),
+        copied.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
+    )
+
+
 def cluster_by(df: DataFrame, key: str, spread_by: Sequence[str], hot: Sequence) -> DataFrame:
     """Bring each key's rows into one partition, except the hot keys', which go to all of them.
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from filmloom.functions.names import simplified_title
 from filmloom.operators.components import connected_components
 from filmloom.operators.edit_join import near_matches
-from filmloom.operators.skew import lookup_join
+from filmloom.operators.skew import lookup_join, many_to_many_join
 from filmloom.plans.audit import unmatched_records
 from filmloom.plans.wiki import IMDB_ID
-from filmloom.workspace import materialize
+from filmloom.workspace import materialize, stage
 
 SHORTEST_TITLE = 5
 MAX_YEAR_GAP = 1
@@ -30,11 +30,11 @@ def title_match_candidates(films: DataFrame, metadata: DataFrame) -> DataFrame:
     records = lost.withColumnsRenamed({"text": "probe", "title": "title_wiki"})
     rows = known.withColumnsRenamed({"text": "target", "title": "title_kaggle"})
     year_gap = F.abs(F.col("year") - F.col("block")).alias("year_gap")
-    return (
-        near_matches(lost, known)
-        .join(records, ["block", "probe"])
-        .join(rows, ["block", "target"])
-        .select("record_no", "row_no", "title_wiki", "title_kaggle", "edit_distance", year_gap)
+    matched = stage(near_matches(lost, known).join(records, ["block", "probe"]))
+    key = F.concat_ws(" ", "block", "target")
+    sides = matched.withColumn("key", key), rows.withColumn("key", key).drop("block")
+    return many_to_many_join(*sides, "key", spread_by=["record_no"]).select(
+        "record_no", "row_no", "title_wiki", "title_kaggle", "edit_distance", year_gap
     )
 
 

@@ -8,14 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filmloom.operators import profile, reconcile
+from filmloom.operators import clique_rank, profile, reconcile
 from filmloom.operators.clique_rank import clique_pagerank
 from filmloom.operators.components import connected_components
 from filmloom.operators.dedup import keep_first, top_per_group
 from filmloom.operators.edit_join import near_matches
 from filmloom.operators.overlap import Tiling, overlapping_pairs
 from filmloom.operators.running import look_back
-from filmloom.operators.skew import hot_keys, lookup_join
+from filmloom.operators.skew import hot_keys, lookup_join, many_to_many_join
+from filmloom.workspace import stage
 from tests.support import assert_same_rows, rows_of
 
 
@@ -44,6 +45,13 @@ def test_salting_spreads_hot_and_null_keys_over_tasks(spark, as_if_huge, facts):
     assert max(per_task.values()) < 200
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_spread_over_tasks(spark):
+    left, right = (spark.range(0, 1_500, 1, 1).selectExpr(f"id AS {c}", "1 AS key") for c in "ab")
+    joined = many_to_many_join(stage(left), stage(right), "key", spread_by=["a"])
+    per_task = dict(rows_of(joined.groupBy(F.spark_partition_id()).count())).values()
+    assert sum(per_task) == 1_500**2 and max(per_task) < 1_500**2 / 2
+
+
 def test_keep_first_drops_losers_before_the_shuffle(facts):
     first = keep_first(facts, ["key"], ["id"])
     plan = first._jdf.queryExecution().executedPlan().toString()
@@ -98,7 +106,8 @@ def test_components_follow_long_chains_and_big_stars(spark, rng):
 
 def skewed_groups(rng, n_giants):
     small = [{0, *rng.sample(range(60), rng.randrange(6))} for _ in range(80)]
-    return small + [set(rng.sample(range(60), 50)) for _ in range(n_giants)]
+    size = max(50, 2 * n_giants)
+    return small + [set(rng.sample(range(size + 10), size)) for _ in range(n_giants)]
 
 
 def overlaps_by_brute_force(groups, min_common):
@@ -115,7 +124,7 @@ def memberships(spark, groups):
 TINY_TILES = Tiling(list_length=4, steps_per_block=500, steps_in_memory=100)
 
 
-@pytest.mark.parametrize("n_giants, min_common", [(0, 1), (2, 3), (4, 2)])
+@pytest.mark.parametrize("n_giants, min_common", [(0, 1), (2, 3), (4, 2), (70, 3)])
 def test_overlaps_are_exact(spark, as_if_huge, rng, n_giants, min_common):
     groups = skewed_groups(rng, n_giants)
     found = overlapping_pairs(memberships(spark, groups), min_common, tiling=TINY_TILES)
@@ -132,7 +141,9 @@ def test_thinning_giant_groups_keeps_every_best_partner(spark, rng):
     assert_same_rows(*(top_per_group(pairs, ["item"], order, 2) for pairs in (thinned, complete)))
 
 
-def test_clique_pagerank_equals_pagerank_on_the_edges(spark, as_if_huge, rng):
+@pytest.mark.parametrize("large", [3, 512])
+def test_clique_pagerank_equals_pagerank_on_the_edges(spark, as_if_huge, rng, monkeypatch, large):
+    monkeypatch.setattr(clique_rank, "LARGE_CLIQUE", large)
     extras = [f"extra {n}" for n in range(30)]
     cliques = [["star", *map(str, rng.sample(range(25), rng.randrange(5)))] for _ in range(30)]
     cliques += [extras, extras[::-1], [*extras[5:], "3"], ["alone", "alone"], [], None]
@@ -151,6 +162,12 @@ def test_clique_pagerank_equals_pagerank_on_the_edges(spark, as_if_huge, rng):
     assert_same_rows(clique_pagerank(df, iterations=5), expected)
 
 
+def test_two_huge_overlapping_cliques_are_cancelled_by_one(spark):
+    groups = [range(3_000), range(1_000, 4_000), *({n, -n} for n in range(1, 4_000))]
+    seats = memberships(spark, groups)
+    assert clique_rank._weighted_links(seats).count() == seats.count() + 2_000
+
+
 def edit_distance(first, second):
     costs = list(range(len(second) + 1))
     for i, letter in enumerate(first, 1):
