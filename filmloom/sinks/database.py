@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,29 @@ class Database:
             **(properties or {}),
         }
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.format("jdbc").load(dbtable=name, **self.options)
+    def read(self, name: str, split_by: str | None = None) -> DataFrame:
+        """The table, over one connection or over several by ranges of a whole-number column."""
+        ranges = {}
+        if split_by:
+            column = self._quoted(split_by)
+            ends = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}) ends"
+            low, high = self.read(ends).first()
+            ranges = {"partitionColumn": split_by, "lowerBound": low or 0, "upperBound": high or 0}
+        return self.spark.read.format("jdbc").load(dbtable=name, **self.options, **ranges)
+
+    def has_table(self, name: str) -> bool:
+        """Like Spark's own test, this takes a table that cannot be queried to be missing."""
+        try:
+            self.read(name)
+        except (AnalysisException, Py4JJavaError):
+            return False
+        return True
+
+    def count_by(self, name: str, column: str) -> DataFrame:
+        """Each value of a whole-number column with its ``n_rows``, counted by the database."""
+        key = self._quoted(column)
+        counted = f"(SELECT {key}, COUNT(*) AS n FROM {name} GROUP BY {key}) counted"
+        return self.read(counted, column).select(column, F.col("n").cast("bigint").alias("n_rows"))
 
     def row_count(self, name: str) -> int:
         """The table's number of rows, counted by the database itself."""
@@ -58,6 +80,10 @@ class Database:
         yield changes
         changes.commit()
 
+    def _quoted(self, column: str) -> str:
+        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+        return dialects.get(self.options["url"]).quoteIdentifier(column)
+
 
 @dataclass(frozen=True)
 class _Change:
@@ -102,25 +128,29 @@ class DatabaseLoad:
         self.replace(name, self.read(name).filter(F.lit(False)))
 
     def commit(self) -> None:
-        """Check that every change fits its table, and only then write them."""
-        fitted = [self._fitted(change) for change in self._changes]
-        for change, rows in zip(self._changes, fitted):
-            self.reports.append(timed_load(change.table, partial(self._write, change, rows)))
+        """Check every change against the tables that exist, and only then create or write any.
+
+        A table that has to be new comes last, so that a load which stops earlier can be retried.
+        """
+        for change in self._changes:
+            if self._database.has_table(change.table):
+                if change.must_be_new:
+                    raise TableExistsError(f"table {change.table} exists in the database")
+                self._fitted(change)
+        last = {change.table for change in self._changes if change.must_be_new}
+        for change in sorted(self._changes, key=lambda change: change.table in last):
+            no_rows = change.rows.filter(F.lit(False))
+            self._database.write(change.table, no_rows, "error" if change.must_be_new else "ignore")
+            write = partial(self._write, change, self._fitted(change))
+            self.reports.append(timed_load(change.table, write))
 
     def _add(self, name: str, rows: DataFrame, **how: bool) -> None:
         self._changes.append(_Change(name, materialize(nested_as_json(rows)), **how))
 
     def _fitted(self, change: _Change) -> DataFrame:
-        """Create the table if need be, and give the rows its column order and types."""
-        name, no_rows = change.table, change.rows.filter(F.lit(False))
-        try:
-            self._database.write(name, no_rows, "error" if change.must_be_new else "ignore")
-        except AnalysisException as error:
-            if "already exists" in str(error):
-                raise TableExistsError(f"table {name} exists in the database") from error
-            raise
-        stored = self._database.read(name)
-        misfits = {c.lower() for c in stored.columns} ^ {c.lower() for c in no_rows.columns}
+        """Give the rows the column order and the types of their table."""
+        name, stored = change.table, self._database.read(change.table)
+        misfits = {c.lower() for c in stored.columns} ^ {c.lower() for c in change.rows.columns}
         if misfits:
             raise SchemaError(f"columns do not fit table {name}: {', '.join(sorted(misfits))}")
         try:

@@ -5,6 +5,7 @@ publishes it by naming the subfolders that make up each table. A job that stops
 appears has changed nothing, and nothing is ever overwritten or removed.
 
 A merge writes only the changed rows, as a layer that hides the same keys in the layers below.
+Rows that are written ``in_order_of`` a key let Spark skip most files when keys are looked up.
 """
 
 import json
@@ -19,13 +20,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.filesystem import Location
+from filmloom.operators.dedup import keep_first
+from filmloom.operators.layout import may_match
 from filmloom.operators.reshape import union_all
-from filmloom.operators.skew import input_bytes
+from filmloom.operators.skew import input_bytes, lookup_join
 from filmloom.schemas import SchemaError
 from filmloom.sinks.loading import LoadReport, NoSuchTableError, TableExistsError, timed_load
 from filmloom.workspace import side_by_side
 
 MAX_LAYERS = 8
+MAX_FOLDERS = 16
 
 _SUBFOLDER = re.compile(r"\d{12}-[0-9a-f]{32}")
 
@@ -43,6 +47,7 @@ class _Table:
     types: dict[str, str]
     keys: list[str] = field(default_factory=list)
     layers: list[_Layer] = field(default_factory=lambda: [_Layer()])
+    ranking: list[str] = field(default_factory=list)
 
 
 class Snapshot:
@@ -56,7 +61,7 @@ class Snapshot:
             state = json.loads(self._commit_file(self._commit_no).read_text())
         self._batches: dict[str, int] = state["batches"]
         self._tables = {
-            name: _Table(table["types"], table["keys"], [_Layer(**x) for x in table["layers"]])
+            name: _Table(**table | {"layers": [_Layer(**layer) for layer in table["layers"]]})
             for name, table in state["tables"].items()
         }
 
@@ -73,6 +78,12 @@ class Snapshot:
             raise NoSuchTableError(f"no table {name} in {self._root}")
         return self._visible_rows(name, self._tables[name].layers)
 
+    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match a one-column frame of keys, which is read more than once."""
+        [key] = keys.columns
+        near = self.read(name).filter(may_match(keys))
+        return lookup_join(near, keys.distinct(), key, "left_semi", spread_by=["*"])
+
     def unused_folders(self) -> list[str]:
         """Subfolders that are superseded or were never published, for a retention job to remove."""
         unused = []
@@ -113,11 +124,14 @@ class Snapshot:
         )
 
     def _visible_rows(self, name: str, layers: Sequence[_Layer]) -> DataFrame:
+        table = self._tables[name]
         *lower, top = (self._scan(name, layer.folders) for layer in layers)
+        if table.ranking and len(layers[-1].folders) > 1:
+            return keep_first(top, table.keys, [F.desc(column) for column in table.ranking])
         if not lower:
             return top
         rows = union_all(*(df.withColumn("_level", F.lit(i)) for i, df in enumerate(lower)))
-        same_key = " AND ".join(f"old.`{key}` <=> new.`{key}`" for key in self._tables[name].keys)
+        same_key = " AND ".join(f"old.`{key}` <=> new.`{key}`" for key in table.keys)
         hidden = F.expr(f"{same_key} AND old._level < new._level")
         # Both sides are bare scans, which lets adaptive execution split a hot key's partition.
         kept = rows.alias("old").join(self._hidden_keys(name, layers).alias("new"), hidden, "anti")
@@ -146,7 +160,10 @@ class Transaction(Snapshot):
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows. Like the changes below, this creates the table if it is missing."""
         folder = self._write(name, self._fitted(name, rows))
-        self._tables[name].layers[-1].folders.append(folder)
+        top = self._tables[name].layers[-1]
+        if len(top.folders) >= MAX_FOLDERS:
+            self._fold_folders(name, top)
+        top.folders.append(folder)
 
     def replace(self, name: str, rows: DataFrame, new_columns: bool = False) -> None:
         """Replace all rows. They must fit the table, unless it is to take their ``new_columns``."""
@@ -164,6 +181,19 @@ class Transaction(Snapshot):
         folder = self._write(name, self._fitted(name, rows))
         self._add_layer(name, keys, _Layer([folder], hides=folder))
 
+    def keep_greatest(
+        self, name: str, rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]
+    ) -> None:
+        """Offer rows that are unique by ``keys``; per key, the greatest by ``ranking`` counts.
+
+        No stored row is read for this. The winners are chosen when the table is read or folded.
+        """
+        table = self._tables.setdefault(name, _Table(dict(rows.dtypes), list(keys)))
+        if table.keys != list(keys) or any(layer.hides for layer in table.layers):
+            raise SchemaError(f"table {name} is not ranked within {list(keys)}")
+        table.ranking = list(ranking)
+        self.append(name, rows)
+
     def replace_groups(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Remove all stored rows that match a row of ``keys``, and insert ``rows``."""
         folder = self._write(name, self._fitted(name, rows))
@@ -212,6 +242,8 @@ class Transaction(Snapshot):
 
     def _add_layer(self, name: str, keys: Sequence[str], layer: _Layer) -> None:
         table = self._tables[name]
+        if table.ranking:
+            raise SchemaError(f"table {name} keeps the greatest rows by {table.ranking}")
         if table.keys and set(table.keys) != set(keys):
             raise SchemaError(f"table {name} is merged by {table.keys}, not by {list(keys)}")
         table.keys = list(keys)
@@ -219,6 +251,15 @@ class Transaction(Snapshot):
         if len(table.layers) > MAX_LAYERS:
             self._fold_layers(name)
 
+    def _fold_folders(self, name: str, layer: _Layer) -> None:
+        """Join a layer's small subfolders, sparing any that outweighs all smaller ones together."""
+        sizes = {folder: input_bytes(self._scan(name, [folder])) for folder in layer.folders}
+        by_size, n_small = sorted(sizes, key=sizes.get), 2
+        for folder in by_size[n_small:]:
+            n_small += sizes[folder] <= sum(map(sizes.get, by_size[:n_small]))
+        small = self._visible_rows(name, [_Layer(by_size[:n_small])])
+        layer.folders = [*by_size[n_small:], self._write(name, small, label=f"{name} (folded)")]
+
     def _fold_layers(self, name: str) -> None:
         """Keep reads cheap, but rewrite the base only once the changes rival it in size."""
         table = self._tables[name]
@@ -240,10 +281,14 @@ class Warehouse:
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.root)
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows."""
+    def read(self, name: str, split_by: str | None = None) -> DataFrame:
+        """The table's current rows. Files split themselves; only a Database needs ``split_by``."""
         return self.snapshot().read(name)
 
+    def count_by(self, name: str, column: str) -> DataFrame:
+        """Each value of a column with its ``n_rows``."""
+        return self.read(name).groupBy(column).agg(F.count("*").alias("n_rows"))
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and publish them if the block and all its writes succeed."""

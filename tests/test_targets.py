@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from filmloom.operators.layout import in_order_of
 from filmloom.schemas import SchemaError
 from filmloom.sinks import warehouse as warehouse_module
+from filmloom.sinks.database import Database
 from filmloom.sinks.loading import TableExistsError
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, rows_scanned
 
 
 @pytest.fixture
@@ -47,6 +49,52 @@ def test_refused_and_failed_changes_leave_the_rows(target, frame):
     assert rows_of(target.read("people")) == [(1, "a")]
 
 
+def test_a_refused_load_creates_no_table(target, frame):
+    with target.transaction() as changes:
+        changes.create("people", frame((1, "a")))
+    with pytest.raises(SchemaError), target.transaction() as changes:
+        changes.create("others", frame((2, "b")))
+        changes.append("people", frame().drop("name"))
+    with target.transaction() as changes:
+        changes.create("others", frame((3, "c")))
+    assert rows_of(target.read("others")) == [(3, "c")]
+
+
+def test_counting_and_reading_in_ranges(target, frame):
+    rows = [(None, "a"), (-7, "b"), (-7, "c"), (50, "d"), (2**40, "e")]
+    with target.transaction() as changes:
+        changes.create("people", frame(*rows))
+    if isinstance(target, Database):
+        target = Database(target.spark, target.options["url"], max_connections=3)
+        assert target.read("people", split_by="id").rdd.getNumPartitions() == 3
+    assert_same_rows(target.read("people", split_by="id"), rows)
+    assert_same_rows(target.count_by("people", "id"), [(None, 1), (-7, 2), (50, 1), (2**40, 1)])
+
+
+def test_a_lookup_reads_a_small_part_of_an_ordered_table(spark, warehouse, frame):
+    people = spark.range(400_000).selectExpr("id * 7919 % 400000 AS id", "'old' AS name")
+    with warehouse.transaction() as changes:
+        changes.create("people", in_order_of("id", people))
+        changes.upsert("people", frame((5, "new")), ["id"])
+    keys = frame((5, None), (399_000, None), (None, None)).select("id")
+    found = warehouse.snapshot().look_up("people", keys)
+    assert_same_rows(found, [(5, "new"), (399_000, "old")])
+    assert rows_scanned(found) < 50_000
+    assert warehouse.snapshot().look_up("people", spark.range(-500, 500)).count() == 500
+
+
+def test_appended_folders_stay_few(warehouse, frame, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 4)
+    rows = [(step % 3, f"name {step * 7 % 10}") for step in range(14)]
+    for row in rows:
+        with warehouse.transaction() as changes:
+            changes.append("log", frame(row))
+            changes.keep_greatest("best", frame(row), ["id"], ["name"])
+        assert len({Path(file).parent for file in warehouse.read("log").inputFiles()}) <= 4
+    assert_same_rows(warehouse.read("log"), rows)
+    assert_same_rows(warehouse.read("best"), list(dict(sorted(rows)).items()))
+
+
 def test_a_warehouse_publishes_all_tables_or_none(warehouse, frame):
     with warehouse.transaction() as changes:
         changes.create("people", frame((1, "a")))
