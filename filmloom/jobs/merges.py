@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.operators.dedup import keep_first
+from filmloom.operators.layout import in_order_of
 from filmloom.plans import movies
 from filmloom.plans.metadata import CLEAN_COLUMNS
 from filmloom.plans.ratings import PAIR, latest
 from filmloom.sinks.loading import LoadReport
 from filmloom.sinks.warehouse import Warehouse
-from filmloom.workspace import materialize
+from filmloom.workspace import materialize, stage
 
 
 def store_metadata(metadata: DataFrame, warehouse: Warehouse) -> list[LoadReport]:
     """Start the table ``metadata`` afresh with the earliest clean row of each id."""
     first = keep_first(metadata.filter("id IS NOT NULL"), ["id"], ["row_no"])
+    kept = first.select(*CLEAN_COLUMNS, F.lit("kept").alias("origin"))
     with warehouse.transaction() as changes:
-        changes.replace("metadata", first.select(*CLEAN_COLUMNS, F.lit("kept").alias("origin")))
+        changes.replace("metadata", in_order_of("id", kept))
     return changes.reports
 
 
@@ -25,23 +27,19 @@ def merge_metadata(delivered: DataFrame, warehouse: Warehouse) -> list[LoadRepor
 
     ``origin`` becomes 'replaced' for an id of the table's first load and 'inserted' otherwise.
     """
-    last = keep_first(delivered.filter("id IS NOT NULL"), ["id"], [F.desc("row_no")])
+    last = stage(keep_first(delivered.filter("id IS NOT NULL"), ["id"], [F.desc("row_no")]))
     origin = F.when(F.col("origin") != "inserted", "replaced").otherwise("inserted")
     with warehouse.transaction() as changes:
-        compared = last.join(changes.read("metadata").select("id", "origin"), "id", "left")
-        changes.upsert("metadata", compared.select(*CLEAN_COLUMNS, origin.alias("origin")), ["id"])
+        stored = changes.look_up("metadata", last.select("id")).select("id", "origin")
+        merged = last.join(stored, "id", "left").select(*CLEAN_COLUMNS, origin.alias("origin"))
+        changes.upsert("metadata", in_order_of("id", merged), ["id"])
     return changes.reports
 
 
 def merge_latest_ratings(ratings: DataFrame, warehouse: Warehouse) -> list[LoadReport]:
     """Keep ``current_ratings`` at the latest valid rating of each user and film seen so far."""
-    winners = latest(ratings)
     with warehouse.transaction() as changes:
-        if changes.has_table("current_ratings"):
-            offered = materialize(winners)
-            challenged = changes.read("current_ratings").join(offered, list(PAIR), "left_semi")
-            winners = latest(offered.unionByName(challenged))
-        changes.upsert("current_ratings", winners, PAIR)
+        changes.keep_greatest("current_ratings", latest(ratings), PAIR, ["epoch_seconds", "rating"])
     return changes.reports
 
 

@@ -4,9 +4,11 @@ Bursts and sessions are both spans, with the columns user_id, first_epoch, last_
 and rating_sum. New bursts can therefore be joined into known sessions without the old ratings.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmloom.functions.dates import SECONDS_PER_DAY
+from filmloom.operators.layout import any_of
 from filmloom.plans.ratings import valid_and_timed
 
 GAP_SECONDS = 1_800
@@ -31,6 +33,25 @@ def rating_bursts(ratings: DataFrame) -> DataFrame:
     )
 
 
+def sessions_near(sessions: DataFrame, bursts: DataFrame) -> DataFrame:
+    """The sessions that come within the gap of a day on which their user has a burst."""
+
+    def touched(seconds: int, margin: int) -> Column:
+        ends = F.col("first_epoch") - margin, F.col("last_epoch") + margin
+        return F.explode(F.sequence(*(F.floor(end / seconds) for end in ends)))
+
+    # Plausible times span fewer than 1,600 periods. The scan skips the files of all others.
+    periods = bursts.select(touched(PERIOD_SECONDS, GAP_SECONDS)).distinct().collect()
+    overlaps = [
+        F.expr(f"last_epoch >= {n * PERIOD_SECONDS} AND first_epoch < {(n + 1) * PERIOD_SECONDS}")
+        for (n,) in periods
+    ]
+    days = bursts.select("user_id", touched(SECONDS_PER_DAY, 0).alias("day"))
+    near = sessions.filter(any_of(overlaps))
+    near = near.withColumn("day", touched(SECONDS_PER_DAY, GAP_SECONDS))
+    return near.join(days, ["user_id", "day"], "left_semi").drop("day").distinct()
+
+
 def join_into_sessions(spans: DataFrame) -> DataFrame:
     """Join each user's spans that overlap or lie within the gap of each other.
 

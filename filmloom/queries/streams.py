@@ -20,7 +20,7 @@ def stream_movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     arriving, warehouse = stream_table(spark, data_dir, "ratings"), new_warehouse(spark)
     known_films = FilmData(spark, data_dir).distinct_movies
     ratings.count_scores(known_films, arriving, warehouse).awaitTermination()
-    return warehouse.read("film_scores")
+    return ratings.read_scores(warehouse)
 
 
 def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from filmloom.operators.skew import lookup_join, spread_small_input
+from filmloom.operators.layout import in_order_of
+from filmloom.operators.skew import spread_small_input
 from filmloom.plans import movies, wiki
 from filmloom.plans.metadata import clean_metadata
 from filmloom.sinks.warehouse import Transaction, Warehouse
@@ -21,7 +22,7 @@ def clean_wiki_films(raw_records: DataFrame, warehouse: Warehouse, **trigger) ->
     def merge(changed_films: DataFrame, changes: Transaction) -> None:
         changes.upsert("wiki_films", changed_films, ["imdb_id"])
 
-    return start_stream(earliest, warehouse, "wiki_films", merge, **trigger)
+    return start_stream(earliest, warehouse, "wiki_films", merge, large_state=True, **trigger)
 
 
 def _apply_arrivals(batch: DataFrame, changes: Transaction) -> None:
@@ -35,22 +36,23 @@ def _apply_arrivals(batch: DataFrame, changes: Transaction) -> None:
         return movies.reconcile_movies(movies.join_sources(films, rows)).drop("video")
 
     if not changes.has_table("live_movies"):
-        changes.create("arrived_films", new_films)
-        changes.create("arrived_metadata", new_rows)
+        changes.create("arrived_films", in_order_of("imdb_id", new_films))
+        changes.create("arrived_metadata", in_order_of("imdb_id", new_rows, "row_no"))
         stored = changes.read("arrived_films"), changes.read("arrived_metadata")
         changes.create("live_movies", reconciled(*stored))
         return
 
-    holders = changes.read("arrived_films").selectExpr("imdb_id", "record_no AS holder")
+    new_films, new_rows = stage(new_films), stage(new_rows)
+    holders = changes.look_up("arrived_films", new_films.select("imdb_id"))
+    holders = holders.selectExpr("imdb_id", "record_no AS holder")
     challengers = new_films.join(holders, "imdb_id", "left")
     winners = stage(challengers.filter("holder IS NULL OR record_no < holder").drop("holder"))
     taken_over = winners.select("imdb_id")
-    waiting_rows = lookup_join(
-        changes.read("arrived_metadata"), taken_over, "imdb_id", "left_semi", spread_by=["row_no"]
-    )
-    changes.upsert("arrived_films", winners, ["imdb_id"])
-    changes.append("arrived_metadata", new_rows)
-    built = reconciled(changes.read("arrived_films"), waiting_rows.unionByName(new_rows))
+    waiting_rows = changes.look_up("arrived_metadata", taken_over)
+    changes.upsert("arrived_films", in_order_of("imdb_id", winners), ["imdb_id"])
+    changes.append("arrived_metadata", in_order_of("imdb_id", new_rows, "row_no"))
+    partners = changes.look_up("arrived_films", taken_over.union(new_rows.select("imdb_id")))
+    built = reconciled(partners, waiting_rows.unionByName(new_rows))
     changes.replace_groups("live_movies", taken_over, built)
 
 

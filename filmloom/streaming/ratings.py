@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from filmloom.functions.dates import epoch_to_date
 from filmloom.functions.scores import SCORE_COLUMNS
 from filmloom.jobs.rating_loads import load_new_files
-from filmloom.operators.skew import lookup_join
+from filmloom.operators.layout import in_order_of
 from filmloom.plans.ratings import score_counts, valid_and_timed
-from filmloom.plans.sessions import join_into_sessions, rating_bursts
+from filmloom.plans.sessions import join_into_sessions, rating_bursts, sessions_near
+from filmloom.schemas import RATINGS
 from filmloom.sinks.warehouse import Transaction, Warehouse
 from filmloom.streaming.runner import start_stream
-from filmloom.workspace import materialize
+from filmloom.workspace import stage
 
 HIGHEST_LOW_SCORE = 2.0
 LOWEST_HIGH_SCORE = 4.0
@@ -44,25 +45,30 @@ def summarise_files(lines: DataFrame) -> DataFrame:
 def count_scores(
     films: DataFrame, ratings: DataFrame, warehouse: Warehouse, **trigger
 ) -> StreamingQuery:
-    """Keep ``film_scores``: each film's number of ratings at each score.
+    """Keep ``film_scores``, the number of ratings at each score, for use by read_scores.
 
-    ``films`` has one row per kaggle_id and is only read on the first start, to fill the table.
+    ``films`` has one row per kaggle_id and is only read on the first start, into ``scored_films``.
+    A batch writes the counts that it changed, and reads no table.
     """
-    identity = ("kaggle_id", "imdb_id", "title")
-    if not warehouse.snapshot().has_table("film_scores"):
-        zeros = dict.fromkeys(SCORE_COLUMNS, F.lit(0).cast("bigint"))
+    if not warehouse.snapshot().has_table("scored_films"):
+        no_ratings = warehouse.spark.createDataFrame([], RATINGS).limit(0)
         with warehouse.transaction() as changes:
-            changes.create("film_scores", films.select(*identity).withColumns(zeros))
+            changes.create("scored_films", films.select("kaggle_id", "imdb_id", "title"))
+            changes.create("film_scores", score_counts(no_ratings))
 
     def update(totals: DataFrame, changes: Transaction) -> None:
-        # Materialized, because a join may skip reading one side, which would lose its state.
-        counts = materialize(totals.withColumnRenamed("movie_id", "kaggle_id"))
-        rated = changes.read("film_scores").select(*identity).join(counts, "kaggle_id")
-        changes.upsert("film_scores", rated, ["kaggle_id"])
+        changes.upsert("film_scores", totals, ["movie_id"])
 
     return start_stream(score_counts(ratings), warehouse, "film_scores", update, **trigger)
 
 
+def read_scores(warehouse: Warehouse) -> DataFrame:
+    """Each film with its counts so far, which are zeros if nobody has rated it."""
+    tables = warehouse.snapshot()
+    counts = tables.read("film_scores").withColumnRenamed("movie_id", "kaggle_id")
+    return tables.read("scored_films").join(counts, "kaggle_id", "left").fillna(0, SCORE_COLUMNS)
+
+
 def total_by_day(ratings: DataFrame, warehouse: Warehouse, **trigger) -> StreamingQuery:
     """Keep ``daily_ratings`` by the day of rating. The state is one row per plausible day."""
     days = (
@@ -83,19 +89,23 @@ def total_by_day(ratings: DataFrame, warehouse: Warehouse, **trigger) -> Streami
 
 
 def track_sessions(ratings: DataFrame, warehouse: Warehouse, **trigger) -> StreamingQuery:
-    """Keep ``rating_sessions``: each user's sittings, which a late rating may extend or join."""
+    """Keep ``rating_sessions``: each user's sittings, which a late rating may extend or join.
+
+    They are stored in order of time, and a batch reads and rewrites only those near its ratings.
+    """
+
+    def by_time(spans: DataFrame) -> DataFrame:
+        return in_order_of("first_epoch", join_into_sessions(spans), "user_id")
 
     def update(batch: DataFrame, changes: Transaction) -> None:
         bursts = rating_bursts(batch)
         if not changes.has_table("rating_sessions"):
-            changes.create("rating_sessions", join_into_sessions(bursts))
+            changes.create("rating_sessions", by_time(bursts))
             return
-        bursts = materialize(bursts)
-        users = bursts.select("user_id").distinct()
-        stored = changes.read("rating_sessions")
-        known = lookup_join(stored, users, "user_id", spread_by=["first_epoch"])
-        sessions = join_into_sessions(known.unionByName(bursts))
-        changes.replace_groups("rating_sessions", users, sessions)
+        bursts = stage(bursts)
+        touched = stage(sessions_near(changes.read("rating_sessions"), bursts))
+        replaced = touched.select("user_id", "first_epoch")
+        changes.replace_groups("rating_sessions", replaced, by_time(touched.unionByName(bursts)))
 
     return start_stream(ratings, warehouse, "rating_sessions", update, **trigger)
 

@@ -1,24 +1,33 @@
 """Applying a stream's batches to a warehouse exactly once."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from filmloom.sinks.warehouse import Transaction, Warehouse
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A stream copies the session's settings as it starts, so one start must not see another's.
+_STARTING = Lock()
+
 
 def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
     apply_batch: Callable[[DataFrame, Transaction], None],
+    large_state: bool = False,
     **trigger,
 ) -> StreamingQuery:
     """Run ``apply_batch`` on the new or updated rows of each batch, in one commit per batch.
 
     The commit records the batch's id. After a stop between that commit and Spark's own, Spark
-    offers the batch again, and it is recognised and not applied twice.
+    offers the batch again, and it is recognised and not applied twice. With ``large_state``, an
+    aggregation keeps its groups in RocksDB and not on the heap, unless the session names a store.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -30,10 +39,18 @@ def start_stream(
             apply_batch(batch, changes)
             changes.mark_batch(name, batch_id)
 
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**(trigger or {"availableNow": True}))
         .foreachBatch(write)
-        .start()
     )
+    settings = stream.sparkSession.conf
+    with _STARTING:
+        if not large_state or settings.get(STATE_STORE_SETTING, None):
+            return writer.start()
+        settings.set(STATE_STORE_SETTING, ON_DISK_STORE)
+        try:
+            return writer.start()
+        finally:
+            settings.unset(STATE_STORE_SETTING)

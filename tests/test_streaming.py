@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -74,7 +75,7 @@ def test_score_counts(spark, replay, warehouse, awkward_dir):
     known_films = FilmData(spark, awkward_dir).distinct_movies
     replay(lambda stream, target: ratings.count_scores(known_films, stream, target), "ratings")
     expected = defined_rows(awkward_dir, "stream_movies_with_ratings")
-    assert_same_rows(warehouse.read("film_scores"), expected)
+    assert_same_rows(ratings.read_scores(warehouse), expected)
 
 
 def test_daily_totals(replay, warehouse, awkward_dir):
@@ -93,6 +94,7 @@ def test_wiki_films(replay, warehouse, awkward_dir):
     replay(films.clean_wiki_films, "wiki_records")
     stored = warehouse.read("wiki_films")
     assert_same_rows(stored.select(*FILM_COLUMNS), defined_rows(awkward_dir, "clean_wiki_movies"))
+    assert "RocksDB" in Path(warehouse.root, "_streams/wiki_films/offsets/0").read_text()
     counted = stored.select("record_no", "imdb_id", "url", "title", "n_records")
     assert_same_rows(counted, defined_rows(awkward_dir, "dedup_wiki_films"))
 
