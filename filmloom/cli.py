@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from filmloom.jobs import film_database, rating_loads
+from filmloom.jobs import film_database, rating_loads, record_tables
 from filmloom.operators.checked import BadInputError
 from filmloom.queries.index import all_queries
 from filmloom.schemas import SchemaError
@@ -38,14 +38,15 @@ def refresh(args: argparse.Namespace) -> None:
     """Replace the rows of movies, ratings and movies_with_ratings from three source files."""
     target = open_target(build_session(), args.target)
     paths = args.wiki, args.metadata, args.ratings
-    film_database.refresh(*paths, target, json_lines=args.json_lines)
+    film_database.refresh(*paths, target, json_lines=args.json_lines, strict=args.strict)
 
 
 def first_load(args: argparse.Namespace) -> None:
     """Create movies and append the ratings from three source files; fail if movies exists."""
     target = open_target(build_session(), args.target)
+    paths = args.wiki, args.metadata, args.ratings
     files = film_database.SourceFiles(
-        target.spark, args.wiki, args.metadata, args.ratings, json_lines=args.json_lines
+        target.spark, *paths, json_lines=args.json_lines, strict=args.strict
     )
     reports = film_database.first_load(files.movies(), files.ratings(), target, files.rejects())
     film_database.verify_load(target, reports).show()
@@ -57,6 +58,11 @@ def build_deliveries(args: argparse.Namespace) -> None:
     film_database.build_from_deliveries(args.wiki, args.metadata, args.ratings, target)
 
 
+def load_wiki(args: argparse.Namespace) -> None:
+    """Replace wiki_records by the objects of one JSON array file of any size."""
+    record_tables.load_record_array(args.file, Warehouse(build_session(), args.target))
+
+
 def load_ratings(args: argparse.Namespace) -> None:
     """Load a folder's new rating files into rating_lines, once or continuously."""
     warehouse = Warehouse(build_session(), args.target)
@@ -107,6 +113,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--target", required=True, help="warehouse folder or JDBC address")
         if job is not build_deliveries:
             command.add_argument("--json-lines", action="store_true", help="one record per line")
+            command.add_argument("--strict", action="store_true", help="stop at a bad value")
+
+    command = add(load_wiki)
+    command.add_argument("--file", required=True, help="one JSON array of infobox records")
+    command.add_argument("--target", required=True, help="warehouse folder")
 
     command = add(load_ratings)
     command.add_argument("--folder", required=True, help="where rating files are delivered")

@@ -4,6 +4,7 @@ They go through Hadoop, so they work on every file system that Spark itself can
 """
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,25 @@ class Location:
     def child_names(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The path, spelled as in Spark's scans, and the size of every file here or below.
+
+        What writers keep for themselves is left out: names that start with a dot, folders that
+        start with an underscore, success markers and unfinished copies.
+        """
+        as_path = self._spark._jvm.org.apache.hadoop.fs.Path
+        pending = list(self._files.globStatus(self._path) or ())
+        while pending:
+            entry = pending.pop()
+            path = entry.getPath()
+            text = path.toString()
+            name = text.rpartition("/")[2]
+            if entry.isDirectory():
+                if name[:1] not in ("_", ".") or path.depth() <= self._path.depth():
+                    pending += self._files.listStatus(path)
+            elif not (name.startswith(".") or name == "_SUCCESS" or name.endswith("._COPYING_")):
+                yield as_path(text).toUri().toString(), entry.getLen()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -17,10 +17,11 @@ from filmloom.sinks.loading import LoadReport, nested_as_json
 from filmloom.sinks.warehouse import Warehouse
 from filmloom.sources.csv_tables import read_csv_table
 from filmloom.sources.folders import read_folder
-from filmloom.sources.json_records import parse_array_files, read_json_lines
+from filmloom.sources.json_arrays import read_array_files
+from filmloom.sources.json_records import read_json_lines
 from filmloom.sources.metadata_csv import parse_metadata_files
 from filmloom.sources.rating_csv import RATING_FIELDS, RatingFolder
-from filmloom.workspace import materialize
+from filmloom.workspace import materialize, side_by_side
 
 Target = Warehouse | Database
 
@@ -35,8 +36,10 @@ def quarantine(**stages: Checked) -> DataFrame:
     return labelled_union("stage", {stage: uniform(checked) for stage, checked in stages.items()})
 
 
-def _read_json_arrays(spark: SparkSession, path: str) -> Checked:
-    parsed = parse_array_files(read_folder(spark, path))
+def _read_records(spark: SparkSession, path: str, json_lines: bool) -> Checked:
+    if json_lines:
+        return read_json_lines(spark, path).stored()
+    parsed = read_array_files(spark, path)
     # Setting a whole source file aside would silently empty the movies table.
     Checked(parsed.items.filter("element_no IS NULL"), ["file_name"]).require_all_good()
     items = parsed.items.withColumn("record_no", F.struct("file_name", "element_no"))
@@ -44,10 +47,10 @@ def _read_json_arrays(spark: SparkSession, path: str) -> Checked:
 
 
 class SourceFiles:
-    """The three sources as files. A missing path or column is an error on construction.
+    """The three sources, each parsed once on construction; a missing path or column is an error.
 
-    The records are JSON arrays, or with ``json_lines`` one record per line, which is the form
-    to use beyond about 100 MB per file.
+    The records are JSON arrays, or with ``json_lines`` one record per line. With ``strict``, an
+    amount, a date or a metadata value that cannot be converted is an error as well.
     """
 
     def __init__(
@@ -58,22 +61,31 @@ class SourceFiles:
         ratings_path: str,
         *,
         json_lines: bool = False,
+        strict: bool = False,
         missing_tokens: Sequence[str] = MISSING_TOKENS,
     ):
         metadata_types = dict.fromkeys(METADATA_COLUMNS, "string")
         rating_types = {header: text_type.sql_type for header, _, text_type in RATING_FIELDS}
-        self._metadata_lines = read_csv_table(
+        metadata_lines = read_csv_table(
             spark, metadata_path, metadata_types, multiline=True, missing_tokens=missing_tokens
         )
-        self._rating_lines = read_csv_table(
+        rating_lines = read_csv_table(
             spark, ratings_path, rating_types, missing_tokens=missing_tokens
         )
-        self._records = (read_json_lines if json_lines else _read_json_arrays)(spark, wiki_path)
+        # Only a rejected rating needs its place, which is larger than the rating.
+        place = F.when(F.isnotnull("problem"), F.col("row_no"))
+        rating_lines = Checked(rating_lines.items.withColumn("row_no", place), rating_lines.place)
+        with side_by_side(spark) as start:
+            reads = [start(_read_records, spark, wiki_path, json_lines)]
+            reads += [start(metadata_lines.stored), start(rating_lines.stored)]
+        self._records, self._metadata_lines, self._rating_lines = (job.result() for job in reads)
+        self._films = wiki.clean_films(wiki.select_films(self._records.rows), strict)
         self._metadata = check_metadata(self._metadata_lines.rows)
+        if strict:
+            self._metadata.require_all_good()
 
     def movies(self) -> DataFrame:
-        films = wiki.clean_films(wiki.select_films(self._records.rows))
-        return movies.reconcile_movies(movies.join_sources(films, self._metadata.rows))
+        return movies.reconcile_movies(movies.join_sources(self._films, self._metadata.rows))
 
     def ratings(self) -> DataFrame:
         columns = [F.col(header).alias(name) for header, name, _ in RATING_FIELDS]
@@ -109,9 +121,9 @@ def refresh(
 
 def movies_with_stored_ratings(target: Target) -> DataFrame:
     """The stored movies, each with its number of stored ratings: a check of a finished load."""
-    by_film = target.read("ratings").groupBy(F.col("movie_id").alias("kaggle_id"))
-    counts = by_film.agg(F.count("*").alias("stored_ratings"))
-    counted = lookup_join(target.read("movies"), counts, "kaggle_id", "left", spread_by=["*"])
+    counts = target.count_by("ratings", "movie_id").toDF("kaggle_id", "stored_ratings")
+    stored = target.read("movies", split_by="kaggle_id")
+    counted = lookup_join(stored, counts, "kaggle_id", "left", spread_by=["*"])
     return counted.select(*MOVIE_COLUMNS, "stored_ratings").fillna(0, ["stored_ratings"])
 
 
@@ -131,10 +143,10 @@ def verify_load(target: Target, reports: Sequence[LoadReport]) -> DataFrame:
     """Set the rows loaded into movies and ratings beside the rows and films read back."""
     loaded = {report.table_name: report.rows_loaded for report in reports}
     checks = {
-        table: target.read(table).agg(
+        table: target.count_by(table, film_id).agg(
             F.lit(loaded[table]).cast("bigint").alias("rows_loaded"),
-            F.count("*").alias("rows_stored"),
-            F.count_distinct(film_id).alias("n_films"),
+            F.coalesce(F.sum("n_rows"), F.lit(0)).alias("rows_stored"),
+            F.count(film_id).alias("n_films"),
         )
         for table, film_id in (("movies", "kaggle_id"), ("ratings", "movie_id"))
     }
@@ -149,9 +161,13 @@ def build_from_deliveries(
     Unlike in refresh, a bad file does not stop the job: it goes to the table ``quarantine``.
     """
     spark = target.spark
-    records = parse_array_files(read_folder(spark, wiki_folder))
-    rows = parse_metadata_files(read_folder(spark, metadata_folder))
-    ratings = RatingFolder(spark, ratings_folder).parse()
+    with side_by_side(spark) as start:
+        reads = [
+            start(read_array_files, spark, wiki_folder),
+            start(parse_metadata_files(read_folder(spark, metadata_folder)).stored),
+            start(RatingFolder(spark, ratings_folder).parse),
+        ]
+    records, rows, ratings = (job.result() for job in reads)
     metadata = deliveries.delivered_metadata(rows.rows)
     films = deliveries.delivered_movies(records.rows, metadata.rows)
     with target.transaction() as changes:

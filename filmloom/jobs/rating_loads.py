@@ -4,9 +4,9 @@ The rows, the quarantine and the list of loaded files are published by one commi
 stops has either happened or not, and running it again never loses or doubles a line.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from filmloom.operators.checked import Checked
@@ -15,35 +15,63 @@ from filmloom.schemas import RATINGS
 from filmloom.sinks.loading import LoadReport
 from filmloom.sinks.warehouse import Snapshot, Transaction, Warehouse
 from filmloom.sources.rating_csv import RatingFolder, parse_rating_files
-from filmloom.workspace import materialize
+from filmloom.workspace import materialize, stage
 
 RATING_COLUMNS = tuple(RATINGS.fieldNames())
+BULK_BYTES_PER_CORE = 2**30
+
+_IDENTITY = ["file_no", "file_name"]
 
 
 def _not_in(ledger: str, files: DataFrame, keys: list[str], tables: Snapshot) -> DataFrame:
     return files.join(tables.read(ledger), keys, "anti") if tables.has_table(ledger) else files
 
 
-def load_new_files(
-    files: DataFrame,
-    changes: Transaction,
-    parse: Callable[[DataFrame], Checked] = parse_rating_files,
-) -> None:
-    """Copy the files that are not in ``loaded_files`` yet, line for line, into ``rating_lines``."""
-    identity = ["file_no", "file_name"]
-    new = _not_in("loaded_files", files, identity, changes)
-    parsed = parse(new)
+def _load(files: DataFrame, parsed: Checked, changes: Transaction) -> None:
     changes.append("rating_lines", parsed.rows.select("file_no", *RATING_COLUMNS))
     changes.append("rating_quarantine", parsed.rejects)
-    changes.append("loaded_files", new.select(*identity))
+    changes.append("loaded_files", files.select(*_IDENTITY))
 
 
-def bulk_load(path: str, warehouse: Warehouse) -> list[LoadReport]:
-    """Load the new files of a folder, whatever their size."""
-    folder = RatingFolder(warehouse.spark, path)
-    with warehouse.transaction() as changes:
-        load_new_files(folder.files, changes, folder.parse)
-    return changes.reports
+def load_new_files(files: DataFrame, changes: Transaction) -> None:
+    """Copy the files that are not in ``loaded_files`` yet, line for line, into ``rating_lines``."""
+    names = files.select(*_IDENTITY)
+    if changes.has_table("loaded_files"):
+        known = stage(changes.look_up("loaded_files", names.select("file_name")))
+        files, names = (side.join(known, _IDENTITY, "anti") for side in (files, names))
+    _load(names, parse_rating_files(files).stored(), changes)
+
+
+def bulk_load(path: str, warehouse: Warehouse, files_per_batch: int = 10_000) -> list[LoadReport]:
+    """Load the new files of a folder, whatever their size, with one commit per batch.
+
+    Loaded files are not opened again, and a load that stops keeps its finished batches. The first
+    load creates the tables even from an empty folder.
+    """
+    folder, tables, reports = RatingFolder(warehouse.spark, path), warehouse.snapshot(), []
+    new = _not_in("loaded_files", folder.files(), _IDENTITY, tables)
+    max_bytes = warehouse.spark.sparkContext.defaultParallelism * BULK_BYTES_PER_CORE
+    # A part of the listing, which this process has made itself.
+    batches = list(_batches(sorted(new.collect()), files_per_batch, max_bytes))
+    if not batches and not tables.has_table("loaded_files"):
+        batches = [[]]
+    for names in batches:
+        with warehouse.transaction() as changes:
+            _load(folder.files(names), folder.parse(names), changes)
+        reports += changes.reports
+    return reports
+
+
+def _batches(files: list[Row], max_files: int, max_bytes: int) -> Iterator[list[str]]:
+    names, n_bytes = [], 0
+    for file in files:
+        names.append(file.file_name)
+        n_bytes += file.n_bytes
+        if len(names) >= max_files or n_bytes >= max_bytes:
+            yield names
+            names, n_bytes = [], 0
+    if names:
+        yield names
 
 
 def append_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -54,7 +82,7 @@ def append_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     with warehouse.transaction() as changes:
         firsts = files.groupBy("file_name").agg(F.min("file_no").alias("file_no"))
         new = materialize(_not_in("appended_names", firsts, ["file_name"], changes))
-        parsed = parse_rating_files(files.join(new, "file_no", "left_semi"))
+        parsed = parse_rating_files(files.join(new, "file_no", "left_semi")).stored()
         added = parsed.rows.select(*RATING_COLUMNS)
         changes.append("ratings", added)
         changes.append("rating_quarantine", parsed.rejects)

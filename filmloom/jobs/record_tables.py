@@ -2,40 +2,79 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.operators import records
+from filmloom.operators.checked import BadInputError
+from filmloom.operators.pivot import label_groups
+from filmloom.operators.reshape import union_all
 from filmloom.plans import wiki
 from filmloom.sinks.loading import LoadReport
-from filmloom.sinks.warehouse import Transaction, Warehouse
+from filmloom.sinks.warehouse import Warehouse
+from filmloom.sources.folders import list_folder
+from filmloom.sources.json_arrays import read_array_files
+from filmloom.workspace import stage
 
 
-def _store_with_key_names(
-    changes: Transaction, name: str, table: DataFrame, columns: Mapping[str, str]
-) -> None:
-    """Store the table and, as ``<name>_columns``, the exact key behind each of its columns."""
+def _key_names(spark: SparkSession, table: str, columns: Mapping[str, str]) -> DataFrame:
+    """The exact key behind each column of a table."""
     names, keys = (F.lit(list(side)).cast("array<string>") for side in (columns, columns.values()))
     pairs = F.explode(F.map_from_arrays(names, keys)).alias("column_name", "key_name")
-    changes.replace(name, table, new_columns=True)
-    changes.replace(f"{name}_columns", table.sparkSession.range(0, 1, 1, 1).select(pairs))
+    return spark.range(0, 1, 1, 1).select(F.lit(table).alias("table_name"), pairs)
 
 
 def store_wide_table(parsed: DataFrame, warehouse: Warehouse) -> list[LoadReport]:
-    """Store ``wiki_wide``: one row per record and a variant column for every key in use."""
-    columns = records.name_columns(records.discover_keys(parsed), taken=["record_no"])
-    table = records.records_to_table(parsed.select("record_no", "record"), columns)
+    """Store ``wiki_wide``: one row per record and a variant column for every key in use.
+
+    If the keys are too many for one table, it is continued in ``wiki_wide_2`` and so on.
+    ``wiki_wide_columns`` says where each key is.
+    """
+    parsed, key_names = stage(parsed.select("record_no", "record")), []
     with warehouse.transaction() as changes:
-        _store_with_key_names(changes, "wiki_wide", table, columns)
+        for name, keys in label_groups(records.discover_keys(parsed), "wiki_wide"):
+            columns = records.name_columns(keys, taken=["record_no"])
+            changes.replace(name, records.records_to_table(parsed, columns), new_columns=True)
+            key_names.append(_key_names(warehouse.spark, name, columns))
+        changes.replace("wiki_wide_columns", union_all(*key_names), new_columns=True)
     return changes.reports
 
 
 def read_as_records(warehouse: Warehouse, name: str) -> DataFrame:
     """Read a table stored by this module back as records with their original keys."""
     tables = warehouse.snapshot()
-    table = tables.read(name)
-    columns = dict(tables.read(f"{name}_columns").take(len(table.columns)))
-    return records.table_to_records(table, columns)
+    key_names = tables.read(f"{name}_columns")
+
+    def read_group(table: str) -> DataFrame:
+        stored, own = tables.read(table), key_names.filter(F.col("table_name") == table)
+        columns = dict(own.drop("table_name").take(len(stored.columns)))
+        return records.table_to_records(stored, columns)
+
+    names = {name, *key_names.agg(F.collect_set("table_name")).first()[0]}
+    if len(names) == 1:
+        return read_group(name)
+    entries = F.flatten(F.collect_list(F.map_entries("record")))
+    parts = union_all(*map(read_group, sorted(names)))
+    return parts.groupBy("record_no").agg(F.map_from_entries(entries).alias("record"))
+
+
+def load_record_array(path: str, warehouse: Warehouse) -> list[LoadReport]:
+    """Load one JSON array file of any size into ``wiki_records``, ready for the wiki cleaning.
+
+    ``record_no`` is an object's place in the array. Other elements replace ``wiki_quarantine``. So
+    does a file that is not one complete array, which leaves the stored records as they are.
+    """
+    parsed = read_array_files(warehouse.spark, path)
+    n_files = list_folder(warehouse.spark, path).count()
+    if n_files != 1:
+        raise BadInputError(f"{path} has to be one file, not {n_files}")
+    accepted = parsed.rejects.filter("element_no IS NULL").isEmpty()
+    with warehouse.transaction() as changes:
+        changes.replace("wiki_quarantine", parsed.rejects)
+        if accepted or not changes.has_table("wiki_records"):
+            objects = parsed.rows.selectExpr("element_no AS record_no", "record")
+            changes.replace("wiki_records", objects)
+    return changes.reports
 
 
 def store_dense_table(films: DataFrame, warehouse: Warehouse) -> list[LoadReport]:
@@ -46,5 +85,7 @@ def store_dense_table(films: DataFrame, warehouse: Warehouse) -> list[LoadReport
     with warehouse.transaction() as changes:
         changes.replace("wiki_column_density", wiki.column_density(films))
         table, columns = wiki.dense_table(films, changes.read("wiki_column_density"))
-        _store_with_key_names(changes, "wiki_dense", table, columns)
+        changes.replace("wiki_dense", table, new_columns=True)
+        key_names = _key_names(warehouse.spark, "wiki_dense", columns)
+        changes.replace("wiki_dense_columns", key_names, new_columns=True)
     return changes.reports

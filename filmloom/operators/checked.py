@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.casts import TextType
+from filmloom.workspace import stage
 
 
 class BadInputError(ValueError):
@@ -33,6 +34,11 @@ class Checked:
         """The bad items, in the form in which they are quarantined."""
         return self.items.filter("problem IS NOT NULL").select(*self.place, "problem", "raw_text")
 
+    def stored(self) -> "Checked":
+        """Parse now and once, for all later uses; only the rejects keep their raw text."""
+        evidence = F.when(F.col("problem").isNotNull(), F.col("raw_text"))
+        return Checked(stage(self.items.withColumn("raw_text", evidence)), self.place)
+
     def require_all_good(self) -> None:
         """Raise now if an item is bad; a lazy check would be pruned along with unused columns."""
         for reject in self.rejects.drop("raw_text").take(1):

@@ -1,6 +1,6 @@
 """Tables whose columns are decided by the data."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,30 +9,51 @@ from pyspark.sql import functions as F
 from filmloom.schemas import SchemaError
 
 MAX_COLUMNS_SETTING = "spark.sql.pivotMaxValues"
+# Spark plans, and Parquet buffers, wider tables than this only slowly.
+COLUMNS_PER_GROUP = 1_000
 
 
 def column_labels(df: DataFrame) -> list:
-    """The distinct values of a one-column frame, ascending, to be used as a table's columns.
+    """The distinct values of a one-column frame, ascending, to be used as one table's columns.
 
     More values than Spark allows a pivot to have are an error, so the list is always small and
-    never incomplete.
+    never incomplete. Where dirty input can make that many, use label_groups.
     """
     limit = int(df.sparkSession.conf.get(MAX_COLUMNS_SETTING))
-    labels = [row[0] for row in df.distinct().orderBy(*df.columns).take(limit + 1)]
+    labels = _lowest(df, limit + 1)
     if len(labels) > limit:
         raise SchemaError(f"the table would need over {limit} columns; see {MAX_COLUMNS_SETTING}")
     return labels
 
 
+def label_groups(df: DataFrame, table: str) -> Iterator[tuple[str, list]]:
+    """All distinct values of a one-column frame, ascending, in groups that each fit one table.
+
+    The groups are named ``table``, ``table_2`` and so on; there is always a first one. Each takes
+    a pass over ``df``, which must hold no null.
+    """
+    width = min(COLUMNS_PER_GROUP, int(df.sparkSession.conf.get(MAX_COLUMNS_SETTING)))
+    labels, number = _lowest(df, width + 1), 1
+    yield table, labels[:width]
+    while len(labels) > width:
+        labels, number = _lowest(df.filter(df[0] >= labels[width]), width + 1), number + 1
+        yield f"{table}_{number}", labels[:width]
+
+
+def _lowest(df: DataFrame, n: int) -> list:
+    return [row[0] for row in df.distinct().orderBy(*df.columns).take(n)]
+
+
 def spread(
     df: DataFrame, index: str, label: str, value: str, columns: Mapping[str, Any]
 ) -> DataFrame:
-    """Sum ``value`` into one row per ``index`` and one column per entry of ``columns``.
+    """Turn one row per ``index`` and ``label`` into one column per entry of ``columns``.
 
-    ``columns`` maps a column name to the label it collects. A cell without rows is null.
+    ``columns`` maps names to a group of label_groups. A cell without a row is null, and an index
+    without any cell in these columns gets no row.
     """
-    sums = [
-        F.sum(F.when(F.col(label) == wanted, F.col(value))).alias(name)
-        for name, wanted in columns.items()
-    ]
-    return df.groupBy(index).agg(*sums) if sums else df.select(index).distinct()
+    labels = list(columns.values())
+    own = df.filter(F.col(label).between(labels[0], labels[-1]) if labels else F.lit(False))
+    cells = F.map_from_entries(F.collect_list(F.struct(label, value))).alias("cells")
+    picked = (F.col("cells")[wanted].alias(name) for name, wanted in columns.items())
+    return own.groupBy(index).agg(cells).select(index, *picked)

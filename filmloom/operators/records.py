@@ -112,9 +112,9 @@ def kept_columns(density: DataFrame) -> list[str]:
     return column_labels(density.filter("kept").select("column_name"))
 
 
-def discover_keys(df: DataFrame) -> list[str]:
-    """The keys that any record has, in ascending order."""
-    return column_labels(df.select(F.explode(F.map_keys("record"))))
+def discover_keys(df: DataFrame) -> DataFrame:
+    """Each ``key_name`` that any record has."""
+    return df.select(F.explode(F.map_keys("record")).alias("key_name")).distinct()
 
 
 def name_columns(keys: Iterable[str], taken: Collection[str] = ()) -> dict[str, str]:

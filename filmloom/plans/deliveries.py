@@ -40,14 +40,23 @@ def validate_files(files: DataFrame, parsed: Checked) -> DataFrame:
     )
 
 
+def numbered_rows(rows: DataFrame) -> DataFrame:
+    """Give the rows of parsed metadata files a row_no: by file, and then by place in the file."""
+    return rows.withColumn("row_no", F.struct("file_no", "file_name", "row_in_file"))
+
+
 def delivered_metadata(rows: DataFrame) -> Checked:
-    """Type the rows of parsed metadata files, ordered by file and then by place in the file."""
-    numbered = rows.withColumn("row_no", F.struct("file_no", "file_name", "row_in_file"))
-    return check_metadata(numbered)
+    """Type the rows of parsed metadata files."""
+    return check_metadata(numbered_rows(rows))
+
+
+def delivered_film_records(elements: DataFrame) -> DataFrame:
+    """The film records of parsed wiki files, ordered by file and then by place in the file."""
+    place = F.struct("file_no", "file_name", "element_no")
+    return wiki.select_films(elements.withColumn("record_no", place))
 
 
 def delivered_movies(elements: DataFrame, metadata: DataFrame) -> DataFrame:
     """Reconcile the records of parsed wiki files with typed metadata rows."""
-    parsed = elements.withColumn("record_no", F.struct("file_no", "file_name", "element_no"))
-    films = wiki.clean_films(wiki.select_films(parsed))
+    films = wiki.clean_films(delivered_film_records(elements))
     return movies.reconcile_movies(movies.join_sources(films, metadata))

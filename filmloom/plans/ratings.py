@@ -4,6 +4,8 @@ This is by far the largest table and one film or rater may hold much of it, so e
 starts with an aggregation that Spark runs inside the map tasks.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,15 +60,16 @@ def counts_by_film_and_score(ratings: DataFrame) -> DataFrame:
     return scored.groupBy("movie_id", "rating").agg(F.count("user_id").alias("n_ratings"))
 
 
-def count_pivot(ratings: DataFrame) -> DataFrame:
-    """counts_by_film_and_score as one row per film and one column per score that occurs."""
+def count_pivots(ratings: DataFrame, table: str) -> Iterator[tuple[str, DataFrame]]:
+    """counts_by_film_and_score with one column per score that occurs, as named column groups."""
     counts = materialize(counts_by_film_and_score(ratings))
-    columns = {scores.score_column(s): s for s in pivot.column_labels(counts.select("rating"))}
-    return pivot.spread(counts, "movie_id", "rating", "n_ratings", columns)
+    for name, labels in pivot.label_groups(counts.select("rating"), table):
+        columns = {scores.score_column(score): score for score in labels}
+        yield name, pivot.spread(counts, "movie_id", "rating", "n_ratings", columns)
 
 
 def on_standard_scale(wide: DataFrame) -> DataFrame:
-    """A count_pivot with fixed columns: the ten scores, and all others summed in other_scores."""
+    """One of the count_pivots with fixed columns: the ten scores, and the sum of other_scores."""
     present = [name for name in wide.columns if name != "movie_id"]
     others = [name for name in present if name not in SCORE_COLUMNS]
     absent = F.lit(None).cast("bigint")
@@ -77,7 +80,6 @@ def on_standard_scale(wide: DataFrame) -> DataFrame:
         "movie_id",
         *(name if name in present else absent.alias(name) for name in SCORE_COLUMNS),
         other_scores.alias("other_scores"),
-        F.lit(len(present)).cast("bigint").alias("n_score_columns"),
     )
 
 

@@ -14,9 +14,10 @@ from filmloom.functions.dates import DATE_FORMATS
 from filmloom.functions.durations import MINUTE_FORMATS, duration_parts
 from filmloom.functions.money import MONEY_FORMATS, collapse_ranges, strip_citations
 from filmloom.operators import normalize, records
+from filmloom.operators.checked import Checked
 from filmloom.operators.dedup import keep_first, keep_first_and_count
 from filmloom.operators.normalize import DATE, FULL_DATE, MINUTES, MONEY, TextField
-from filmloom.operators.reshape import constant_rows, with_column_once
+from filmloom.operators.reshape import constant_rows, labelled_rows, with_column_once
 from filmloom.workspace import materialize
 
 # The form of a film id inside a link.
@@ -88,6 +89,11 @@ MAX_NULL_PERCENT = 90
 
 _DERIVED_COLUMNS = ("imdb_id", "alt_titles")
 _READINGS = {"box_office": MONEY, "budget": MONEY, "release_date": DATE, "running_time": MINUTES}
+_FAILURE_REASONS = {
+    "box_office": "several_dots",
+    "budget": "several_dots",
+    "release_date": "impossible_date",
+}
 
 
 def merged_cell(key: str) -> Column:
@@ -146,11 +152,41 @@ def type_films(films: DataFrame) -> DataFrame:
     return normalize.normalize_columns(films.withColumns(texts | lists), _READINGS)
 
 
-def clean_films(films: DataFrame) -> DataFrame:
-    """One row of FILM_COLUMNS per film id. These columns stay however sparse they are."""
+def clean_films(films: DataFrame, strict: bool = False) -> DataFrame:
+    """One row of FILM_COLUMNS per film id. These columns stay however sparse they are.
+
+    A value listed by parse_failures becomes null, or with ``strict`` raises BadInputError at once.
+    """
+    if strict:
+        require_parsable(films)
     return first_per_film(type_films(films).select(*FILM_COLUMNS))
 
 
+def parse_failures(films: DataFrame) -> DataFrame:
+    """The amounts and dates in each film's first record that match a format yet have no value."""
+    texts = {field: _free_text(field) for field in _FAILURE_REASONS}
+    first = first_per_film(films.withColumns(texts).select("record_no", "imdb_id", *texts))
+    matches, verdicts = {}, {}
+    for field, reason in _FAILURE_REASONS.items():
+        text, match, how = F.col(field), f"{field}_match", _READINGS[field]
+        matches[match] = how.find(_cleaned_budget(text) if field == "budget" else text)
+        verdicts[field] = {
+            "imdb_id": F.col("imdb_id"),
+            "raw_text": text,
+            "matched_text": F.col(match),
+            "reason": F.when(F.isnotnull(match) & how.value(F.col(match)).isNull(), reason),
+        }
+    listed = F.inline(labelled_rows("field_name", verdicts))
+    return first.withColumns(matches).select("record_no", listed).filter("reason IS NOT NULL")
+
+
+def require_parsable(films: DataFrame) -> None:
+    """Raise BadInputError, naming a record and its field, if there are parse_failures."""
+    problem = F.format_string("%s in '%s'", "reason", "matched_text")
+    failures = parse_failures(films).withColumn("problem", problem)
+    Checked(failures, ["record_no", "field_name"]).require_all_good()
+
+
 def clean_films_with_extras(films: DataFrame) -> DataFrame:
     """The rows of clean_films with ``alt_titles`` and every further key that is dense enough."""
     used = [*_DERIVED_COLUMNS, *PAGE_KEYS, *FREE_TEXT_KEYS.values(), *LIST_KEYS.values()]

@@ -10,7 +10,8 @@ from filmloom.operators.skew import spread_small_input
 from filmloom.plans import deliveries, movies, wiki
 from filmloom.plans.metadata import check_metadata
 from filmloom.sinks.warehouse import Warehouse
-from filmloom.sources.json_records import parse_array_files, parse_records
+from filmloom.sources.json_arrays import parse_array_files
+from filmloom.sources.json_records import parse_records
 from filmloom.sources.metadata_csv import parse_metadata_files
 from filmloom.sources.rating_csv import parse_rating_files
 from filmloom.sources.tables import read_table

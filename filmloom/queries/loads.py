@@ -1,15 +1,17 @@
 """Queries that read files, load tables and return what was stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from filmloom.jobs import film_database, merges, rating_loads
+from filmloom.jobs import film_database, merges, rating_loads, record_tables
 from filmloom.operators.reshape import labelled_union
 from filmloom.operators.skew import hot_keys
-from filmloom.plans import deliveries, movies
+from filmloom.plans import deliveries, drift, movies, wiki
 from filmloom.queries.film_data import FilmData, new_warehouse
 from filmloom.sinks import exports
 from filmloom.sources.folders import read_folder
-from filmloom.sources.json_records import outline_records, parse_array_files
+from filmloom.sources.json_arrays import parse_array_files, read_array_files
+from filmloom.sources.json_records import outline_records
 from filmloom.sources.metadata_csv import parse_metadata_files
 from filmloom.sources.rating_csv import parse_rating_files
 from filmloom.workspace import new_folder, side_by_side
@@ -60,15 +62,27 @@ def movies_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_wiki_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """An outline of each record in the delivered JSON files; the rest is quarantined."""
     folder = _unpacked(FilmData(spark, data_dir).files("wiki_files"))
-    parsed = parse_array_files(read_folder(spark, folder))
+    parsed = read_array_files(spark, folder)
     new_warehouse(spark, wiki_quarantine=parsed.rejects)
-    return outline_records(parsed.rows)
+    return outline_records(parsed.rows, ["file_no", "element_no"])
+
+
+def load_wiki_array(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all records from one JSON array file; outline them and mark those the cleaning keeps."""
+    folder, warehouse = new_folder(spark, "wiki"), new_warehouse(spark)
+    exports.export_record_array(FilmData(spark, data_dir).raw_records, folder)
+    record_tables.load_record_array(folder, warehouse)
+    stored = warehouse.read("wiki_records")
+    firsts = wiki.first_per_film(wiki.select_films(stored))
+    kept = firsts.select("record_no", F.lit(True).alias("kept"))
+    marked = outline_records(stored, ["record_no"]).join(kept, "record_no", "left")
+    return marked.fillna(False, ["kept"]).withColumnRenamed("record_no", "element_no")
 
 
 def read_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the delivered metadata files, found by header name; the rest is quarantined."""
     folder = _unpacked(FilmData(spark, data_dir).files("metadata_files"))
-    parsed = parse_metadata_files(read_folder(spark, folder))
+    parsed = parse_metadata_files(read_folder(spark, folder)).stored()
     new_warehouse(spark, metadata_quarantine=parsed.rejects)
     return parsed.rows.drop("file_name")
 
@@ -96,6 +110,17 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("delivery_report").drop("rejection")
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the delivered films differ from the current ones in nulls, text formats and types."""
+    data = FilmData(spark, data_dir)
+    elements = parse_array_files(data.files("wiki_files")).stored().rows
+    rows = parse_metadata_files(data.files("metadata_files")).stored().rows
+    return drift.compare_sources(
+        drift.Sources(data.film_records, data.raw_metadata),
+        drift.Sources(deliveries.delivered_film_records(elements), deliveries.numbered_rows(rows)),
+    )
+
+
 def append_rating_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each delivered file name once to the stored ratings; return each film's growth."""
     data = FilmData(spark, data_dir)

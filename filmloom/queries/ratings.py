@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmloom.jobs import score_tables
 from filmloom.operators import profile
 from filmloom.plans import networks, ratings, sketches
 from filmloom.queries.film_data import FilmData, new_warehouse
@@ -36,8 +37,9 @@ def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_count_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each film's counts with one column per score seen, and read back the usual ten."""
-    wide = ratings.count_pivot(FilmData(spark, data_dir).ratings)
-    return ratings.on_standard_scale(new_warehouse(spark, rating_pivot=wide).read("rating_pivot"))
+    warehouse = new_warehouse(spark)
+    tables = score_tables.store_count_pivot(FilmData(spark, data_dir).ratings, warehouse)
+    return score_tables.read_on_standard_scale(warehouse, tables)
 
 
 def rating_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

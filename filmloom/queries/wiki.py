@@ -93,7 +93,18 @@ def unmatched_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return wiki.unmatched_formats(FilmData(spark, data_dir).film_records)
 
 
-def clean_wiki_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one typed row per film with its titles and dense extras; return the fixed columns."""
-    cleaned = wiki.clean_films_with_extras(FilmData(spark, data_dir).film_records)
+def wiki_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every amount and date that a strict cleaning of the records would stop at."""
+    return wiki.parse_failures(FilmData(spark, data_dir).film_records)
+
+
+def clean_wiki_movies(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Store one typed row per film with its titles and dense extras; return the fixed columns.
+
+    An impossible amount or date becomes null, or with ``strict`` raises before anything is stored.
+    """
+    films = FilmData(spark, data_dir).film_records
+    if strict:
+        wiki.require_parsable(films)
+    cleaned = wiki.clean_films_with_extras(films)
     return new_warehouse(spark, wiki_films=cleaned).read("wiki_films").select(*wiki.FILM_COLUMNS)

@@ -8,23 +8,49 @@ from pyspark.sql import functions as F
 
 from filmloom.schemas import METADATA_COLUMNS
 from filmloom.sources.csv_tables import CSV_DIALECT
+from filmloom.sources.json_records import parse_records
 from filmloom.sources.rating_csv import RATING_FIELDS
+from filmloom.workspace import stage
 
 # Spark lists a folder with more subfolders than this by starting a task for each of them.
 _FILES_PER_LOT = 32
 
 
 def export_deliveries(files: DataFrame, folder: str) -> None:
-    """Unpack a table of delivered files, each into a subfolder ``lot=<m>/file_no=<n>``."""
-    lot = F.floor(F.col("file_no") / _FILES_PER_LOT).alias("lot")
-    files.select(lot, "file_no", "file_text").write.partitionBy("lot", "file_no").text(folder)
+    """Unpack a table of delivered files, each into a subfolder ``lot=<m>/file_no=<n>``.
+
+    Spark ends whatever it writes with a separator. A file that ends in LF or CR gets its own last
+    byte as that, and so stays exact. Any other gains an LF, which none of the formats minds.
+    """
+    text, lot = F.col("file_text"), F.floor(F.col("file_no") / _FILES_PER_LOT).alias("lot")
+    for end, chosen in (("\n", ~text.endswith("\r")), ("\r", text.endswith("\r"))):
+        shortened = F.when(text.endswith(end), F.left(text, F.length(text) - 1)).otherwise(text)
+        writer = files.filter(chosen).select(lot, "file_no", shortened).write
+        writer = writer.mode("errorifexists" if end == "\n" else "append")
+        writer.partitionBy("lot", "file_no").text(folder, lineSep=end)
 
 
 def export_records(raw: DataFrame, folder: str) -> None:
     """Write records as JSON Lines files whose names and lines follow record_no."""
     # In JSON a tab is legal exactly where a line break is, so this neither breaks nor mends a text.
     one_line = F.regexp_replace("record_json", "[\r\n]", "\t")
-    raw.orderBy("record_no").select(one_line).write.text(folder)
+    # The space keeps a record's own byte-order mark from being dropped as the file's.
+    raw.orderBy("record_no").select(F.concat(F.lit(" "), one_line)).write.text(folder)
+
+
+def export_record_array(raw: DataFrame, folder: str) -> None:
+    """Write the records that are JSON objects, unchanged and by record_no, as one array file.
+
+    A single file has a single writer, so prefer export_records where the receiver allows it.
+    """
+    objects = parse_records(raw).items.filter("problem IS NULL").select("record_no", "raw_text")
+    objects = stage(objects)
+    is_first = F.col("record_no") == objects.agg(F.min("record_no")).scalar()
+    line = F.concat(F.when(is_first, "").otherwise(","), "raw_text")
+    lines = objects.select(F.lit(1).alias("part"), "record_no", line.alias("line"))
+    brackets = raw.sparkSession.sql("VALUES (0, NULL, '['), (2, NULL, ']')")
+    in_order = lines.union(brackets).repartition(1).sortWithinPartitions("part", "record_no")
+    in_order.select("line").write.text(folder)
 
 
 def export_metadata(raw: DataFrame, folder: str) -> None:

@@ -2,34 +2,56 @@
 
 ``file_name`` is the file's full path. ``file_no`` is its order of arrival, taken from a parent
 folder named ``file_no=<n>`` or else from the digits that end its name, and is 0 without either.
+Spark's scans pass over empty files and names that start with an underscore, so each reader sets
+its scan against a listing, and every file is either read or rejected.
 """
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.filesystem import Location
 from filmloom.functions.patterns import captured
 
+NOT_READ = "not read, because its name starts with an underscore"
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _NUMBERED_FOLDER = r"/file_no=(-?\d+)/[^/]+$"
 _NUMBERED_NAME = r"(\d+)(?:\.[A-Za-z]+)*$"
 
 
-def _file_identity() -> list[Column]:
-    """The file_no and file_name of the file that a row was read from."""
-    path = F.col("_metadata.file_path")
-    numbers = [captured(path, p).try_cast("bigint") for p in (_NUMBERED_FOLDER, _NUMBERED_NAME)]
+def _file_identity(path: Column) -> list[Column]:
+    # The digits of an escape, such as %20 for a space, are no part of a number.
+    plain = F.regexp_replace(path, "%[0-9A-F]{2}", "_")
+    numbers = [captured(plain, p).try_cast("bigint") for p in (_NUMBERED_FOLDER, _NUMBERED_NAME)]
     return [F.coalesce(*numbers, F.lit(0)).alias("file_no"), path.alias("file_name")]
 
 
+def has_unreadable_name() -> Column:
+    return F.substring_index("file_name", "/", -1).startswith("_")
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The file_no, file_name and n_bytes of every file below the folder; none is opened."""
+    found = dict(Location(spark, folder).walk())
+    names, sizes = pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())
+    listed = spark.createDataFrame(pa.table({"path": names, "n_bytes": sizes}))
+    return listed.select(*_file_identity(F.col("path")), "n_bytes")
+
+
 def _whole_files(reader, folder: str) -> DataFrame:
     files = reader.format("binaryFile").schema(_BINARY_FILE).load(folder, recursiveFileLookup=True)
     text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
-    return files.select(*_file_identity(), text, F.col("length").alias("n_bytes"))
+    return files.select(*_file_identity(F.col("_metadata.file_path")), text)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below the folder, with its size in ``n_bytes``. Unused texts are never read."""
-    return _whole_files(spark.read, folder)
+    """Every file below the folder. One with an unreadable name has a null text."""
+    unseen = list_folder(spark, folder).filter(has_unreadable_name() | (F.col("n_bytes") == 0))
+    unseen = unseen.select("file_no", "file_name", F.when(~has_unreadable_name(), ""))
+    return _whole_files(spark.read, folder).filter(~has_unreadable_name()).union(unseen)
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -37,6 +59,41 @@ def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_00
     return _whole_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
 
 
+class SplitFolder:
+    """A folder whose files, of any size, are read in parallel as the pieces between a separator."""
+
+    def __init__(self, spark: SparkSession, path: str, separator: str):
+        # Listed first, so that the scan knows every listed file even while more arrive.
+        self._files = list_folder(spark, path)
+        self._scan = spark.read.text(path, lineSep=separator, recursiveFileLookup=True)
+
+    def files(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The rows of list_folder for the named files, or for all."""
+        return self._files.filter(_is_named("file_name", names))
+
+    def pieces(self, names: Sequence[str] | None = None) -> DataFrame:
+        """Each piece's ``value``, file_name, file_size and ``split``; other files are not opened.
+
+        ``place`` counts up by one within a split. The scan drops a byte-order mark, and does not
+        tell whether a file ends in the separator. Both show in the file's size less that of its
+        pieces with one separator each: the mark adds 3, and a missing last separator takes 1.
+        """
+        return self._scan.filter(_is_named("_metadata.file_path", names)).selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_size AS file_size",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS place",
+            "value",
+        )
+
+
+def _is_named(column: str, names: Sequence[str] | None) -> Column:
+    if names is None:
+        return F.lit(True)
+    quoted = ("'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'" for name in names)
+    return F.expr(f"{column} IN ({', '.join(quoted)})") if names else F.lit(False)
+
+
 def file_order() -> Column:
     """A value that sorts the rows of a text or CSV scan by path and then by place in the file."""
     return F.struct(

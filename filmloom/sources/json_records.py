@@ -1,5 +1,7 @@
 """Schemaless JSON records, parsed into a ``record`` map that keeps keys and value kinds exact."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from filmloom.operators.reshape import with_column_once
 from filmloom.sources.folders import file_order
 
 
-def _with_parsed(df: DataFrame, text: Column, name: str, sql_type: str) -> DataFrame:
+def with_parsed(df: DataFrame, text: Column, name: str, sql_type: str) -> DataFrame:
     """Add the text's value as ``sql_type``, or null unless it is exactly one such JSON value."""
     # Spark stops reading after the first value. Wrapping the text in an array that must end in
     # the text's own hash exposes whatever follows that value.
@@ -26,7 +28,7 @@ def _with_parsed(df: DataFrame, text: Column, name: str, sql_type: str) -> DataF
 def parse_records(raw: DataFrame) -> Checked:
     """Parse (record_no, record_json) rows, setting aside all but complete JSON objects."""
     texts = raw.select("record_no", F.col("record_json").alias("raw_text"))
-    parsed = _with_parsed(texts, F.col("raw_text"), "record", cells.RECORD_TYPE)
+    parsed = with_parsed(texts, F.col("raw_text"), "record", cells.RECORD_TYPE)
     problem = F.when(F.col("record").isNull(), "not one complete JSON object")
     return Checked(parsed.withColumn("problem", problem), ["record_no"])
 
@@ -39,41 +41,10 @@ def read_json_lines(spark: SparkSession, path: str) -> Checked:
     return parse_records(lines.filter(F.trim("record_json") != ""))
 
 
-def parse_array_files(files: DataFrame) -> Checked:
-    """Parse files that each hold one JSON array, numbering the elements from 1 in element_no.
-
-    An element that is not an object is set aside. A file that is not one complete array is
-    rejected whole, as a single item without an element_no.
-    """
-    arrays = _with_parsed(files, F.col("file_text"), "elements", "array<variant>")
-    elements = arrays.select(
-        "file_no",
-        "file_name",
-        F.when(F.col("elements").isNull(), F.col("file_text")).alias("rejected_text"),
-        "elements",
-    ).select("*", F.posexplode_outer("elements").alias("index", "element"))
-    rejected = F.col("rejected_text").isNotNull()
-    present = elements.filter(rejected | F.col("index").isNotNull())
-    records = with_column_once(present, "record", F.col("element").try_cast(cells.RECORD_TYPE))
-    problem = F.when(rejected, "not one complete JSON array").when(
-        F.col("record").isNull(), "element is not a JSON object"
-    )
-    items = records.select(
-        "file_no",
-        "file_name",
-        (F.col("index") + 1).cast("bigint").alias("element_no"),
-        "record",
-        problem.alias("problem"),
-        F.coalesce("rejected_text", F.to_json("element")).alias("raw_text"),
-    )
-    return Checked(items, ["file_no", "file_name", "element_no"])
-
-
-def outline_records(elements: DataFrame) -> DataFrame:
-    """Outline the rows of parse_array_files: their page, their keys and their number of lists."""
-    return elements.select(
-        "file_no",
-        "element_no",
+def outline_records(parsed: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Outline records after their ``place``: their page, their keys and their number of lists."""
+    return parsed.select(
+        *place,
         cells.as_string(cell("url")).alias("url"),
         cells.as_string(cell("title")).alias("title"),
         F.sort_array(F.map_keys("record")).alias("key_names"),

@@ -14,16 +14,19 @@ from filmloom.functions.csv_text import split_fields, split_rows, unquote
 from filmloom.operators.checked import Checked
 from filmloom.operators.reshape import with_column_once
 from filmloom.schemas import METADATA_COLUMNS
+from filmloom.sources.folders import NOT_READ
 
 
 def _read_headers(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add each file's rows, why it is rejected if it is, and where the columns stand in a row."""
     text, wanted = F.col("file_text"), F.lit(list(columns))
     first_row = F.coalesce(F.get("rows", 0), F.lit(""))
-    missing = F.array_except(wanted, "header")
+    names = F.array_join(F.array_except(wanted, "header"), ", ")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    problem = F.when(quotes % 2 == 1, "odd number of double quotes").when(
-        F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", "))
+    problem = (
+        F.when(text.isNull(), NOT_READ)
+        .when(quotes % 2 == 1, "odd number of double quotes")
+        .otherwise(F.concat(F.lit("missing columns: "), F.nullif(names, F.lit(""))))
     )
     places = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
     return (

@@ -1,11 +1,13 @@
 """Delivered rating files: CSV without quoting under a fixed header."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions.casts import DECIMAL, MISSING_TOKENS, WHOLE
 from filmloom.operators.checked import Checked
-from filmloom.sources.folders import read_folder
+from filmloom.sources.folders import NOT_READ, SplitFolder, has_unreadable_name
 from filmloom.workspace import stage
 
 # The declared schema of a line: each field's name in the header, its column and its type.
@@ -18,8 +20,8 @@ RATING_FIELDS = (
 HEADER_NAMES = [header_name for header_name, _, _ in RATING_FIELDS]
 HEADER = ",".join(HEADER_NAMES)
 
-WHOLE_FILE_BYTES = 16 * 2**20
-
+_VALUES = [name for _, name, _ in RATING_FIELDS]
+_MALFORMED = "not four numeric fields"
 _PLACE = ("file_no", "file_name", "line_no")
 _GOOD_LINE = ",".join(
     f"(?: *{text_type.pattern} *|{'|'.join(MISSING_TOKENS)}|)" for _, _, text_type in RATING_FIELDS
@@ -33,8 +35,8 @@ def _header_problem(first_line: Column) -> Column:
     )
 
 
-def _parse_lines(lines: DataFrame) -> Checked:
-    """Type the lines in ``raw_text``; a ``file_problem`` overrules whatever a line holds."""
+def _typed(lines: DataFrame) -> DataFrame:
+    """Add the values of the line in ``raw_text``, and its ``problem`` if it has one."""
     line = F.col("raw_text")
     values = {
         name: F.nullif(F.get("fields", i), F.lit("")).try_cast(text_type.sql_type)
@@ -45,18 +47,9 @@ def _parse_lines(lines: DataFrame) -> Checked:
     may_overflow = line.contains("e") | line.contains("E") | (F.octet_length(line) > 300)
     score = F.split_part(line, F.lit(","), F.lit(3)).try_cast("double")
     overflows = may_overflow & (F.abs(score) == float("inf"))
-    malformed = F.when(~line.rlike(rf"\A{_GOOD_LINE}\z") | overflows, "not four numeric fields")
-    items = (
-        lines.filter((line != "") | F.col("file_problem").isNotNull())
-        .withColumn("fields", F.split(line, ","))
-        .select(
-            *_PLACE,
-            *(value.alias(name) for name, value in values.items()),
-            F.coalesce("file_problem", malformed).alias("problem"),
-            "raw_text",
-        )
-    )
-    return Checked(items, _PLACE)
+    malformed = F.when(~line.rlike(rf"\A{_GOOD_LINE}\z") | overflows, _MALFORMED)
+    split = lines.withColumn("fields", F.split(line, ","))
+    return split.withColumns(values | {"problem": malformed})
 
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
@@ -78,61 +71,81 @@ def parse_rating_files(files: DataFrame) -> Checked:
     A line is set aside unless it has four fields that are each a number or missing. A file with
     another header is rejected whole, as a single item without a line_no.
     """
-    return _parse_lines(_lines_of_whole_files(files))
+    lines = _lines_of_whole_files(files).filter("raw_text != '' OR file_problem IS NOT NULL")
+    problem = F.coalesce("file_problem", "problem").alias("problem")
+    return Checked(_typed(lines).select(*_PLACE, *_VALUES, problem, "raw_text"), _PLACE)
 
 
-class RatingFolder:
-    """The rating files below a folder.
+class RatingFolder(SplitFolder):
+    """The rating files below a folder. Small and large ones are read alike, in parallel splits."""
 
-    Files over ``whole_file_bytes`` are read in parallel splits, so no file is too large. Their
-    lines have no line_no, and if one is rejected, only its header is kept as evidence.
-    """
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "\n")
+
+    def parse(self, names: Sequence[str] | None = None) -> Checked:
+        """Read the named files, or all, once and by the rules of parse_rating_files.
 
-    def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
-        self._spark, self._path, self._whole_file_bytes = spark, path, whole_file_bytes
-        self.files = read_folder(spark, path)
-
-    def parse(self, files: DataFrame | None = None) -> Checked:
-        """The ratings in all of ``self.files`` or in some, by the rules of parse_rating_files."""
-        files = self.files if files is None else files
-        is_large = F.col("n_bytes") > self._whole_file_bytes
-        lines = _lines_of_whole_files(files.filter(~is_large))
-        large_files = files.filter(is_large).select("file_name", "file_no")
-        if not large_files.isEmpty():
-            lines = lines.unionByName(self._split_lines(large_files), allowMissingColumns=True)
-        return _parse_lines(lines)
-
-    def _split_lines(self, large_files: DataFrame) -> DataFrame:
-        lines = (
-            self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True)
-            .filter(F.col("_metadata.file_size") > self._whole_file_bytes)
-            .selectExpr(
-                "_metadata.file_path AS file_name",
-                "_metadata.file_block_start = 0 AS in_first_split",
-                r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_text",
+        The evidence kept for a rejected file is its header.
+        """
+        text = F.col("text")
+        lines = self.pieces(names).withColumn("text", F.make_valid_utf8("value"))
+        lines = stage(
+            _typed(lines.withColumn("raw_text", _line(text, F.lit(False)))).select(
+                *("file_name", "file_size", "split", "place", *_VALUES, "problem"),
+                (F.octet_length("value") + 1).alias("n_bytes"),
+                F.when(F.isnotnull("problem") | text.endswith("\r"), text).alias("text"),
             )
         )
-        headers = stage(_find_headers(lines).join(large_files, "file_name"))
-        accepted = headers.filter("file_problem IS NULL")
-        data_lines = lines.filter(F.col("raw_text") != HEADER).drop("in_first_split")
-        data_lines = data_lines.join(accepted.select("file_name", "file_no"), "file_name")
-        repeats = F.explode(F.sequence(F.lit(2), "n_headers"))
-        stray_headers = accepted.filter("n_headers > 1").withColumn("n_headers", repeats)
-        others = headers.filter("file_problem IS NOT NULL").unionByName(stray_headers)
-        return data_lines.unionByName(others.drop("n_headers"), allowMissingColumns=True)
-
-
-def _find_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its first line as ``raw_text``, what is wrong with it, and n_headers."""
-    # Lines that begin like data share one group, so that nothing has to be sorted.
-    line = F.col("raw_text")
-    wordy = F.when(F.substring(line, 1, 1).isin(*"0123456789,"), "").otherwise(line)
-    place = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
+        splits = stage(_describe_splits(lines, self.files(names)))
+
+        is_unended = F.col("line_no").eqNullSafe(F.col("unended_line"))
+        stray_return = F.when(is_unended & text.endswith("\r"), _MALFORMED)
+        items = (
+            lines.join(splits.filter("file_problem IS NULL"), ["file_name", "split"])
+            .withColumn("line_no", F.col("place") + F.col("place_to_line"))
+            .withColumn("raw_text", _line(text, is_unended))
+            .withColumn("problem", F.coalesce("problem", stray_return))
+            .filter("line_no > 1 AND raw_text IS DISTINCT FROM ''")
+            .select(*_PLACE, *_VALUES, "problem", "raw_text")
+        )
+        rejected = splits.filter("file_problem IS NOT NULL AND is_first").selectExpr(
+            "file_no", "file_name", "file_problem AS problem", "header AS raw_text"
+        )
+        return Checked(items.unionByName(rejected, allowMissingColumns=True), _PLACE)
+
+
+def _line(text: Column, is_unended: Column) -> Column:
+    """The text less the CR of a CRLF. A CR that ends the file belongs to the line."""
+    shortened = F.left(text, F.length(text) - 1)
+    return F.when(text.endswith("\r") & ~is_unended, shortened).otherwise(text)
+
+
+def _describe_splits(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per split: its file's verdict, how to number its lines, and which line lacks an LF."""
+    file = Window.partitionBy("file_name")
+    so_far = file.orderBy("split")
+    unseen_bytes = F.col("file_size") - F.sum("n_bytes").over(file)
+    mark = F.when(unseen_bytes.isin(2, 3), "\ufeff")
+    splits = lines.groupBy("file_name", "file_size", "split").agg(
+        F.count("*").alias("n_lines"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.max("place").alias("last_place"),
+        F.min_by("text", "place").alias("text"),
+    )
+    splits = splits.select(
+        "file_name",
+        "split",
+        (F.sum("n_lines").over(so_far) - F.col("last_place")).alias("place_to_line"),
+        F.when(unseen_bytes.isin(-1, 2), F.sum("n_lines").over(file)).alias("unended_line"),
+        F.concat_ws("", mark, F.first("text").over(so_far)).alias("header"),
+        (F.row_number().over(so_far) == 1).alias("is_first"),
+    )
+    header = F.col("header")
+    verdict = F.when(has_unreadable_name(), NOT_READ).otherwise(_header_problem(header))
     return (
-        lines.select("file_name", wordy.alias("raw_text"), place.alias("place"))
-        .groupBy("file_name", "raw_text")
-        .agg(F.min("place").alias("place"), F.count_if(line == HEADER).alias("n"))
-        .groupBy("file_name")
-        .agg(F.min_by(line, "place").alias("raw_text"), F.sum("n").alias("n_headers"))
-        .withColumn("file_problem", _header_problem(line))
+        files.drop("n_bytes")
+        .join(splits, "file_name", "left")
+        .fillna({"header": "", "is_first": True})
+        .withColumn("header", _line(header, F.col("unended_line").eqNullSafe(1)))
+        .withColumn("file_problem", verdict)
     )

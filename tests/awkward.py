@@ -172,6 +172,7 @@ def _metadata_files(rng):
         metadata_csv([]).strip() + ",title\n" + "False,,1" + "," * 15 + "First,,,,Second",
         plain + "\n\r\nFalse,NA,5,n/a,81,tt0000081\n \n" + "," * 21 + "\n" + "," * 20 + '\n""\n',
         metadata_csv([]),
+        metadata_csv([catalogue_entry(2, vote_count="7")]).rstrip() + "\r",
         plain + '"unclosed',
         plain.replace("budget", "BUDGET", 1),
         "",
@@ -187,8 +188,9 @@ def _rating_files(rng):
         f"{RATING_HEADER}| 1 , +2 , 3.5e0 , -4 |NA,N/A,NaN,null|1,2,nan,3|,,,|| |1,2,3|1,2,3,4,|"
         f'1,2,four,4|1, NA,3,4|1,2,1e999,4|1.0,2,3,4|1,2,3d,4|"1",2,3,4|1, ,3,4|{RATING_HEADER}|'
     ).replace("|", "\n")
+    unended = f"{RATING_HEADER}\r\n1,2,3,4\r\n5,6,4,7\r"
     rejected = ["", "\n" + lines("\n"), "\ufeff" + lines("\n"), "user,movie,rating,time\n1,2,3,4"]
-    return [lines("\n"), lines("\r\n") + "\r\n", dirt, RATING_HEADER, *rejected]
+    return [lines("\n"), lines("\r\n") + "\r\n", dirt, RATING_HEADER, unended, *rejected]
 
 
 def _with_resends(texts):
@@ -201,6 +203,7 @@ def tables(seed=0):
     whole = json.dumps(infobox(1))
     broken = [whole[:-1], whole + " x", whole + whole, f"[{whole}]", whole + ",1", "null", "", "{}"]
     texts = [*broken[:3], *(_json_text(rng, _record(rng)) for _ in range(260)), *broken[3:]]
+    texts.insert(0, "\ufeff" + json.dumps(infobox(2, {"Starring": "Only After A Mark"})))
     records = [(3 * number - 10, text) for number, text in enumerate(texts)]
     entries = [_entry(rng) for _ in range(300)]
     rows = metadata_rows(entries + entries[:20])

@@ -105,6 +105,17 @@ def rows_of(result):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def rows_scanned(df):
+    """Run a frame, and return how many rows its file scans had to read."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        run = df.select("*")
+        run.collect()
+    leaves = run._jdf.queryExecution().executedPlan().collectLeaves()
+    steps = [leaves.apply(at) for at in range(leaves.size())]
+    scans = [step for step in steps if step.getClass().getSimpleName() == "FileSourceScanExec"]
+    return sum(scan.longMetric("numOutputRows").value() for scan in scans)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

@@ -1,6 +1,8 @@
 """The batch jobs, run twice and after stops. All films are made up for the tests."""
 
 import json
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,6 +14,7 @@ from filmloom.plans.movies import published
 from filmloom.queries.film_data import FilmData, new_warehouse
 from filmloom.schemas import SchemaError
 from filmloom.sinks.loading import TableExistsError
+from filmloom.sources.rating_csv import RatingFolder
 from tests.support import (
     RATING_HEADER,
     assert_same_rows,
@@ -20,6 +23,7 @@ from tests.support import (
     infobox,
     metadata_csv,
     rows_of,
+    rows_scanned,
     stop_at_commit,
 )
 
@@ -127,6 +131,39 @@ def test_a_bulk_load_takes_each_file_once(warehouse, tmp_path):
     assert rows_of(quarantined) == [(1, 4, "bad")]
 
 
+def test_a_stopped_bulk_load_keeps_its_batches_and_opens_no_file_twice(warehouse, tmp_path):
+    inbox = tmp_path / "sender's inbox"
+    inbox.mkdir()
+    for number in (1, 2, 3):
+        (inbox / f"ratings_{number}.csv").write_text(f"{RATING_HEADER}\n1,2,3,4")
+    pieces = RatingFolder.pieces
+    with mock.patch.object(RatingFolder, "pieces", autospec=True, side_effect=pieces) as scans:
+        with stop_at_commit(after=True):
+            rating_loads.bulk_load(str(inbox), warehouse, files_per_batch=2)
+        assert_same_rows(warehouse.read("rating_lines").select("file_no"), [(1,), (2,)])
+        rating_loads.bulk_load(str(inbox), warehouse)
+        assert rating_loads.bulk_load(str(inbox), warehouse) == []
+    assert [rows_scanned(pieces(*scan.args)) for scan in scans.call_args_list] == [4, 2]
+    assert_same_rows(warehouse.read("rating_lines").select("file_no"), [(1,), (2,), (3,)])
+
+
+def test_a_strict_refresh_stops_before_any_table_changes(sources, warehouse, tmp_path):
+    (tmp_path / "wiki.json").write_text(json.dumps([infobox(1, {"Box office": "$1.234.567"})]))
+    with pytest.raises(BadInputError, match="box_office: several_dots"):
+        film_database.refresh(*sources, warehouse, strict=True)
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_a_cut_off_array_leaves_the_stored_records(spark, sources, warehouse, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    for rejected_element in (8, None):
+        cli.main(["load-wiki", f"--file={sources[0]}", f"--target={warehouse.root}"])
+        assert warehouse.read("wiki_records").count() == 7
+        [reject] = warehouse.read("wiki_quarantine").collect()
+        assert reject.element_no == rejected_element
+        Path(sources[0]).write_text(json.dumps(RECORDS[:3])[:-9])
+
+
 @pytest.fixture
 def data(spark, awkward_dir):
     return FilmData(spark, awkward_dir)

@@ -95,9 +95,25 @@ def test_a_wide_table_gives_its_records_back(spark, warehouse):
     assert as_python(record_tables.read_as_records(warehouse, "wiki_wide"), "record") == items
 
 
-def test_too_many_keys_fail_rather_than_lose_columns(spark):
-    with settings(spark, {MAX_COLUMNS_SETTING: 2}), pytest.raises(SchemaError, match="over 2"):
-        records.discover_keys(parse(spark, [infobox(1)]).rows)
+def test_more_keys_than_one_table_holds_are_all_stored(spark, warehouse):
+    items = [infobox(1, {"URL": ["x"]}), {}, {"zz": 1}]
+    with settings(spark, {MAX_COLUMNS_SETTING: 2}):
+        record_tables.store_wide_table(parse(spark, items).rows, warehouse)
+    assert warehouse.read("wiki_wide_3").columns == ["record_no", "url", "zz"]
+    stored = record_tables.read_as_records(warehouse, "wiki_wide")
+    assert as_python(stored.orderBy("record_no"), "record") == items
+
+
+@pytest.mark.parametrize(
+    "key, field, text",
+    [("Budget", "budget", "$1.234.567"), ("Release date", "release_date", "February 30, 1995")],
+)
+def test_an_impossible_value_is_null_or_stops_a_strict_cleaning(spark, key, field, text):
+    items = [infobox(1, {key: "TBA"}), infobox(1, {key: text}), infobox(2, {key: text})]
+    assert rows_of(wiki.clean_films(films_of(spark, items)).select(field)) == [(None,)] * 2
+    assert wiki.clean_films(films_of(spark, items[:2]), strict=True).count() == 1
+    with pytest.raises(BadInputError, match=f"record_no 3, field_name {field}"):
+        wiki.clean_films(films_of(spark, items), strict=True)
 
 
 def test_unconvertible_metadata_is_quarantined_or_refused(spark):

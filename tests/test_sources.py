@@ -1,19 +1,25 @@
 """Readers of real files. All file contents, broken ones too, are made up for the tests."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from filmloom.jobs.film_database import build_from_deliveries
 from filmloom.queries.loads import delivery_report
 from filmloom.sources.csv_tables import read_csv_table
-from filmloom.sources.folders import read_folder
+from filmloom.sources.folders import NOT_READ, read_folder
+from filmloom.sources.json_arrays import parse_array_files, read_array_files
 from filmloom.sources.json_records import read_json_lines
 from filmloom.sources.metadata_csv import parse_metadata_files
 from filmloom.sources.rating_csv import RatingFolder, parse_rating_files
 from tests import awkward
 from tests.support import (
+    RATING_HEADER,
     assert_same_rows,
     catalogue_entry,
     file_rows,
+    infobox,
     metadata_csv,
     rows_of,
     settings,
@@ -36,15 +42,63 @@ def test_files_are_numbered_by_their_folder_or_their_name(spark, tmp_path):
     }
 
 
-def test_large_rating_files_are_split_without_changing_the_result(spark, tmp_path):
-    for number, _, text in awkward.tables()["rating_files"]:
-        (tmp_path / f"ratings_{number}.csv").write_bytes(text.removeprefix("\ufeff").encode())
-    folder = RatingFolder(spark, str(tmp_path), whole_file_bytes=33)
-    whole = parse_rating_files(folder.files)
+def write_files(spark, folder, texts):
+    """Write the texts as numbered files, and return them as a table as well."""
+    for number, _, text in file_rows(texts):
+        (folder / f"sender's file {number}.txt").write_bytes(text.encode())
+    return source_frame(spark, "rating_files", file_rows(texts))
+
+
+def test_rating_files_are_split_without_changing_the_result(spark, tmp_path):
+    texts = [text for _, _, text in awkward.tables()["rating_files"]]
+    texts += ["\ufeff", f"{RATING_HEADER}\r", f"{RATING_HEADER}\n\r", texts[1] + "1,2,3,4\r\r\nx"]
+    whole = parse_rating_files(write_files(spark, tmp_path, texts))
     with settings(spark, TINY_SPLITS):
-        split = folder.parse()
-        assert_same_rows(split.rows.drop("line_no"), whole.rows.drop("line_no"))
-        assert_same_rows(*(side.rejects.select("file_no", "problem") for side in (split, whole)))
+        split = RatingFolder(spark, str(tmp_path)).parse()
+    assert_same_rows(split.rows.drop("file_name"), whole.rows.drop("file_name"))
+    verdict = "file_no", "line_no", "problem", "IF(line_no IS NULL, NULL, raw_text)"
+    assert_same_rows(*(side.rejects.selectExpr(*verdict) for side in (split, whole)))
+
+
+def test_json_arrays_are_split_without_changing_the_result(spark, tmp_path):
+    tricky = {"a": '}],[{\\"é\\' * 150, "b": [{"c": [n, {}]} for n in range(150)], "}": "\\"}
+    elements = [item for n in range(12) for item in (infobox(n), tricky, n, ["}", {}], "]}")]
+    valid = [json.dumps(elements), json.dumps(elements, indent=1, ensure_ascii=False), " [\n] "]
+    broken = [valid[0][:-1], valid[0][:9_000], valid[0] * 2, "\ufeff[{}]", "[{}]}", "[{},]", "{}"]
+    broken += ["", "[", "[,]", "[{} {}]", "[NaN]", "[{}],[{}]", valid[0].replace(", 7,", ", x,")]
+    table = parse_array_files(write_files(spark, tmp_path, valid + broken))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 9_000}):
+        folder = read_array_files(spark, str(tmp_path))
+    numbered = [(file_no, *item) for file_no in (1, 2) for item in enumerate(elements, 1)]
+    for parsed in (table, folder):
+        found = rows_of(parsed.rows.select("file_no", "element_no", F.to_json("record")))
+        objects = [item for item in numbered if isinstance(item[2], dict)]
+        assert [(*place, json.loads(text)) for *place, text in sorted(found)] == objects
+        rejects = [item[:2] for item in numbered if item not in objects]
+        rejects += [(file_no, None) for file_no in range(4, 4 + len(broken))]
+        assert_same_rows(parsed.rejects.select("file_no", "element_no"), rejects)
+
+
+def test_an_array_beyond_the_size_of_one_variant_gives_every_record(spark, tmp_path):
+    text = json.dumps([infobox(n, {"Plot": "word " * 6_000}) for n in range(5_000)])
+    assert len(text) > 150e6
+    (tmp_path / "films.json").write_text(text)
+    whole_text = read_folder(spark, str(tmp_path))
+    for parsed in (read_array_files(spark, str(tmp_path)), parse_array_files(whole_text)):
+        assert rows_of(parsed.items.groupBy("problem").count()) == [(None, 5_000)]
+
+
+def test_files_that_spark_would_pass_over_are_quarantined(warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    (inbox / "_temporary").mkdir(parents=True)
+    for name in ("r_3.csv", "_SUCCESS", ".r_5.csv", "_temporary/r_6.csv"):
+        (inbox / name).touch()
+    (inbox / "_r_4.csv").write_text(f"{RATING_HEADER}\n1,2,3,4")
+    build_from_deliveries(*[str(inbox)] * 3, warehouse)
+    stored = rows_of(warehouse.read("quarantine").select("stage", "place", "problem"))
+    found = [(stage, json.loads(place)["file_no"], why == NOT_READ) for stage, place, why in stored]
+    stages = "wiki_files", "metadata_files", "rating_files"
+    assert_same_rows(found, [(stage, n, n == 4) for stage in stages for n in (3, 4)])
 
 
 def test_json_lines_keep_their_order_across_splits(spark, tmp_path):
