@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from filmloom.llm import ragged
 from filmloom.llm.alignment import MATCH, align
 from filmloom.llm.bloom import possible_members, share_filter
-from filmloom.llm.corpus import content_hash, long_id, select_documents, stage_numbered, whole_text
+from filmloom.llm.corpus import content_hash, long_id, split_documents, stage_numbered, whole_text
 from filmloom.llm.words import hash_ngrams, hash_words, text_slices
 from filmloom.operators.dedup import keep_first
 from filmloom.operators.skew import lookup_join
@@ -71,7 +71,8 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` in which find_contamination finds nothing, with all their columns."""
     copies = find_contamination(docs, benchmark, **settings)
-    return select_documents(docs, copies, content_hash(), "left_anti")
+    clean, _ = split_documents(docs, copies, content_hash())
+    return clean
 
 
 def _hashed_items(benchmark: DataFrame, seed_words: int) -> DataFrame:

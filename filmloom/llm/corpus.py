@@ -1,8 +1,11 @@
 """What the operators share about documents: their text, their identity, and samples of them."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.llm.bloom import possible_members, share_filter
 from filmloom.workspace import stage
 
 _HASH_RANGE = 2**40
@@ -31,16 +34,31 @@ def spare_name(df: DataFrame) -> str:
     return "_" * (max(map(len, df.columns)) + 1)
 
 
-def select_documents(docs: DataFrame, listed: DataFrame, content: Column, how: str) -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) the listed documents, columns unchanged.
+def split_documents(
+    docs: DataFrame, listed: DataFrame, content: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that are not listed and those that are, with their columns unchanged.
 
-    ``listed`` has ``doc_id`` and ``content_hash``, which ``content`` computes for ``docs``. It is
-    stored first so that Spark knows its size, and spares the texts a shuffle if it is small.
+    ``listed`` has ``doc_id`` and ``content_hash``, which ``content`` computes for ``docs``. A Bloom
+    filter of bounded size lets nearly all other documents pass without a join, so their texts are
+    not shuffled.
     """
-    name = spare_name(docs)
+    name, key = spare_name(docs), F.struct(long_id(), content)
     keys = stage(listed.select("doc_id", "content_hash").distinct())
     keys = keys.select(F.struct("doc_id", "content_hash").alias(name))
-    return docs.join(keys, F.struct(long_id(), content) == F.col(name), how)
+    bits = share_filter(keys.select(F.xxhash64(name).alias("hash")), keys.count())
+
+    @F.arrow_udf("boolean")
+    def may_be_listed(hashes: pa.Array) -> pa.Array:
+        flags = np.zeros(len(hashes), bool)
+        flags[possible_members(bits.value, hashes.to_numpy())] = True
+        return pa.array(flags)
+
+    is_doubtful = may_be_listed(F.xxhash64(key))
+    cleared, found = (
+        docs.filter(is_doubtful).join(keys, key == F.col(name), how) for how in ("anti", "semi")
+    )
+    return docs.filter(~is_doubtful).union(cleared), found
 
 
 def stage_numbered(df: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.llm import ragged
-from filmloom.llm.corpus import bounded_sample, content_hash, long_id, select_documents, whole_text
+from filmloom.llm.corpus import bounded_sample, content_hash, long_id, split_documents, whole_text
 from filmloom.llm.words import hash_ngrams, hash_words, spaced_bytes, text_slices
 from filmloom.operators.skew import lookup_join
 from filmloom.workspace import stage
@@ -111,7 +111,8 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows of ``docs`` that score_quality keeps, with all their columns."""
     rejected = score_quality(docs, labels, host, path, threshold).filter(~F.col("keep"))
-    return select_documents(docs, rejected, content_hash(_key(host, path)), "left_anti")
+    kept, _ = split_documents(docs, rejected, content_hash(_key(host, path)))
+    return kept
 
 
 def text_features(texts: pa.Array) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from filmloom.llm import ragged
 from filmloom.llm.bit_slices import close_pairs, pack_bits
-from filmloom.llm.corpus import content_hash, long_id, select_documents, spare_name, whole_text
+from filmloom.llm.corpus import content_hash, long_id, spare_name, split_documents, whole_text
 from filmloom.llm.words import spaced_bytes, split_words, text_slices
 from filmloom.operators.components import connected_components
 from filmloom.operators.dedup import keep_first
@@ -62,14 +62,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     It is the one with the smallest id, null last; a hash of the text settles ties.
     """
     members = _members(docs, shingle_words, radius, MAX_BUCKET)
-    firsts = keep_first(members, ["root"], [F.asc_nulls_last("doc_id"), "content_hash"])
-    kept = select_documents(docs, firsts, content_hash(), "left_semi")
-    # Rows that are equal in id and text take a shuffle of the texts, so look for them first.
-    if members.groupBy("doc_id", "content_hash").count().filter("count > 1").isEmpty():
+    keys = stage(members.groupBy("root", "doc_id", "content_hash").count())
+    firsts = stage(keep_first(keys, ["root"], [F.asc_nulls_last("doc_id"), "content_hash"]))
+    kept, _ = split_documents(docs, keys.subtract(firsts.filter("count = 1")), content_hash())
+
+    # No key tells apart the rows that are equal in id and text: all went, and one comes back.
+    repeated = firsts.filter("count > 1")
+    if repeated.isEmpty():
         return kept
+    _, copies = split_documents(docs, repeated, content_hash())
     same, copy_no = Window.partitionBy("doc_id", content_hash()).orderBy(F.lit(0)), spare_name(docs)
-    numbered = kept.withColumn(copy_no, F.row_number().over(same))
-    return numbered.filter(F.col(copy_no) == 1).drop(copy_no)
+    numbered = copies.withColumn(copy_no, F.row_number().over(same))
+    return kept.union(numbered.filter(F.col(copy_no) == 1).drop(copy_no))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
