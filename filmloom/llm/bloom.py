@@ -1,8 +1,9 @@
 """A Bloom filter of bounded size over 64-bit hashes, built by Spark and probed inside tasks."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BITS = 2**28
@@ -27,6 +28,22 @@ def share_filter(hashes: DataFrame, expected: int) -> Broadcast:
     return hashes.sparkSession.sparkContext.broadcast(words.view(np.uint8))
 
 
+def may_be_among(key: Column, keys: DataFrame) -> Column:
+    """True wherever ``key`` is in the one column of ``keys``, which is read twice; else seldom.
+
+    Filtering by it sets the rows that need a join or a shuffle apart from the many that do not.
+    """
+    bits = share_filter(keys.select(F.xxhash64(*keys.columns).alias("hash")), keys.count())
+
+    @F.arrow_udf("boolean")
+    def passes(hashes: pa.Array) -> pa.Array:
+        flags = np.zeros(len(hashes), bool)
+        flags[possible_members(bits.value, hashes.to_numpy())] = True
+        return pa.array(flags)
+
+    return passes(F.xxhash64(key))
+
+
 def possible_members(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The places of the hashes that the filter may hold."""
     hashes, places = hashes.view(np.int64), np.arange(len(hashes))

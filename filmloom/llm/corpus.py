@@ -1,11 +1,9 @@
 """What the operators share about documents: their text, their identity, and samples of them."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.llm.bloom import possible_members, share_filter
+from filmloom.llm.bloom import may_be_among
 from filmloom.workspace import stage
 
 _HASH_RANGE = 2**40
@@ -46,15 +44,7 @@ def split_documents(
     name, key = spare_name(docs), F.struct(long_id(), content)
     keys = stage(listed.select("doc_id", "content_hash").distinct())
     keys = keys.select(F.struct("doc_id", "content_hash").alias(name))
-    bits = share_filter(keys.select(F.xxhash64(name).alias("hash")), keys.count())
-
-    @F.arrow_udf("boolean")
-    def may_be_listed(hashes: pa.Array) -> pa.Array:
-        flags = np.zeros(len(hashes), bool)
-        flags[possible_members(bits.value, hashes.to_numpy())] = True
-        return pa.array(flags)
-
-    is_doubtful = may_be_listed(F.xxhash64(key))
+    is_doubtful = may_be_among(key, keys)
     cleared, found = (
         docs.filter(is_doubtful).join(keys, key == F.col(name), how) for how in ("anti", "semi")
     )
