@@ -8,8 +8,9 @@ events apply in the order of ``seq``, by their ``kind``:
 * ``regenerate`` starts the message afresh with its text, and further deltas continue it;
 * ``delete`` withdraws the message, unless an edit or a regeneration brings it back.
 
-The log is shuffled once, sorted by Spark, and folded as a stream, so a task holds one output row
-at a time. Long conversations are split between tasks by ranges of turns.
+The tasks that read the log drop the drafts that they see replaced. The rest is shuffled once,
+sorted by Spark, and folded as a stream, so a task holds one output row at a time. Long
+conversations are split between tasks by ranges of turns.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,6 +19,7 @@ from operator import attrgetter
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,6 +33,8 @@ FORMATTED_SCHEMA = (
     " loss_spans array<struct<start: bigint, end: bigint>>"
 )
 _CHARS_PER_BATCH = 2**22
+_MESSAGE = ["conv_id", "turn", "message_id"]
+_FRESH_STARTS = ["edit", "regenerate", "delete"]
 
 
 class _Event(NamedTuple):
@@ -74,11 +78,24 @@ def format_chats(
     log = events.select(
         long_id("conv_id"), long_id("turn"), "message_id", "seq", "kind", "role", whole_text()
     )
+    log = log.mapInArrow(_drop_replaced, log.schema.toNullable())
     log = log.withColumn("part", F.expr(f"turn DIV {turns_per_part:d}")).select(*_Event._fields)
     in_order = log.repartition("conv_id", "part").sortWithinPartitions(*_Event._fields)
     return in_order.mapInArrow(rebuild, schema)
 
 
+def _drop_replaced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Nothing before a fresh start matters, provided that the fresh start names the role."""
+    is_fresh = pc.field("kind").isin(_FRESH_STARTS) & pc.field("role").is_valid()
+    is_replaced = pc.field("seq") < pc.field("seq_max")
+    for batch in batches:
+        log = pa.table(batch)
+        starts = log.filter(is_fresh).group_by(_MESSAGE, use_threads=False)
+        log = log.join(starts.aggregate([("seq", "max")]), _MESSAGE, use_threads=False)
+        current = log.filter(is_replaced.is_null() | ~is_replaced)
+        yield from current.select(batch.schema.names).to_batches()
+
+
 def _formatted_rows(log: Iterable[_Event], piece_chars: int) -> Iterator[dict]:
     for (conv_id, part), events in groupby(log, attrgetter("conv_id", "part")):
         folded = (_fold(own) for _, own in groupby(events, attrgetter("turn", "message_id")))

@@ -5,6 +5,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from filmloom.llm import chats
 from filmloom.llm.chat_template import escape, parse, render, unescape
 from filmloom.llm.chats import format_chats
 from tests.llm.samples import frame, prose
@@ -72,5 +73,22 @@ def test_a_huge_conversation_is_split_and_stays_whole(spark, as_if_huge):
     assert [turn for row in rows for turn in parse(row[4])] == turns
 
 
+def test_dropping_replaced_drafts_early_changes_nothing(spark, monkeypatch):
+    rng = random.Random(8)
+    choices = (
+        [None, *range(40)],
+        [None, 0, 1],
+        [None, "a", "b"],
+        [None, *range(6)],
+        [None, "delta", "delta", "delta", "edit", "regenerate", "delete"],
+        [None, None, "user", "assistant"],
+        [None, *"xyz"],
+    )
+    log = frame(spark, [tuple(map(rng.choice, choices)) for _ in range(3_000)], EVENTS)
+    thinned = rows_of(format_chats(log).orderBy("conv_id", "part"))
+    monkeypatch.setattr(chats, "_drop_replaced", lambda batches: batches)
+    assert thinned == rows_of(format_chats(log).orderBy("conv_id", "part"))
+
+
 def test_an_empty_log(spark):
     assert format_chats(frame(spark, [], EVENTS)).count() == 0
