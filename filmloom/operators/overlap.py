@@ -1,8 +1,10 @@
 """Finding the items that share several groups, exactly and without listing each group's pairs.
 
-This is a sparse matrix product. Items are dealt, as anchors, into blocks of bounded work. Each
-block receives the members of its anchors' groups as their partners, and one task counts it in
-arrays. Only pairs that can reach the required overlap ever become rows.
+This is one triangle of a sparse matrix product. Items are put in an order, small ones first, and
+dealt as anchors into blocks of bounded work. Each block receives the later members of its anchors'
+groups as their partners, and one task counts it in arrays. So a pair is shipped and counted once,
+as two numbers whatever the items' type, and only becomes a row if it can reach the required
+overlap.
 
 Both kinds of skew are split. An item in very many groups is counted in slices. A giant group
 becomes one bit of a mask on its items, and its share of an overlap is read off the masks.
@@ -46,9 +48,10 @@ def overlapping_pairs(
     many best of their item by Jaccard similarity, ties going to the lower ``other``.
     """
     groups = _measure_groups(memberships, tiling)
-    items = stage(_describe_items(memberships, list(groups.giants), min_common, best_per_item))
+    items = _describe_items(memberships, list(groups.giants), min_common, best_per_item)
+    items, n_listed = _number_items(items)
     hot_items = hot_keys_by_count(items, "item", "size")
-    n_listed = items.filter("mask != withheld").count() if groups.giants else 0
+    hot_codes = hot_keys_by_count(items, "code", "size") if hot_items else []
     cores = memberships.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(cores, math.ceil(groups.steps(n_listed) / tiling.steps_per_block))
 
@@ -59,13 +62,36 @@ def overlapping_pairs(
     tiles = _tiles(members.withColumn("slices", slices), n_blocks, min_common)
     counted = _count_blocks(tiles, n_blocks, tiling)
 
-    pairs = counted.groupBy("item", "other").agg(F.sum("n").alias("n"))
-    others = items.selectExpr("item AS other", "size AS other_size", "withheld")
-    pairs = lookup_join(pairs, others, "other", spread_by=["item"], hot=hot_items)
-    pairs = lookup_join(pairs, items.drop("withheld"), "item", spread_by=["other"], hot=hot_items)
-    return pairs.selectExpr(
-        "item", "other", "n + bit_count(mask & withheld) AS n_common", "size", "other_size"
-    ).filter(F.col("n_common") >= min_common)
+    pairs = counted.groupBy("code", "partner").agg(F.sum("n").alias("n"))
+    others = items.selectExpr("code AS partner", "item AS other", "size AS other_size", "withheld")
+    pairs = lookup_join(pairs, others, "partner", spread_by=["code"], hot=hot_codes)
+    pairs = lookup_join(pairs, items.drop("withheld"), "code", spread_by=["partner"], hot=hot_codes)
+    pairs = pairs.withColumn("n_common", F.expr("n + bit_count(mask & withheld)"))
+    return _both_ways(pairs.filter(F.col("n_common") >= min_common))
+
+
+def _number_items(items: DataFrame) -> tuple[DataFrame, int]:
+    """Store the items with a small unique ``code``, and count those on the giants' lists.
+
+    Codes rise with the size, so that hot items are partners and seldom anchors. The listed items
+    come last, or the giants would not bring them to the others.
+    """
+    items = stage(items.withColumn("serial", F.monotonically_increasing_id()))
+    # Spark counts a task's rows in the lower 33 bits. Without those gaps, lists compress better.
+    task, row = F.shiftright("serial", 33), F.col("serial") % 2**33
+    is_listed = F.expr("mask != withheld")
+    totals = items.agg(F.max(task) + 1, F.max(row) + 1, F.count_if(is_listed)).first()
+    n_tasks, n_rows, n_listed = (total or 0 for total in totals)
+    item_class = F.floor(F.log2("size")) + F.when(is_listed, 64).otherwise(0)
+    code = (item_class * n_tasks + task) * n_rows + row
+    return items.withColumn("code", code).drop("serial"), n_listed
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    names = "item", "other", "n_common", "size", "other_size"
+    turned = "other", "item", "n_common", "other_size", "size"
+    backward = F.struct(*(F.col(source).alias(name) for source, name in zip(turned, names)))
+    return pairs.select(F.inline(F.array(F.struct(*names), backward)))
 
 
 @dataclass(frozen=True)
@@ -80,7 +106,7 @@ class _Groups:
 
     def steps(self, n_listed: int) -> float:
         """The pairs left to count when the giants list only ``n_listed`` items as partners."""
-        return self.n_pairs - sum(n * max(n - n_listed, 0) for n in self.giants.values())
+        return (self.n_pairs - sum(max(n - n_listed, 0) ** 2 for n in self.giants.values())) / 2
 
 
 def _measure_groups(memberships: DataFrame, tiling: Tiling) -> _Groups:
@@ -145,7 +171,7 @@ def _bucket(column: str, n: Column, seed: int) -> Column:
 
 
 def _tiles(members: DataFrame, n_blocks: int, min_common: int) -> DataFrame:
-    """Rows that set a group's anchors in one block against one list of the group's partners."""
+    """Rows that set a group's anchors in one block against one list of its later members."""
     blocks = F.lit(n_blocks)
     block = F.pmod(_bucket("item", blocks, 1) + _bucket("group", F.col("slices"), 2), blocks)
     # A slice sees only part of its item's groups, so it has to report every count.
@@ -158,56 +184,69 @@ def _tiles(members: DataFrame, n_blocks: int, min_common: int) -> DataFrame:
             block.cast("int").alias("block"),
             _bucket("item", F.col("anchor_lists"), 3),
         )
-        .agg(F.collect_list(F.struct("item", needed.alias("needed"))).alias("anchors"))
+        .agg(
+            F.collect_list(F.struct("code", needed.alias("needed"))).alias("anchors"),
+            F.min("code").alias("lowest"),
+        )
         .withColumn("list_no", F.explode(F.sequence(F.lit(0), F.col("partner_lists") - 1)))
     )
     partners = (
         members.filter("is_partner")
         .groupBy("group", _bucket("item", F.col("partner_lists"), 3).alias("list_no"))
-        .agg(F.collect_list("item").alias("partners"))
+        .agg(F.sort_array(F.collect_list("code")).alias("partners"), F.max("code").alias("highest"))
+    )
+    tiles = anchors.join(partners, ["group", "list_no"]).filter("lowest < highest")
+    # A slice is much faster than a filter, but needs the lowest anchor to be on this very list.
+    place = F.array_position("partners", F.col("lowest"))
+    later = F.when(place > 0, F.slice("partners", place + 1, F.size("partners"))).otherwise(
+        F.filter("partners", lambda code: code > F.col("lowest"))
     )
-    return anchors.join(partners, ["group", "list_no"]).selectExpr(
-        "block", "anchors.item AS anchors", "anchors.needed AS needed", "partners"
+    return tiles.withColumn("partners", later).selectExpr(
+        "block", "anchors.code AS anchors", "anchors.needed AS needed", "partners"
     )
 
 
 def _count_blocks(tiles: DataFrame, n_blocks: int, tiling: Tiling) -> DataFrame:
-    """Per block, how often each anchor meets each partner, if that is as often as it needs."""
+    """Per block, how often each anchor meets each later partner, if as often as it needs."""
     steps_in_memory = tiling.steps_in_memory
 
+    def ranked(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct codes in order, and the place there of every code of the lists."""
+        encoded = lists.flatten().dictionary_encode()
+        codes, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        return codes, ranks.astype(np.int32)[encoded.indices.to_numpy()]
+
     def count(block: pa.Table) -> pa.Table:
         anchor_lists, needed_lists, partner_lists = (
             block[name].combine_chunks() for name in ("anchors", "needed", "partners")
         )
-        anchors = anchor_lists.flatten().dictionary_encode()
-        partners = partner_lists.flatten().dictionary_encode()
-        anchor_codes, partner_codes = anchors.indices.to_numpy(), partners.indices.to_numpy()
-        width = len(partners.dictionary)
-        needed = np.empty(len(anchors.dictionary), np.int64)
-        needed[anchor_codes] = needed_lists.flatten().to_numpy()
-
-        list_lengths = partner_lists.value_lengths().to_numpy().astype(np.int64)
-        list_ends = np.cumsum(list_lengths)
+        anchors, anchor_ranks = ranked(anchor_lists)
+        partners, partner_ranks = ranked(partner_lists)
+        width = len(partners)
+        needed = np.empty(len(anchors), np.int64)
+        needed[anchor_ranks] = needed_lists.flatten().to_numpy()
+
+        # The lists are sorted, so an anchor's partners are the last ones of its tile's list.
         tile_of = anchor_lists.value_parent_indices().to_numpy()
-        n_passes = 1 + list_lengths[tile_of].sum() // steps_in_memory
+        ends = np.cumsum(partner_lists.value_lengths().to_numpy(), dtype=np.int64)[tile_of]
+        lengths = ends - np.searchsorted(
+            partner_lists.value_parent_indices().to_numpy() * width + partner_ranks,
+            tile_of * width + np.searchsorted(partners, anchors, side="right")[anchor_ranks],
+        )
+        n_passes = 1 + lengths.sum() // steps_in_memory
         found = []
         for pass_no in range(n_passes):
-            chosen = anchor_codes % n_passes == pass_no
-            lengths = list_lengths[tile_of[chosen]]
-            places = np.repeat(list_ends[tile_of[chosen]] - np.cumsum(lengths), lengths)
+            chosen = anchor_ranks % n_passes == pass_no
+            steps = lengths[chosen]
+            places = np.repeat(ends[chosen] - np.cumsum(steps), steps)
             places += np.arange(len(places))
-            cells = np.repeat(anchor_codes[chosen].astype(np.int64) * width, lengths)
-            cells, counts = np.unique(cells + partner_codes[places], return_counts=True)
+            cells = np.repeat(anchor_ranks[chosen].astype(np.int64) * width, steps)
+            cells, counts = np.unique(cells + partner_ranks[places], return_counts=True)
             enough = counts >= needed[cells // width]
             rows, columns = np.divmod(cells[enough], width)
-            pair = anchors.dictionary.take(rows), partners.dictionary.take(columns)
-            found.append(pa.table([*pair, counts[enough]], ["item", "other", "n"]))
+            pairs = anchors[rows], partners[columns], counts[enough]
+            found.append(pa.table(pairs, ["code", "partner", "n"]))
         return pa.concat_tables(found)
 
-    item_type = tiles.schema["partners"].dataType.elementType.simpleString()
-    return (
-        tiles.repartitionById(n_blocks, "block")
-        .groupBy("block")
-        .applyInArrow(count, f"item {item_type}, other {item_type}, n bigint")
-        .filter("item != other")
-    )
+    blocks = tiles.repartitionById(n_blocks, "block").groupBy("block")
+    return blocks.applyInArrow(count, "code bigint, partner bigint, n bigint")

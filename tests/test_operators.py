@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filmloom.operators import clique_rank, profile, reconcile
+from filmloom.operators import clique_rank, overlap, profile, reconcile
 from filmloom.operators.clique_rank import clique_pagerank
 from filmloom.operators.components import connected_components
 from filmloom.operators.dedup import keep_first, top_per_group
@@ -131,6 +131,20 @@ def test_overlaps_are_exact(spark, as_if_huge, rng, n_giants, min_common):
     assert_same_rows(found, overlaps_by_brute_force(groups, min_common))
 
 
+def test_a_pair_of_a_group_is_shipped_at_most_once(spark, rng, monkeypatch):
+    groups, shipped = [set(rng.sample(range(200), 4)) for _ in range(100)], []
+    count_blocks = overlap._count_blocks
+
+    def measured(tiles, *settings):
+        shipped.append(tiles.agg(F.sum(F.size("partners"))).first()[0])
+        return count_blocks(tiles, *settings)
+
+    monkeypatch.setattr(overlap, "_count_blocks", measured)
+    found = overlapping_pairs(memberships(spark, groups), 1, tiling=Tiling(steps_per_block=40))
+    assert_same_rows(found, overlaps_by_brute_force(groups, 1))
+    assert shipped[0] <= 6 * len(groups)
+
+
 def test_thinning_giant_groups_keeps_every_best_partner(spark, rng):
     groups = skewed_groups(rng, n_giants=4)
     thinned = overlapping_pairs(memberships(spark, groups), 3, best_per_item=2, tiling=TINY_TILES)
