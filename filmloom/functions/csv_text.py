@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 # Every repetition is possessive: matching takes linear time and no stack, however long a field.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+{_UNQUOTED}'
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
 _ROW = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
@@ -14,6 +16,17 @@ def split_rows(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_ROW), 1), "")
 
 
+def ends_in_quotes(lines: Column) -> Column:
+    """Whether whole lines, read from the start of a row, leave a quoted field open."""
+    return lines.rlike(rf'\A(?:{_CLOSED_FIELD}(?:,|\r?\n))*+"')
+
+
+def first_row_length(lines: Column) -> Column:
+    """The characters of the first row and its line end, or null if the lines do not finish it."""
+    row = rf"\A(?:{_CLOSED_FIELD},)*+{_CLOSED_FIELD}\r?\n"
+    return F.length(F.regexp_substr(lines, F.lit(row)))
+
+
 def split_fields(row: Column) -> Column:
     """The fields of one row, still in their quotes."""
     return F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(f",({_FIELD})"), 1)

@@ -46,6 +46,20 @@ def _read_records(spark: SparkSession, path: str, json_lines: bool) -> Checked:
     return Checked(items, ["record_no"])
 
 
+def _read_catalogue(spark: SparkSession, path: str, missing_tokens: Sequence[str]) -> Checked:
+    types = dict.fromkeys(METADATA_COLUMNS, "string")
+    rows = read_csv_table(spark, path, types, multiline=True, missing_tokens=missing_tokens)
+    return rows.stored()
+
+
+def _read_ratings(spark: SparkSession, path: str, missing_tokens: Sequence[str]) -> Checked:
+    types = {header: text_type.sql_type for header, _, text_type in RATING_FIELDS}
+    lines = read_csv_table(spark, path, types, missing_tokens=missing_tokens)
+    # Only a rejected rating needs its place, which is larger than the rating.
+    place = F.when(F.isnotnull("problem"), F.col("row_no"))
+    return Checked(lines.items.withColumn("row_no", place), lines.place).stored()
+
+
 class SourceFiles:
     """The three sources, each parsed once on construction; a missing path or column is an error.
 
@@ -64,22 +78,12 @@ class SourceFiles:
         strict: bool = False,
         missing_tokens: Sequence[str] = MISSING_TOKENS,
     ):
-        metadata_types = dict.fromkeys(METADATA_COLUMNS, "string")
-        rating_types = {header: text_type.sql_type for header, _, text_type in RATING_FIELDS}
-        metadata_lines = read_csv_table(
-            spark, metadata_path, metadata_types, multiline=True, missing_tokens=missing_tokens
-        )
-        rating_lines = read_csv_table(
-            spark, ratings_path, rating_types, missing_tokens=missing_tokens
-        )
-        # Only a rejected rating needs its place, which is larger than the rating.
-        place = F.when(F.isnotnull("problem"), F.col("row_no"))
-        rating_lines = Checked(rating_lines.items.withColumn("row_no", place), rating_lines.place)
         with side_by_side(spark) as start:
-            reads = [start(_read_records, spark, wiki_path, json_lines)]
-            reads += [start(metadata_lines.stored), start(rating_lines.stored)]
-        self._records, self._metadata_lines, self._rating_lines = (job.result() for job in reads)
-        self._films = wiki.clean_films(wiki.select_films(self._records.rows), strict)
+            catalogue = start(_read_catalogue, spark, metadata_path, missing_tokens)
+            ratings = start(_read_ratings, spark, ratings_path, missing_tokens)
+            self._records = _read_records(spark, wiki_path, json_lines)
+            self._films = wiki.clean_films(wiki.select_films(self._records.rows), strict)
+        self._metadata_lines, self._rating_lines = catalogue.result(), ratings.result()
         self._metadata = check_metadata(self._metadata_lines.rows)
         if strict:
             self._metadata.require_all_good()

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.casts import MISSING_TOKENS, null_if_missing
 from filmloom.functions.csv_text import split_fields, unquote
 from filmloom.operators.checked import Checked
 from filmloom.schemas import require_columns
+from filmloom.sources.csv_rows import read_csv_rows
 from filmloom.sources.folders import file_order
 
 # Quotes are escaped by doubling them, and white space belongs to the value.
@@ -36,29 +37,24 @@ def read_csv_table(
 
     A missing path or column is an error at once. Short rows are padded with nulls; overlong rows
     and rows with a value of the wrong type are set aside. Only ask for ``multiline`` if quoted
-    fields hold line breaks, because such a file cannot be split between tasks.
+    fields hold line breaks: such files are split between tasks too, but are read at once and cost
+    a shuffle.
     """
-    options = CSV_DIALECT | {"multiLine": multiline}
-    header = spark.read.options(**options).csv(path).columns
+    header = spark.read.options(**CSV_DIALECT, multiLine=multiline).csv(path).columns
     require_columns(header, types, path)
 
-    schema = ", ".join(f"{_quoted(c)} {types.get(c, 'string')}" for c in (*header, _UNREAD))
-    scan = spark.read.options(**options, columnPruning=False).csv(
-        path, schema, enforceSchema=False, columnNameOfCorruptRecord=_UNREAD
-    )
-    # Spark types the regular rows itself. The few that it cannot, which include harmless ones such
-    # as short rows and "NA" for a number, are split again as text and checked field by field.
+    scan = (_scan_rows if multiline else _scan_lines)(spark, path, header, types)
+    # The rows that the scan left as text are split here and checked field by field.
     unread = F.col(_UNREAD)
-    fields = F.transform(
-        split_fields(unread), lambda field: null_if_missing(unquote(field), missing_tokens)
-    )
+    fields = F.transform(split_fields(unread), unquote)
+    fields = F.transform(fields, lambda field: null_if_missing(field, missing_tokens))
     overlong = F.size("_fields") > len(header)
     problem = F.when(unread.isNull(), None).when(overlong, "more fields than the header")
     values = []
     for name, sql_type in types.items():
         value, field = F.col(_quoted(name)), F.get("_fields", header.index(name))
         if sql_type == "string":
-            value = null_if_missing(value, missing_tokens)
+            value = F.when(unread.isNull(), null_if_missing(value, missing_tokens)).otherwise(field)
         else:
             value = F.coalesce(value, field.try_cast(sql_type))
             problem = problem.when(field.isNotNull() & value.isNull(), f"malformed {name}")
@@ -67,11 +63,35 @@ def read_csv_table(
         values.append(value.alias(name))
     # Spark refuses a scan of the unread rows alone, so the evidence also refers to the columns.
     raw_text = F.coalesce(unread, F.to_csv(F.struct(*map(_quoted, types))))
-    items = scan.withColumns({"row_no": file_order(), "_fields": fields}).select(
+    items = scan.withColumn("_fields", fields).select(
         "row_no", *values, problem.alias("problem"), raw_text.alias("raw_text")
     )
     return Checked(items, ["row_no"])
 
 
+def _scan_lines(
+    spark: SparkSession, path: str, header: list[str], types: Mapping[str, str]
+) -> DataFrame:
+    """Spark types the regular rows. Others, even for a short row or an "NA", stay text."""
+    schema = ", ".join(f"{_quoted(c)} {types.get(c, 'string')}" for c in (*header, _UNREAD))
+    scan = spark.read.options(**CSV_DIALECT, columnPruning=False).csv(
+        path, schema, enforceSchema=False, columnNameOfCorruptRecord=_UNREAD
+    )
+    return scan.withColumn("row_no", file_order())
+
+
+def _scan_rows(
+    spark: SparkSession, path: str, header: list[str], types: Mapping[str, str]
+) -> DataFrame:
+    """All rows stay text. A file that has the declared columns elsewhere stops the job."""
+    names = F.transform(split_fields(F.col("raw_text")), unquote)
+    found = F.array(*(F.get(names, header.index(name)) for name in types))
+    misfit = F.raise_error(F.concat(F.lit("the header differs in "), "row_no.path"))
+    is_data = F.when(~F.col("is_header"), True).when(found == F.lit(list(types)), False)
+    untyped = (F.lit(None).cast(sql_type).alias(name) for name, sql_type in types.items())
+    rows = read_csv_rows(spark, path).filter(is_data.otherwise(misfit))
+    return rows.select("row_no", *untyped, F.col("raw_text").alias(_UNREAD))
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -1,12 +1,16 @@
 """Readers of real files. All file contents, broken ones too, are made up for the tests."""
 
+import csv
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from filmloom.functions.csv_text import split_rows
 from filmloom.jobs.film_database import build_from_deliveries
 from filmloom.queries.loads import delivery_report
+from filmloom.sources.csv_rows import read_csv_rows
 from filmloom.sources.csv_tables import read_csv_table
 from filmloom.sources.folders import NOT_READ, read_folder
 from filmloom.sources.json_arrays import parse_array_files, read_array_files
@@ -121,6 +125,36 @@ def test_a_csv_table_pads_short_rows_and_sets_bad_ones_aside(spark, tmp_path, mu
     assert problems == [("more fields than the header",), ("malformed n",)]
 
 
+@pytest.mark.parametrize("lines_per_chunk", [1, 3])
+def test_csv_rows_are_the_same_wherever_a_file_is_cut(spark, tmp_path, lines_per_chunk):
+    rng = random.Random(lines_per_chunk)
+    marks = ['"', '""', ',"', ",", "\n", "\n", "\r\n", *"\r🎬a"]
+    texts = ["".join(rng.choices(marks, k=rng.randrange(900))) + "\n" for _ in range(25)]
+    texts += ["\n\r\n\n\na,b\n1,2\n", 'a\n"' + "x\n" * 900 + '"\nb\n', 'a\n"never\nclosed\n\nb\n']
+    files = write_files(spark, tmp_path, texts).withColumn("name", F.col("file_no").cast("string"))
+    whole = files.select("name", F.posexplode(split_rows(F.col("file_text")))).sort("name", "pos")
+    with settings(spark, TINY_SPLITS):
+        split = read_csv_rows(spark, str(tmp_path), lines_per_chunk)
+    found = split.orderBy("row_no").select("is_header", "raw_text")
+    assert rows_of(found) == rows_of(whole.selectExpr("pos = 0", "col"))
+
+
+def test_a_csv_table_with_line_breaks_is_split_between_tasks(spark, tmp_path):
+    rows = [(n, f'"{n}",\r\n\n' * (n % 7) + "end") for n in range(400)]
+    with open(tmp_path / "table.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("n", "text"), *rows])
+    with settings(spark, TINY_SPLITS):
+        table = read_csv_table(spark, str(tmp_path), {"n": "int", "text": "string"}, multiline=True)
+    assert rows_of(table.items.orderBy("row_no").select("n", "text")) == rows
+    assert table.items.select("row_no.block").distinct().count() > 10
+
+
+def test_csv_files_with_different_headers_are_no_table(spark, tmp_path):
+    write_files(spark, tmp_path, ["a,b\n1,2\n", "b,a\n2,1\n"])
+    with pytest.raises(Exception, match="the header differs"):
+        read_csv_table(spark, str(tmp_path), {"a": "int"}, multiline=True).stored()
+
+
 def test_a_huge_quoted_field_is_read_whole(spark):
     overview = 'A "quoted" line, then a break.\r\n' * 40_000
     files = file_rows([metadata_csv([catalogue_entry(1, overview=overview)])])
