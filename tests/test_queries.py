@@ -13,11 +13,25 @@ QUERIES = all_queries()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check_query(session, data_dir, name):
-    result = QUERIES[name](session, data_dir)
-    actual = result.toArrow()
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def scalable(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    return df
+
+
+@pytest.fixture(scope="module")
+def every_plan_checked(spark):
+    """Also check what a query writes or checkpoints on its way, which its last plan only reads."""
+    frames = type(spark.range(0))
+    write, checkpoint = frames.write.fget, frames.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "write", property(lambda df: write(scalable(df))))
+        patch.setattr(frames, "checkpoint", lambda df: checkpoint(scalable(df)))
+        yield
+
+
+def check_query(session, data_dir, name):
+    actual = scalable(QUERIES[name](session, data_dir)).toArrow()
     if has_definition(name):
         expected = run_sql(data_dir, definition(name))
         assert actual.column_names == expected.column_names
@@ -25,7 +39,7 @@ def check_query(session, data_dir, name):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, sample_dir, awkward_dir, empty_dir):
+def checks(request, spark, every_plan_checked, sample_dir, awkward_dir, empty_dir):
     """The selected cases, run several at a time because each leaves most cores idle."""
     salting = spark.newSession()
     salting.conf.set(HOT_KEY_SETTING, 10)
