@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.casts import MISSING_TOKENS, null_if_missing
 from filmloom.functions.csv_text import split_fields, unquote
 from filmloom.operators.checked import Checked
+from filmloom.operators.reshape import with_column_once
 from filmloom.schemas import require_columns
 from filmloom.sources.csv_rows import read_csv_rows
 from filmloom.sources.folders import file_order
@@ -44,7 +45,8 @@ def read_csv_table(
     require_columns(header, types, path)
 
     scan = (_scan_rows if multiline else _scan_lines)(spark, path, header, types)
-    # The rows that the scan left as text are split here and checked field by field.
+    # Spark types the regular rows itself. The few that it cannot, which include harmless ones such
+    # as short rows and "NA" for a number, are split again as text and checked field by field.
     unread = F.col(_UNREAD)
     fields = F.transform(split_fields(unread), unquote)
     fields = F.transform(fields, lambda field: null_if_missing(field, missing_tokens))
@@ -72,10 +74,8 @@ def read_csv_table(
 def _scan_lines(
     spark: SparkSession, path: str, header: list[str], types: Mapping[str, str]
 ) -> DataFrame:
-    """Spark types the regular rows. Others, even for a short row or an "NA", stay text."""
-    schema = ", ".join(f"{_quoted(c)} {types.get(c, 'string')}" for c in (*header, _UNREAD))
     scan = spark.read.options(**CSV_DIALECT, columnPruning=False).csv(
-        path, schema, enforceSchema=False, columnNameOfCorruptRecord=_UNREAD
+        path, _row_schema(header, types), enforceSchema=False, columnNameOfCorruptRecord=_UNREAD
     )
     return scan.withColumn("row_no", file_order())
 
@@ -83,14 +83,23 @@ def _scan_lines(
 def _scan_rows(
     spark: SparkSession, path: str, header: list[str], types: Mapping[str, str]
 ) -> DataFrame:
-    """All rows stay text. A file that has the declared columns elsewhere stops the job."""
+    """A file that has the declared columns elsewhere stops the job."""
     names = F.transform(split_fields(F.col("raw_text")), unquote)
     found = F.array(*(F.get(names, header.index(name)) for name in types))
     misfit = F.raise_error(F.concat(F.lit("the header differs in "), "row_no.path"))
     is_data = F.when(~F.col("is_header"), True).when(found == F.lit(list(types)), False)
-    untyped = (F.lit(None).cast(sql_type).alias(name) for name, sql_type in types.items())
     rows = read_csv_rows(spark, path).filter(is_data.otherwise(misfit))
-    return rows.select("row_no", *untyped, F.col("raw_text").alias(_UNREAD))
+
+    text, options = F.col("raw_text"), CSV_DIALECT | {"columnNameOfCorruptRecord": _UNREAD}
+    # from_csv would take U+FFFF for a line end.
+    typed = F.when(~text.contains("\uffff"), F.from_csv(text, _row_schema(header, types), options))
+    unread = F.when(F.isnull("row") | F.isnotnull(F.col("row")[_UNREAD]), text).alias(_UNREAD)
+    values = (F.col("row")[name].alias(name) for name in types)
+    return with_column_once(rows, "row", typed).select("row_no", *values, unread)
+
+
+def _row_schema(header: list[str], types: Mapping[str, str]) -> str:
+    return ", ".join(f"{_quoted(c)} {types.get(c, 'string')}" for c in (*header, _UNREAD))
 
 
 def _quoted(name: str) -> str:

@@ -140,7 +140,7 @@ def test_csv_rows_are_the_same_wherever_a_file_is_cut(spark, tmp_path, lines_per
 
 
 def test_a_csv_table_with_line_breaks_is_split_between_tasks(spark, tmp_path):
-    rows = [(n, f'"{n}",\r\n\n' * (n % 7) + "end") for n in range(400)]
+    rows = [(n, f'"{n}",\r\n\n' * (n % 7) + "end") for n in range(400)] + [(400, "a\uffffb")]
     with open(tmp_path / "table.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file).writerows([("n", "text"), *rows])
     with settings(spark, TINY_SPLITS):
