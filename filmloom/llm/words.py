@@ -120,12 +120,13 @@ def hash_words(texts: pa.Array) -> HashedTexts:
 
     sizes = ends - starts
     hashes = _scramble(eight_bytes_at[starts] & _LOW_BYTES[np.minimum(sizes, 8)])
-    longer, done = np.flatnonzero(sizes > 8), 8
-    while len(longer):
-        left = sizes[longer] - done
-        piece = eight_bytes_at[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-        hashes[longer] = _scramble(hashes[longer] * _MIX + piece)
-        longer, done = longer[left > 8], done + 8
+    # Later pieces are mixed with their offsets and summed, so even an endless word needs no loop.
+    longer = np.flatnonzero(sizes > 8)
+    n_pieces = (sizes[longer] - 1) // 8
+    word, offset = np.repeat(longer, n_pieces), 8 * ragged.ranges(1, n_pieces)
+    pieces = eight_bytes_at[starts[word] + offset] & _LOW_BYTES[np.minimum(sizes[word] - offset, 8)]
+    mixed = _scramble(_scramble(_scramble(pieces) + offset.astype(np.uint64)))
+    hashes[longer] += ragged.sums(mixed, n_pieces, np.uint64)
     return HashedTexts(hashes, sizes, np.diff(np.searchsorted(starts, bounds)))
 
 

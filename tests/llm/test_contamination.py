@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import permutations
 
 import pyarrow as pa
 
@@ -38,6 +39,15 @@ def test_words_hash_alike_whatever_their_case_and_punctuation():
     assert first == again and x == other_x and long != other_long
 
 
+def test_every_byte_of_a_long_word_and_its_place_count():
+    pieces = ["".join(order) for order in permutations(letter * 8 for letter in "abcdef")]
+    changed = ["x" * at + "y" + "x" * (size - at) for size in range(40) for at in range(size + 1)]
+    endless = ["z" * 4_000_000 + last for last in "ab"]
+    words = pieces + changed + endless
+    hashes = hash_words(pa.array([" ".join(words), ",".join(words)])).hashes.reshape(2, -1)
+    assert len(set(hashes[0])) == len(words) and (hashes[0] == hashes[1]).all()
+
+
 def test_alignment_equals_the_textbook_recurrence():
     chance = random.Random(9)
     items, passages = (
