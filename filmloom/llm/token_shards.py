@@ -10,7 +10,7 @@ shard records where it starts in its part; the sizes of the parts give the rest.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -62,14 +62,17 @@ class TokenShards:
         return self._scan(decode, "doc_id bigint, start bigint, n_tokens bigint, token_ids binary")
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
-        """The ``token_id`` at each distinct ``position``; one outside the corpus gives no row."""
+        """The ``token_id`` at each distinct ``position``; one outside the corpus gives no row.
+
+        Only the matrices of the parts that hold a position are read.
+        """
         wanted = np.unique(np.array(positions, np.int64))
 
         def access(shard: _Shard):
             own = wanted[(wanted >= shard.start) & (wanted < shard.start + shard.matrix.size)]
             yield {"position": own, "token_id": shard.matrix.access(own - shard.start)}
 
-        return self._scan(access, "position bigint, token_id bigint")
+        return self._scan(access, "position bigint, token_id bigint", around=wanted)
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """How often, ``n``, each ``token_id`` occurs, found by rank without decoding."""
@@ -97,11 +100,19 @@ class TokenShards:
 
         return self._scan(select, "position bigint, doc_id bigint, offset bigint")
 
-    def _scan(self, read: Callable[[_Shard], Iterator[dict]], schema: str) -> DataFrame:
+    def _scan(
+        self,
+        read: Callable[[_Shard], Iterator[dict]],
+        schema: str,
+        around: np.ndarray | None = None,
+    ) -> DataFrame:
         shards = self.spark.read.schema(SHARD_SCHEMA).parquet(self.path)
         # One row for each task that wrote.
         sizes = dict(sorted(shards.groupBy("part").agg(F.sum("n_tokens")).collect()))
         part_starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+        if around is not None:
+            n_held = np.diff(np.searchsorted(around, [*part_starts.values(), sum(sizes.values())]))
+            shards = shards.filter(F.col("part").isin(list(compress(sizes, n_held))))
 
         def scan(batches):
             for row in (row for batch in batches for row in batch.to_struct_array()):

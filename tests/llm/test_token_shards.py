@@ -16,7 +16,7 @@ from filmloom.llm.token_shards import write_token_shards
 from filmloom.llm.tokens import Encoder
 from filmloom.llm.wavelet import WaveletMatrix
 from tests.llm.samples import ODD_TEXTS, frame, odd_documents, prose, stored_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, rows_scanned
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +76,9 @@ def test_shards_are_read_counted_and_searched(spark, tmp_path, ids_of, as_if_hug
     inside = [0, 1, 2999, 3000, 20_000, len(tokens) - 1]
     found = shards.tokens_at([-1, *inside, len(tokens)])
     assert_same_rows(found, [(position, tokens[position][2]) for position in inside])
+    assert rows_of(shards.tokens_at(inside[-1:])) == [(inside[-1], 2)]
+    assert rows_scanned(shards.tokens_at(inside[-1:])) < rows_scanned(shards.documents())
+    assert shards.tokens_at([]).count() == 0
     counts = Counter(token for _, _, token in tokens)
     [(commonest, _)] = counts.most_common(1)
     asked = [2, commonest, 49_000, 2**20]
