@@ -16,27 +16,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.llm.corpus import content_hash, long_id
-from filmloom.llm.tokens import count_tokens
+from filmloom.llm.tokens import count_tokens, token_pieces
+from filmloom.operators.dedup import keep_first
+from filmloom.operators.skew import lookup_join
 from filmloom.workspace import stage
 
 _BINS_PER_SHARD = 2**24
 
 
-def pack_documents(sizes: DataFrame, capacity: int = 2048, shard_pieces: int = 4096) -> DataFrame:
+def pack_documents(
+    sizes: DataFrame, capacity: int = 2048, shard_pieces: int = 4096, carry: Sequence[str] = ()
+) -> DataFrame:
     """Place documents (``doc_id``, ``n_tokens``, ``source``, ``cluster_id``) in bins.
 
     Only a document longer than ``capacity`` is cut, into full pieces and a rest. Each piece gets a
     row: its ``bin_id``, its ``bin_offset`` there, the ``doc_id``, its ``doc_offset`` in the
-    document, its ``n_tokens``, and the ``source`` and ``cluster_id``. The result does not depend
-    on the input's order or partitioning.
+    document, its ``n_tokens``, the ``source`` and ``cluster_id``, and the columns to ``carry``.
+    The result does not depend on the input's order or partitioning.
 
-    A null source or cluster conflicts with nothing. Rows equal in all four columns are one
+    A null source or cluster conflicts with nothing. Rows equal in all these columns are one
     document. One without tokens, or with a null count, has no pieces, and an empty table gives no
     rows. Of equal sizes the smaller id goes first, and of equally tight bins the older is taken.
     """
     if capacity < 1:
         raise ValueError(f"a bin must hold at least one token, not {capacity}")
-    docs = sizes.select(long_id(), long_id("n_tokens"), "source", "cluster_id")
+    labels = ["source", "cluster_id", *carry]
+    docs = sizes.select(long_id(), long_id("n_tokens"), *labels)
     docs = stage(docs.filter("n_tokens > 0").distinct())
     offsets = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(capacity))
     pieces = docs.withColumn("doc_offset", F.explode(offsets))
@@ -46,10 +51,9 @@ def pack_documents(sizes: DataFrame, capacity: int = 2048, shard_pieces: int = 4
         "doc_id",
         "doc_offset",
         F.least(F.col("n_tokens") - F.col("doc_offset"), F.lit(capacity)).alias("n_tokens"),
-        "source",
-        "cluster_id",
+        *labels,
     )
-    ties = [(name, "ascending") for name in ("doc_id", "doc_offset", "source", "cluster_id")]
+    ties = [(name, "ascending") for name in ("doc_id", "doc_offset", *labels)]
 
     def pack(shard: pa.Table) -> pa.Table:
         first_bin = shard["shard"][0].as_py() * _BINS_PER_SHARD
@@ -63,13 +67,52 @@ def pack_documents(sizes: DataFrame, capacity: int = 2048, shard_pieces: int = 4
     return pieces.groupBy("shard").applyInArrow(pack, placed.schema.toNullable())
 
 
-def pack_texts(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
+def pack_texts(
+    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, clusters: DataFrame | None = None
+) -> DataFrame:
     """Pack ``docs`` (``doc_id``, ``text``, ``source``) by the tokens of their whole texts.
 
-    Each counts one end id, so a null or empty text takes one place. Equal texts form a cluster.
+    Each counts one end id, so a null or empty text takes one place. Equal texts form a cluster,
+    and so do those whose ``content_hash`` has the same ``cluster_id`` in ``clusters``, as from
+    simhash.text_clusters. Rows equal in id, text and source are one document. The columns are
+    those of pack_documents and the ``content_hash``.
     """
-    texts = docs.select("doc_id", "source", content_hash().alias("cluster_id"), "text")
-    return pack_documents(count_tokens(texts, tokenizer_file), capacity)
+    sizes = count_tokens(_identified(docs), tokenizer_file)
+    cluster = F.col("content_hash")
+    if clusters is not None:
+        known = clusters.select("content_hash", "cluster_id")
+        sizes = lookup_join(stage(sizes), known, "content_hash", "left", spread_by=["doc_id"])
+        cluster = F.coalesce("cluster_id", cluster)
+    return pack_documents(sizes.withColumn("cluster_id", cluster), capacity, carry=["content_hash"])
+
+
+def training_sequences(
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int = 2048,
+    clusters: DataFrame | None = None,
+) -> DataFrame:
+    """Fill the bins of pack_texts: one row per ``bin_id`` with its ``token_ids``, not padded.
+
+    ``doc_ids`` and ``lengths`` list its pieces in order, which is what an attention mask needs.
+    Every document ends in ``end_id``. Odd rows and empty tables are treated as in pack_texts.
+    """
+    piece = F.struct("doc_id", "source", "content_hash", "doc_offset").alias("piece")
+    places = pack_texts(docs, tokenizer_file, capacity, clusters)
+    encoded = token_pieces(_identified(docs), tokenizer_file, end_id, capacity)
+    contents = keep_first(encoded.select(piece, "token_ids"), ["piece"], [F.size("token_ids")])
+    filled = places.select(piece, "bin_id", "bin_offset").join(contents, "piece")
+
+    # A bin has at most ``capacity`` pieces.
+    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "piece.doc_id", "token_ids")))
+    bins = filled.groupBy("bin_id").agg(in_order.alias("pieces"))
+    return bins.select(
+        "bin_id",
+        F.flatten("pieces.token_ids").alias("token_ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.transform("pieces.token_ids", F.size).alias("lengths"),
+    )
 
 
 def best_fit(
@@ -95,6 +138,10 @@ def best_fit(
             insort(open_bins, (room - size, number, its_sources | source, its_clusters | cluster))
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.select(long_id(), "source", content_hash(), "text")
+
+
 def _bits(values: Sequence[Hashable]) -> list[int]:
     """A bit for each value that repeats. The others cannot conflict and get none."""
     repeated = [value for value, n in Counter(values).items() if n > 1 and value is not None]

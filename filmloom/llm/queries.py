@@ -12,7 +12,7 @@ from filmloom.llm.licenses import scan_licenses
 from filmloom.llm.neighbours import build_index, nearest_neighbours
 from filmloom.llm.packing import pack_texts
 from filmloom.llm.quality import score_quality
-from filmloom.llm.simhash import near_duplicate_groups
+from filmloom.llm.simhash import near_duplicate_groups, text_clusters
 from filmloom.llm.token_shards import write_token_shards
 from filmloom.llm.urls import UrlRule, judge_urls, page_word_counts
 from filmloom.workspace import new_folder
@@ -72,8 +72,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2,048 tokens."""
-    return pack_texts(read_table(spark, data_dir, "documents"), tokenizer_file(), capacity=2048)
+    """Where each piece of each document goes in sequences of 2,048 tokens, near copies apart."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack_texts(docs, tokenizer_file(), 2048, text_clusters(docs)).drop("content_hash")
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     return kept.union(numbered.filter(F.col(copy_no) == 1).drop(copy_no))
 
 
+def text_clusters(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """One row per ``content_hash``, with a ``cluster_id`` that it shares with its near duplicates.
+
+    These are the near_duplicate_groups by text and not by id, so null and shared ids do no harm.
+    """
+    members = _members(docs, shingle_words, radius, MAX_BUCKET)
+    return members.groupBy("content_hash").agg(F.min("root").alias("cluster_id"))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id``, ``content_hash`` and the 64 bits of the ``fingerprint`` as a signed number."""
 

@@ -123,3 +123,25 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     fields = [*texts.drop("text").schema, StructField("n_tokens", LongType())]
     return texts.mapInArrow(count, StructType(fields))
+
+
+def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int) -> DataFrame:
+    """Replace ``text`` (null: empty) by its ids and ``end_id``, cut after every ``max_tokens``.
+
+    Each piece is a row, with its ``doc_offset`` among the text's ids and its ``token_ids``.
+    """
+    definition = share_tokenizer(docs.sparkSession, tokenizer_file)
+    added = StructType.fromDDL("doc_offset bigint, token_ids array<int>")
+    texts = docs.drop(*added.names).withColumn("text", whole_text())
+
+    def cut(batches):
+        for rows, ids, lengths in Encoder(definition.value).encode(batches):
+            ids = np.insert(ids, np.cumsum(lengths), end_id).astype(np.int32)
+            n_pieces = lengths // max_tokens + 1
+            text = ragged.owners(n_pieces)
+            offsets = max_tokens * ragged.ranges(0, n_pieces)
+            pieces = ragged.as_lists(ids, np.minimum(lengths[text] + 1 - offsets, max_tokens))
+            rows = rows.take(text).append_column("doc_offset", pa.array(offsets, pa.int64()))
+            yield rows.append_column("token_ids", pieces)
+
+    return texts.mapInArrow(cut, StructType([*texts.drop("text").schema, *added]))

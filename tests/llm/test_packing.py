@@ -1,14 +1,17 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import accumulate
 
 from tokenizers import Tokenizer
 
-from filmloom.llm.packing import best_fit, pack_documents, pack_texts
+from filmloom.llm.packing import best_fit, pack_documents, pack_texts, training_sequences
 from filmloom.llm.queries import packed_sequences, tokenizer_file
-from tests.llm.samples import frame, odd_documents, stored_rows
+from filmloom.llm.simhash import near_duplicate_groups, text_clusters
+from tests.llm.samples import frame, odd_documents, prose, stored_rows
 from tests.support import assert_same_rows, rows_of
 
 SIZES = "doc_id bigint, n_tokens bigint, source string, cluster_id bigint"
+TEXTS = "doc_id bigint, text string, source string"
 
 
 def best_fit_by_hand(pieces, capacity):
@@ -70,11 +73,39 @@ def test_shards_with_a_hot_source_and_cluster(spark):
 
 
 def test_odd_texts_and_an_empty_table(spark):
-    schema = "doc_id bigint, text string, source string"
-    docs = frame(spark, [(*row, None) for row in odd_documents()], schema)
+    docs = frame(spark, [(*row, None) for row in odd_documents()], TEXTS)
     placed = rows_of(pack_texts(docs, tokenizer_file(), 512))
     check_packing(placed, token_counts(set(odd_documents())), 512)
-    assert pack_texts(frame(spark, [], schema), tokenizer_file()).count() == 0
+    assert pack_texts(frame(spark, [], TEXTS), tokenizer_file()).count() == 0
+
+
+def test_near_copies_never_share_a_sequence(spark, as_if_huge):
+    text = prose(6000, "original")
+    copies = [(1, text), (2, text.replace(" ", "\n")), (None, f"{text} the"), (None, f"{text} of")]
+    rows = [*copies, *((n, text) for n in range(3, 7)), (10, prose(50, 10)), (11, None)]
+    docs = frame(spark, [(*row, None) for row in rows], TEXTS)
+    assert near_duplicate_groups(docs).filter("component_id = 1").count() == 8
+
+    placed = rows_of(pack_texts(docs, tokenizer_file(), 500_000, text_clusters(docs)))
+    check_packing(placed, token_counts(rows), 500_000)
+    assert len({row[0] for row in placed if row[2] not in (10, 11)}) == 8
+    assert pack_texts(docs, tokenizer_file(), 500_000).select("bin_id").distinct().count() == 5
+
+
+def test_sequences_hold_every_id_of_every_text(spark):
+    encode, expected = Tokenizer.from_file(tokenizer_file()).encode, []
+    for doc_id, text in set(odd_documents()):
+        ids = (*encode(text or "", add_special_tokens=False).ids, 2)
+        expected += [(doc_id, ids[at : at + 64]) for at in range(0, len(ids), 64)]
+
+    docs = frame(spark, [(*row, None) for row in odd_documents()], TEXTS)
+    found = []
+    for _, ids, doc_ids, lengths in training_sequences(docs, tokenizer_file(), 2, 64).collect():
+        assert len(ids) == sum(lengths) <= 64
+        for doc_id, length, end in zip(doc_ids, lengths, accumulate(lengths)):
+            found.append((doc_id, tuple(ids[end - length : end])))
+    assert Counter(found) == Counter(expected)
+    assert training_sequences(frame(spark, [], TEXTS), tokenizer_file(), 2).count() == 0
 
 
 def test_sequences_of_the_sample(spark, sample_dir):
