@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ _SIGHTINGS = 200
 # An input with fewer bytes than this per row of the threshold cannot overload a task.
 _BYTES_PER_ROW = 40
 _SPREAD_BYTES_PER_CORE = 16 * 2**20
+_KEY_HASH = "_key_hash"
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
 
@@ -101,6 +103,24 @@ def many_to_many_join(
     return salted.repartition(n_tasks, key, _SALT).join(copied, [key, _SALT]).drop(_SALT)
 
 
+def anti_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], condition: str, *, may_be_hot: bool
+) -> DataFrame:
+    """The facts for which no row of ``table`` has the same ``keys``, null too, and ``condition``.
+
+    The condition calls the sides ``facts`` and ``other``. If keys ``may_be_hot``, they are looked
+    for and salted as in lookup_join.
+    """
+    sides = [side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (facts, table)]
+    if may_be_hot and (hot := hot_keys(sides[0], _KEY_HASH)):
+        hashable = [name for name, kind in facts.dtypes if not re.search(r"map<|\bvariant\b", kind)]
+        sides, keys = _salted_sides(*sides, _KEY_HASH, hashable, hot), [*keys, _SALT]
+    same_keys = " AND ".join(f"facts.`{key}` <=> other.`{key}`" for key in keys)
+    matches = F.expr(f"{same_keys} AND ({condition})")
+    kept = sides[0].alias("facts").join(sides[1].alias("other"), matches, "anti")
+    return kept.drop(_KEY_HASH, _SALT)
+
+
 def _salted_sides(
     spread: DataFrame, copied: DataFrame, key: str, spread_by: Sequence[str], hot: Sequence
 ) -> tuple[DataFrame, DataFrame]:

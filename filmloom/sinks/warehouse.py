@@ -23,7 +23,7 @@ from filmloom.filesystem import Location
 from filmloom.operators.dedup import keep_first
 from filmloom.operators.layout import may_match
 from filmloom.operators.reshape import union_all
-from filmloom.operators.skew import input_bytes, lookup_join
+from filmloom.operators.skew import anti_join, input_bytes, lookup_join
 from filmloom.schemas import SchemaError
 from filmloom.sinks.loading import LoadReport, NoSuchTableError, TableExistsError, timed_load
 from filmloom.workspace import side_by_side
@@ -48,6 +48,7 @@ class _Table:
     keys: list[str] = field(default_factory=list)
     layers: list[_Layer] = field(default_factory=lambda: [_Layer()])
     ranking: list[str] = field(default_factory=list)
+    keys_repeat: bool = False
 
 
 class Snapshot:
@@ -131,10 +132,8 @@ class Snapshot:
         if not lower:
             return top
         rows = union_all(*(df.withColumn("_level", F.lit(i)) for i, df in enumerate(lower)))
-        same_key = " AND ".join(f"old.`{key}` <=> new.`{key}`" for key in table.keys)
-        hidden = F.expr(f"{same_key} AND old._level < new._level")
-        # Both sides are bare scans, which lets adaptive execution split a hot key's partition.
-        kept = rows.alias("old").join(self._hidden_keys(name, layers).alias("new"), hidden, "anti")
+        hidden, is_older = self._hidden_keys(name, layers), "facts._level < other._level"
+        kept = anti_join(rows, hidden, table.keys, is_older, may_be_hot=table.keys_repeat)
         return kept.drop("_level").unionByName(top)
 
 
@@ -194,9 +193,15 @@ class Transaction(Snapshot):
         table.ranking = list(ranking)
         self.append(name, rows)
 
-    def replace_groups(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove all stored rows that match a row of ``keys``, and insert ``rows``."""
+    def replace_groups(
+        self, name: str, keys: DataFrame, rows: DataFrame, keys_repeat: bool = True
+    ) -> None:
+        """Remove all stored rows that match a row of ``keys``, and insert ``rows``.
+
+        Where ``keys_repeat`` in the table, reading it first looks for hot ones.
+        """
         folder = self._write(name, self._fitted(name, rows))
+        self._tables[name].keys_repeat |= keys_repeat
         hides = self._write(name, keys.distinct(), label=f"{name} (replaced keys)")
         self._add_layer(name, keys.columns, _Layer([folder], hides))
 
@@ -269,7 +274,8 @@ class Transaction(Snapshot):
             self.replace(name, self.read(name))
         else:
             table.layers = [base]
-            self.replace_groups(name, self._hidden_keys(name, changes).drop("_level"), changed_rows)
+            hidden = self._hidden_keys(name, changes).drop("_level")
+            self.replace_groups(name, hidden, changed_rows, table.keys_repeat)
 
 
 class Warehouse:

@@ -105,7 +105,8 @@ def track_sessions(ratings: DataFrame, warehouse: Warehouse, **trigger) -> Strea
         bursts = stage(bursts)
         touched = stage(sessions_near(changes.read("rating_sessions"), bursts))
         replaced = touched.select("user_id", "first_epoch")
-        changes.replace_groups("rating_sessions", replaced, by_time(touched.unionByName(bursts)))
+        rejoined = by_time(touched.unionByName(bursts))
+        changes.replace_groups("rating_sessions", replaced, rejoined, keys_repeat=False)
 
     return start_stream(ratings, warehouse, "rating_sessions", update, **trigger)
 

@@ -1,6 +1,7 @@
 """The warehouse folder and the SQL database. The database is Derby, inside the test's own JVM."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -138,3 +139,17 @@ def test_merges_agree_with_a_list_through_folding(warehouse, frame, monkeypatch,
         expected = [row for row in expected if row[0] not in keys] + rows
         assert_same_rows(warehouse.read("people"), expected)
     assert warehouse.load_history().filter("commit_no > 1 AND rows_loaded > 100").isEmpty()
+
+
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_hot_group_of_a_merged_table_is_read_by_many_tasks(warehouse, frame, as_if_huge, hot_id):
+    stays, goes = ([(key, f"row {n}") for n in range(400)] for key in (hot_id, 8))
+    with warehouse.transaction() as changes:
+        changes.create("people", frame(*stays, *goes, (1, "a"), (2, "b")))
+    with warehouse.transaction() as changes:
+        changes.replace_groups("people", frame((8, ""), (2, "")).select("id"), frame((8, "new")))
+
+    stored = warehouse.read("people")
+    assert_same_rows(stored, [*stays, (1, "a"), (8, "new")])
+    tasks = rows_of(stored.select(F.spark_partition_id(), "name"))
+    assert max(Counter(task for task, _ in tasks).values()) < 300
