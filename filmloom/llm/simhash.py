@@ -10,18 +10,17 @@ Inside the buckets the comparison is bit-sliced, and only a spanning forest of t
 import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.llm import ragged
 from filmloom.llm.bit_slices import close_pairs, pack_bits
 from filmloom.llm.corpus import content_hash, long_id, spare_name, split_documents, whole_text
+from filmloom.llm.span_hashes import xxh64_spans
 from filmloom.llm.words import spaced_bytes, split_words, text_slices
 from filmloom.operators.components import connected_components
 from filmloom.operators.dedup import keep_first
@@ -140,8 +139,7 @@ def _simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:
     counts = np.where(lengths > 0, np.maximum(lengths - shingle_words + 1, 1), 0)
     first = ragged.ranges(ragged.starts_of(lengths), counts)
     after = first + np.repeat(np.minimum(lengths, shingle_words), counts)
-    shingles = [data[a:b] for a, b in zip(bounds[first].tolist(), (bounds[after] - 1).tolist())]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+    hashes = xxh64_spans(data, bounds[first], bounds[after] - 1, HASH_SEED)
 
     # Per text, a histogram of each of the hashes' eight bytes gives the votes for its eight bits.
     rows = ragged.owners(counts) * 256
