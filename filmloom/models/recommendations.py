@@ -51,7 +51,8 @@ def recommend(
     seen = lookup_join(rated, films.select("movie_id", "block"), "movie_id", spread_by=["user_id"])
     askers = model.users.join(users, "user_id", "left_semi").select("user_id", "bias", "taste")
 
-    first_requests = askers.withColumn("block", F.lit(0).cast("bigint"))
+    # Stored, because Spark would fold a literal key away and join the shards by a nested loop.
+    first_requests = stage(askers.withColumn("block", F.lit(0).cast("bigint")))
     first = _best_of_blocks(first_requests, films.filter("block = 0"), seen.filter("block = 0"), n)
     first = materialize(first.withColumn("last_block", _last_promising_block(films, n)))
     unsettled = first.filter("last_block > 0")
