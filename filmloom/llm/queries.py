@@ -5,6 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.llm.byte_bpe import decode_tokens, encode_documents
+from filmloom.llm.byte_pairs import BytePairs
 from filmloom.llm.contamination import find_contamination
 from filmloom.llm.corpus import read_table
 from filmloom.llm.language_model import score_documents, train_language_model
@@ -32,6 +34,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def rank_file(folder: str | None = None) -> str:
+    """The byte-level vocabulary's rank file, found like tokenizer_file."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def token_shard_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents as token shards, and read back each one's place and checksum."""
     docs = read_table(spark, data_dir, "documents")
@@ -87,3 +94,16 @@ def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that copies a benchmark item, with the item and the place."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, items).drop("content_hash")
+
+
+def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document by byte-level BPE and decode it again; digest the ids and the bytes."""
+    vocabulary = BytePairs.from_file(rank_file())
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
+    spelled = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
+        F.sha2(decode_tokens("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    )
