@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from filmloom.functions import cells
 from filmloom.operators.checked import Checked
-from filmloom.operators.records import cell
+from filmloom.operators.records import cell, explode_cells
 from filmloom.operators.reshape import with_column_once
 from filmloom.sources.folders import file_order
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 
 def with_parsed(df: DataFrame, text: Column, name: str, sql_type: str) -> DataFrame:
-    """Add the text's value as ``sql_type``, or null unless it is exactly one such JSON value."""
+    """Add the text's value as ``sql_type``, or null unless it is exactly one such JSON value.
+
+    A key that an object repeats, at any depth, takes its last value. Spark's parser offers that
+    only as a setting of the session, so this switches it on there.
+    """
+    df.sparkSession.conf.set(REPEATED_KEYS_SETTING, True)
     # Spark stops reading after the first value. Wrapping the text in an array that must end in
     # the text's own hash exposes whatever follows that value.
     seal = F.xxhash64(text)
@@ -50,3 +57,28 @@ def outline_records(parsed: DataFrame, place: Sequence[str]) -> DataFrame:
         F.sort_array(F.map_keys("record")).alias("key_names"),
         F.size(F.filter(F.map_values("record"), cells.is_list)).cast("bigint").alias("n_lists"),
     )
+
+
+def resolved_cells(parsed: Checked) -> DataFrame:
+    """Per record and top-level key: the value that won, and ``n_overwritten`` earlier ones.
+
+    It shows what letting the last value win has cost. The keys are counted within each row, as the
+    runs of their sorted list, so nothing is shuffled.
+    """
+    keys = F.col("keys")
+    run_ends = F.transform(keys, lambda key, at: F.when(~key.eqNullSafe(F.get(keys, at + 1)), at))
+
+    def run_length(last: Column, run: Column) -> Column:
+        first = F.coalesce(F.get("last_places", run - 1), F.lit(-1)) + 1
+        return F.struct(F.get(keys, last), (last - first).alias("n"))
+
+    repeats = F.filter(F.transform("last_places", run_length), lambda run: run.n > 0)
+    counted = (
+        parsed.items.filter("problem IS NULL")
+        .withColumn("keys", F.sort_array(F.json_object_keys("raw_text")))
+        .withColumn("last_places", F.array_compact(run_ends))
+        .withColumn("repeats", F.map_from_entries(repeats))
+    )
+    n_overwritten = F.coalesce(F.try_element_at("repeats", "key_name"), F.lit(0)).cast("bigint")
+    found = explode_cells(counted, [*parsed.place, "repeats"])
+    return found.withColumn("n_overwritten", n_overwritten).drop("repeats")
