@@ -5,6 +5,7 @@ They go through Hadoop, so they work on every file system that Spark itself can
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -23,41 +24,51 @@ class Location:
     def child_names(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def walk(self) -> Iterator[tuple[str, int]]:
-        """The path, spelled as in Spark's scans, and the size of every file here or below.
-
-        What writers keep for themselves is left out: names that start with a dot, folders that
-        start with an underscore, success markers and unfinished copies.
-        """
-        as_path = self._spark._jvm.org.apache.hadoop.fs.Path
-        pending = list(self._files.globStatus(self._path) or ())
-        while pending:
-            entry = pending.pop()
-            path = entry.getPath()
-            text = path.toString()
-            name = text.rpartition("/")[2]
-            if entry.isDirectory():
-                if name[:1] not in ("_", ".") or path.depth() <= self._path.depth():
-                    pending += self._files.listStatus(path)
-            elif not (name.startswith(".") or name == "_SUCCESS" or name.endswith("._COPYING_")):
-                yield as_path(text).toUri().toString(), entry.getLen()
+    @property
+    def path(self) -> str:
+        """The full path, with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
+    def matches(self) -> list[tuple[str, int | None]]:
+        """The path and size of whatever this path, or pattern, names; a folder's size is None."""
+        return [_described(entry) for entry in self._files.globStatus(self._path) or ()]
+
+    def children(self) -> Iterator[tuple[str, int | None]]:
+        """The same for what this folder holds, fetched as it is needed."""
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            yield _described(entries.next())
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def write(self, *contents: "bytes | Location") -> None:
+        """Create this file from bytes and from the bytes of other files, in order."""
+        with closing(self._files.create(self._path, False)) as stream:
+            for content in contents:
+                if isinstance(content, bytes):
+                    stream.write(content)
+                else:
+                    with closing(content._files.open(content._path)) as source:
+                        source.transferTo(stream)
+
+    def draft(self) -> "Location":
+        """An unused name in this file's folder, which is made if it is missing."""
+        self._files.mkdirs(self._path.getParent())
+        return Location(self._spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+
+    def publish(self, draft: "Location") -> None:
+        """Let a finished draft become this file all at once; refuse to overwrite."""
+        if self.exists() or not self._files.rename(draft._path, self._path):
+            raise FileExistsError(self._path.toString())
 
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing; refuse to overwrite."""
-        draft = self._spark._jvm.org.apache.hadoop.fs.Path(
-            self._path.getParent(), f"_draft-{uuid.uuid4().hex}"
-        )
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+        draft = self.draft()
+        draft.write(text.encode())
+        self.publish(draft)
+
+
+def _described(entry) -> tuple[str, int | None]:
+    return entry.getPath().toString(), None if entry.isDirectory() else entry.getLen()

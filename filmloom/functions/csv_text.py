@@ -16,6 +16,10 @@ def split_rows(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_ROW), 1), "")
 
 
+def count_quotes(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+
+
 def ends_in_quotes(lines: Column) -> Column:
     """Whether whole lines, read from the start of a row, leave a quoted field open."""
     return lines.rlike(rf'\A(?:{_CLOSED_FIELD}(?:,|\r?\n))*+"')

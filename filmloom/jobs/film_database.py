@@ -6,24 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.casts import MISSING_TOKENS
+from filmloom.jobs.safe_loads import FILM_ID_COLUMNS, Audit
 from filmloom.operators.checked import Checked
 from filmloom.operators.reshape import labelled_union
 from filmloom.operators.skew import lookup_join
 from filmloom.plans import deliveries, movies, wiki
 from filmloom.plans.metadata import check_metadata
 from filmloom.schemas import METADATA_COLUMNS, MOVIE_COLUMNS
-from filmloom.sinks.database import Database
 from filmloom.sinks.loading import LoadReport, nested_as_json
-from filmloom.sinks.warehouse import Warehouse
+from filmloom.sinks.progress import OnProgress
+from filmloom.sinks.targets import Target
 from filmloom.sources.csv_tables import read_csv_table
-from filmloom.sources.folders import read_folder
 from filmloom.sources.json_arrays import read_array_files
 from filmloom.sources.json_records import read_json_lines
-from filmloom.sources.metadata_csv import parse_metadata_files
+from filmloom.sources.metadata_csv import MetadataFolder
 from filmloom.sources.rating_csv import RATING_FIELDS, RatingFolder
-from filmloom.workspace import materialize, side_by_side
-
-Target = Warehouse | Database
+from filmloom.workspace import materialize, scratch_scope, side_by_side
 
 
 def quarantine(**stages: Checked) -> DataFrame:
@@ -105,21 +103,32 @@ class SourceFiles:
 
 
 def refresh(
-    wiki_path: str, metadata_path: str, ratings_path: str, target: Target, **reading_options
+    wiki_path: str,
+    metadata_path: str,
+    ratings_path: str,
+    target: Target,
+    audit: Audit | None = None,
+    on_progress: OnProgress = None,
+    **reading_options,
 ) -> list[LoadReport]:
-    """Rebuild movies, ratings and movies_with_ratings from the source files.
+    """Rebuild movies, ratings and movies_with_ratings from the source files, all or none.
 
     Tables are created if they are missing and keep their definition otherwise. What could not be
-    read or typed replaces the table ``quarantine``. See SourceFiles for the reading options.
+    read or typed replaces the table ``quarantine``. ``audit`` sees the new movies and ratings
+    before anyone else does. The job leaves nothing behind in the shared folder. See SourceFiles
+    for the reading options.
     """
-    sources = SourceFiles(target.spark, wiki_path, metadata_path, ratings_path, **reading_options)
-    with target.transaction() as changes:
+    paths = wiki_path, metadata_path, ratings_path
+    with scratch_scope(target.spark), target.transaction(on_progress) as changes:
+        sources = SourceFiles(target.spark, *paths, **reading_options)
         changes.replace("ratings", sources.ratings())
         changes.replace("quarantine", sources.rejects())
         films = materialize(sources.movies())
         changes.replace("movies", movies.published(films))
         rated = movies.with_rating_counts(films, changes.read("ratings"))
         changes.replace("movies_with_ratings", rated)
+        if audit:
+            audit({name: changes.read(name) for name in FILM_ID_COLUMNS})
     return changes.reports
 
 
@@ -152,7 +161,7 @@ def verify_load(target: Target, reports: Sequence[LoadReport]) -> DataFrame:
             F.coalesce(F.sum("n_rows"), F.lit(0)).alias("rows_stored"),
             F.count(film_id).alias("n_films"),
         )
-        for table, film_id in (("movies", "kaggle_id"), ("ratings", "movie_id"))
+        for table, film_id in FILM_ID_COLUMNS.items()
     }
     return labelled_union("table_name", checks)
 
@@ -165,16 +174,16 @@ def build_from_deliveries(
     Unlike in refresh, a bad file does not stop the job: it goes to the table ``quarantine``.
     """
     spark = target.spark
-    with side_by_side(spark) as start:
-        reads = [
-            start(read_array_files, spark, wiki_folder),
-            start(parse_metadata_files(read_folder(spark, metadata_folder)).stored),
-            start(RatingFolder(spark, ratings_folder).parse),
-        ]
-    records, rows, ratings = (job.result() for job in reads)
-    metadata = deliveries.delivered_metadata(rows.rows)
-    films = deliveries.delivered_movies(records.rows, metadata.rows)
-    with target.transaction() as changes:
+    with scratch_scope(spark), target.transaction() as changes:
+        with side_by_side(spark) as start:
+            reads = [
+                start(read_array_files, spark, wiki_folder),
+                start(lambda: MetadataFolder(spark, metadata_folder).parse()),
+                start(lambda: RatingFolder(spark, ratings_folder).parse()),
+            ]
+        records, rows, ratings = (job.result() for job in reads)
+        metadata = deliveries.delivered_metadata(rows.rows)
+        films = deliveries.delivered_movies(records.rows, metadata.rows)
         changes.replace("movies_with_ratings", movies.with_rating_counts(films, ratings.rows))
         rejects = quarantine(
             wiki_files=records, metadata_files=rows, metadata_types=metadata, rating_files=ratings

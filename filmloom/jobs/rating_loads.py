@@ -4,18 +4,22 @@ The rows, the quarantine and the list of loaded files are published by one commi
 stops has either happened or not, and running it again never loses or doubles a line.
 """
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.checked import Checked
+from filmloom.filesystem import Location
+from filmloom.operators.checked import BadInputError, Checked
 from filmloom.operators.reshape import labelled_union
 from filmloom.schemas import RATINGS
 from filmloom.sinks.loading import LoadReport
+from filmloom.sinks.progress import OnProgress
+from filmloom.sinks.targets import Changes, Target
 from filmloom.sinks.warehouse import Snapshot, Transaction, Warehouse
+from filmloom.sources.folders import list_folder
+from filmloom.sources.listing import in_batches
 from filmloom.sources.rating_csv import RatingFolder, parse_rating_files
-from filmloom.workspace import materialize, stage
+from filmloom.workspace import materialize, scratch_scope, stage
 
 RATING_COLUMNS = tuple(RATINGS.fieldNames())
 BULK_BYTES_PER_CORE = 2**30
@@ -27,53 +31,60 @@ def _not_in(ledger: str, files: DataFrame, keys: list[str], tables: Snapshot) ->
     return files.join(tables.read(ledger), keys, "anti") if tables.has_table(ledger) else files
 
 
-def _load(files: DataFrame, parsed: Checked, changes: Transaction) -> None:
+def _load(files: DataFrame, parsed: Checked, changes: Changes) -> None:
     changes.append("rating_lines", parsed.rows.select("file_no", *RATING_COLUMNS))
     changes.append("rating_quarantine", parsed.rejects)
     changes.append("loaded_files", files.select(*_IDENTITY))
 
 
 def load_new_files(files: DataFrame, changes: Transaction) -> None:
-    """Copy the files that are not in ``loaded_files`` yet, line for line, into ``rating_lines``."""
+    """Copy the files that are not in ``loaded_files`` yet, line for line, into ``rating_lines``.
+
+    They come with their ``file_text``, or as a bounded batch of names from stream_folder.
+    """
     names = files.select(*_IDENTITY)
     if changes.has_table("loaded_files"):
         known = stage(changes.look_up("loaded_files", names.select("file_name")))
         files, names = (side.join(known, _IDENTITY, "anti") for side in (files, names))
-    _load(names, parse_rating_files(files).stored(), changes)
-
-
-def bulk_load(path: str, warehouse: Warehouse, files_per_batch: int = 10_000) -> list[LoadReport]:
-    """Load the new files of a folder, whatever their size, with one commit per batch.
-
-    Loaded files are not opened again, and a load that stops keeps its finished batches. The first
-    load creates the tables even from an empty folder.
+    if "file_text" in files.columns:
+        _load(names, parse_rating_files(files).stored(), changes)
+    else:
+        _load(names, RatingFolder(files.sparkSession, files.toArrow()).parse(), changes)
+
+
+def bulk_load(
+    path: str,
+    target: Target,
+    files_per_batch: int = 10_000,
+    bytes_per_batch: int | None = None,
+    on_progress: OnProgress = None,
+) -> list[LoadReport]:
+    """Load the new files of a folder, whatever their size and number, with one commit per batch.
+
+    The folder is listed, set against the loaded files and cut into batches by Spark jobs; this
+    process holds the names of one batch at a time. Loaded files are not opened again, and a load
+    that stops keeps its finished batches. The first load creates the tables even without a file.
     """
-    folder, tables, reports = RatingFolder(warehouse.spark, path), warehouse.snapshot(), []
-    new = _not_in("loaded_files", folder.files(), _IDENTITY, tables)
-    max_bytes = warehouse.spark.sparkContext.defaultParallelism * BULK_BYTES_PER_CORE
-    # A part of the listing, which this process has made itself.
-    batches = list(_batches(sorted(new.collect()), files_per_batch, max_bytes))
-    if not batches and not tables.has_table("loaded_files"):
-        batches = [[]]
-    for names in batches:
-        with warehouse.transaction() as changes:
-            _load(folder.files(names), folder.parse(names), changes)
-        reports += changes.reports
+    spark, tables, reports = target.spark, target.snapshot(), []
+    max_bytes = bytes_per_batch or spark.sparkContext.defaultParallelism * BULK_BYTES_PER_CORE
+    if not Location(spark, path).matches():
+        raise BadInputError(f"{path} does not exist")
+
+    def load(batch: pa.Table) -> None:
+        with scratch_scope(spark), target.transaction(on_progress) as changes:
+            folder = RatingFolder(spark, batch)
+            _load(folder.files.coalesce(1), folder.parse(), changes)
+        reports.extend(changes.reports)
+
+    with scratch_scope(spark):
+        new = _not_in("loaded_files", list_folder(spark, path), _IDENTITY, tables)
+        for batch in in_batches(new, files_per_batch, max_bytes):
+            load(batch)
+        if not reports and not tables.has_table("loaded_files"):
+            load(new.limit(0).toArrow())
     return reports
 
 
-def _batches(files: list[Row], max_files: int, max_bytes: int) -> Iterator[list[str]]:
-    names, n_bytes = [], 0
-    for file in files:
-        names.append(file.file_name)
-        n_bytes += file.n_bytes
-        if len(names) >= max_files or n_bytes >= max_bytes:
-            yield names
-            names, n_bytes = [], 0
-    if names:
-        yield names
-
-
 def append_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append to ``ratings`` the first file of every name not seen before; return the added rows.
 

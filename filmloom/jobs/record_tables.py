@@ -14,7 +14,7 @@ from filmloom.sinks.loading import LoadReport
 from filmloom.sinks.warehouse import Warehouse
 from filmloom.sources.folders import list_folder
 from filmloom.sources.json_arrays import read_array_files
-from filmloom.workspace import stage
+from filmloom.workspace import scratch_scope, stage
 
 
 def _key_names(spark: SparkSession, table: str, columns: Mapping[str, str]) -> DataFrame:
@@ -64,12 +64,12 @@ def load_record_array(path: str, warehouse: Warehouse) -> list[LoadReport]:
     ``record_no`` is an object's place in the array. Other elements replace ``wiki_quarantine``. So
     does a file that is not one complete array, which leaves the stored records as they are.
     """
-    parsed = read_array_files(warehouse.spark, path)
-    n_files = list_folder(warehouse.spark, path).count()
-    if n_files != 1:
-        raise BadInputError(f"{path} has to be one file, not {n_files}")
-    accepted = parsed.rejects.filter("element_no IS NULL").isEmpty()
-    with warehouse.transaction() as changes:
+    with scratch_scope(warehouse.spark), warehouse.transaction() as changes:
+        parsed = read_array_files(warehouse.spark, path)
+        n_files = list_folder(warehouse.spark, path).count()
+        if n_files != 1:
+            raise BadInputError(f"{path} has to be one file, not {n_files}")
+        accepted = parsed.rejects.filter("element_no IS NULL").isEmpty()
         changes.replace("wiki_quarantine", parsed.rejects)
         if accepted or not changes.has_table("wiki_records"):
             objects = parsed.rows.selectExpr("element_no AS record_no", "record")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.casts import DECIMAL, ISO_DATE, WHOLE, is_finite
 from filmloom.operators.reshape import constant_rows, labelled_rows, values_as_text
 from filmloom.operators.running import exact_quantile, look_back, place_values
+from filmloom.schemas import quoted
 from filmloom.workspace import materialize
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -27,6 +28,22 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def column_extremes(df: DataFrame) -> DataFrame:
+    """Each column's type, its rows and nulls, and its least and greatest value as a number.
+
+    Booleans count as 0 or 1, dates as days since 1970-01-01, and texts as their lengths.
+    """
+    summaries = []
+    for name, data_type in df.dtypes:
+        as_number = {"date": F.unix_date, "string": F.length}.get(data_type, lambda value: value)
+        number = as_number(F.col(quoted(name))).cast("double")
+        n_null = F.count_if(F.isnull(quoted(name)))
+        summaries += [F.lit(name), F.lit(data_type), F.count("*"), n_null]
+        summaries += [F.min(number), F.max(number)]
+    names = "column_name", "data_type", "n_rows", "n_null", "least_value", "greatest_value"
+    return df.select(F.stack(F.lit(len(df.columns)), *summaries).alias(*names))
+
+
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Each column's exact number of different values, null being one, and whether it is just 1."""
     names = constant_rows(df.sparkSession, "column_name", df.columns).withColumn("n", F.lit(0))

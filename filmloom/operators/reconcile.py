@@ -17,14 +17,21 @@ def join_with_suffixes(
     Other column names that both have get their side's suffix. Null keys match nothing.
     ``position`` is a column that tells the rows of ``many`` apart.
     """
-    shared = (set(unique.columns) & set(many.columns)) - {key}
-    unique, many = (
-        side.withColumnsRenamed({name: name + suffix for name in shared})
-        for side, suffix in zip((unique, many), suffixes)
-    )
+    unique, many = with_suffixes(unique, many, key, suffixes)
     return lookup_join(many.filter(F.col(key).isNotNull()), unique, key, spread_by=[position])
 
 
+def with_suffixes(
+    first: DataFrame, second: DataFrame, key: str, suffixes: tuple[str, str]
+) -> list[DataFrame]:
+    """Both sides, each with its suffix on the column names that they share besides the key."""
+    shared = (set(first.columns) & set(second.columns)) - {key}
+    return [
+        side.withColumnsRenamed({name: name + suffix for name in shared})
+        for side, suffix in zip((first, second), suffixes)
+    ]
+
+
 def drop_rows_where(df: DataFrame, condition: Column) -> DataFrame:
     """Remove the rows known to meet the condition; rows where it is null stay."""
     return df.filter(~condition.eqNullSafe(True))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 HOT_KEY_SETTING = "spark.filmloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
+SALT = "_salt"
 
 # A key at the threshold is expected this often in the sample that looks for hot keys.
 _SIGHTINGS = 200
@@ -16,7 +17,6 @@ _SIGHTINGS = 200
 _BYTES_PER_ROW = 40
 _SPREAD_BYTES_PER_CORE = 16 * 2**20
 _KEY_HASH = "_key_hash"
-_SALT = "_salt"
 _SALTS_PER_PARTITION = 4
 
 
@@ -83,8 +83,8 @@ def lookup_join(
     if not hot:
         return facts.join(table, key, how)
 
-    salted, copied = _salted_sides(facts, table, key, spread_by, hot)
-    return salted.join(copied, [key, _SALT], how).drop(_SALT)
+    salted, copied = salted_sides(facts, table, key, spread_by, hot)
+    return salted.join(copied, [key, SALT], how).drop(SALT)
 
 
 def many_to_many_join(
@@ -98,9 +98,9 @@ def many_to_many_join(
     hot = hot_keys_by_count(sizes.selectExpr(key, "double(count) * other AS pairs"), key, "pairs")
     if not hot:
         return left.join(right, key)
-    salted, copied = _salted_sides(left, right, key, spread_by, hot)
+    salted, copied = salted_sides(left, right, key, spread_by, hot)
     n_tasks = _n_salts(left.sparkSession) // _SALTS_PER_PARTITION
-    return salted.repartition(n_tasks, key, _SALT).join(copied, [key, _SALT]).drop(_SALT)
+    return salted.repartition(n_tasks, key, SALT).join(copied, [key, SALT]).drop(SALT)
 
 
 def anti_join(
@@ -114,21 +114,22 @@ def anti_join(
     sides = [side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (facts, table)]
     if may_be_hot and (hot := hot_keys(sides[0], _KEY_HASH)):
         hashable = [name for name, kind in facts.dtypes if not re.search(r"map<|\bvariant\b", kind)]
-        sides, keys = _salted_sides(*sides, _KEY_HASH, hashable, hot), [*keys, _SALT]
+        sides, keys = salted_sides(*sides, _KEY_HASH, hashable, hot), [*keys, SALT]
     same_keys = " AND ".join(f"facts.`{key}` <=> other.`{key}`" for key in keys)
     matches = F.expr(f"{same_keys} AND ({condition})")
     kept = sides[0].alias("facts").join(sides[1].alias("other"), matches, "anti")
-    return kept.drop(_KEY_HASH, _SALT)
+    return kept.drop(_KEY_HASH, SALT)
 
 
-def _salted_sides(
+def salted_sides(
     spread: DataFrame, copied: DataFrame, key: str, spread_by: Sequence[str], hot: Sequence
 ) -> tuple[DataFrame, DataFrame]:
+    """Add SALT to both sides: a hot key's rows get one each, or are copied once for every salt."""
     n_salts = _n_salts(spread.sparkSession)
-    last_salt = F.when(_is_among(key, hot), n_salts - 1).otherwise(0)
+    last_salt = F.when(is_among(key, hot), n_salts - 1).otherwise(0)
     return (
-        spread.withColumn(_SALT, _salt(key, hot, spread_by, n_salts)),
-        copied.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
+        spread.withColumn(SALT, _salt(key, hot, spread_by, n_salts)),
+        copied.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt))),
     )
 
 
@@ -145,10 +146,10 @@ def _n_salts(spark: SparkSession) -> int:
     return _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _is_among(key: str, hot: Sequence) -> Column:
+def is_among(key: str, hot: Sequence) -> Column:
     return F.col(key).isin([value for value in hot if value is not None])
 
 
 def _salt(key: str, hot: Sequence, spread_by: Sequence[str], n_salts: int) -> Column:
     own_salt = F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)).cast("int")
-    return F.when(_is_among(key, hot) | F.col(key).isNull(), own_salt).otherwise(0)
+    return F.when(is_among(key, hot) | F.col(key).isNull(), own_salt).otherwise(0)

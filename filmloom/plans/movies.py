@@ -13,6 +13,7 @@ from filmloom.plans.ratings import score_counts
 from filmloom.schemas import MOVIE_COLUMNS
 from filmloom.workspace import stage
 
+SOURCE_SUFFIXES = ("_wiki", "_kaggle")
 # The metadata wins every competing column, except that the wiki fills these where it has a 0.
 ZERO_FALLBACKS = {
     "runtime": "running_time",
@@ -28,7 +29,7 @@ def join_sources(wiki_films: DataFrame, metadata: DataFrame) -> DataFrame:
     """One row per metadata row that has a wiki film; shared names end in _wiki and _kaggle."""
     catalogue = metadata.withColumnRenamed("id", "kaggle_id")
     return reconcile.join_with_suffixes(
-        wiki_films, catalogue, "imdb_id", ("_wiki", "_kaggle"), position="row_no"
+        wiki_films, catalogue, "imdb_id", SOURCE_SUFFIXES, position="row_no"
     )
 
 

@@ -100,6 +100,11 @@ class SchemaError(ValueError):
     """Rows lack columns that a step needs, or do not fit the table they are meant for."""
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(present: Iterable[str], required: Iterable[str], what: str) -> None:
     """Raise a SchemaError that names every required column that ``what`` lacks."""
     missing = sorted(set(required) - set(present))

@@ -1,28 +1,50 @@
-"""Tables in an SQL database, written from all executors at once through JDBC."""
+"""Tables in an SQL database, written by many executors and changed all at once or not at all.
 
+Executors never write to a table that others read. The rows are first stored as parts of bounded
+size, and each part goes into a staging table, tagged with its number and with the task attempt that
+sent it. A task that is lost, even after its commit, only leaves a second copy under another tag,
+and one complete copy of each part is kept. A single SQL transaction then empties and fills the real
+tables from the staging tables, so their definitions, indexes and grants stay as they are.
+"""
+
+import logging
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.operators.reshape import union_all
-from filmloom.schemas import SchemaError
+from filmloom.schemas import SchemaError, quoted
+from filmloom.sinks.jdbc import Dialect
 from filmloom.sinks.loading import LoadReport, TableExistsError, nested_as_json, timed_load
-from filmloom.workspace import materialize
+from filmloom.sinks.progress import LoadMeter, OnProgress
+from filmloom.workspace import Scratch, side_by_side
+
+log = logging.getLogger(__name__)
 
 ROWS_PER_INSERT_BATCH = 10_000
+STAGING_PREFIX = "filmloom_staging_"
+BATCH_LEDGER = "filmloom_batches"
+
+_PART, _ATTEMPT = "filmloom_part", "filmloom_attempt"
+_LEDGER_COLUMNS = (
+    "sender VARCHAR(255) NOT NULL, batch_id NUMERIC(19) NOT NULL, PRIMARY KEY (sender, batch_id)"
+)
 
 
 class Database:
     """An SQL database with the loading interface of a Warehouse. Lists are stored as JSON text.
 
-    ``properties`` holds the credentials and any other JDBC options. Unlike a warehouse, a
-    database shows each write as it happens: after a stop, run a replacing load again.
+    ``properties`` holds the credentials and any other JDBC options. A lost task costs one part of
+    at most ``rows_per_part``, and progress is reported after each part.
     """
 
     def __init__(
@@ -31,8 +53,9 @@ class Database:
         url: str,
         properties: Mapping[str, str] | None = None,
         max_connections: int = 16,
+        rows_per_part: int = 1_000_000,
     ):
-        self.spark = spark
+        self.spark, self.max_connections, self.rows_per_part = spark, max_connections, rows_per_part
         self.options = {
             "url": url,
             "batchsize": ROWS_PER_INSERT_BATCH,
@@ -40,12 +63,17 @@ class Database:
             "numPartitions": max_connections,
             **(properties or {}),
         }
+        self.dialect = Dialect(spark, self.options)
+
+    def snapshot(self) -> "Database":
+        """A database is always read as it is at that moment."""
+        return self
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """The table, over one connection or over several by ranges of a whole-number column."""
         ranges = {}
         if split_by:
-            column = self._quoted(split_by)
+            column = self.dialect.quoted(split_by)
             ends = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}) ends"
             low, high = self.read(ends).first()
             ranges = {"partitionColumn": split_by, "lowerBound": low or 0, "upperBound": high or 0}
@@ -59,111 +87,190 @@ class Database:
             return False
         return True
 
+    def has_batch(self, stream: str, batch_id: int) -> bool:
+        """Whether this batch of the stream, or a later one, is already in the tables."""
+        if not self.has_table(BATCH_LEDGER):
+            return False
+        marks = f"SELECT COUNT(*) FROM {BATCH_LEDGER} WHERE sender = ? AND batch_id >= ?"
+        with self.dialect.transaction() as sql:
+            return sql.count(marks, stream, batch_id) > 0
+
     def count_by(self, name: str, column: str) -> DataFrame:
         """Each value of a whole-number column with its ``n_rows``, counted by the database."""
-        key = self._quoted(column)
+        key = self.dialect.quoted(column)
         counted = f"(SELECT {key}, COUNT(*) AS n FROM {name} GROUP BY {key}) counted"
         return self.read(counted, column).select(column, F.col("n").cast("bigint").alias("n_rows"))
 
-    def row_count(self, name: str) -> int:
-        """The table's number of rows, counted by the database itself."""
-        return int(self.read(f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0])
-
-    def write(self, name: str, rows: DataFrame, mode: str) -> None:
-        """Save rows in one of Spark's modes. Overwriting truncates, so the definition stays."""
-        rows.write.format("jdbc").mode(mode).save(dbtable=name, truncate=True, **self.options)
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Insert rows as Spark does, each task on its own and so at least once."""
+        rows.write.format("jdbc").mode("append").save(dbtable=name, **self.options)
 
     @contextmanager
-    def transaction(self) -> Iterator["DatabaseLoad"]:
-        """Collect changes, and write them once the block has succeeded."""
-        changes = DatabaseLoad(self)
-        yield changes
-        changes.commit()
-
-    def _quoted(self, column: str) -> str:
-        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
-        return dialects.get(self.options["url"]).quoteIdentifier(column)
+    def transaction(self, on_progress: OnProgress = None) -> Iterator["DatabaseLoad"]:
+        """Stage changes, and publish them if the block succeeds. The staging goes either way."""
+        changes = DatabaseLoad(self, on_progress)
+        try:
+            yield changes
+            changes.commit()
+        finally:
+            changes.release()
 
 
 @dataclass(frozen=True)
 class _Change:
     table: str
     rows: DataFrame
-    keeps_rows: bool = True
-    must_be_new: bool = False
+    staging: str
+    n_rows: int
 
 
 class DatabaseLoad:
-    """Changes to a database. All rows are computed first, so bad input cannot empty a table."""
+    """Changes to a database that are published together."""
 
-    def __init__(self, database: Database):
-        self._database = database
+    def __init__(self, database: Database, on_progress: OnProgress):
+        self._database, self._dialect, self._on_progress = database, database.dialect, on_progress
         self._changes: list[_Change] = []
+        self._new_tables: dict[str, str] = {}
+        self._emptied: list[str] = []
+        self._marks: list[tuple[str, int]] = []
+        self._scratch, self._staging_tables = Scratch(database.spark), []
         self.reports: list[LoadReport] = []
 
+    def has_table(self, name: str) -> bool:
+        return name in self._new_tables or self._database.has_table(name)
+
+    def has_batch(self, stream: str, batch_id: int) -> bool:
+        return self._database.has_batch(stream, batch_id)
+
     def read(self, name: str) -> DataFrame:
-        """The rows that the table will hold after the changes made so far."""
-        added = []
-        for change in reversed(self._changes):
-            if change.table == name:
-                added.append(change.rows)
-                if change.must_be_new or not change.keeps_rows:
-                    return union_all(*added)
+        """The rows that the table will hold after the changes so far; valid until the commit."""
+        added = [change.rows for change in self._changes if change.table == name]
+        if name in self._new_tables or name in self._emptied:
+            return union_all(*added)
         return union_all(self._database.read(name), *added)
 
     def create(self, name: str, rows: DataFrame) -> None:
-        """Make a new table; the load is refused if it exists."""
-        self._add(name, rows, must_be_new=True)
+        """Make a new table; refuse if it exists."""
+        if self.has_table(name):
+            raise TableExistsError(f"table {name} exists in the database")
+        self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, creating the table if it is missing."""
-        self._add(name, rows)
+        self._changes.append(self._staged(name, rows))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace all rows, creating the table if it is missing."""
-        self._add(name, rows, keeps_rows=False)
+        staged = self._staged(name, rows)
+        self._changes = [*(change for change in self._changes if change.table != name), staged]
+        self._emptied.append(name)
 
     def clear(self, name: str) -> None:
         """Remove all rows, keeping the table."""
         self.replace(name, self.read(name).filter(F.lit(False)))
 
+    def mark_batch(self, stream: str, batch_id: int) -> None:
+        """Record a batch along with its rows. Of two loads that do so at once, one is refused."""
+        if not self.has_table(BATCH_LEDGER):
+            self._new_tables[BATCH_LEDGER] = _LEDGER_COLUMNS
+        self._marks.append((stream, batch_id))
+
     def commit(self) -> None:
-        """Check every change against the tables that exist, and only then create or write any.
+        """Publish all changes in one SQL transaction.
 
-        A table that has to be new comes last, so that a load which stops earlier can be retried.
+        Tables are created first, because some databases commit at that. They are emptied in the
+        reverse of the order in which they are filled, which is what foreign keys need.
         """
-        for change in self._changes:
-            if self._database.has_table(change.table):
-                if change.must_be_new:
-                    raise TableExistsError(f"table {change.table} exists in the database")
-                self._fitted(change)
-        last = {change.table for change in self._changes if change.must_be_new}
-        for change in sorted(self._changes, key=lambda change: change.table in last):
-            no_rows = change.rows.filter(F.lit(False))
-            self._database.write(change.table, no_rows, "error" if change.must_be_new else "ignore")
-            write = partial(self._write, change, self._fitted(change))
-            self.reports.append(timed_load(change.table, write))
-
-    def _add(self, name: str, rows: DataFrame, **how: bool) -> None:
-        self._changes.append(_Change(name, materialize(nested_as_json(rows)), **how))
-
-    def _fitted(self, change: _Change) -> DataFrame:
-        """Give the rows the column order and the types of their table."""
-        name, stored = change.table, self._database.read(change.table)
-        misfits = {c.lower() for c in stored.columns} ^ {c.lower() for c in change.rows.columns}
+        with self._dialect.transaction() as sql:
+            for name, columns in self._new_tables.items():
+                sql.run(f"CREATE TABLE {name} ({columns})")
+            for mark in self._marks:
+                sql.run(f"INSERT INTO {BATCH_LEDGER} VALUES (?, ?)", *mark)
+            for name in reversed(self._emptied):
+                sql.run(f"DELETE FROM {name}")
+            for change in self._changes:
+                columns = ", ".join(map(self._dialect.quoted, change.rows.columns))
+                staged = f"SELECT {columns} FROM {change.staging}"
+                # An executor that was given up for lost may still have delivered in the meantime.
+                if sql.run(f"INSERT INTO {change.table} ({columns}) {staged}") != change.n_rows:
+                    raise RuntimeError(f"stray rows were staged for {change.table}; load it again")
+
+    def release(self) -> None:
+        """Remove this load's parts and staging tables, without masking how the load ended."""
+        self._scratch.release()
+        for staging in self._staging_tables:
+            try:
+                with self._dialect.transaction() as sql:
+                    sql.run(f"DROP TABLE {staging}")
+            except Py4JJavaError as error:
+                log.warning("could not drop %s: %s", staging, error.java_exception)
+
+    def _staged(self, name: str, rows: DataFrame) -> _Change:
+        rows, folder = self._fitted(name, nested_as_json(rows)), self._scratch.new_folder("parts")
+        rows.write.option("maxRecordsPerFile", self._database.rows_per_part).parquet(folder)
+        stored = self._database.spark.read.schema(rows.schema).parquet(folder)
+        staging = STAGING_PREFIX + uuid.uuid4().hex
+        report = timed_load(name, partial(self._send, stored, folder, staging), self._on_progress)
+        self.reports.append(report)
+        return _Change(name, stored, staging, report.rows_loaded)
+
+    def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
+        """Give the rows the column order and the types of their table, or plan to create it."""
+        if not self.has_table(name):
+            self._new_tables[name] = self._dialect.column_definitions(rows.schema)
+            return rows
+        declared = self.read(name).schema
+        misfits = {c.lower() for c in declared.names} ^ {c.lower() for c in rows.columns}
         if misfits:
             raise SchemaError(f"columns do not fit table {name}: {', '.join(sorted(misfits))}")
         try:
-            return change.rows.to(stored.schema.toNullable())
+            fitted = rows.to(declared.toNullable())
         except AnalysisException as error:
             raise SchemaError(f"types do not fit table {name}: {error}") from error
+        # New metadata drops the limits on lengths, which are left to the real table.
+        columns = (F.col(quoted(c)).alias(c, metadata={"table": name}) for c in declared.names)
+        return fitted.select(*columns)
+
+    def _send(self, rows: DataFrame, folder: str, staging: str, meter: LoadMeter) -> int:
+        """Bring each part into a new staging table exactly once, and return their rows."""
+        spark = self._database.spark
+        parts = rows.groupBy(F.col("_metadata.file_name").alias(_PART)).count().collect()
+        columns = self._dialect.column_definitions(_tagged(rows, 0).schema)
+        with self._dialect.transaction() as sql:
+            sql.run(f"CREATE TABLE {staging} ({columns})")
+        self._staging_tables.append(staging)
+
+        def send(number: int, file: str, n_rows: int) -> None:
+            part = spark.read.schema(rows.schema).parquet(f"{folder}/{file}")
+            self._database.write(staging, _tagged(part.coalesce(1), number))
+            meter.update({number: n_rows})
+
+        with side_by_side(spark, self._database.max_connections) as start:
+            for number, part in enumerate(parts):
+                start(send, number, *part)
+        sizes = [n_rows for _, n_rows in parts]
+        self._keep_one_copy(staging, sizes)
+        return sum(sizes)
+
+    def _keep_one_copy(self, staging: str, sizes: list[int]) -> None:
+        """Leave each part's last complete copy, and fail if a part has none."""
+        part, attempt = map(self._dialect.quoted, (_PART, _ATTEMPT))
+        tally = f"SELECT {part}, {attempt}, COUNT(*) AS n FROM {staging} GROUP BY {part}, {attempt}"
+        copies = self._database.read(f"({tally}) copies").collect()
+        copies = sorted(tuple(map(int, row)) for row in copies)
+        kept = {number: tag for number, tag, n_rows in copies if n_rows == sizes[number]}
+        if len(kept) < len(sizes):
+            raise RuntimeError(f"only {len(kept)} of {len(sizes)} parts reached {staging} whole")
+        with self._dialect.transaction() as sql:
+            for number in {number for number, tag, _ in copies if tag != kept[number]}:
+                surplus = f"{part} = ? AND {attempt} <> ?"
+                sql.run(f"DELETE FROM {staging} WHERE {surplus}", number, kept[number])
+
+
+def _tagged(rows: DataFrame, part: int) -> DataFrame:
+    @F.arrow_udf("bigint")
+    def task_attempt(parts: pa.Array) -> pa.Array:
+        return pa.repeat(pa.scalar(TaskContext.get().taskAttemptId(), pa.int64()), len(parts))
 
-    def _write(self, change: _Change, rows: DataFrame) -> int:
-        name, n_rows = change.table, rows.count()
-        expected = n_rows + (self._database.row_count(name) if change.keeps_rows else 0)
-        self._database.write(name, rows, "append" if change.keeps_rows else "overwrite")
-        # A task that is lost just after its commit runs again and inserts its rows twice.
-        stored = self._database.row_count(name)
-        if stored != expected:
-            raise RuntimeError(f"table {name} has {stored} rows, not {expected}; refresh it")
-        return n_rows
+    numbered = rows.withColumn(_PART, F.lit(part))
+    return numbered.withColumn(_ATTEMPT, task_attempt.asNondeterministic()(_PART))

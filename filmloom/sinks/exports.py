@@ -3,14 +3,15 @@
 This is how archived sources are handed on, or replayed through the jobs that read files.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from filmloom.schemas import METADATA_COLUMNS
+from filmloom.sinks.single_file import write_single_file
 from filmloom.sources.csv_tables import CSV_DIALECT
 from filmloom.sources.json_records import parse_records
-from filmloom.sources.rating_csv import RATING_FIELDS
-from filmloom.workspace import stage
+from filmloom.sources.rating_csv import HEADER, RATING_FIELDS
+from filmloom.workspace import scratch_scope, stage
 
 # Spark lists a folder with more subfolders than this by starting a task for each of them.
 _FILES_PER_LOT = 32
@@ -23,12 +24,18 @@ def export_deliveries(files: DataFrame, folder: str) -> None:
     byte as that, and so stays exact. Any other gains an LF, which none of the formats minds.
     """
     text, lot = F.col("file_text"), F.floor(F.col("file_no") / _FILES_PER_LOT).alias("lot")
-    for end, chosen in (("\n", ~text.endswith("\r")), ("\r", text.endswith("\r"))):
+    ends_in_cr, others = text.endswith("\r"), Observation()
+
+    def write(chosen: DataFrame, end: str, mode: str) -> None:
         shortened = F.when(text.endswith(end), F.left(text, F.length(text) - 1)).otherwise(text)
-        writer = files.filter(chosen).select(lot, "file_no", shortened).write
-        writer = writer.mode("errorifexists" if end == "\n" else "append")
+        writer = chosen.select(lot, "file_no", shortened).write.mode(mode)
         writer.partitionBy("lot", "file_no").text(folder, lineSep=end)
 
+    counted = files.observe(others, F.count_if(ends_in_cr).alias("n"))
+    write(counted.filter(~ends_in_cr), "\n", "errorifexists")
+    if others.get.get("n", 1):
+        write(files.filter(ends_in_cr), "\r", "append")
+
 
 def export_records(raw: DataFrame, folder: str) -> None:
     """Write records as JSON Lines files whose names and lines follow record_no."""
@@ -39,26 +46,35 @@ def export_records(raw: DataFrame, folder: str) -> None:
 
 
 def export_record_array(raw: DataFrame, folder: str) -> None:
-    """Write the records that are JSON objects, unchanged and by record_no, as one array file.
-
-    A single file has a single writer, so prefer export_records where the receiver allows it.
-    """
+    """Write the records that are JSON objects, unchanged and by record_no, as one array file."""
     objects = parse_records(raw).items.filter("problem IS NULL").select("record_no", "raw_text")
-    objects = stage(objects)
-    is_first = F.col("record_no") == objects.agg(F.min("record_no")).scalar()
-    line = F.concat(F.when(is_first, "").otherwise(","), "raw_text")
-    lines = objects.select(F.lit(1).alias("part"), "record_no", line.alias("line"))
-    brackets = raw.sparkSession.sql("VALUES (0, NULL, '['), (2, NULL, ']')")
-    in_order = lines.union(brackets).repartition(1).sortWithinPartitions("part", "record_no")
-    in_order.select("line").write.text(folder)
+    with scratch_scope(raw.sparkSession):
+        objects = stage(objects)
+        is_first = F.col("record_no") == objects.agg(F.min("record_no")).scalar()
+        line = F.concat(F.when(is_first, "").otherwise(","), "raw_text")
+        lines = objects.orderBy("record_no").select(line)
+        write_single_file(lines, f"{folder}/records.json", head="[\n", tail="]\n")
+
+
+def export_table(rows: DataFrame, folder: str) -> None:
+    """Write any flat table as CSV files under its column names; null becomes an empty field."""
+    has_texts = "string" in dict(rows.dtypes).values()
+    rows.write.options(**CSV_DIALECT).csv(folder, quoteAll=has_texts)
 
 
 def export_metadata(raw: DataFrame, folder: str) -> None:
     """Write the catalogue's text columns as CSV files with a header."""
-    raw.select(*METADATA_COLUMNS).write.options(**CSV_DIALECT).csv(folder, quoteAll=True)
+    export_table(raw.select(*METADATA_COLUMNS), folder)
 
 
 def export_ratings(ratings: DataFrame, folder: str) -> None:
     """Write ratings as CSV files under the senders' header."""
     columns = [F.col(name).alias(header_name) for header_name, name, _ in RATING_FIELDS]
     ratings.select(*columns).write.options(**CSV_DIALECT).csv(folder)
+
+
+def export_rating_file(ratings: DataFrame, path: str, line_end: str = "\n") -> None:
+    """Write ratings as one such file, sorted by its fields in turn with the empty ones first."""
+    names = [name for _, name, _ in RATING_FIELDS]
+    line = F.array_join(F.array(*(F.col(name).cast("string") for name in names)), ",", "")
+    write_single_file(ratings.orderBy(*names).select(line), path, HEADER + line_end, "", line_end)

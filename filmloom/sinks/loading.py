@@ -1,13 +1,15 @@
 """What the two kinds of target share: load reports, and scalar forms of nested columns."""
 
 import logging
-import time
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.sinks.progress import LoadMeter, OnProgress, Progress
+
 log = logging.getLogger(__name__)
 
 
@@ -28,10 +30,20 @@ class LoadReport:
     seconds: float
 
 
-def timed_load(table: str, write: Callable[[], int]) -> LoadReport:
-    """Run ``write``, which returns its number of rows, and log the report."""
-    started = time.monotonic()
-    report = LoadReport(table, write(), time.monotonic() - started)
+def log_progress(progress: Progress) -> None:
+    """Log how far a load has come; its total is logged in any case."""
+    if not progress.is_total:
+        so_far = progress.rows_loaded, progress.table_name, progress.seconds
+        log.info("%d rows so far into %s after %.1f s", *so_far)
+
+
+def timed_load(
+    table: str, write: Callable[[LoadMeter], int], on_progress: OnProgress = None
+) -> LoadReport:
+    """Run ``write``, which keeps a meter informed and returns its rows, and log the report."""
+    with closing(LoadMeter(table, on_progress)) as meter:
+        report = LoadReport(table, write(meter), meter.seconds)
+        meter.finish(report.rows_loaded)
     log.info("loaded %d rows into %s in %.1f s", report.rows_loaded, table, report.seconds)
     return report
 

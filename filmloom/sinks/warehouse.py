@@ -24,8 +24,9 @@ from filmloom.operators.dedup import keep_first
 from filmloom.operators.layout import may_match
 from filmloom.operators.reshape import union_all
 from filmloom.operators.skew import anti_join, input_bytes, lookup_join
-from filmloom.schemas import SchemaError
+from filmloom.schemas import SchemaError, quoted
 from filmloom.sinks.loading import LoadReport, NoSuchTableError, TableExistsError, timed_load
+from filmloom.sinks.progress import LoadMeter, OnProgress
 from filmloom.workspace import side_by_side
 
 MAX_LAYERS = 8
@@ -110,7 +111,7 @@ class Snapshot:
         return last
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
-        schema = ", ".join(f"`{c}` {kind}" for c, kind in self._tables[name].types.items())
+        schema = ", ".join(f"{quoted(c)} {kind}" for c, kind in self._tables[name].types.items())
         paths = [f"{self._root}/{name}/{folder}" for folder in folders]
         return self._spark.read.schema(schema).parquet(*paths)
 
@@ -140,9 +141,11 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes that are published together. Writes start at once and run side by side."""
 
-    def __init__(self, spark: SparkSession, root: str, start: Callable[..., Future]):
+    def __init__(
+        self, spark: SparkSession, root: str, start: Callable[..., Future], on_progress: OnProgress
+    ):
         super().__init__(spark, root)
-        self._start = start
+        self._start, self._on_progress = start, on_progress
         self._writes: list[tuple[str, Future]] = []
 
     @property
@@ -231,18 +234,19 @@ class Transaction(Snapshot):
         if offered != declared:
             misfits = sorted({column for column, _ in offered.items() ^ declared.items()})
             raise SchemaError(f"columns do not fit table {name}: {', '.join(misfits)}")
-        return rows.select(*declared)
+        return rows.select(*map(quoted, declared))
 
     def _write(self, name: str, rows: DataFrame, label: str | None = None) -> str:
         folder = f"{self._commit_no + 1:012d}-{uuid.uuid4().hex}"
 
-        def write() -> int:
+        def write(meter: LoadMeter) -> int:
             counter = Observation()
-            counted = rows.observe(counter, F.count("*").alias("rows"))
+            counted = meter.watch(rows).observe(counter, F.count("*").alias("rows"))
             counted.write.parquet(f"{self._root}/{name}/{folder}")
             return counter.get["rows"]
 
-        self._writes.append((folder, self._start(timed_load, label or name, write)))
+        load = self._start(timed_load, label or name, write, self._on_progress)
+        self._writes.append((folder, load))
         return folder
 
     def _add_layer(self, name: str, keys: Sequence[str], layer: _Layer) -> None:
@@ -296,10 +300,10 @@ class Warehouse:
         return self.read(name).groupBy(column).agg(F.count("*").alias("n_rows"))
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
+    def transaction(self, on_progress: OnProgress = None) -> Iterator[Transaction]:
         """Collect changes, and publish them if the block and all its writes succeed."""
         with side_by_side(self.spark) as start:
-            changes = Transaction(self.spark, self.root, start)
+            changes = Transaction(self.spark, self.root, start, on_progress)
             yield changes
             changes.commit()
 

@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmloom.functions.csv_text import ends_in_quotes, first_row_length, split_rows
-from filmloom.sources.folders import file_order
+from filmloom.functions.csv_text import count_quotes, ends_in_quotes, first_row_length, split_rows
+from filmloom.sources.folders import scanned_pieces, unseen_bytes
 from filmloom.workspace import stage
 
 
@@ -22,54 +22,84 @@ def read_csv_rows(spark: SparkSession, path: str, lines_per_chunk: int = 1_024)
     Lines end in LF or CRLF, and empty ones between rows are skipped. Neither the splits nor
     ``lines_per_chunk`` change the rows.
     """
-    text = F.col("text")
-    reopened = F.concat(F.lit('"'), text)
-    outline = {
-        "from_outside": ends_in_quotes(text).cast("int"),
-        "from_inside": ends_in_quotes(reopened).cast("int"),
-        "rest_of_row": first_row_length(reopened) - 1,
-        "is_blank": text.rlike(r"\A(?:\r?\n)*+\z"),
-    }
-    chunks = stage(_chunks(spark, path, lines_per_chunk).withColumns(outline))
-
-    cut = F.coalesce("cut", F.length(text))
-    parts = F.array(
-        F.struct(F.col("earlier").alias("owner"), F.left(text, cut).alias("text")),
-        F.struct(F.col("own").alias("owner"), F.substr(text, cut + 1).alias("text")),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "text")))["text"]
+    lines = scanned_pieces(spark.read.text(path, lineSep="\n"))
     return (
-        chunks.select("path", "block", "place", "text")
-        .join(_cuts(chunks), "place")
-        .select("path", "block", "place", F.inline(parts))
-        .filter(text != "")
-        .groupBy("path", "owner")
-        .agg(F.array_join(in_order, "").alias("text"))
-        .select("path", "owner", F.posexplode(split_rows(text)).alias("place", "raw_text"))
+        row_blocks(outline_chunks(lines, lines_per_chunk))
+        .select("file_name", "block", F.posexplode_outer("rows").alias("place", "raw_text"))
+        .filter("place IS NOT NULL")
         .select(
-            F.struct("path", F.col("owner").alias("block"), "place").alias("row_no"),
-            F.expr("owner = 1 AND place = 0 AS is_header"),
+            F.struct(F.col("file_name").alias("path"), "block", "place").alias("row_no"),
+            F.expr("block = 1 AND place = 0 AS is_header"),
             "raw_text",
         )
     )
 
 
-def _chunks(spark: SparkSession, path: str, lines_per_chunk: int) -> DataFrame:
-    """Runs of whole lines as one ``text``, each with the place of its first line."""
+def outline_chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
+    """Store runs of scanned lines as one ``text`` each, with its ``n_quotes`` and how it ends."""
 
     def join_lines(batches):
         for batch in filter(len, batches):
-            changes = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("path", "block"))
+            changes = (pc.not_equal(batch[c][1:], batch[c][:-1]) for c in ("file_name", "split"))
             new_splits = np.flatnonzero(pc.or_(*changes)) + 1
             starts = np.union1d(new_splits, np.arange(0, len(batch), lines_per_chunk))
-            runs = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["text"])
-            firsts = batch.drop_columns("text").take(starts)
-            yield firsts.append_column("text", pc.binary_join(runs, ""))
+            runs = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["value"])
+            firsts = batch.drop_columns("value").take(starts)
+            yield firsts.append_column("value", pc.binary_join(runs, b""))
+
+    ended = lines.withColumn("value", F.concat("value", F.lit("\n")).cast("binary"))
+    chunks = ended.mapInArrow(join_lines, ended.schema.toNullable())
+    text = F.col("text")
+    reopened = F.concat(F.lit('"'), text)
+    # Without a quote, a chunk ends as it starts and cannot finish a quoted field.
+    has_quotes = text.contains('"')
+    outline = {
+        "n_bytes": F.length("value"),
+        "n_quotes": count_quotes(text),
+        "from_outside": (has_quotes & ends_in_quotes(text)).cast("int"),
+        "from_inside": (~has_quotes | ends_in_quotes(reopened)).cast("int"),
+        "rest_of_row": F.when(has_quotes, first_row_length(reopened) - 1),
+        "is_blank": text.rlike(r"\A(?:\r?\n)*+\z"),
+    }
+    decoded = chunks.withColumn("text", F.make_valid_utf8(F.col("value").cast("string")))
+    return stage(decoded.withColumns(outline).drop("value"))
 
-    line = F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("text")
-    lines = spark.read.text(path, lineSep="\n").select(file_order().alias("order"), line)
-    lines = lines.select("order.*", "text")
-    return lines.mapInArrow(join_lines, lines.schema.toNullable())
+
+def row_blocks(chunks: DataFrame, strict: bool = False) -> DataFrame:
+    """Each file's whole ``rows``, in blocks that are numbered from 1 in ``block``.
+
+    If ``strict``, a byte-order mark and a CR that ends the file are text like any other, and a file
+    with an odd number of quotes has no blocks.
+    """
+    text, outlines = F.col("text"), chunks.drop("text")
+    if strict:
+        file = Window.partitionBy("file_name")
+        chunk_no = F.row_number().over(file.orderBy("split", "place"))
+        ends = {
+            "is_marked": (chunk_no == 1) & unseen_bytes().isin(2, 3),
+            "is_unended": (chunk_no == F.count("*").over(file)) & unseen_bytes().isin(-1, 2),
+            "is_paired": F.sum("n_quotes").over(file) % 2 == 0,
+        }
+        outlines = outlines.withColumns(ends).filter("is_paired")
+        outlines = outlines.withColumn("is_blank", F.expr("is_blank AND is_marked IS NOT TRUE"))
+        shortened = F.when(F.col("is_unended"), F.left(text, F.length(text) - 1)).otherwise(text)
+        text = F.concat_ws("", F.when(F.col("is_marked"), "\ufeff"), shortened)
+
+    cut = F.coalesce("cut", F.length("text"))
+    parts = F.array(
+        F.struct(F.col("earlier").alias("block"), F.left("text", cut).alias("text")),
+        F.struct(F.col("own").alias("block"), F.substr("text", cut + 1).alias("text")),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
+    return (
+        chunks.select("place", "text")
+        .join(_cuts(outlines), "place")
+        .withColumn("text", text)
+        .select("file_name", "split", "place", F.inline(parts))
+        .filter("text != ''")
+        .groupBy("file_name", "block")
+        .agg(split_rows(F.array_join(in_order, "")).alias("rows"))
+    )
 
 
 def _cuts(chunks: DataFrame) -> DataFrame:
@@ -77,7 +107,7 @@ def _cuts(chunks: DataFrame) -> DataFrame:
 
     The chunks in which a row can begin are numbered from 1 in each file, as ``own``.
     """
-    so_far = Window.partitionBy("path").orderBy("block", "place")
+    so_far = Window.partitionBy("file_name").orderBy("split", "place")
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
     # A chunk either ends the same way from both starts, or keeps the state, or turns it round.
     turns = F.sum((from_outside > from_inside).cast("int")).over(so_far)
@@ -91,8 +121,7 @@ def _cuts(chunks: DataFrame) -> DataFrame:
         .withColumn("inside", F.lag("ends_inside", default=False).over(so_far))
         .withColumn("own", F.count_if(begins_rows).over(so_far))
         .select(
-            "place",
-            "own",
+            "*",
             (F.col("own") - begins_rows.cast("int")).alias("earlier"),
             F.when(inside, F.col("rest_of_row")).otherwise(0).alias("cut"),
         )

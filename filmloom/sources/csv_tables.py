@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from filmloom.functions.casts import MISSING_TOKENS, null_if_missing
 from filmloom.functions.csv_text import split_fields, unquote
 from filmloom.operators.checked import Checked
+from filmloom.operators.profile import infer_types
 from filmloom.operators.reshape import with_column_once
-from filmloom.schemas import require_columns
+from filmloom.schemas import SchemaError, quoted, require_columns
 from filmloom.sources.csv_rows import read_csv_rows
 from filmloom.sources.folders import file_order
 
@@ -24,14 +25,15 @@ CSV_DIALECT = {
 }
 
 _UNREAD = "_unread_row"
+_OWN_COLUMNS = ("row_no", "problem", "raw_text", "_fields", "_metadata", _UNREAD)
 
 
 def read_csv_table(
     spark: SparkSession,
     path: str,
-    types: Mapping[str, str],
+    types: Mapping[str, str] | None = None,
     *,
-    multiline: bool = False,
+    multiline: bool | None = None,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> Checked:
     """Read the columns declared in ``types`` by header name, with a ``row_no`` in file order.
@@ -40,11 +42,56 @@ def read_csv_table(
     and rows with a value of the wrong type are set aside. Only ask for ``multiline`` if quoted
     fields hold line breaks: such files are split between tasks too, but are read at once and cost
     a shuffle.
+
+    Without ``types``, every column is read and gets the first of boolean, bigint, double and date
+    that all its values fit, or else stays text. No sample is taken, so one odd value at the very
+    end widens its column and no row is lost to a type. Line breaks are then expected unless
+    ``multiline`` is False, and a column whose name is empty or taken gets its number appended.
     """
-    header = spark.read.options(**CSV_DIALECT, multiLine=multiline).csv(path).columns
+    if types is None:
+        return _with_inferred_types(_read_as_text(spark, path, multiline, missing_tokens).stored())
+    header = spark.read.options(**CSV_DIALECT, multiLine=bool(multiline)).csv(path).columns
     require_columns(header, types, path)
+    if multiline:
+        scan = _scan_rows(spark, path, header, types, spelled=list(types))
+    else:
+        scan = _scan_lines(spark, path, header, types)
+    return _checked_rows(scan, header, types, missing_tokens)
+
 
-    scan = (_scan_rows if multiline else _scan_lines)(spark, path, header, types)
+def _read_as_text(
+    spark: SparkSession, path: str, multiline: bool | None, missing_tokens: Sequence[str]
+) -> Checked:
+    first_row = spark.read.options(**CSV_DIALECT).csv(path, header=False, multiLine=True).first()
+    if first_row is None:
+        raise SchemaError(f"{path} has no header")
+    spelled, taken, header = [name or "" for name in first_row], set(_OWN_COLUMNS), []
+    for number, name in enumerate(spelled, 1):
+        while not name or name.lower() in taken:
+            name = f"{name or 'column'}_{number}"
+        taken.add(name.lower())
+        header.append(name)
+
+    types = dict.fromkeys(header, "string")
+    if multiline is False and header == spelled:
+        scan = _scan_lines(spark, path, header, types)
+    else:
+        scan = _scan_rows(spark, path, header, types, spelled)
+    return _checked_rows(scan, header, types, missing_tokens)
+
+
+def _with_inferred_types(texts: Checked) -> Checked:
+    names = texts.rows.drop(*texts.place).columns
+    by_place = texts.rows.select(*(F.col(quoted(c)).alias(str(at)) for at, c in enumerate(names)))
+    inferred = infer_types(by_place, by_place.columns).select("column_name", "inferred_type")
+    types = {names[int(at)]: sql_type for at, sql_type in inferred.collect()}
+    typed = {name: F.col(quoted(name)).try_cast(sql_type) for name, sql_type in types.items()}
+    return Checked(texts.items.withColumns(typed), texts.place)
+
+
+def _checked_rows(
+    scan: DataFrame, header: list[str], types: Mapping[str, str], missing_tokens: Sequence[str]
+) -> Checked:
     # Spark types the regular rows itself. The few that it cannot, which include harmless ones such
     # as short rows and "NA" for a number, are split again as text and checked field by field.
     unread = F.col(_UNREAD)
@@ -54,7 +101,7 @@ def read_csv_table(
     problem = F.when(unread.isNull(), None).when(overlong, "more fields than the header")
     values = []
     for name, sql_type in types.items():
-        value, field = F.col(_quoted(name)), F.get("_fields", header.index(name))
+        value, field = F.col(quoted(name)), F.get("_fields", header.index(name))
         if sql_type == "string":
             value = F.when(unread.isNull(), null_if_missing(value, missing_tokens)).otherwise(field)
         else:
@@ -64,7 +111,7 @@ def read_csv_table(
             value = F.nanvl(value, F.lit(None))
         values.append(value.alias(name))
     # Spark refuses a scan of the unread rows alone, so the evidence also refers to the columns.
-    raw_text = F.coalesce(unread, F.to_csv(F.struct(*map(_quoted, types))))
+    raw_text = F.coalesce(unread, F.to_csv(F.struct(*map(quoted, types))))
     items = scan.withColumn("_fields", fields).select(
         "row_no", *values, problem.alias("problem"), raw_text.alias("raw_text")
     )
@@ -81,13 +128,13 @@ def _scan_lines(
 
 
 def _scan_rows(
-    spark: SparkSession, path: str, header: list[str], types: Mapping[str, str]
+    spark: SparkSession, path: str, header: list[str], types: Mapping[str, str], spelled: list[str]
 ) -> DataFrame:
-    """A file that has the declared columns elsewhere stops the job."""
+    """A file whose header has other names than those ``spelled`` in their places stops the job."""
     names = F.transform(split_fields(F.col("raw_text")), unquote)
     found = F.array(*(F.get(names, header.index(name)) for name in types))
     misfit = F.raise_error(F.concat(F.lit("the header differs in "), "row_no.path"))
-    is_data = F.when(~F.col("is_header"), True).when(found == F.lit(list(types)), False)
+    is_data = F.when(~F.col("is_header"), True).when(found == F.lit(spelled), False)
     rows = read_csv_rows(spark, path).filter(is_data.otherwise(misfit))
 
     text, options = F.col("raw_text"), CSV_DIALECT | {"columnNameOfCorruptRecord": _UNREAD}
@@ -99,8 +146,4 @@ def _scan_rows(
 
 
 def _row_schema(header: list[str], types: Mapping[str, str]) -> str:
-    return ", ".join(f"{_quoted(c)} {types.get(c, 'string')}" for c in (*header, _UNREAD))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    return ", ".join(f"{quoted(c)} {types.get(c, 'string')}" for c in (*header, _UNREAD))

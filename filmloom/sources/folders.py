@@ -1,4 +1,4 @@
-"""Folders of delivered files, seen as one row per file: file_no, file_name and file_text.
+"""Folders of delivered files, seen as one row per file, and their contents read in splits.
 
 ``file_name`` is the file's full path. ``file_no`` is its order of arrival, taken from a parent
 folder named ``file_no=<n>`` or else from the digits that end its name, and is 0 without either.
@@ -6,20 +6,20 @@ Spark's scans pass over empty files and names that start with an underscore, so
 its scan against a listing, and every file is either read or rejected.
 """
 
-from collections.abc import Sequence
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmloom.filesystem import Location
 from filmloom.functions.patterns import captured
+from filmloom.sources.listing import as_scan_path, list_files
 
 NOT_READ = "not read, because its name starts with an underscore"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# The endings by which Spark knows that it has to unpack a file.
+_COMPRESSED = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _NUMBERED_FOLDER = r"/file_no=(-?\d+)/[^/]+$"
-_NUMBERED_NAME = r"(\d+)(?:\.[A-Za-z]+)*$"
+_NUMBERED_NAME = r"(\d+)(?:\.[A-Za-z]+|\.bz2|\.lz4)*$"
 
 
 def _file_identity(path: Column) -> list[Column]:
@@ -35,63 +35,71 @@ def has_unreadable_name() -> Column:
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The file_no, file_name and n_bytes of every file below the folder; none is opened."""
-    found = dict(Location(spark, folder).walk())
-    names, sizes = pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())
-    listed = spark.createDataFrame(pa.table({"path": names, "n_bytes": sizes}))
-    return listed.select(*_file_identity(F.col("path")), "n_bytes")
+    return list_files(spark, folder).select(*_file_identity(F.col("path")), "n_bytes")
 
 
-def _whole_files(reader, folder: str) -> DataFrame:
+def _binary_files(reader, folder: str, column: Column) -> DataFrame:
     files = reader.format("binaryFile").schema(_BINARY_FILE).load(folder, recursiveFileLookup=True)
-    text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
-    return files.select(*_file_identity(F.col("_metadata.file_path")), text)
+    return files.select(*_file_identity(F.col("_metadata.file_path")), column)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below the folder. One with an unreadable name has a null text."""
+    """Archive a folder of small files as a table. One with an unreadable name has a null text."""
     unseen = list_folder(spark, folder).filter(has_unreadable_name() | (F.col("n_bytes") == 0))
     unseen = unseen.select("file_no", "file_name", F.when(~has_unreadable_name(), ""))
-    return _whole_files(spark.read, folder).filter(~has_unreadable_name()).union(unseen)
+    text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
+    return _binary_files(spark.read, folder, text).filter(~has_unreadable_name()).union(unseen)
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files below the folder as they arrive."""
-    return _whole_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    """The rows of list_folder as the files arrive. Each batch reads their contents in splits."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _binary_files(reader, folder, F.col("length").alias("n_bytes"))
 
 
 class SplitFolder:
-    """A folder whose files, of any size, are read in parallel as the pieces between a separator."""
-
-    def __init__(self, spark: SparkSession, path: str, separator: str):
-        # Listed first, so that the scan knows every listed file even while more arrive.
-        self._files = list_folder(spark, path)
-        self._scan = spark.read.text(path, lineSep=separator, recursiveFileLookup=True)
-
-    def files(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The rows of list_folder for the named files, or for all."""
-        return self._files.filter(_is_named("file_name", names))
-
-    def pieces(self, names: Sequence[str] | None = None) -> DataFrame:
-        """Each piece's ``value``, file_name, file_size and ``split``; other files are not opened.
-
-        ``place`` counts up by one within a split. The scan drops a byte-order mark, and does not
-        tell whether a file ends in the separator. Both show in the file's size less that of its
-        pieces with one separator each: the mark adds 3, and a missing last separator takes 1.
-        """
-        return self._scan.filter(_is_named("_metadata.file_path", names)).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_size AS file_size",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS place",
-            "value",
-        )
-
-
-def _is_named(column: str, names: Sequence[str] | None) -> Column:
-    if names is None:
-        return F.lit(True)
-    quoted = ("'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'" for name in names)
-    return F.expr(f"{column} IN ({', '.join(quoted)})") if names else F.lit(False)
+    """Files of any size, read in parallel as the pieces between a separator.
+
+    ``source`` is a path, or a batch of rows of list_folder; then no other file is even listed.
+    """
+
+    def __init__(self, spark: SparkSession, source: str | pa.Table, separator: str):
+        if isinstance(source, str):
+            # Listed first, so that the scan knows every listed file even while more arrive.
+            self.files, paths = list_folder(spark, source), [source]
+        else:
+            self.files = spark.createDataFrame(source)
+            paths = [as_scan_path(name) for name in source["file_name"].to_pylist()]
+        self._scan = spark.read.text(paths, lineSep=separator, recursiveFileLookup=True)
+
+    def pieces(self) -> DataFrame:
+        """The files' pieces, as from scanned_pieces."""
+        return scanned_pieces(self._scan)
+
+
+def scanned_pieces(scan: DataFrame) -> DataFrame:
+    """Each ``value`` of a text scan with its file_name, file_size, ``split`` and ``place``.
+
+    ``place`` counts up by one within a split. The scan drops a byte-order mark, and does not tell
+    whether a file ends in the separator. Both show in unseen_bytes, if each piece is counted with
+    one separator: the mark adds 3, and a missing last separator takes 1.
+    """
+    return scan.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+
+
+def unseen_bytes() -> Column:
+    """Over rows that hold the ``n_bytes`` of a file's pieces: what its size has beyond their sum.
+
+    It is null for a compressed file, whose size on disk says nothing about its text.
+    """
+    size = F.when(~F.col("file_name").rlike(_COMPRESSED), F.col("file_size"))
+    return size - F.sum("n_bytes").over(Window.partitionBy("file_name"))
 
 
 def file_order() -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from filmloom.functions import cells
 from filmloom.operators.checked import Checked
-from filmloom.sources.folders import NOT_READ, SplitFolder, has_unreadable_name
+from filmloom.sources.folders import NOT_READ, SplitFolder, has_unreadable_name, unseen_bytes
 from filmloom.sources.json_records import with_parsed
 from filmloom.workspace import stage
 
@@ -70,6 +70,9 @@ def read_array_files(spark: SparkSession, path: str) -> Checked:
     A task cannot know whether its chunk starts inside a string, so it outlines the chunk both
     ways. Running sums over those outlines settle that, and which commas separate elements. A file
     is an array exactly if what lies between them and its outer brackets is all valid JSON.
+
+    Compressed files are unpacked by their ending. In them, a byte-order mark or one stray brace
+    after the array goes unnoticed; neither changes a record.
     """
     folder = SplitFolder(spark, path, "}")
     pieces = folder.pieces().withColumn("value", F.col("value").cast("binary"))
@@ -87,7 +90,7 @@ def read_array_files(spark: SparkSession, path: str) -> Checked:
     broken = broken.select("file_name").distinct()
     accepted = elements.filter("element_no = 1").join(broken, "file_name", "left_anti")
     verdict = F.when(has_unreadable_name(), NOT_READ).when(F.isnull("is_framed"), NOT_AN_ARRAY)
-    files = folder.files().join(accepted, "file_name", "left")
+    files = folder.files.join(accepted, "file_name", "left")
     files = stage(files.select("file_no", "file_name", verdict.alias("problem")))
 
     items = elements.filter("NOT is_void").join(
@@ -170,7 +173,7 @@ def _locate_chunks(chunks: DataFrame) -> DataFrame:
             (before("cuts") + 1).alias("element_no"),
             (F.sum("cuts").over(file) + 1).alias("n_elements"),
             # Neither a byte-order mark nor a brace as the last byte.
-            (F.col("file_size") - F.sum("n_bytes").over(file) == -1).alias("is_framed"),
+            F.coalesce(unseen_bytes() == -1, F.lit(True)).alias("is_framed"),
         )
     )
 

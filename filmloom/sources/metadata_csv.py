@@ -6,34 +6,20 @@ rename columns from one delivery to the next, so these files are split by expres
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions.casts import null_if_missing
-from filmloom.functions.csv_text import split_fields, split_rows, unquote
+from filmloom.functions.csv_text import count_quotes, split_fields, split_rows, unquote
 from filmloom.operators.checked import Checked
 from filmloom.operators.reshape import with_column_once
 from filmloom.schemas import METADATA_COLUMNS
-from filmloom.sources.folders import NOT_READ
+from filmloom.sources.csv_rows import outline_chunks, row_blocks
+from filmloom.sources.folders import NOT_READ, SplitFolder, has_unreadable_name
+from filmloom.workspace import stage
 
-
-def _read_headers(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add each file's rows, why it is rejected if it is, and where the columns stand in a row."""
-    text, wanted = F.col("file_text"), F.lit(list(columns))
-    first_row = F.coalesce(F.get("rows", 0), F.lit(""))
-    names = F.array_join(F.array_except(wanted, "header"), ", ")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    problem = (
-        F.when(text.isNull(), NOT_READ)
-        .when(quotes % 2 == 1, "odd number of double quotes")
-        .otherwise(F.concat(F.lit("missing columns: "), F.nullif(names, F.lit(""))))
-    )
-    places = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
-    return (
-        files.withColumn("rows", split_rows(text))
-        .withColumn("header", F.transform(split_fields(first_row), unquote))
-        .withColumns({"file_problem": problem, "width": F.size("header"), "places": places})
-    )
+_PLACE = ("file_no", "file_name", "row_in_file")
 
 
 def parse_metadata_files(files: DataFrame, columns: Sequence[str] = METADATA_COLUMNS) -> Checked:
@@ -42,24 +28,86 @@ def parse_metadata_files(files: DataFrame, columns: Sequence[str] = METADATA_COL
     Short rows are padded with nulls and overlong rows are set aside. A file that lacks a column
     or has an unpaired quote is rejected whole, as a single item without a row_in_file.
     """
-    accepted = F.col("file_problem").isNull()
+    text, accepted = F.col("file_text"), F.col("file_problem").isNull()
+    split = files.withColumn("rows", split_rows(text))
+    described = split.withColumns({"first_row": F.get("rows", 0), "n_quotes": count_quotes(text)})
     data_rows = F.slice("rows", 2, F.size("rows"))
-    items_of_file = F.when(accepted, data_rows).otherwise(F.array("file_text"))
+    items_of_file = F.when(accepted, data_rows).otherwise(F.array(text))
     rows = (
-        _read_headers(files, columns)
+        _with_layout(described, columns, is_unread=text.isNull())
         .select("*", F.posexplode(items_of_file).alias("index", "raw_text"))
-        .withColumn("fields", F.when(accepted, split_fields(F.col("raw_text"))))
+        .withColumn("row_in_file", F.when(accepted, F.col("index") + 1).cast("bigint"))
     )
+    return Checked(_pick_columns(rows, columns), _PLACE)
+
+
+class MetadataFolder(SplitFolder):
+    """A folder or a batch of CSV files with headers of their own, each read by many tasks."""
+
+    def __init__(self, spark: SparkSession, source: str | pa.Table):
+        super().__init__(spark, source, "\n")
+
+    def parse(
+        self, columns: Sequence[str] = METADATA_COLUMNS, lines_per_chunk: int = 1_024
+    ) -> Checked:
+        """Read the files once and by the rules of parse_metadata_files.
+
+        Where a file has its columns is noted for each of its blocks of rows, so that joining the
+        two does not gather a large file in one task. A rejected file's evidence is its header.
+        """
+        chunks = outline_chunks(self.pieces(), lines_per_chunk)
+        first_row = F.when(F.col("block") == 1, F.get("rows", 0))
+        blocks = row_blocks(chunks, strict=True)
+        blocks = stage(blocks.withColumns({"n_rows": F.size("rows"), "first_row": first_row}))
+
+        so_far = Window.partitionBy("file_name").orderBy("block")
+        rows_before = (F.sum("n_rows").over(so_far) - F.col("n_rows")).alias("rows_before")
+        quotes = chunks.groupBy("file_name").agg(F.sum("n_quotes").alias("n_quotes"))
+        headers = blocks.filter("block = 1").select("file_name", "first_row")
+        described = self.files.join(quotes, "file_name", "left").join(headers, "file_name", "left")
+        layouts = stage(_with_layout(described, columns, is_unread=has_unreadable_name()))
+        accepted = blocks.select("file_name", "block", rows_before).join(
+            layouts.filter("file_problem IS NULL").drop("first_row"), "file_name"
+        )
+
+        rows = (
+            blocks.join(accepted, ["file_name", "block"])
+            .select("*", F.posexplode("rows").alias("index", "raw_text"))
+            .withColumn("row_in_file", F.col("rows_before") + F.col("index"))
+            .filter("row_in_file > 0")
+        )
+        rejected = layouts.filter("file_problem IS NOT NULL").selectExpr(
+            "file_no", "file_name", "file_problem AS problem", "first_row AS raw_text"
+        )
+        items = _pick_columns(rows, columns).unionByName(rejected, allowMissingColumns=True)
+        return Checked(items, _PLACE).stored()
+
+
+def _with_layout(files: DataFrame, columns: Sequence[str], is_unread: Column) -> DataFrame:
+    """From ``first_row`` and ``n_quotes``: why a file is rejected, or where its columns stand."""
+    wanted = F.lit(list(columns))
+    header = F.transform(split_fields(F.coalesce("first_row", F.lit(""))), unquote)
+    names = F.array_join(F.array_except(wanted, "header"), ", ")
+    problem = (
+        F.when(is_unread, NOT_READ)
+        .when(F.col("n_quotes") % 2 == 1, "odd number of double quotes")
+        .otherwise(F.concat(F.lit("missing columns: "), F.nullif(names, F.lit(""))))
+    )
+    places = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
+    layout = {"file_problem": problem, "width": F.size("header"), "places": places}
+    return files.withColumn("header", header).withColumns(layout).drop("header")
+
+
+def _pick_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Split each row's ``raw_text``, and take the columns from where its file's layout has them."""
+    fields = F.when(F.isnull("file_problem"), split_fields(F.col("raw_text")))
     picked = F.transform("places", lambda place: unquote(F.get("fields", place)))
     values = F.transform(picked, lambda value: null_if_missing(value))
     overlong = F.when(F.size("fields") > F.col("width"), "more fields than the header")
     parsed = F.struct(values.alias("values"), F.coalesce("file_problem", overlong).alias("problem"))
-    items = with_column_once(rows, "parsed", parsed).select(
-        "file_no",
-        "file_name",
-        F.when(accepted, F.col("index") + 1).cast("bigint").alias("row_in_file"),
+    return with_column_once(rows.withColumn("fields", fields), "parsed", parsed).select(
+        *_PLACE,
         *(F.get("parsed.values", i).alias(name) for i, name in enumerate(columns)),
         "parsed.problem",
         "raw_text",
     )
-    return Checked(items, ["file_no", "file_name", "row_in_file"])

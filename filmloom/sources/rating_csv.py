@@ -1,13 +1,12 @@
 """Delivered rating files: CSV without quoting under a fixed header."""
 
-from collections.abc import Sequence
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions.casts import DECIMAL, MISSING_TOKENS, WHOLE
 from filmloom.operators.checked import Checked
-from filmloom.sources.folders import NOT_READ, SplitFolder, has_unreadable_name
+from filmloom.sources.folders import NOT_READ, SplitFolder, has_unreadable_name, unseen_bytes
 from filmloom.workspace import stage
 
 # The declared schema of a line: each field's name in the header, its column and its type.
@@ -77,18 +76,18 @@ def parse_rating_files(files: DataFrame) -> Checked:
 
 
 class RatingFolder(SplitFolder):
-    """The rating files below a folder. Small and large ones are read alike, in parallel splits."""
+    """A folder or a batch of rating files. Small and large ones are read alike, in splits."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "\n")
+    def __init__(self, spark: SparkSession, source: str | pa.Table):
+        super().__init__(spark, source, "\n")
 
-    def parse(self, names: Sequence[str] | None = None) -> Checked:
-        """Read the named files, or all, once and by the rules of parse_rating_files.
+    def parse(self) -> Checked:
+        """Read the files once and by the rules of parse_rating_files.
 
         The evidence kept for a rejected file is its header.
         """
         text = F.col("text")
-        lines = self.pieces(names).withColumn("text", F.make_valid_utf8("value"))
+        lines = self.pieces().withColumn("text", F.make_valid_utf8("value"))
         lines = stage(
             _typed(lines.withColumn("raw_text", _line(text, F.lit(False)))).select(
                 *("file_name", "file_size", "split", "place", *_VALUES, "problem"),
@@ -96,7 +95,7 @@ class RatingFolder(SplitFolder):
                 F.when(F.isnotnull("problem") | text.endswith("\r"), text).alias("text"),
             )
         )
-        splits = stage(_describe_splits(lines, self.files(names)))
+        splits = stage(_describe_splits(lines, self.files))
 
         is_unended = F.col("line_no").eqNullSafe(F.col("unended_line"))
         stray_return = F.when(is_unended & text.endswith("\r"), _MALFORMED)
@@ -124,8 +123,7 @@ def _describe_splits(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per split: its file's verdict, how to number its lines, and which line lacks an LF."""
     file = Window.partitionBy("file_name")
     so_far = file.orderBy("split")
-    unseen_bytes = F.col("file_size") - F.sum("n_bytes").over(file)
-    mark = F.when(unseen_bytes.isin(2, 3), "\ufeff")
+    mark = F.when(unseen_bytes().isin(2, 3), "\ufeff")
     splits = lines.groupBy("file_name", "file_size", "split").agg(
         F.count("*").alias("n_lines"),
         F.sum("n_bytes").alias("n_bytes"),
@@ -136,7 +134,7 @@ def _describe_splits(lines: DataFrame, files: DataFrame) -> DataFrame:
         "file_name",
         "split",
         (F.sum("n_lines").over(so_far) - F.col("last_place")).alias("place_to_line"),
-        F.when(unseen_bytes.isin(-1, 2), F.sum("n_lines").over(file)).alias("unended_line"),
+        F.when(unseen_bytes().isin(-1, 2), F.sum("n_lines").over(file)).alias("unended_line"),
         F.concat_ws("", mark, F.first("text").over(so_far)).alias("header"),
         (F.row_number().over(so_far) == 1).alias("is_first"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from filmloom.sinks.warehouse import Transaction, Warehouse
+from filmloom.workspace import scratch_scope
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,6 +29,7 @@ def start_stream(
     The commit records the batch's id. After a stop between that commit and Spark's own, Spark
     offers the batch again, and it is recognised and not applied twice. With ``large_state``, an
     aggregation keeps its groups in RocksDB and not on the heap, unless the session names a store.
+    What a batch stages is removed after its commit, so a stream can run for ever.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -35,7 +37,7 @@ def start_stream(
             # Aggregations only store their state if the batch is computed to its end.
             batch.write.format("noop").mode("overwrite").save()
             return
-        with warehouse.transaction() as changes:
+        with scratch_scope(warehouse.spark), warehouse.transaction() as changes:
             apply_batch(batch, changes)
             changes.mark_batch(name, batch_id)
 

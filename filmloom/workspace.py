@@ -1,14 +1,19 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 6
 
@@ -33,12 +38,65 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/filmloom-{label}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """The folders that one job has made for its intermediate results, and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def new_folder(self, label: str) -> str:
+        folder = new_folder(self._spark, label)
+        self._folders.append(folder)
+        return folder
+
+    def checkpoint(self, df: DataFrame) -> DataFrame:
+        saved = df.checkpoint()
+        self._folders.append(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+        return saved
+
+    def release(self) -> None:
+        """Remove them all. A folder that resists is logged, because the job itself is over."""
+        while self._folders:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folders.pop())
+            try:
+                path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            except Py4JJavaError as error:
+                log.warning("could not remove %s: %s", path, error.java_exception)
+
+
+_SCRATCH: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block stages or materializes when it ends, however it ends.
+
+    That includes the work it starts side by side, but not that of other threads. Frames that were
+    staged inside cannot be read afterwards, so the block has to store its results itself.
+    """
+    scratch = Scratch(spark)
+    outer = _SCRATCH.set(scratch)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        scratch.release()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Like new_folder, but owned by the innermost scratch_scope if there is one."""
+    scratch = _SCRATCH.get()
+    return scratch.new_folder(label) if scratch else new_folder(spark, label)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it with its lineage cut."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    scratch = _SCRATCH.get()
+    return scratch.checkpoint(df) if scratch else df.checkpoint()
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -46,22 +104,25 @@ def stage(df: DataFrame) -> DataFrame:
 
     Loops need this: a checkpoint keeps its plan's size estimate, which every join multiplies.
     """
-    path = new_folder(df.sparkSession, "stage")
+    path = scratch_folder(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+def side_by_side(
+    spark: SparkSession, max_jobs: int = CONCURRENT_JOBS
+) -> Iterator[Callable[..., Future]]:
     """Run independent Spark jobs at once, so that one's last tasks leave no cores idle.
 
     Yields ``start(function, *arguments)``. Leaving the block waits, and raises the first error.
     """
     started: list[Future] = []
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(max_jobs) as pool:
 
         def start(function: Callable, *arguments) -> Future:
-            started.append(pool.submit(inheritable_thread_target(spark)(function), *arguments))
+            job = inheritable_thread_target(spark)(function)
+            started.append(pool.submit(copy_context().run, job, *arguments))
             return started[-1]
 
         yield start

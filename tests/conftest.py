@@ -1,8 +1,10 @@
 import os
 import uuid
+from pathlib import Path
 
 import pytest
 
+from filmloom import workspace
 from filmloom.operators.skew import HOT_KEY_SETTING
 from filmloom.session import build_session
 from filmloom.sinks.database import Database
@@ -60,6 +62,16 @@ def target(request, spark, warehouse):
     return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=1)
 
 
+@pytest.fixture
+def shared_entries(spark, tmp_path_factory, monkeypatch):
+    """Lists the test's staged folders and the session's checkpoints, which no other run shares."""
+    workspace.materialize(spark.range(1))
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    staged = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(staged))
+    return lambda: {*staged.iterdir(), *checkpoints.iterdir()}
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make small inputs take the paths meant for large ones: salted, shuffled and uncoalesced."""

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import math
+import re
 from contextlib import contextmanager
 from unittest import mock
 
@@ -116,6 +117,12 @@ def rows_scanned(df):
     return sum(scan.longMetric("numOutputRows").value() for scan in scans)
 
 
+def shuffles_of(df):
+    """The exchanges of a frame's plan, other than broadcasts."""
+    plan = df.select("*")._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"\bExchange .*", plan)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

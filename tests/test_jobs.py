@@ -74,12 +74,15 @@ def rated_movies(target):
     return stored.select("kaggle_id", "runtime", "budget", "revenue", *counts)
 
 
-def test_refreshing_twice_leaves_the_rows_of_one_run(sources, target):
+def test_refreshing_twice_leaves_the_rows_of_one_run(sources, target, shared_entries):
+    before, heard = shared_entries(), []
     for _ in range(2):
-        reports = film_database.refresh(*sources, target)
+        reports = film_database.refresh(*sources, target, on_progress=heard.append)
+    assert not shared_entries() - before
     loaded = {report.table_name: report.rows_loaded for report in reports}
     assert loaded == {"movies": 3, "ratings": 6, "movies_with_ratings": 3, "quarantine": 3}
     assert {name: target.read(name).count() for name in loaded} == loaded
+    assert {progress.table_name: progress.rows_loaded for progress in heard} == loaded
     assert_same_rows(rated_movies(target), RATED_MOVIES)
     assert ('A "quoted"\nline',) in rows_of(target.read("movies").select("overview"))
 
