@@ -3,52 +3,49 @@
 import argparse
 import inspect
 import logging
-import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from filmloom.jobs import film_database, rating_loads, record_tables
+from filmloom.jobs import csv_loads, film_database, history, rating_loads, record_tables, safe_loads
 from filmloom.operators.checked import BadInputError
+from filmloom.plans.deliveries import delivered_metadata
 from filmloom.queries.index import all_queries
 from filmloom.schemas import SchemaError
 from filmloom.session import build_session
-from filmloom.sinks.database import Database
-from filmloom.sinks.loading import NoSuchTableError, TableExistsError
+from filmloom.sinks.loading import NoSuchTableError, TableExistsError, log_progress
+from filmloom.sinks.targets import open_target
 from filmloom.sinks.warehouse import Warehouse
 from filmloom.sources.folders import stream_folder
+from filmloom.sources.metadata_csv import MetadataFolder
 from filmloom.streaming.ratings import load_rating_files
+from filmloom.workspace import scratch_scope
 
-# Credentials come from the environment, so that they appear in no process list or job history.
-CREDENTIAL_VARIABLES = {"user": "FILMLOOM_DB_USER", "password": "FILMLOOM_DB_PASSWORD"}
 # Problems with the arguments or the data, for which a message helps more than a traceback.
 INPUT_ERRORS = (AnalysisException, BadInputError, NoSuchTableError, SchemaError, TableExistsError)
 
 
-def open_target(spark: SparkSession, address: str) -> film_database.Target:
-    """The database at a JDBC address, or else the warehouse in that folder."""
-    if not address.startswith("jdbc:"):
-        return Warehouse(spark, address)
-    given = {key: os.environ.get(variable) for key, variable in CREDENTIAL_VARIABLES.items()}
-    return Database(spark, address, {key: value for key, value in given.items() if value})
-
-
 def refresh(args: argparse.Namespace) -> None:
     """Replace the rows of movies, ratings and movies_with_ratings from three source files."""
     target = open_target(build_session(), args.target)
     paths = args.wiki, args.metadata, args.ratings
-    film_database.refresh(*paths, target, json_lines=args.json_lines, strict=args.strict)
+    audit = None if args.max_loss is None else safe_loads.refuse_shrinking(target, args.max_loss)
+    on_progress = log_progress if args.progress else None
+    film_database.refresh(
+        *paths, target, audit, on_progress, json_lines=args.json_lines, strict=args.strict
+    )
 
 
 def first_load(args: argparse.Namespace) -> None:
     """Create movies and append the ratings from three source files; fail if movies exists."""
     target = open_target(build_session(), args.target)
     paths = args.wiki, args.metadata, args.ratings
-    files = film_database.SourceFiles(
-        target.spark, *paths, json_lines=args.json_lines, strict=args.strict
-    )
-    reports = film_database.first_load(files.movies(), files.ratings(), target, files.rejects())
+    with scratch_scope(target.spark):
+        files = film_database.SourceFiles(
+            target.spark, *paths, json_lines=args.json_lines, strict=args.strict
+        )
+        reports = film_database.first_load(files.movies(), files.ratings(), target, files.rejects())
     film_database.verify_load(target, reports).show()
 
 
@@ -65,12 +62,43 @@ def load_wiki(args: argparse.Namespace) -> None:
 
 def load_ratings(args: argparse.Namespace) -> None:
     """Load a folder's new rating files into rating_lines, once or continuously."""
-    warehouse = Warehouse(build_session(), args.target)
-    if args.every:
-        files = stream_folder(warehouse.spark, args.folder)
-        load_rating_files(files, warehouse, processingTime=args.every).awaitTermination()
+    target = open_target(build_session(), args.target)
+    if not args.every:
+        rating_loads.bulk_load(args.folder, target, on_progress=log_progress)
+    elif isinstance(target, Warehouse):
+        files = stream_folder(target.spark, args.folder)
+        load_rating_files(files, target, processingTime=args.every).awaitTermination()
     else:
-        rating_loads.bulk_load(args.folder, warehouse)
+        raise BadInputError("--every needs a warehouse folder, which also keeps the stream's place")
+
+
+def load_rating_file(args: argparse.Namespace) -> None:
+    """Append one ratings file of any size with its row numbers, logging the progress."""
+    csv_loads.load_rating_file(args.file, open_target(build_session(), args.target), args.table)
+
+
+def load_csv(args: argparse.Namespace) -> None:
+    """Create a table from any CSV source, with the types that its values turn out to have."""
+    target = open_target(build_session(), args.target)
+    csv_loads.load_inferred_table(args.file, target, args.table)
+    target.read(args.table).printSchema()
+
+
+def record_history(args: argparse.Namespace) -> None:
+    """Add a folder of numbered metadata files to metadata_history, which may start with them."""
+    warehouse = Warehouse(build_session(), args.target)
+    with scratch_scope(warehouse.spark):
+        rows = MetadataFolder(warehouse.spark, args.folder).parse()
+        typed = delivered_metadata(rows.rows)
+        history.start_history(typed.rows.limit(0), warehouse)
+        rejects = film_database.quarantine(metadata_files=rows, metadata_types=typed)
+        history.record_deliveries(typed.rows, warehouse, rejects)
+
+
+def catalogue_as_of(args: argparse.Namespace) -> None:
+    """Show or write the metadata as it stood after a delivered file."""
+    warehouse = Warehouse(build_session(), args.target)
+    _deliver(history.catalogue_as_of(warehouse, args.file_no), args.output)
 
 
 def query(args: argparse.Namespace) -> None:
@@ -114,6 +142,9 @@ def build_parser() -> argparse.ArgumentParser:
         if job is not build_deliveries:
             command.add_argument("--json-lines", action="store_true", help="one record per line")
             command.add_argument("--strict", action="store_true", help="stop at a bad value")
+        if job is refresh:
+            command.add_argument("--progress", action="store_true", help="log the rows so far")
+            command.add_argument("--max-loss", type=float, help="share of rows a table may lose")
 
     command = add(load_wiki)
     command.add_argument("--file", required=True, help="one JSON array of infobox records")
@@ -121,9 +152,24 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(load_ratings)
     command.add_argument("--folder", required=True, help="where rating files are delivered")
-    command.add_argument("--target", required=True, help="warehouse folder")
+    command.add_argument("--target", required=True, help="warehouse folder or JDBC address")
     command.add_argument("--every", help='keep watching at this interval, such as "1 minute"')
 
+    for job in (load_rating_file, load_csv):
+        command = add(job)
+        command.add_argument("--file", required=True, help="CSV with a header")
+        command.add_argument("--table", required=True, help="name of the table")
+        command.add_argument("--target", required=True, help="warehouse folder or JDBC address")
+
+    command = add(record_history)
+    command.add_argument("--folder", required=True, help="where metadata files are delivered")
+    command.add_argument("--target", required=True, help="warehouse folder")
+
+    command = add(catalogue_as_of)
+    command.add_argument("file_no", type=int)
+    command.add_argument("--target", required=True, help="warehouse folder")
+    command.add_argument("--output", help="new folder for the rows as Parquet")
+
     command = add(query)
     command.add_argument("name", choices=all_queries(), metavar="name")
     command.add_argument("--data", required=True, help="folder of the source tables")

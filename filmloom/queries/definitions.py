@@ -15,9 +15,9 @@ def has_definition(name: str) -> bool:
     return (_FOLDER / f"{name}.sql").is_file()
 
 
-def _gather(name: str, steps: dict[str, str]) -> dict[str, str]:
+def _gather(name: str, steps: dict[str, str], text: str | None = None) -> dict[str, str]:
     if name not in steps:
-        text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+        text = text or (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
         for used in re.findall(r"^-- uses: (.+)$", text, flags=re.MULTILINE):
             for other in used.split(", "):
                 _gather(other, steps)
@@ -25,7 +25,10 @@ def _gather(name: str, steps: dict[str, str]) -> dict[str, str]:
     return steps
 
 
-def definition(name: str) -> str:
-    """One statement that computes the named result from views of the source tables."""
-    steps = [f"{step} AS MATERIALIZED (\n{sql})" for step, sql in _gather(name, {}).items()]
+def definition(name: str, text: str | None = None) -> str:
+    """One statement that computes the named result from views of the source tables.
+
+    ``text`` states a result of one's own, which may use those in the files.
+    """
+    steps = [f"{step} AS MATERIALIZED (\n{sql})" for step, sql in _gather(name, {}, text).items()]
     return f"WITH {', '.join(steps)}\nSELECT * FROM {name}"

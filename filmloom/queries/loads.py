@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.jobs import film_database, merges, rating_loads, record_tables
+from filmloom.jobs import (
+    bucketed_films,
+    film_database,
+    history,
+    merges,
+    rating_loads,
+    record_tables,
+)
 from filmloom.operators.reshape import labelled_union
 from filmloom.operators.skew import hot_keys
 from filmloom.plans import deliveries, drift, movies, wiki
 from filmloom.queries.film_data import FilmData, new_warehouse
 from filmloom.sinks import exports
-from filmloom.sources.folders import read_folder
 from filmloom.sources.json_arrays import parse_array_files, read_array_files
 from filmloom.sources.json_records import outline_records
-from filmloom.sources.metadata_csv import parse_metadata_files
+from filmloom.sources.metadata_csv import MetadataFolder, parse_metadata_files
 from filmloom.sources.rating_csv import parse_rating_files
 from filmloom.workspace import new_folder, side_by_side
 
@@ -82,7 +88,7 @@ def load_wiki_array(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the delivered metadata files, found by header name; the rest is quarantined."""
     folder = _unpacked(FilmData(spark, data_dir).files("metadata_files"))
-    parsed = parse_metadata_files(read_folder(spark, folder)).stored()
+    parsed = MetadataFolder(spark, folder).parse()
     new_warehouse(spark, metadata_quarantine=parsed.rejects)
     return parsed.rows.drop("file_name")
 
@@ -153,6 +159,14 @@ def upsert_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("metadata")
 
 
+def metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each film's metadata, with the delivered files that began and ended it."""
+    data, warehouse = FilmData(spark, data_dir), new_warehouse(spark)
+    history.start_history(data.metadata, warehouse)
+    history.record_deliveries(data.delivered_metadata, warehouse)
+    return warehouse.read(history.HISTORY)
+
+
 def upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rating of each user and film after the delivered ratings are merged in."""
     data, warehouse = FilmData(spark, data_dir), new_warehouse(spark)
@@ -174,3 +188,19 @@ def movies_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = FilmData(spark, data_dir)
     hot_ids = hot_keys(data.metadata, "imdb_id")
     return movies.refresh_changes(data.movies, data.delivered_movies, hot_ids)
+
+
+def bucketed_movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies with their rating counts, from stored tables whose joins need no shuffle."""
+    data, folder = FilmData(spark, data_dir), new_folder(spark, "buckets")
+    sources = bucketed_films.store_sources(data.wiki_films, data.metadata, f"{folder}/sources")
+    films = bucketed_films.reconciled(sources)
+    rated = bucketed_films.store_ratings(films, data.ratings, f"{folder}/rated")
+    return bucketed_films.with_rating_counts(rated)
+
+
+def rated_before_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films that were rated before their release date, the sign of a wrong date or link."""
+    data, folder = FilmData(spark, data_dir), new_folder(spark, "buckets")
+    rated = bucketed_films.store_ratings(data.distinct_movies, data.ratings, folder)
+    return bucketed_films.rated_before_release(rated)
