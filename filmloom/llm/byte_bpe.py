@@ -28,8 +28,8 @@ from filmloom.workspace import stage
 
 _WIDENING = 16
 # Each distinct piece in this much text is merged only once.
-_BYTES_PER_DICTIONARY = 2**24
-_IDS_AT_A_TIME = 2**19
+_BYTES_PER_DICTIONARY = 2**22
+_IDS_AT_A_TIME = 2**17
 # The end of a chunk may cut its last pieces short: "'r" is two pieces, where "'re" is one.
 _DOUBTFUL_PIECES = 2
 _CHUNK = "row_no bigint, doc_id bigint, chunk_no bigint, start bigint, text string"
@@ -82,10 +82,12 @@ def decode_tokens(token_ids: Column | str, vocabulary: BytePairs) -> Column:
     """
 
     @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        runs = ragged.runs(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_A_TIME)
-        decoded = [vocabulary.decode(lists[some]) for some, _ in runs]
-        return pa.chunked_array(decoded, pa.binary()).combine_chunks()
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            lengths = lists.value_lengths().fill_null(0).to_numpy()
+            for some, _ in ragged.runs(lengths, _IDS_AT_A_TIME):
+                yield vocabulary.decode(lists[some])
+            pa.default_memory_pool().release_unused()
 
     return decode(token_ids)
 
@@ -112,6 +114,7 @@ def _encode_pieces(
             lengths = ragged.sums(taken.value_lengths().to_numpy(), n_pieces[texts])
             others = rows[texts].drop_columns(["text", "sizes"])
             yield others.append_column("token_ids", ragged.as_lists(taken.flatten(), lengths))
+        pa.default_memory_pool().release_unused()
 
 
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
