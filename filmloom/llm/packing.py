@@ -11,17 +11,27 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.llm.corpus import content_hash, long_id
-from filmloom.llm.tokens import count_tokens, token_pieces
-from filmloom.operators.dedup import keep_first
+from filmloom.llm import ragged
+from filmloom.llm.bloom import may_be_among
+from filmloom.llm.corpus import content_hash, long_id, whole_text
+from filmloom.llm.tokens import count_tokens, token_pieces, unpacked_ids
 from filmloom.operators.skew import lookup_join
 from filmloom.workspace import stage
 
 _BINS_PER_SHARD = 2**24
+_BINS_PER_BATCH = 128
+# Only for choosing the number of shards before any text is tokenised.
+_BYTES_PER_TOKEN = 3
+_PIECE = ("doc_id", "doc_offset", "source", "content_hash")
+_SEQUENCES = (
+    "bin_id bigint, token_ids array<int>, doc_ids array<bigint>, doc_offsets array<bigint>,"
+    " lengths array<int>"
+)
 
 
 def pack_documents(
@@ -92,27 +102,60 @@ def training_sequences(
     end_id: int,
     capacity: int = 2048,
     clusters: DataFrame | None = None,
+    shard_pieces: int = 4096,
 ) -> DataFrame:
-    """Fill the bins of pack_texts: one row per ``bin_id`` with its ``token_ids``, not padded.
+    """Pack by the rules of pack_texts: one row per ``bin_id`` with its ``token_ids``, not padded.
 
-    ``doc_ids`` and ``lengths`` list its pieces in order, which is what an attention mask needs.
-    Every document ends in ``end_id``. Odd rows and empty tables are treated as in pack_texts.
+    ``doc_ids``, ``doc_offsets`` and ``lengths`` list its pieces in order, which is what an
+    attention mask needs. Every document ends in ``end_id``. Texts are tokenised once and their ids
+    shuffled once, to the shard that packs and joins them. Odd rows and empty tables are treated as
+    in pack_texts.
     """
-    piece = F.struct("doc_id", "source", "content_hash", "doc_offset").alias("piece")
-    places = pack_texts(docs, tokenizer_file, capacity, clusters)
-    encoded = token_pieces(_identified(docs), tokenizer_file, end_id, capacity)
-    contents = keep_first(encoded.select(piece, "token_ids"), ["piece"], [F.size("token_ids")])
-    filled = places.select(piece, "bin_id", "bin_offset").join(contents, "piece")
-
-    # A bin has at most ``capacity`` pieces.
-    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "piece.doc_id", "token_ids")))
-    bins = filled.groupBy("bin_id").agg(in_order.alias("pieces"))
-    return bins.select(
-        "bin_id",
-        F.flatten("pieces.token_ids").alias("token_ids"),
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.transform("pieces.token_ids", F.size).alias("lengths"),
+    if capacity < 1:
+        raise ValueError(f"a bin must hold at least one token, not {capacity}")
+    n_pieces = F.floor(F.octet_length(whole_text()) / (capacity * _BYTES_PER_TOKEN)) + 1
+    n_shards = math.ceil((docs.agg(F.sum(n_pieces)).first()[0] or 1) / shard_pieces)
+    pieces = token_pieces(_clustered(docs, clusters), tokenizer_file, end_id, capacity)
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*_PIECE), F.lit(n_shards)))
+
+    def fill(shard: pa.Table) -> pa.Table:
+        outline = shard.drop_columns("ids").append_column("row", pa.array(np.arange(len(shard))))
+        outline = outline.group_by([*_PIECE, "cluster_id", "n_tokens"], use_threads=False)
+        order = [("n_tokens", "descending"), *((name, "ascending") for name in _PIECE)]
+        outline = outline.aggregate([("row", "min")]).sort_by(order)
+        columns = (outline[name].to_pylist() for name in ("n_tokens", "source", "cluster_id"))
+        bins = np.array([number for number, _ in best_fit(*columns, capacity)])
+
+        placed, counts = outline.take(np.argsort(bins, kind="stable")), np.bincount(bins)
+        lengths = placed["n_tokens"].to_numpy()
+        ids = unpacked_ids((shard["ids"][row] for row in placed["row_min"].to_pylist()), lengths)
+        filled = {
+            "bin_id": shard["shard"][0].as_py() * _BINS_PER_SHARD + np.arange(len(counts)),
+            "token_ids": ragged.as_lists(ids, ragged.sums(lengths, counts)),
+            "doc_ids": ragged.as_lists(placed["doc_id"].combine_chunks(), counts),
+            "doc_offsets": ragged.as_lists(placed["doc_offset"].to_numpy(), counts),
+            "lengths": ragged.as_lists(lengths, counts),
+        }
+        return pa.Table.from_batches(pa.table(filled).to_batches(_BINS_PER_BATCH))
+
+    return dealt.groupBy("shard").applyInArrow(fill, _SEQUENCES)
+
+
+def _clustered(docs: DataFrame, clusters: DataFrame | None) -> DataFrame:
+    """Add each text's ``cluster_id``. Only texts that have a near copy are shuffled to learn it."""
+    texts = _identified(docs)
+    if clusters is None:
+        return texts.withColumn("cluster_id", F.col("content_hash"))
+    clusters = stage(clusters.select("content_hash", "cluster_id"))
+    shared = clusters.groupBy("cluster_id").count().filter("count > 1")
+    known = lookup_join(clusters, shared, "cluster_id", "left_semi", spread_by=["content_hash"])
+    known = stage(known)
+    has_copy = may_be_among(F.col("content_hash"), known.select("content_hash"))
+    near = lookup_join(
+        stage(texts.filter(has_copy)), known, "content_hash", "left", spread_by=["doc_id"]
     )
+    both = near.unionByName(texts.filter(~has_copy), allowMissingColumns=True)
+    return both.withColumn("cluster_id", F.coalesce("cluster_id", "content_hash"))
 
 
 def best_fit(

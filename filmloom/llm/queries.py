@@ -12,7 +12,7 @@ from filmloom.llm.corpus import read_table
 from filmloom.llm.language_model import score_documents, train_language_model
 from filmloom.llm.licenses import scan_licenses
 from filmloom.llm.neighbours import build_index, nearest_neighbours
-from filmloom.llm.packing import pack_texts
+from filmloom.llm.packing import training_sequences
 from filmloom.llm.quality import score_quality
 from filmloom.llm.simhash import near_duplicate_groups, text_clusters
 from filmloom.llm.token_shards import write_token_shards
@@ -79,9 +79,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2,048 tokens, near copies apart."""
+    """All documents as sequences of up to 2,048 token ids, with near copies kept apart."""
     docs = read_table(spark, data_dir, "documents")
-    return pack_texts(docs, tokenizer_file(), 2048, text_clusters(docs)).drop("content_hash")
+    return training_sequences(docs, tokenizer_file(), END_ID, 2048, text_clusters(docs))
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,20 +128,38 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int) -> DataFrame:
     """Replace ``text`` (null: empty) by its ids and ``end_id``, cut after every ``max_tokens``.
 
-    Each piece is a row, with its ``doc_offset`` among the text's ids and its ``token_ids``.
+    Each piece is a row, with its ``doc_offset`` among the text's ids, its ``n_tokens`` and its
+    ``ids``, packed as narrowly as they allow. The other columns must identify the text: of rows
+    that are equal in them, a task encodes only its first.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
-    added = StructType.fromDDL("doc_offset bigint, token_ids array<int>")
+    added = StructType.fromDDL("doc_offset bigint, n_tokens int, ids binary")
     texts = docs.drop(*added.names).withColumn("text", whole_text())
 
     def cut(batches):
-        for rows, ids, lengths in Encoder(definition.value).encode(batches):
-            ids = np.insert(ids, np.cumsum(lengths), end_id).astype(np.int32)
+        for rows, ids, lengths in Encoder(definition.value).encode(_first_sightings(batches)):
+            ids = np.insert(ids, np.cumsum(lengths), end_id)
+            ids = ids.astype(np.min_scalar_type(ids.max()))
             n_pieces = lengths // max_tokens + 1
             text = ragged.owners(n_pieces)
             offsets = max_tokens * ragged.ranges(0, n_pieces)
-            pieces = ragged.as_lists(ids, np.minimum(lengths[text] + 1 - offsets, max_tokens))
-            rows = rows.take(text).append_column("doc_offset", pa.array(offsets, pa.int64()))
-            yield rows.append_column("token_ids", pieces)
+            sizes = np.minimum(lengths[text] + 1 - offsets, max_tokens).astype(np.int32)
+            packed = [piece.tobytes() for piece in np.split(ids, np.cumsum(sizes)[:-1])]
+            columns = [*rows.take(text).columns, *map(pa.array, (offsets, sizes, packed))]
+            yield pa.record_batch(columns, names=[*rows.schema.names, *added.names])
 
     return texts.mapInArrow(cut, StructType([*texts.drop("text").schema, *added]))
+
+
+def unpacked_ids(pieces: Iterable[pa.BinaryScalar], lengths: np.ndarray) -> np.ndarray:
+    """The ``ids`` of token_pieces end to end. A piece's size tells how wide its ids are."""
+    buffers = (piece.as_buffer() for piece in pieces)
+    arrays = [np.frombuffer(data, f"u{len(data) // n}") for data, n in zip(buffers, lengths)]
+    return np.concatenate(arrays, dtype=np.int32)
+
+
+def _first_sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = {}
+    for batch_no, rows in enumerate(text_slices(batches)):
+        keys = enumerate(zip(*rows.drop_columns("text").to_pydict().values()))
+        yield rows.filter([seen.setdefault(k, (batch_no, at)) == (batch_no, at) for at, k in keys])

@@ -1,9 +1,10 @@
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from tokenizers import Tokenizer
 
+from filmloom.llm.corpus import content_hash
 from filmloom.llm.packing import best_fit, pack_documents, pack_texts, training_sequences
 from filmloom.llm.queries import packed_sequences, tokenizer_file
 from filmloom.llm.simhash import near_duplicate_groups, text_clusters
@@ -92,22 +93,50 @@ def test_near_copies_never_share_a_sequence(spark, as_if_huge):
     assert pack_texts(docs, tokenizer_file(), 500_000).select("bin_id").distinct().count() == 5
 
 
-def test_sequences_hold_every_id_of_every_text(spark):
-    encode, expected = Tokenizer.from_file(tokenizer_file()).encode, []
-    for doc_id, text in set(odd_documents()):
+def check_sequences(sequences, docs, capacity):
+    """The sequences hold exactly the ids of the documents, with no conflict. Returns the fill."""
+    encode, expected = Tokenizer.from_file(tokenizer_file()).encode, {}
+    for doc_id, text, source in set(docs):
         ids = (*encode(text or "", add_special_tokens=False).ids, 2)
-        expected += [(doc_id, ids[at : at + 64]) for at in range(0, len(ids), 64)]
+        for at in range(0, len(ids), capacity):
+            expected[doc_id, at, ids[at : at + capacity]] = source, text
 
-    docs = frame(spark, [(*row, None) for row in odd_documents()], TEXTS)
     found = []
-    for _, ids, doc_ids, lengths in training_sequences(docs, tokenizer_file(), 2, 64).collect():
-        assert len(ids) == sum(lengths) <= 64
-        for doc_id, length, end in zip(doc_ids, lengths, accumulate(lengths)):
-            found.append((doc_id, tuple(ids[end - length : end])))
-    assert Counter(found) == Counter(expected)
+    for _, ids, doc_ids, offsets, lengths in sequences:
+        assert len(ids) == sum(lengths) <= capacity
+        spans = (tuple(ids[start:end]) for start, end in pairwise(accumulate(lengths, initial=0)))
+        pieces = list(zip(doc_ids, offsets, spans, strict=True))
+        for values in zip(*map(expected.get, pieces)):
+            assert all(n == 1 for value, n in Counter(values).items() if value is not None)
+        found += pieces
+    assert Counter(found) == Counter(list(expected))
+    return sum(len(row[1]) for row in sequences) / (len(sequences) * capacity)
+
+
+def test_sequences_hold_every_id_of_every_text(spark):
+    docs = [(*row, None) for row in odd_documents()]
+    twice = frame(spark, docs * 2, TEXTS)
+    sequences = training_sequences(twice, tokenizer_file(), 2, 64, shard_pieces=300)
+    check_sequences(rows_of(sequences), docs, 64)
     assert training_sequences(frame(spark, [], TEXTS), tokenizer_file(), 2).count() == 0
 
 
+def test_sequences_are_the_bins_of_a_plain_best_fit(spark):
+    rows = [(n, prose(n % 17 + 3, n), f"s{n % 9}") for n in range(60)]
+    rows += [(60 + n, rows[n][1].upper(), "other") for n in range(20)]
+    sizes = dict(token_counts([row[:2] for row in rows]))
+    in_turn = sorted(rows, key=lambda row: (-sizes[row[0]], row[0]))
+    expected = defaultdict(list)
+    pieces = [(sizes[doc_id], source, doc_id % 60) for doc_id, _, source in in_turn]
+    for row, (number, _) in zip(in_turn, best_fit_by_hand(pieces, 128)):
+        expected[number].append(row[0])
+
+    docs = frame(spark, rows, TEXTS)
+    clusters = docs.select(content_hash(), (docs.doc_id % 60).alias("cluster_id"))
+    found = training_sequences(docs, tokenizer_file(), 2, 128, clusters)
+    assert dict(rows_of(found.select("bin_id", "doc_ids"))) == expected
+
+
 def test_sequences_of_the_sample(spark, sample_dir):
-    sizes = token_counts(stored_rows(sample_dir, "documents", "doc_id", "text"))
-    assert check_packing(rows_of(packed_sequences(spark, sample_dir)), sizes, 2048) > 0.98
+    docs = stored_rows(sample_dir, "documents", "doc_id", "text", "source")
+    assert check_sequences(rows_of(packed_sequences(spark, sample_dir)), docs, 2048) > 0.98

@@ -1,5 +1,6 @@
 import corpus_pipeline
 from tests.llm.samples import frame, odd_documents, prose
+from tests.llm.test_packing import check_sequences
 from tests.llm.test_quality import DOCS, LABELS, junk
 from tests.support import assert_same_rows, rows_of
 
@@ -30,7 +31,7 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
         kept.write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
         assert_same_rows([row[:4] for row in rows_of(docs)], expected)
-    assert_same_rows(corpus_pipeline.run(spark, folder).select("doc_id"), [d[:1] for d in clean])
+    check_sequences(rows_of(corpus_pipeline.run(spark, folder)), [d[:3] for d in clean], 2048)
 
 
 def test_empty_tables_pass_through(spark, tmp_path):
