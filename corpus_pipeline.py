@@ -3,16 +3,18 @@
 Each stage takes ``(spark, docs, data_dir)``. Its result is stored as Parquet in the cluster's
 shared folder, and the next stage reads it from there. All but the last return the documents that
 they keep, with their columns unchanged. Null texts count as empty, rows with a null or repeated id
-are judged by their own text, and an empty table passes through; the operators' docstrings say more.
+are judged by their own text, and an empty table passes through. Long texts are read whole and fill
+several sequences, the smaller id wins among copies, and extra columns of any name are carried along
+and never read. The operators' docstrings say more.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.llm.contamination import drop_contaminated
 from filmloom.llm.corpus import read_table
-from filmloom.llm.packing import pack_texts
+from filmloom.llm.packing import training_sequences
 from filmloom.llm.quality import drop_low_quality
-from filmloom.llm.queries import tokenizer_file
+from filmloom.llm.queries import END_ID, tokenizer_file
 from filmloom.llm.simhash import drop_near_duplicates
 from filmloom.workspace import stage
 
@@ -33,8 +35,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every remaining token in a sequence of 2,048."""
-    return pack_texts(docs, tokenizer_file(), capacity=2048)
+    """Join the token ids of all remaining texts into sequences of up to 2,048."""
+    return training_sequences(docs, tokenizer_file(), END_ID, capacity=2048)
 
 
 STAGES = [
