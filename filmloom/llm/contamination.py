@@ -5,6 +5,9 @@ corpus would hardly produce by chance. They are joined to the documents' runs, a
 then aligns the item with the passage around every hit. Rarity is judged by the corpus's word
 counts and not by how often a seed occurs, so an item that leaked a million times keeps its seeds.
 
+Wording that many different items share, such as an instruction, is their template. It gives no
+seeds and proves no copy, so a document that quotes it is not set against all those items.
+
 Neither side is broadcast. A Bloom filter of bounded size keeps nearly all of the corpus out of
 the join, and the joins are salted for seeds and items that are hit very often.
 """
@@ -13,20 +16,25 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.llm import ragged
 from filmloom.llm.alignment import MATCH, align
 from filmloom.llm.bloom import possible_members, share_filter
 from filmloom.llm.corpus import content_hash, long_id, split_documents, stage_numbered, whole_text
-from filmloom.llm.words import hash_ngrams, hash_words, text_slices
+from filmloom.llm.words import HashedTexts, hash_ngrams, hash_words, text_slices
 from filmloom.operators.dedup import keep_first
-from filmloom.operators.skew import lookup_join
+from filmloom.operators.skew import lookup_join, many_to_many_join
 from filmloom.workspace import stage
 
 # However common its words are, the rarest of any so many runs in a row is a seed.
 SEED_SPACING = 8
+TEMPLATE_WORDS = 4
+
+# Scripts that put no spaces between words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 def find_contamination(
@@ -36,30 +44,42 @@ def find_contamination(
     enough_words: int = 13,
     seed_words: int = 3,
     max_seed_chance: float = 1e-8,
+    template_items: int = 10,
+    min_item_bytes: int = 12,
 ) -> DataFrame:
     """One row per document (``doc_id``, ``text``) and item (``item_id``, ``text``) that it copies.
 
-    Words are runs of letters and digits, ignoring case. An alignment gains 2 per equal word and
+    Words are runs of letters and digits, ignoring case; in a script without spaces, such as Chinese
+    or Thai, every character counts as a word of its own. An alignment gains 2 per equal word and
     loses 1 per changed, added or missing one. Its ``similarity`` is its ``alignment_score`` over
     that of a perfect copy of the item. It counts from ``min_similarity`` on, or if it scores as
     much as ``enough_words`` equal words in a row. The best one is returned, the first of equals,
     as ``start_word`` and ``end_word`` (from 0, the end excluded). A copy is found if it keeps one
     seed: ``seed_words`` words in a row whose shares multiply to at most ``max_seed_chance``.
 
-    Texts are read whole. Null texts are empty, and an item shorter than a seed matches nothing.
-    Every document row is searched alone, also if its id is null or repeated; items that share an
-    id count as one. If either table is empty, there are no rows.
+    TEMPLATE_WORDS in a row that ``template_items`` different items share are a template. Where an
+    item has other words too, a copy must also meet the same test on those alone. An item shorter
+    than a seed is its own seed, if its words have ``min_item_bytes``; less is no sign of a leak.
+
+    Texts and items are read whole, at a cost per passage of the square of the item's length. Null
+    texts are empty. Every document row is searched alone, also if its id is null or repeated; items
+    that share an id count as one. If either table is empty, there are no rows.
     """
-    items = _hashed_items(benchmark, seed_words)
-    n_item_words = items.agg(F.sum("length")).first()[0] or 0
+    items = _hashed_items(benchmark, seed_words, min_item_bytes)
+    items = _without_templates(items, seed_words, template_items)
+    run_sizes = F.collect_set(F.least("length", F.lit(seed_words)))
+    n_item_words, run_sizes = items.agg(F.coalesce(F.sum("length"), F.lit(0)), run_sizes).first()
     shares = _word_shares(docs, items, n_item_words)
     seeds = stage(_rare_seeds(items, shares, seed_words, max_seed_chance))
-    suspects = _suspects(docs, seeds, n_item_words, seed_words)
+    suspects = _suspects(docs, seeds, n_item_words, run_sizes or [seed_words])
+
+    def suffices(score: Column, perfect: Column) -> Column:
+        return (score / perfect >= min_similarity) | (score >= MATCH * enough_words)
 
     aligned = _align_passages(_passages(suspects, seeds), suspects, items)
-    score = F.col("alignment_score")
-    copies = aligned.withColumn("similarity", score / (MATCH * F.col("length"))).filter(
-        (F.col("similarity") >= min_similarity) | (score >= MATCH * enough_words)
+    score, perfect = F.col("alignment_score"), MATCH * F.col("length")
+    copies = aligned.withColumn("similarity", score / perfect).filter(
+        suffices(score, perfect) & suffices(F.col("own_score"), F.col("own_perfect"))
     )
     order = [score.desc(), F.desc("similarity"), "start_word", "end_word"]
     return keep_first(copies, ["row_no", "item_id"], order).select(
@@ -75,22 +95,66 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return clean
 
 
-def _hashed_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
+def _hashed(texts: pa.Array) -> HashedTexts:
+    return hash_words(pc.replace_substring_regex(texts, _UNSPACED, r" \1 "))
+
+
+def _runs(words: HashedTexts, size: int) -> pa.ListArray:
+    hashes, counts = hash_ngrams(words, size)
+    return ragged.as_lists(hashes.view(np.int64), counts)
+
+
+def _hashed_items(benchmark: DataFrame, seed_words: int, min_item_bytes: int) -> DataFrame:
     def hashed(batches):
         for rows in text_slices(batches):
-            words = hash_words(rows["text"])
-            runs, n_runs = hash_ngrams(words, seed_words)
+            words = _hashed(rows["text"])
+            runs = _runs(words, seed_words)
+            for size in range(1, seed_words):
+                runs = pc.if_else(words.lengths == size, _runs(words, size), runs)
             columns = {
                 "item_id": rows["item_id"],
                 "length": words.lengths,
                 "item": ragged.as_lists(words.hashes.view(np.int64), words.lengths),
-                "runs": ragged.as_lists(runs.view(np.int64), n_runs),
+                "runs": runs,
+                "phrases": _runs(words, TEMPLATE_WORDS),
             }
-            yield pa.record_batch(columns).filter(n_runs > 0)
+            is_telling = ragged.sums(words.sizes, words.lengths) >= max(min_item_bytes, 1)
+            yield pa.record_batch(columns).filter(is_telling | (words.lengths >= seed_words))
 
-    schema = "item_id bigint, length bigint, item array<bigint>, runs array<bigint>"
+    lists = ", ".join(f"{name} array<bigint>" for name in ("item", "runs", "phrases"))
     texts = benchmark.select(long_id("item_id"), whole_text())
-    return stage_numbered(texts.mapInArrow(hashed, schema)).withColumnRenamed("row_no", "item_no")
+    items = texts.mapInArrow(hashed, f"item_id bigint, length bigint, {lists}")
+    return stage_numbered(items).withColumnRenamed("row_no", "item_no")
+
+
+def _without_templates(items: DataFrame, seed_words: int, template_items: int) -> DataFrame:
+    """Give an item with a template its ``own`` words, and keep only the runs that are most so."""
+    wording = F.xxhash64("item").alias("wording")
+    phrases = items.select("item_no", wording, F.posexplode("phrases").alias("at", "phrase"))
+    shared = phrases.groupBy("phrase").agg(F.count_distinct("wording").alias("n"))
+    shared = stage(shared.filter(F.col("n") >= template_items))
+    plain = items.drop("phrases").withColumn("own", F.lit(None).cast("array<bigint>"))
+    if shared.isEmpty():
+        return plain
+
+    def trimmed(item: dict) -> dict:
+        is_own = np.ones(item["length"], bool)
+        is_own[np.add.outer(item.pop("starts") or [], range(TEMPLATE_WORDS)).astype(int)] = False
+        if is_own.all() or not is_own.any():
+            return item
+        n_own = np.convolve(is_own, np.ones(min(seed_words, len(is_own))), "valid")
+        runs = [run if is_top else None for run, is_top in zip(item["runs"], n_own == n_own.max())]
+        return item | {"own": np.compress(is_own, item["item"]), "runs": runs}
+
+    def trim(batches):
+        for batch in batches:
+            schema = batch.drop_columns("starts").schema
+            yield pa.RecordBatch.from_pylist(list(map(trimmed, batch.to_pylist())), schema)
+
+    places = lookup_join(phrases, shared, "phrase", "left_semi", spread_by=["item_no"])
+    starts = places.groupBy("item_no").agg(F.collect_list("at").alias("starts"))
+    marked = plain.join(starts, "item_no", "left")
+    return stage(marked.mapInArrow(trim, marked.drop("starts").schema.toNullable()))
 
 
 def _word_shares(docs: DataFrame, items: DataFrame, n_item_words: int) -> DataFrame:
@@ -99,7 +163,7 @@ def _word_shares(docs: DataFrame, items: DataFrame, n_item_words: int) -> DataFr
 
     def count(batches):
         for batch in filter(len, batches):
-            hashed = (hash_words(rows["text"]).hashes for rows in text_slices([batch]))
+            hashed = (_hashed(rows["text"]).hashes for rows in text_slices([batch]))
             kept, sizes = zip(*((h[possible_members(wanted.value, h)], len(h)) for h in hashed))
             words, counts = np.unique(np.concatenate(kept).view(np.int64), return_counts=True)
             yield pa.record_batch({"word": words, "n": counts})
@@ -135,17 +199,21 @@ def _rare_seeds(
     )
 
 
-def _suspects(docs: DataFrame, seeds: DataFrame, n_seeds: int, seed_words: int) -> DataFrame:
+def _suspects(docs: DataFrame, seeds: DataFrame, n_seeds: int, run_sizes: list[int]) -> DataFrame:
     """The documents with a run that may be a seed: all their ``words``, and those ``hits``."""
     wanted = share_filter(seeds.select("seed"), n_seeds)
 
+    def possible_hits(words: HashedTexts, size: int) -> list[np.ndarray]:
+        runs, n_runs = hash_ngrams(words, size)
+        found = possible_members(wanted.value, runs)
+        row = np.searchsorted(np.cumsum(n_runs), found, side="right")
+        return [row, runs[found].view(np.int64), found - ragged.starts_of(n_runs)[row]]
+
     def scan(batches):
         for rows in text_slices(batches):
-            words = hash_words(rows["text"])
-            runs, n_runs = hash_ngrams(words, seed_words)
-            found = possible_members(wanted.value, runs)
-            row = np.searchsorted(np.cumsum(n_runs), found, side="right")
-            fields = runs[found].view(np.int64), found - ragged.starts_of(n_runs)[row]
+            words = _hashed(rows["text"])
+            found = np.hstack([possible_hits(words, size) for size in run_sizes])
+            row, *fields = np.ascontiguousarray(found[:, np.argsort(found[0], kind="stable")])
             n_hits = np.bincount(row, minlength=len(rows))
             hits = ragged.as_lists(pa.StructArray.from_arrays(fields, ["seed", "place"]), n_hits)
             lists = ragged.as_lists(words.hashes.view(np.int64), words.lengths)
@@ -165,7 +233,7 @@ def _passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
     hits = suspects.select("row_no", F.inline("hits"))
     origin, length = F.col("place") - F.col("at"), F.col("length")
     return (
-        lookup_join(hits, seeds, "seed", spread_by=["row_no", "place"])
+        many_to_many_join(hits, seeds, "seed", spread_by=["row_no", "place"])
         .groupBy("row_no", "item_no", "length", F.floor(origin / length))
         .agg(
             F.greatest(F.min(origin) - length, F.lit(0)).alias("first"),
@@ -181,13 +249,19 @@ def _align_passages(passages: DataFrame, suspects: DataFrame, items: DataFrame)
     cut = stage(cut.select("row_no", "doc_id", "content_hash", "item_no", "first", passage))
     pairs = lookup_join(cut, items.drop("runs"), "item_no", spread_by=["row_no", "first"])
     carried = ["row_no", "doc_id", "content_hash", "item_id", "length"]
-    added = ["alignment_score", "start_word", "end_word"]
+    added = ["alignment_score", "start_word", "end_word", "own_score", "own_perfect"]
 
     def extend(batches):
         for batch in batches:
             score, start, end = align(batch["item"], batch["passage"])
             first = batch["first"].to_numpy()
-            found = map(pa.array, (score, first + start, first + end))
+            own_score, own_perfect = score.copy(), MATCH * batch["length"].to_numpy()
+            if len(at := np.flatnonzero(batch["own"].is_valid())):
+                own_score[at], own_perfect[at] = (
+                    align(batch["own"].take(at), batch[side].take(at))[0]
+                    for side in ("passage", "item")
+                )
+            found = map(pa.array, (score, first + start, first + end, own_score, own_perfect))
             yield pa.record_batch([*batch.select(carried).columns, *found], names=carried + added)
 
     return pairs.mapInArrow(extend, ", ".join(f"{name} bigint" for name in carried + added))

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import permutations
+from itertools import permutations, product
 
 import pyarrow as pa
 
@@ -96,6 +96,45 @@ def test_an_item_that_fills_the_corpus_or_ends_a_long_text_is_found(spark):
     assert len(found) == 2001 and min(found)[4:6] == (20_000, 20_020)
 
 
+def test_a_prompt_that_many_items_share_is_no_leak(spark):
+    prompt = "Read the following question with care and then answer it in one short sentence"
+    questions = [prose(8, n) for n in range(40)]
+    items = [(n, f"{prompt}: {question}") for n, question in enumerate(questions)]
+    items += [(40, f"{prompt}: why?"), *((50 + n, prose(20, "repeated item")) for n in range(12))]
+    clean = [(n, f"{prose(20, -n)} {prompt}. {prose(20, 100 + n)}") for n in range(1, 60)]
+    leaky = [(100, f"{prose(9, 'a')} {items[7][1]}"), (101, items[40][1]), (102, items[-1][1])]
+    found = find_contamination(frame(spark, clean + leaky), frame(spark, items, ITEMS))
+    expected = [(100, 7, 1.0), (101, 40, 1.0), *((102, 50 + n, 1.0) for n in range(12))]
+    assert_same_rows(found.select("doc_id", "item_id", "similarity"), expected)
+
+
+def test_unspaced_short_long_and_twice_copied_items(spark):
+    chinese, essay = "一列火车每小时行驶六十公里，三小时后它一共行驶了多少公里", prose(1_500, "essay")
+    items = [(1, chinese), (2, "Define photosynthesis."), (3, "Why not?"), (4, essay)]
+    texts = [f"老师问道{chinese}呢", "So:" + " define photosynthesis;" * 2, "Why not?", essay]
+    found = find_contamination(frame(spark, list(enumerate(texts, 1))), frame(spark, items, ITEMS))
+    assert_same_rows(
+        found.select("doc_id", "item_id", "similarity", "start_word", "end_word"),
+        [(1, 1, 1.0, 4, 31), (2, 2, 1.0, 1, 3), (4, 4, 1.0, 0, 1_500)],
+    )
+
+
+def test_recall_on_edited_copies_against_all_pairs(spark):
+    chance, items = random.Random(10), [(n, prose(24, n)) for n in range(12)]
+
+    def edited(text, rate):
+        edits = [[], ["changed"], ["one", "more"]]
+        words = (chance.choice(edits) if chance.random() < rate else [w] for w in text.split())
+        return " ".join(word for some in words for word in some)
+
+    docs = [(n, f"{prose(10, -n)} {edited(items[n % 12][1], n / 250)}") for n in range(1, 110)]
+    pairs = product(docs, items)
+    expected = {(d, i) for (d, a), (i, b) in pairs if score_by_hand(words_of(b), words_of(a)) >= 24}
+    found = find_contamination(frame(spark, docs), frame(spark, items, ITEMS))
+    found = set(rows_of(found.select("doc_id", "item_id")))
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 60
+
+
 def test_empty_tables(spark):
     some = [(1, prose(20, 1))]
     assert find_contamination(frame(spark, []), frame(spark, some, ITEMS)).count() == 0
