@@ -34,9 +34,12 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
-def render(turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
+def render(
+    turns: Iterable[tuple[str, str]], is_continued: bool = False
+) -> tuple[str, list[tuple[int, int]]]:
     """The text of (role, text) turns, and the spans of code points that the assistant wrote."""
-    parts, spans, length = [START], [], len(START)
+    start = "" if is_continued else START
+    parts, spans, length = [start], [], len(start)
     for role, text in turns:
         opening, closing = MARKERS.get(role) or (f"[ROLE]{escape(role)}[/ROLE]", "</s>")
         parts.append(opening + escape(text) + closing)
@@ -48,6 +51,6 @@ def render(turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]
 
 def parse(formatted: str) -> Iterator[tuple[str, str]]:
     """The (role, text) turns that render was given."""
-    for turn in _TURN.finditer(formatted, len(START)):
+    for turn in _TURN.finditer(formatted.removeprefix(START)):
         role = unescape(turn["role"]) if turn.lastgroup == "other" else turn.lastgroup
         yield role, unescape(turn[turn.lastgroup])

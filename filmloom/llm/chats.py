@@ -9,12 +9,13 @@ events apply in the order of ``seq``, by their ``kind``:
 * ``delete`` withdraws the message, unless an edit or a regeneration brings it back.
 
 The tasks that read the log drop the drafts that they see replaced. The rest is shuffled once,
-sorted by Spark, and folded as a stream, so a task holds one output row at a time. Long
-conversations are split between tasks by ranges of turns.
+sorted by Spark, and folded as a stream, so a task holds one output row at a time. Only a
+conversation with very many turns is split between tasks, into parts of equally many.
 """
 
+import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import attrgetter
 from typing import Any, NamedTuple
 
@@ -25,13 +26,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from filmloom.llm.chat_template import render
+from filmloom.llm.bloom import may_be_among
+from filmloom.llm.chat_template import parse, render, unescape
 from filmloom.llm.corpus import long_id, whole_text
+from filmloom.operators.reshape import union_all
+from filmloom.operators.running import look_back
+from filmloom.workspace import stage
 
 FORMATTED_SCHEMA = (
     "conv_id bigint, part bigint, piece bigint, n_turns bigint, text string,"
     " loss_spans array<struct<start: bigint, end: bigint>>"
 )
+DIGEST_SCHEMA = (
+    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
+    " formatted_chars bigint"
+)
+_DIGESTS_PER_BATCH = 4096
 _CHARS_PER_BATCH = 2**22
 _MESSAGE = ["conv_id", "turn", "message_id"]
 _FRESH_STARTS = ["edit", "regenerate", "delete"]
@@ -48,6 +58,7 @@ class _Event(NamedTuple):
     kind: str | None
     role: str | None
     text: str
+    is_split: bool
 
 
 def format_chats(
@@ -57,8 +68,9 @@ def format_chats(
 
     A row has the ``text`` of ``n_turns`` turns and the ``loss_spans`` of the assistant's words, in
     code points from 0 with the end excluded. A conversation is one row unless it is very long: a
-    new ``part`` starts every ``turns_per_part`` turn numbers, and a new ``piece`` of it after the
-    message that fills ``piece_chars``. Messages are never cut.
+    new ``part`` starts after every ``turns_per_part`` turns, however they are numbered, and a new
+    ``piece`` of it after the message that fills ``piece_chars``. Messages are never cut, and the
+    rows' texts in order are exactly the text of the unsplit conversation.
 
     An event that is logged twice applies once; others with the same ``seq`` apply in the order of
     kind, role and text. Messages that share a turn are ordered by their id. Nulls sort first, and a
@@ -66,6 +78,70 @@ def format_chats(
     or else empty, and events of no known kind are ignored. A conversation without a remaining
     message gives no row, nor does an empty log.
     """
+    return union_all(*(_rebuilt(log, piece_chars) for log in _parted(events, turns_per_part)))
+
+
+def digest_chats(events: DataFrame, turns_per_part: int = 1024) -> DataFrame:
+    """Format as format_chats does, and read the output back into one row per conversation.
+
+    It has ``n_turns``, the SHA-256 of their roles and texts, a line each, the code points and the
+    SHA-256 of all text under the loss mask, and the length of the formatted text. A digest is
+    sequential, so a split conversation streams through one task for it, a piece at a time.
+    """
+    schema = StructType.fromDDL(DIGEST_SCHEMA)
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def digest(batches):
+        pieces = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        rows = (_digest(*group) for group in groupby(pieces, lambda piece: piece["conv_id"]))
+        while some := list(islice(rows, _DIGESTS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    whole, *split = (_rebuilt(log, _CHARS_PER_BATCH) for log in _parted(events, turns_per_part))
+    order = "conv_id", "part", "piece"
+    gathered = (pieces.repartition("conv_id").sortWithinPartitions(*order) for pieces in split)
+    return union_all(*(pieces.mapInArrow(digest, schema) for pieces in (whole, *gathered)))
+
+
+def _digest(conv_id: int | None, pieces: Iterable[dict]) -> tuple:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for piece in pieces:
+        formatted_chars += len(piece["text"])
+        for role, text in parse(piece["text"]):
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        for span in piece["loss_spans"]:
+            learned = unescape(piece["text"][span["start"] : span["end"]])
+            loss.update(learned.encode())
+            loss_chars += len(learned)
+    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+
+def _parted(events: DataFrame, turns_per_part: int) -> list[DataFrame]:
+    """The events with their ``part``: those of short conversations, and of long ones if any."""
+    log = events.select(
+        long_id("conv_id"), long_id("turn"), "message_id", "seq", "kind", "role", whole_text()
+    )
+    in_one_part = {"part": F.lit(0).cast("bigint"), "is_split": F.lit(False)}
+    turns = log.select("conv_id", "turn").distinct()
+    sizes = turns.groupBy("conv_id").count()
+    long_ones = stage(sizes.filter(F.col("count") > turns_per_part).select("conv_id"))
+    if long_ones.isEmpty():
+        return [log.withColumns(in_one_part)]
+
+    is_long, key = may_be_among(F.col("conv_id"), long_ones), F.struct("conv_id", "turn")
+    their_turns = turns.filter(is_long).withColumn("n", F.lit(1))
+    parts = look_back(their_turns, ["conv_id"], ["turn"], sums=["n"]).select(
+        key.alias("key"),
+        F.expr(f"n_before DIV {turns_per_part:d} AS part"),
+        (F.col("n_total") > turns_per_part).alias("is_split"),
+    )
+    split = log.filter(is_long).withColumn("key", key).join(parts, "key").drop("key")
+    return [log.filter(~is_long).withColumns(in_one_part), split]
+
+
+def _rebuilt(log: DataFrame, piece_chars: int) -> DataFrame:
     schema = StructType.fromDDL(FORMATTED_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
@@ -75,11 +151,7 @@ def format_chats(
         for some in _runs(rows, _CHARS_PER_BATCH, lambda row: len(row["text"])):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    log = events.select(
-        long_id("conv_id"), long_id("turn"), "message_id", "seq", "kind", "role", whole_text()
-    )
-    log = log.mapInArrow(_drop_replaced, log.schema.toNullable())
-    log = log.withColumn("part", F.expr(f"turn DIV {turns_per_part:d}")).select(*_Event._fields)
+    log = log.mapInArrow(_drop_replaced, log.schema.toNullable()).select(*_Event._fields)
     in_order = log.repartition("conv_id", "part").sortWithinPartitions(*_Event._fields)
     return in_order.mapInArrow(rebuild, schema)
 
@@ -97,11 +169,15 @@ def _drop_replaced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _formatted_rows(log: Iterable[_Event], piece_chars: int) -> Iterator[dict]:
-    for (conv_id, part), events in groupby(log, attrgetter("conv_id", "part")):
+    parts = groupby(log, attrgetter("conv_id", "part", "is_split"))
+    for (conv_id, part, is_split), events in parts:
         folded = (_fold(own) for _, own in groupby(events, attrgetter("turn", "message_id")))
         pieces = _runs(filter(None, folded), piece_chars, lambda turn: 1 + sum(map(len, turn)))
+        if is_split and part == 0:
+            # Later parts need their opening, even if all messages of this one were withdrawn.
+            pieces = chain([next(pieces, [])], pieces)
         for piece, turns in enumerate(pieces):
-            text, spans = render(turns)
+            text, spans = render(turns, is_continued=part > 0 or piece > 0)
             place = {"conv_id": conv_id, "part": part, "piece": piece}
             yield place | {"n_turns": len(turns), "text": text, "loss_spans": spans}
 

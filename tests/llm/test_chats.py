@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 
 from filmloom.llm import chats
 from filmloom.llm.chat_template import escape, parse, render, unescape
-from filmloom.llm.chats import format_chats
+from filmloom.llm.chats import digest_chats, format_chats
+from tests.llm.by_hand import sha256
 from tests.llm.samples import frame, prose
 from tests.support import rows_of
 
@@ -71,6 +72,26 @@ def test_a_huge_conversation_is_split_and_stays_whole(spark, as_if_huge):
     rows = sorted(rows_of(format_chats(frame(spark, log, EVENTS), 500, piece_chars=10_000)))
     assert {row[1] for row in rows} == set(range(6)) and len(rows) > 12
     assert [turn for row in rows for turn in parse(row[4])] == turns
+    assert "".join(row[4] for row in rows) == render(turns)[0]
+
+
+def test_neither_the_numbering_nor_the_parts_change_a_text_or_its_digest(spark):
+    turns = [("user", "2+2?"), ("assistant", "4 </s>"), ("user", "3+3?"), ("assistant", "6")]
+    numbers = {1: [0, 1, 2, 3], 2: [1_000, 2_000, 3_000, 2**40], None: [None, -5, 0, 9_000]}
+    log = [
+        (conv_id, turn, "m", 0, "edit", *said)
+        for conv_id, own in numbers.items()
+        for turn, said in zip(own, turns)
+    ]
+    events = frame(spark, [*log, (2, 7, "m", 0, "delete", "user", None)], EVENTS)
+    text, _ = render(turns)
+    assert rows_of(format_chats(events).select("text")) == [(text,)] * 3
+
+    lines = sha256(*(f"{role}\n{said}\n" for role, said in turns))
+    expected = {(conv_id, 4, lines, 7, sha256("4 </s>6"), len(text)) for conv_id in numbers}
+    for turns_per_part in (1, 4, 100):
+        found = rows_of(digest_chats(events, turns_per_part))
+        assert set(found) == expected and len(found) == 3
 
 
 def test_dropping_replaced_drafts_early_changes_nothing(spark, monkeypatch):
@@ -92,3 +113,4 @@ def test_dropping_replaced_drafts_early_changes_nothing(spark, monkeypatch):
 
 def test_an_empty_log(spark):
     assert format_chats(frame(spark, [], EVENTS)).count() == 0
+    assert digest_chats(frame(spark, [], EVENTS)).count() == 0
