@@ -12,34 +12,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.llm.corpus import stage_numbered
 from filmloom.operators.skew import lookup_join
 from filmloom.workspace import stage
 
+# The longest label of a host name. A longer entry of a vocabulary is noise and not a word.
+MAX_WORD_LETTERS = 63
+
+_LETTERS_PER_WINDOW = 256
+
 
 def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
     """Give each distinct ``name`` its ``words``, by counts with one ``n`` per ``word``.
 
-    The work for a name grows with its length times that of the longest word, so cut long strings
-    first. Null and empty names give no row, and without counts every name is one word.
+    Names of any length are split whole: the substrings of a long one are taken from overlapping
+    windows, and only those that are words are gathered. Null and empty names give no row, and
+    without counts every name is one word.
     """
-    counts = stage(word_counts.select("word", "n").filter("word IS NOT NULL AND n > 0"))
-    total, longest = counts.agg(F.sum("n"), F.max(F.length("word"))).first()
+    is_word = F.length("word").between(1, MAX_WORD_LETTERS) & (F.col("n") > 0)
+    counts = stage(word_counts.select("word", "n").filter(is_word))
+    total, longest = counts.agg(F.sum("n"), F.coalesce(F.max(F.length("word")), F.lit(1))).first()
     log_total = math.log10((total or 0) + 100)
 
-    size = F.length("name")
-    sizes = F.sequence(F.lit(1), F.least(F.lit(longest or 1), size - F.col("start")))
+    distinct = stage_numbered(names.select("name").filter(F.length("name") > 0).distinct())
+    step = _LETTERS_PER_WINDOW
     substrings = (
-        stage(names.select("name").filter(size > 0).distinct())
-        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
-        .withColumn("size", F.explode(sizes))
-        .withColumn("word", F.substring("name", F.col("start") + 1, F.col("size")))
+        distinct.withColumn("first", F.expr(f"explode(sequence(0, length(name) - 1, {step}))"))
+        .selectExpr("row_no", "first", f"substr(name, first + 1, {step + longest}) AS window")
+        .withColumn("at", F.expr(f"explode(sequence(0, least(length(window), {step}) - 1))"))
+        .withColumn("size", F.expr(f"explode(sequence(1, least({longest}, length(window) - at)))"))
+        .selectExpr("row_no", "first + at AS start", "size", "substr(window, at + 1, size) AS word")
     )
-    known = F.when(F.col("n").isNotNull(), F.struct("start", "size", "n"))
-    lattices = (
-        lookup_join(substrings, counts, "word", "left", spread_by=["name"])
-        .groupBy("name")
-        .agg(F.collect_list(known).alias("known"))
+    known = (
+        lookup_join(substrings, counts, "word", spread_by=["row_no", "start"])
+        .groupBy("row_no")
+        .agg(F.collect_list(F.struct("start", "size", "n")).alias("known"))
     )
+    lattices = distinct.join(known, "row_no", "left")
+    lattices = lattices.select("name", F.coalesce("known", F.array()).alias("known"))
 
     def segment(batches):
         for batch in batches:

@@ -27,8 +27,7 @@ SEED_WORDS = (
     *("adult", "escort", "porn", "xxx"),
     *("ads", "adserver", "popunder", "spam"),
 )
-# A run of letters, cut into pieces no longer than the label of a host name may be.
-NAME = r"\p{L}{1,63}"
+NAME = r"\p{L}++"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # For segmentation, a seed word counts as seen this much more often than it was.
 _SEED_COUNT = 100

@@ -9,7 +9,7 @@ import pytest
 
 from filmloom.llm.queries import URL_RULES, url_verdicts
 from filmloom.llm.segmentation import likeliest_words
-from filmloom.llm.urls import fit_naive_bayes, judge_urls, log_odds, page_word_counts
+from filmloom.llm.urls import UrlRule, fit_naive_bayes, judge_urls, log_odds, page_word_counts
 from tests.llm.samples import frame, stored_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -88,6 +88,15 @@ def test_rules_learned_words_and_odd_rows(spark, as_if_huge):
     assert by_id[200] == ("allow", "")
 
 
+def test_a_word_is_found_anywhere_in_a_long_name_and_block_wins_a_tie(spark):
+    rows = [(n, f"x://{'film' * n}casino.test/a", HTML) for n in (14, 15, 63, 64, 1_000)]
+    pages = frame(spark, rows, PAGES)
+    rules = [UrlRule("allow", "test", "/a"), UrlRule("block", "test", "/a")]
+    found = judge_urls(pages, page_word_counts(pages), rules)
+    expected = [(n, "block", "film " * n + "casino test") for n, _, _ in rows]
+    assert_same_rows(found.select("page_id", "verdict", "host_words"), expected)
+
+
 def test_an_empty_table(spark):
     pages = frame(spark, [], PAGES)
     assert judge_urls(pages, page_word_counts(pages)).count() == 0
