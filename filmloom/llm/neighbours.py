@@ -39,14 +39,16 @@ def build_index(vectors: DataFrame, max_training_rows: int = 8192) -> VectorInde
     """Index all rows of ``vectors`` (``vec_id``, ``embedding``).
 
     Only the rotation comes from a sample, of at most ``max_training_rows``. Rows take no part if
-    their id is null, or their vector is null, zero, not of the commonest length, or holds a null
-    or non-finite component. A repeated id counts once, with its lowest vector.
+    their id is null, or their vector is null, zero, or holds a null or non-finite component. A
+    repeated id counts once, with its lowest vector. The rotation is learned for the commonest
+    length; vectors of any other length get a fixed random one.
     """
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
+    rows = stage(_one_per_id(vectors))
+    lengths = rows.groupBy(F.size("embedding").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     dimensions = commonest.length if commonest else 1
-    rows = stage(_one_per_id(vectors, dimensions))
-    sample = bounded_sample(rows, max_training_rows).toArrow()
+    usual = rows.filter(F.size("embedding") == dimensions)
+    sample = bounded_sample(usual, max_training_rows).toArrow()
     rotation = learn_rotation(_directions(sample["embedding"], dimensions))
     return VectorIndex(stage(_with_codes(rows, rotation)), rotation)
 
@@ -64,12 +66,13 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double precision.
     Ties go to the smaller id, and with fewer than ``k`` candidates all are returned. ``confidence``
     is the intended chance of finding the k-th neighbour; nearer ones are found more surely. Queries
-    are cleaned as in build_index, and without queries or candidates there are no rows.
+    are cleaned as in build_index and meet the vectors of their own length. Without queries or
+    candidates there are no rows.
     """
     if k < 1:
         raise ValueError(f"ask for at least one neighbour, not {k}")
-    dimensions, margin = len(index.rotation), NormalDist().inv_cdf(confidence)
-    asked = stage(_with_codes(_one_per_id(queries, dimensions), index.rotation))
+    margin = NormalDist().inv_cdf(confidence)
+    asked = stage(_with_codes(_one_per_id(queries), index.rotation))
     n_shards = max(1, math.ceil(index.rows.count() / shard_rows))
     cores = queries.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(asked.count() / block_queries), math.ceil(cores / n_shards))
@@ -81,7 +84,11 @@ def nearest_neighbours(
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, dimensions, k, margin)
+        sides = [(side, pc.list_value_length(side["embedding"])) for side in (shard, block)]
+        return pa.concat_tables(
+            _search_shard(*(side.filter(pc.equal(own, n)) for side, own in sides), n, k, margin)
+            for n in pc.unique(sides[1][1]).to_pylist() or [1]
+        )
 
     shards = index.rows.withColumn("shard", own(n_shards)).withColumn("block", every(n_blocks))
     blocks = asked.withColumn("shard", every(n_shards)).withColumn("block", own(n_blocks))
@@ -97,29 +104,32 @@ def nearest_neighbours(
 
 def learn_rotation(directions: np.ndarray) -> np.ndarray:
     """An orthogonal map to CODE_BITS dimensions under which taking signs loses least."""
-
-    def orthogonal(matrix: np.ndarray) -> np.ndarray:
-        left, _, right = np.linalg.svd(matrix, full_matrices=False)
-        return left @ right
-
     # Copies would draw the rotation toward themselves.
     directions = np.unique(directions, axis=0)
-    rotation = orthogonal(np.random.default_rng(0).normal(size=(directions.shape[1], CODE_BITS)))
+    rotation = _random_rotation(directions.shape[1])
     for _ in range(_QUANTISATION_STEPS):
         # The small share of the old rotation settles the directions that the sample lacks.
-        rotation = orthogonal(directions.T @ np.sign(directions @ rotation) + 1e-3 * rotation)
+        rotation = _orthogonal(directions.T @ np.sign(directions @ rotation) + 1e-3 * rotation)
     return rotation
 
 
+def _orthogonal(matrix: np.ndarray) -> np.ndarray:
+    left, _, right = np.linalg.svd(matrix, full_matrices=False)
+    return left @ right
+
+
+def _random_rotation(dimensions: int) -> np.ndarray:
+    return _orthogonal(np.random.default_rng(0).normal(size=(dimensions, CODE_BITS)))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     rows = vectors.select(long_id("vec_id"), "embedding").dropna()
     return rows.filter(finite & F.exists("embedding", lambda x: x != 0))
 
 
-def _one_per_id(vectors: DataFrame, dimensions: int) -> DataFrame:
-    fitting = _usable(vectors).filter(F.size("embedding") == dimensions)
-    return keep_first(fitting, ["vec_id"], ["embedding"])
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return keep_first(_usable(vectors), ["vec_id"], ["embedding"])
 
 
 def _directions(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -133,8 +143,12 @@ def _directions(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndar
 def _with_codes(rows: DataFrame, rotation: np.ndarray) -> DataFrame:
     @F.arrow_udf("bigint")
     def code(vectors: pa.Array) -> pa.Array:
-        signs = _directions(vectors, len(rotation)) @ rotation > 0
-        return pa.array(pack_bits(signs).view(np.int64))
+        lengths, codes = vectors.value_lengths().to_numpy(), np.zeros(len(vectors), np.int64)
+        for n in np.unique(lengths):
+            turn = rotation if n == len(rotation) else _random_rotation(n)
+            signs = _directions(vectors.filter(lengths == n), n) @ turn > 0
+            codes[lengths == n] = pack_bits(signs).view(np.int64)
+        return pa.array(codes)
 
     return rows.withColumn("code", code("embedding"))
 

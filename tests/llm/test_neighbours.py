@@ -69,6 +69,13 @@ def test_ties_and_unusable_vectors(spark):
     assert_same_rows(nearest_neighbours(index, vectors.filter("vec_id = 3"), 1), of_3[:1])
 
 
+def test_every_vector_is_answered_within_its_own_length(spark):
+    rows = [(n, [1.0, float(n)]) for n in range(3)] + [(7, [0.0, 3.0, 4.0]), (8, [0.0, 0.0, 2.0])]
+    vectors = frame(spark, rows, VECTORS)
+    found = nearest_neighbours(build_index(vectors), vectors.filter("vec_id IN (0, 7)"), 5)
+    assert_same_rows(found, [(0, 1, 1, 0.5**0.5), (0, 2, 2, 0.2**0.5), (7, 1, 8, 0.8)])
+
+
 def test_an_empty_table(spark):
     queries = frame(spark, [(1, [1.0])], VECTORS)
     assert nearest_neighbours(build_index(frame(spark, [], VECTORS)), queries, 5).count() == 0
