@@ -46,7 +46,7 @@ def rated_before_release(rated: BucketedPair) -> DataFrame:
     Many such ratings point to a wrong date, or to an id that means another film in the ratings.
     """
     day = epoch_to_date(F.col("epoch_seconds"))
-    is_sound = scores.has_both_ids() & scores.is_on_scale() & scores.has_plausible_time()
+    is_sound = F.isnotnull("user_id") & scores.is_on_scale() & scores.has_plausible_time()
     return (
         rated.join()
         .filter(is_sound)
