@@ -29,6 +29,12 @@ class Location:
         """The full path, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The path for the operating system, if this is a file system that it has mounted."""
+        scheme, _, rest = self.path.partition(":")
+        return rest if scheme == "file" else None
+
     def matches(self) -> list[tuple[str, int | None]]:
         """The path and size of whatever this path, or pattern, names; a folder's size is None."""
         return [_described(entry) for entry in self._files.globStatus(self._path) or ()]

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark would start a task for each file of a batch, only to ask for its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Let equal stages of different jobs share their compiled code, which the JVM has warmed up.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -3,9 +3,13 @@
 This is how archived sources are handed on, or replayed through the jobs that read files.
 """
 
-from pyspark.sql import DataFrame, Observation
+import uuid
+from pathlib import Path
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.filesystem import Location
 from filmloom.schemas import METADATA_COLUMNS
 from filmloom.sinks.single_file import write_single_file
 from filmloom.sources.csv_tables import CSV_DIALECT
@@ -20,22 +24,41 @@ _FILES_PER_LOT = 32
 def export_deliveries(files: DataFrame, folder: str) -> None:
     """Unpack a table of delivered files, each into a subfolder ``lot=<m>/file_no=<n>``.
 
-    Spark ends whatever it writes with a separator. A file that ends in LF or CR gets its own last
-    byte as that, and so stays exact. Any other gains an LF, which none of the formats minds.
+    On a mounted file system, tasks write the exact bytes themselves, which is also far quicker.
+    Elsewhere Spark writes, and ends every file with a separator: one that ends in LF or CR gets its
+    own last byte as that, and any other gains an LF, which none of the formats minds.
     """
+    if mounted := Location(files.sparkSession, folder).mounted_path:
+        _unpack_in_tasks(files, Path(mounted))
+    else:
+        _unpack_with_spark(files, folder)
+
+
+def _unpack_in_tasks(files: DataFrame, folder: Path) -> None:
+    def unpack(batches):
+        for batch in batches:
+            for number, text in zip(batch["file_no"].to_pylist(), batch["file_text"]):
+                own = folder / f"lot={number // _FILES_PER_LOT}" / f"file_no={number}"
+                own.mkdir(parents=True, exist_ok=True)
+                # A second attempt replaces the first one's file whole.
+                draft = own / f".draft-{uuid.uuid4().hex}"
+                draft.write_bytes(text.as_buffer())
+                draft.replace(own / "delivery.txt")
+            yield batch.select(["file_no"])
+
+    folder.mkdir(parents=True)
+    unpacked = files.select("file_no", "file_text").mapInArrow(unpack, "file_no bigint")
+    unpacked.write.format("noop").mode("overwrite").save()
+
+
+def _unpack_with_spark(files: DataFrame, folder: str) -> None:
     text, lot = F.col("file_text"), F.floor(F.col("file_no") / _FILES_PER_LOT).alias("lot")
-    ends_in_cr, others = text.endswith("\r"), Observation()
-
-    def write(chosen: DataFrame, end: str, mode: str) -> None:
+    for end, chosen in (("\n", ~text.endswith("\r")), ("\r", text.endswith("\r"))):
         shortened = F.when(text.endswith(end), F.left(text, F.length(text) - 1)).otherwise(text)
-        writer = chosen.select(lot, "file_no", shortened).write.mode(mode)
+        writer = files.filter(chosen).select(lot, "file_no", shortened).write
+        writer = writer.mode("errorifexists" if end == "\n" else "append")
         writer.partitionBy("lot", "file_no").text(folder, lineSep=end)
 
-    counted = files.observe(others, F.count_if(ends_in_cr).alias("n"))
-    write(counted.filter(~ends_in_cr), "\n", "errorifexists")
-    if others.get.get("n", 1):
-        write(files.filter(ends_in_cr), "\r", "append")
-
 
 def export_records(raw: DataFrame, folder: str) -> None:
     """Write records as JSON Lines files whose names and lines follow record_no."""

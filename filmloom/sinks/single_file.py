@@ -16,7 +16,6 @@ from filmloom.filesystem import Location
 from filmloom.workspace import scratch_folder, scratch_scope
 
 _PART_NAME = re.compile(r"/part-(\d+)-[^/]*-c(\d+)\.txt$")
-_MOUNTED = "file:"
 
 
 def write_single_file(
@@ -35,18 +34,17 @@ def write_single_file(
         parts = [part for _, part in sorted(numbered)]
 
         draft = target.draft()
-        if all(place.startswith(_MOUNTED) for place in (draft.path, *dict(parts))):
-            _copy_into_place(spark, draft, head.encode(), parts, tail.encode())
+        if draft.mounted_path and Location(spark, folder).mounted_path:
+            _copy_into_place(spark, draft.mounted_path, head.encode(), parts, tail.encode())
         else:
             draft.write(head.encode(), *(Location(spark, part) for part, _ in parts), tail.encode())
         target.publish(draft)
 
 
 def _copy_into_place(
-    spark: SparkSession, draft: Location, head: bytes, parts: list[tuple[str, int]], tail: bytes
+    spark: SparkSession, file: str, head: bytes, parts: list[tuple[str, int]], tail: bytes
 ) -> None:
     """A task that is run again writes the same bytes to the same place."""
-    file = draft.path.removeprefix(_MOUNTED)
     *offsets, end = accumulate((n_bytes for _, n_bytes in parts), initial=len(head))
     with open(file, "xb") as whole:
         whole.write(head)
@@ -61,7 +59,7 @@ def _copy_into_place(
                     shutil.copyfileobj(source, whole)
             yield batch
 
-    files = pa.array([part.removeprefix(_MOUNTED) for part, _ in parts], pa.string())
+    files = pa.array([part.removeprefix("file:") for part, _ in parts], pa.string())
     places = pa.table({"file": files, "offset": pa.array(offsets, pa.int64())})
     spread = spark.createDataFrame(places).repartition(max(len(parts), 1))
     spread.mapInArrow(copy, spread.schema).write.format("noop").mode("overwrite").save()

@@ -11,9 +11,10 @@ from pyarrow import fs
 from filmloom.filesystem import Location
 from filmloom.jobs import rating_loads
 from filmloom.operators.checked import BadInputError
+from filmloom.sinks.exports import export_deliveries
 from filmloom.sinks.single_file import write_single_file
 from filmloom.sources import listing
-from filmloom.sources.folders import NOT_READ
+from filmloom.sources.folders import NOT_READ, read_folder
 from filmloom.sources.json_arrays import read_array_files
 from filmloom.sources.listing import in_batches, list_files
 from filmloom.sources.metadata_csv import MetadataFolder
@@ -22,9 +23,11 @@ from tests.support import (
     RATING_HEADER,
     assert_same_rows,
     catalogue_entry,
+    file_rows,
     infobox,
     metadata_csv,
     rows_of,
+    source_frame,
 )
 
 ODD_NAMES = ["r 1.csv", "50%25_2.csv", "a/[x]*{y}?_3.csv", "a/b/é\u00a0#漢_4.csv", "c d/+&'_5.csv"]
@@ -120,3 +123,13 @@ def test_many_tasks_write_one_file(spark, tmp_path, only_for_hadoop, as_if_huge,
     assert [file.name for file in (tmp_path / "out").glob("[!.]*")] == ["all.txt"]
     with pytest.raises(FileExistsError):
         write_single_file(lines, path)
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_archived_deliveries_become_files_again(spark, tmp_path, only_for_hadoop, is_mounted):
+    files = file_rows(["é\r\n", "\ufeffa\r", "unended", ""], start=-1)
+    folder = f"{tmp_path if is_mounted else only_for_hadoop}/out"
+    export_deliveries(source_frame(spark, "rating_files", files), folder)
+    added = "" if is_mounted else "\n"
+    expected = [(number, text + added * (number > 0)) for number, _, text in files]
+    assert_same_rows(read_folder(spark, folder).select("file_no", "file_text"), expected)
