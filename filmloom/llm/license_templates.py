@@ -8,6 +8,15 @@ LICENSE_PHRASES = {
     "mit license": "mit",
 }
 
+# Licenses whose notices repeat most of another's, with that other license.
+VARIANT_OF = {
+    "agpl": "gpl",
+    "cc-by-nc": "cc-by",
+    "cc-by-nd": "cc-by",
+    "cc-by-sa": "cc-by",
+    "lgpl": "gpl",
+}
+
 # Sentences from the standard notices of common licenses, by label.
 LICENSE_TEMPLATES = {
     "agpl": ["GNU Affero General Public License"],

@@ -1,15 +1,16 @@
 """Finding license notices by an exact set-similarity join, in built-in functions only.
 
 A block of text matches a template if it holds at least a given share of the template's distinct
-words. The join follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
-(2008). Words are ordered by the number of blocks of the corpus that hold them, rarest first, and
-three filters discard the pairs that cannot reach the overlap that a template needs:
+tokens. A token is a pair of neighbouring words, so prose that merely uses a notice's words here and
+there does not match. The join follows Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection" (2008). Tokens are ordered by the number of blocks of the corpus that hold them, rarest
+first, and three filters discard the pairs that cannot reach the overlap that a template needs:
 
-* prefix: both sides must share one of their first ``size - needed + 1`` words;
-* length: the block must have at least ``needed`` words;
-* position: at least ``needed`` words must remain in the block from the first shared one on.
+* prefix: both sides must share one of their first ``size - needed + 1`` tokens;
+* length: the block must have at least ``needed`` tokens;
+* position: at least ``needed`` tokens must remain in the block from the first shared one on.
 
-A word that is in no template cannot add to an overlap, so blocks are cut down to the others as
+A token that is in no template cannot add to an overlap, so blocks are cut down to the others as
 they are read. Only the templates are broadcast, and no text is shuffled.
 """
 
@@ -21,12 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.llm.corpus import long_id, stage_numbered, whole_text
-from filmloom.llm.license_templates import LICENSE_PHRASES, LICENSE_TEMPLATES
+from filmloom.llm.license_templates import LICENSE_PHRASES, LICENSE_TEMPLATES, VARIANT_OF
 
 # A word of lower-cased text: ASCII letters and digits, and everything outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A block ends at an empty line or where a sentence ends a line, so wrapped lines stay together.
 BLOCK_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)"
+# The one character outside ASCII whose lower case lies inside it.
+_KELVIN = "\N{KELVIN SIGN}"
 
 Templates = Mapping[str, Sequence[str]]
 
@@ -35,22 +38,25 @@ def scan_licenses(
     docs: DataFrame,
     templates: Templates = LICENSE_TEMPLATES,
     phrases: Mapping[str, str] = LICENSE_PHRASES,
-    threshold: float = 0.9,
+    threshold: float = 0.8,
+    token_words: int = 2,
+    variant_of: Mapping[str, str] = VARIANT_OF,
 ) -> DataFrame:
     """Label every row of ``docs`` (``doc_id``, ``text``) with the licenses that it mentions.
 
     ``n_base`` counts the places where the words of one of ``phrases`` stand in a row, ignoring
     case. ``first_word`` and ``last_word`` are the smallest and largest start of such a place among
     the ``n_words`` words, and ``base_labels`` their labels. ``labels`` adds those of all matching
-    ``templates``, and ``score`` is the best containment of a match, or 0 without one.
+    ``templates``, and ``score`` is the best containment of a match, or 0 without one. A template's
+    tokens are its runs of ``token_words`` words, or all of it if it is shorter. A block that
+    matches a ``variant_of`` a license does not add that license too; base labels always stay.
 
     A null text is empty: no words, null places and empty labels. Texts are read whole, and each
     row is judged alone, also if its id is null or repeated. An empty table gives no rows.
     """
-    scanned = _read_blocks(docs, templates, phrases)
-    matches = _join_templates(scanned, templates, threshold).groupBy("row_no").agg(
-        F.collect_set("label").alias("matched"), F.max("containment").alias("score")
-    )
+    tokens = _template_tokens(docs, templates, token_words)
+    scanned = _read_blocks(docs, tokens, phrases)
+    matches = _labels_by_row(_join_templates(scanned, templates, tokens, threshold), variant_of)
     all_labels = F.concat("places.label", F.coalesce("matched", F.array()))
     return scanned.join(matches, "row_no", "left").select(
         "doc_id",
@@ -65,14 +71,34 @@ def scan_licenses(
 
 
 def matching_blocks(
-    docs: DataFrame, templates: Templates = LICENSE_TEMPLATES, threshold: float = 0.9
+    docs: DataFrame,
+    templates: Templates = LICENSE_TEMPLATES,
+    threshold: float = 0.8,
+    token_words: int = 2,
 ) -> DataFrame:
     """Each match: ``doc_id``, ``block_no`` from 0, ``label``, ``template`` and ``containment``."""
-    return _join_templates(_read_blocks(docs, templates, {}), templates, threshold).drop("row_no")
+    tokens = _template_tokens(docs, templates, token_words)
+    scanned = _read_blocks(docs, tokens, {})
+    return _join_templates(scanned, templates, tokens, threshold).drop("row_no")
+
+
+def _labels_by_row(matches: DataFrame, variant_of: Mapping[str, str]) -> DataFrame:
+    """Per ``row_no``, the labels that its blocks have ``matched``, and its best ``score``."""
+    blocks = matches.groupBy("row_no", "block_no").agg(
+        F.collect_set("label").alias("labels"), F.max("containment").alias("score")
+    )
+    outdone = [F.when(F.array_contains("labels", own), other) for own, other in variant_of.items()]
+    kept = F.explode_outer(F.array_except("labels", F.array(*outdone).cast("array<string>")))
+    return (
+        blocks.select("row_no", "score", kept.alias("label"))
+        .groupBy("row_no")
+        .agg(F.collect_set("label").alias("matched"), F.max("score").alias("score"))
+    )
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    lowered = F.lower(F.replace(text, F.lit(_KELVIN), F.lit("\N{REPLACEMENT CHARACTER}")))
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
 def _listed(labels: Column) -> Column:
@@ -85,19 +111,37 @@ def _split_like_texts(docs: DataFrame, strings: Sequence[str]) -> dict[str, list
     return dict(zip(strings, docs.sparkSession.range(0, 1, 1, 1).select(split).first()[0]))
 
 
-def _all_texts(templates: Templates) -> list[str]:
-    return [text for texts in templates.values() for text in texts]
+def _template_tokens(docs: DataFrame, templates: Templates, size: int) -> dict[str, set[str]]:
+    """The distinct tokens of each template's text."""
+    if size < 1:
+        raise ValueError(f"a token holds one word or more, not {size}")
+
+    def runs(words: list[str]) -> set[str]:
+        starts = range(max(len(words) - size, 0) + 1)
+        return {" ".join(words[at : at + size]) for at in starts} - {""}
 
+    split = _split_like_texts(docs, [text for texts in templates.values() for text in texts])
+    return {text: runs(words) for text, words in split.items()}
 
-def _read_blocks(docs: DataFrame, templates: Templates, phrases: Mapping[str, str]) -> DataFrame:
-    """The one pass over the texts: their phrase places, and each block's template words."""
-    split = _split_like_texts(docs, [*_all_texts(templates), *phrases])
-    known = sorted({word for text in _all_texts(templates) for word in split[text]})
+
+def _read_blocks(
+    docs: DataFrame, tokens: Mapping[str, set[str]], phrases: Mapping[str, str]
+) -> DataFrame:
+    """The one pass over the texts: their phrase places, and each block's template tokens."""
+    split, known = _split_like_texts(docs, list(phrases)), sorted(set().union(*tokens.values()))
+    openers = sorted({token.partition(" ")[0] for token in known})
+    sizes = sorted({token.count(" ") + 1 for token in known}) or [1]
     places = [_places(split[phrase], label) for phrase, label in phrases.items() if split[phrase]]
     no_places = F.array().cast("array<struct<word_no: bigint, label: string>>")
 
-    def template_words(block: Column) -> Column:
-        return F.array_distinct(F.filter(block, lambda word: word.isin(known)))
+    def runs(block: Column, size: int) -> Column:
+        def run_from(word: Column, at: Column) -> Column:
+            return F.when(word.isin(openers), F.array_join(F.slice(block, at + 1, size), " "))
+
+        return F.filter(F.transform(block, run_from), lambda run: run.isin(known))
+
+    def template_tokens(block: Column) -> Column:
+        return F.array_distinct(F.concat(*(runs(block, size) for size in sizes)))
 
     blocks = F.transform(F.split(whole_text(), BLOCK_END), _words)
     worded = docs.select(long_id(), blocks.alias("blocks")).withColumn("words", F.flatten("blocks"))
@@ -106,7 +150,7 @@ def _read_blocks(docs: DataFrame, templates: Templates, phrases: Mapping[str, st
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             F.concat(no_places, *places).alias("places"),
-            F.transform("blocks", template_words).alias("blocks"),
+            F.transform("blocks", template_tokens).alias("blocks"),
         )
     )
 
@@ -120,48 +164,50 @@ def _places(phrase: list[str], label: str) -> Column:
     return F.when(F.array_contains("words", phrase[0]), found).otherwise(F.array())
 
 
-def _join_templates(scanned: DataFrame, templates: Templates, threshold: float) -> DataFrame:
+def _join_templates(
+    scanned: DataFrame, templates: Templates, tokens: Mapping[str, set[str]], threshold: float
+) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError(f"a containment threshold lies above 0 and up to 1, not at {threshold}")
     blocks = scanned.select("row_no", "doc_id", F.posexplode("blocks").alias("block_no", "block"))
-    split = _split_like_texts(scanned, _all_texts(templates))
-    # At most one row per word of the templates.
-    counts = dict(blocks.select(F.explode("block").alias("word")).groupBy("word").count().collect())
-    order = sorted(set().union(*split.values()), key=lambda word: (counts.get(word, 0), word))
-    rank = {word: place for place, word in enumerate(order)}
+    # At most one row per token of the templates.
+    counts = dict(blocks.select(F.explode("block")).groupBy("col").count().collect())
+    order = sorted(set().union(*tokens.values()), key=lambda token: (counts.get(token, 0), token))
+    rank = {token: place for place, token in enumerate(order)}
 
     entries = []
     for label, texts in templates.items():
         for text in dict.fromkeys(texts):
-            words = sorted(set(split[text]), key=rank.get)
-            needed = max(1, math.ceil(threshold * len(words) - 1e-9))
-            entries += [(w, label, text, words, needed) for w in words[: len(words) - needed + 1]]
+            own = sorted(tokens[text], key=rank.get)
+            needed = max(1, math.ceil(threshold * len(own) - 1e-9))
+            entries += [(token, label, text, own, needed) for token in own[: len(own) - needed + 1]]
     index = _prefix_index(scanned, entries)
 
     indexed = sorted({entry[0] for entry in entries})
     least_needed = min((entry[-1] for entry in entries), default=1)
     size = F.size("block")
+    prefix = F.slice("block", 1, size - least_needed + 1)
     probes = (
-        blocks.filter((size >= least_needed) & F.exists("block", lambda word: word.isin(indexed)))
+        blocks.filter((size >= least_needed) & F.exists("block", lambda token: token.isin(indexed)))
         .withColumn("block", F.array_intersect(F.lit(order).cast("array<string>"), "block"))
-        .select("*", F.posexplode(F.slice("block", 1, size - least_needed + 1)).alias("at", "word"))
+        .select("*", F.posexplode(prefix).alias("at", "token"))
     )
     long_enough, early_enough = size >= F.col("needed"), size - F.col("at") >= F.col("needed")
-    shared = F.array_intersect("words", "block")
-    # A pair meets once per shared prefix word, and counts only at the first.
-    verified = (F.size(shared) >= F.col("needed")) & (F.get(shared, 0) == F.col("word"))
+    shared = F.array_intersect("tokens", "block")
+    # A pair meets once per shared prefix token, and counts only at the first.
+    verified = (F.size(shared) >= F.col("needed")) & (F.get(shared, 0) == F.col("token"))
     return (
-        probes.join(F.broadcast(index), "word")
+        probes.join(F.broadcast(index), "token")
         .filter(long_enough & early_enough & verified)
-        .withColumn("containment", F.size(shared) / F.size("words"))
+        .withColumn("containment", F.size(shared) / F.size("tokens"))
         .select("row_no", "doc_id", "block_no", "label", "template", "containment")
     )
 
 
 def _prefix_index(docs: DataFrame, entries: list[tuple]) -> DataFrame:
-    """The templates' prefix words as a table; its size depends on the templates alone."""
-    names = ("word", "label", "template", "words", "needed")
-    row = "word: string, label: string, template: string, words: array<string>, needed: int"
+    """The templates' prefix tokens as a table; its size depends on the templates alone."""
+    names = ("token", "label", "template", "tokens", "needed")
+    row = "token: string, label: string, template: string, tokens: array<string>, needed: int"
     literal = F.lit(json.dumps([dict(zip(names, entry)) for entry in entries]))
     one_row = docs.sparkSession.range(0, 1, 1, 1)
     return one_row.select(F.inline(F.from_json(literal, f"array<struct<{row}>>")))

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from filmloom.llm.license_templates import LICENSE_PHRASES, LICENSE_TEMPLATES
+from filmloom.llm.license_templates import LICENSE_PHRASES, LICENSE_TEMPLATES, VARIANT_OF
 from filmloom.llm.licenses import BLOCK_END, matching_blocks, scan_licenses
 from filmloom.llm.queries import document_licenses
 from tests.llm.samples import frame, odd_documents, prose, stored_rows
@@ -14,12 +14,17 @@ def words_of(text):
     return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
 
 
-def all_pairs(text, templates, threshold):
-    wanted = [(label, t, set(words_of(t))) for label, texts in templates.items() for t in texts]
+def runs_of(words, size):
+    return {tuple(words[at : at + size]) for at in range(len(words) - size + 1)}
+
+
+def all_pairs(text, templates, threshold, token_words=2):
+    wanted = [(label, t, words_of(t)) for label, texts in templates.items() for t in texts]
     for block_no, block in enumerate(re.split(BLOCK_END, text or "")):
-        held = set(words_of(block))
+        held = set().union(*(runs_of(words_of(block), n + 1) for n in range(token_words)))
         for label, template, words in wanted:
-            if words and (share := len(words & held) / len(words)) >= threshold:
+            tokens = runs_of(words, min(token_words, len(words)))
+            if words and (share := len(tokens & held) / len(tokens)) >= threshold:
                 yield block_no, label, template, share
 
 
@@ -31,28 +36,32 @@ def scan_by_hand(doc_id, text):
         for at, word in enumerate(words)
         if word == phrase[0] and words[at : at + len(phrase)] == phrase
     ]
-    matches = list(all_pairs(text, LICENSE_TEMPLATES, 0.9))
+    matches = list(all_pairs(text, LICENSE_TEMPLATES, 0.8))
+    outdone = {(block_no, VARIANT_OF.get(label)) for block_no, label, *_ in matches}
     starts, base = [at for at, _ in places], {label for _, label in places}
     return (
         *(doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None)),
         ",".join(sorted(base)),
-        ",".join(sorted(base | {match[1] for match in matches})),
+        ",".join(sorted(base | {match[1] for match in matches if match[:2] not in outdone})),
         max((match[3] for match in matches), default=0.0),
     )
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.75, 1.0])
-def test_the_filters_lose_no_pair(spark, threshold):
-    chance, vocabulary = random.Random(1), [f"w{n}" for n in range(25)]
+@pytest.mark.parametrize(("token_words", "n_words"), [(1, 25), (2, 5), (3, 3)])
+def test_the_filters_lose_no_pair(spark, threshold, token_words, n_words):
+    chance, vocabulary = random.Random(1), [f"w{n}" for n in range(n_words)]
+    weights = range(1, n_words + 1)
 
     def some_words(most):
-        return " ".join(chance.choices(vocabulary, range(1, 26), k=chance.randint(0, most)))
+        return " ".join(chance.choices(vocabulary, weights, k=chance.randint(0, most)))
 
     templates = {f"t{n}": sorted({some_words(14), some_words(5)}) for n in range(8)}
     rows = [(n, "\n\n".join(some_words(30) for _ in range(4))) for n in range(80)]
-    expected = [(n, *match) for n, text in rows for match in all_pairs(text, templates, threshold)]
+    search = templates, threshold, token_words
+    expected = [(n, *match) for n, text in rows for match in all_pairs(text, *search)]
     assert len(expected) > 50
-    assert_same_rows(matching_blocks(frame(spark, rows), templates, threshold), expected)
+    assert_same_rows(matching_blocks(frame(spark, rows), *search), expected)
 
 
 def test_phrases_templates_and_odd_rows(spark):
@@ -72,10 +81,27 @@ def test_phrases_templates_and_odd_rows(spark):
     assert_same_rows(found, [scan_by_hand(*row) for row in rows])
     by_id = {row[0]: row[1:] for row in found}
     assert by_id[1] == (13, 3, 2, 11, "cc-by,mit", "cc-by,mit", 0.0)
-    assert by_id[2][-2:] == ("bsd", 18 / 19)
+    assert by_id[2][-2:] == ("bsd", 16 / 20)
     assert (by_id[3][-2], by_id[4][-2]) == ("all-rights-reserved", "")
 
 
+def test_scattered_words_are_no_notice_and_a_variant_is_not_its_original(spark):
+    # Sentences made up for the test.
+    lesser = LICENSE_TEMPLATES["gpl"][1].replace("GNU", "GNU Lesser")
+    labels = {
+        "We reserved a table for six. All of the guests came. They talked about human rights.": "",
+        "The general public saw a lesser kudu and a gnu. You need a license to hunt.": "",
+        "Creative Commons Attribution-ShareAli\N{KELVIN SIGN}e": "",
+        "Licensed under the GNU Lesser General Public License": "lgpl",
+        "Licensed under a Creative Commons Attribution-ShareAlike License": "cc-by-sa",
+        lesser: "lgpl",
+        f"{lesser}, or under the GNU General Public License": "gpl,lgpl",
+        f"{lesser}.\n{lesser.replace('Lesser', 'Plain')}": "gpl,lgpl",
+    }
+    found = scan_licenses(frame(spark, list(enumerate(labels)))).select("doc_id", "labels")
+    assert_same_rows(found, list(enumerate(labels.values())))
+
+
 def test_an_empty_table_and_no_templates(spark):
     assert scan_licenses(frame(spark, [])).count() == 0
     found = scan_licenses(frame(spark, [(1, "MIT License")]), templates={}, phrases={})
