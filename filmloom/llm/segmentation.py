@@ -3,10 +3,14 @@
 The model is a unigram one, with the unknown-word penalty of Norvig, "Natural Language Corpus
 Data" (2009). The vocabulary may have any size: it is joined to the names' substrings, and
 Viterbi's algorithm then sees only the words that occur in one name.
+
+Short words turn up inside other words by chance, as "bets" does in "alphabets". They are therefore
+split off only where the whole name is made of known words.
 """
 
 import math
 from collections import defaultdict
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,8 +22,11 @@ from filmloom.workspace import stage
 
 # The longest label of a host name. A longer entry of a vocabulary is noise and not a word.
 MAX_WORD_LETTERS = 63
+# A word of this many letters is believed even amid unknown ones.
+TELLING_LETTERS = 6
 
 _LETTERS_PER_WINDOW = 256
+_LOG_ALPHABET = math.log10(26)
 
 
 def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
@@ -54,13 +61,35 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
     def segment(batches):
         for batch in batches:
             rows = zip(batch["name"].to_pylist(), batch["known"])
-            words = [likeliest_words(name, known.as_py(), log_total) for name, known in rows]
+            words = [credible_words(name, known.as_py(), log_total) for name, known in rows]
             lists = pa.array(words, pa.list_(pa.string()))
             yield pa.record_batch({"name": batch["name"], "words": lists})
 
     return lattices.mapInArrow(segment, "name string, words array<string>")
 
 
+def credible_words(name: str, known: list[dict], log_total: float) -> list[str]:
+    """The likeliest words if all are known; else the telling ones and the stretches between them.
+
+    Any large vocabulary has nearly all runs of one or two letters, so such a run counts as known
+    only if it is commoner than random letters would be.
+    """
+    words = likeliest_words(name, known, log_total)
+    sound = {
+        (word["start"], word["size"])
+        for word in known
+        if word["size"] > 2 or log_total - math.log10(word["n"]) < word["size"] * _LOG_ALPHABET
+    }
+    spans = list(zip(accumulate(map(len, words), initial=0), map(len, words)))
+    if sound.issuperset(spans):
+        return words
+    kept = []
+    for is_telling, run in groupby(spans, lambda s: s in sound and s[1] >= TELLING_LETTERS):
+        pieces = [name[start : start + size] for start, size in run]
+        kept += pieces if is_telling else ["".join(pieces)]
+    return kept
+
+
 def likeliest_words(name: str, known: list[dict], log_total: float) -> list[str]:
     """The cheapest cut of ``name``, given the ``start``, ``size`` and count ``n`` of known words.
 

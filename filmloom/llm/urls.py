@@ -1,9 +1,10 @@
 """Judging pages by their URL: explicit rules first, and naive Bayes on the URL's words after.
 
 Spam hosts run their words together, so the runs of letters in host and path are first split into
-words. A multinomial naive Bayes model over those words learns from all URLs: those whose host
-holds a seed word count as unwanted and the others as wanted, so it picks up the words that keep
-the seeds company. Counts and weights are tables, and joins on common words are salted.
+words. A multinomial naive Bayes model over those words learns from a table of labelled hosts.
+Without one it learns from all URLs: those whose host holds a seed word count as unwanted and the
+others as wanted, so it picks up the words that keep the seeds company. Counts and weights are
+tables, and joins on common words are salted.
 """
 
 import math
@@ -53,6 +54,7 @@ def judge_urls(
     word_counts: DataFrame,
     rules: Sequence[UrlRule] = (),
     seed_words: Sequence[str] = SEED_WORDS,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Give every row of ``pages`` (``page_id``, ``url``) a ``verdict``, allow or block.
 
@@ -60,9 +62,13 @@ def judge_urls(
     tie), the model's ``block_log_odds`` and the ``host_words``. Where no rule fits, positive
     log-odds block. ``word_counts`` (``word``, ``n``) is the vocabulary for splitting names.
 
+    Given ``labels`` (``host``, ``unwanted``), the model learns only from the pages of those hosts
+    and of hosts with a seed word. A label overrules a seed, unwanted wins between labels of one
+    host, and a label with a null is ignored.
+
     A URL that is null or lacks ``://`` has an empty host and path, and the prior alone judges it.
     URLs are read whole, every row gets one answer, and an empty table gives none. Repeats of a URL
-    count once in training. If no host holds a seed word, the model blocks nothing.
+    count once in training. If no host counts as unwanted, the model blocks nothing.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
     located = pages.select(
@@ -76,7 +82,7 @@ def judge_urls(
     boosts = pages.sparkSession.range(1).select(F.explode(seeds), F.lit(_SEED_COUNT))
     counts = word_counts.select("word", "n").union(boosts)
     worded = _address_words(located, counts.groupBy("word").agg(F.sum("n").alias("n")))
-    model = fit_naive_bayes(worded.withColumn("unwanted", F.arrays_overlap("host_words", seeds)))
+    model = fit_naive_bayes(_examples(worded, seeds, labels))
     scored = stage(worded.drop("tokens").join(log_odds(model, worded, "address"), "address"))
 
     rule = _longest_rule(rules)
@@ -124,6 +130,19 @@ def log_odds(model: WordModel, rows: DataFrame, key: str) -> DataFrame:
     return weighed.groupBy(key).agg(F.round(evidence + model.prior, 9).alias("log_odds"))
 
 
+def _examples(worded: DataFrame, seeds: Column, labels: DataFrame | None) -> DataFrame:
+    """The addresses to learn from, each with its flag ``unwanted``."""
+    has_seed = F.arrays_overlap("host_words", seeds)
+    if labels is None:
+        return worded.withColumn("unwanted", has_seed)
+    host = F.translate("host", ascii_uppercase, ascii_lowercase).alias("host")
+    by_host = labels.groupBy(host).agg(F.bool_or("unwanted").alias("label"))
+    hosted = worded.withColumn("host", F.substring_index("address", "/", 1))
+    labelled = lookup_join(hosted, by_host, "host", "left", spread_by=["address"])
+    unwanted = F.coalesce("label", F.when(has_seed, True)).alias("unwanted")
+    return stage(labelled.select("tokens", unwanted).dropna())
+
+
 def _address_words(located: DataFrame, word_counts: DataFrame) -> DataFrame:
     """Each distinct address with its ``host_words``, and with all its words as ``tokens``."""
     in_host, in_path = (F.regexp_extract_all(F.lower(c), F.lit(NAME), 0) for c in ("host", "path"))

@@ -3,13 +3,21 @@
 import math
 import random
 import re
-from itertools import combinations, pairwise
+from collections import Counter
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
 from filmloom.llm.queries import URL_RULES, url_verdicts
 from filmloom.llm.segmentation import likeliest_words
-from filmloom.llm.urls import UrlRule, fit_naive_bayes, judge_urls, log_odds, page_word_counts
+from filmloom.llm.urls import (
+    SEED_WORDS,
+    UrlRule,
+    fit_naive_bayes,
+    judge_urls,
+    log_odds,
+    page_word_counts,
+)
 from tests.llm.samples import frame, stored_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -97,6 +105,68 @@ def test_a_word_is_found_anywhere_in_a_long_name_and_block_wins_a_tie(spark):
     assert_same_rows(found.select("page_id", "verdict", "host_words"), expected)
 
 
+def test_a_seed_inside_an_innocent_word_does_not_block(spark, sample_dir):
+    verdicts = dict.fromkeys(["alphabets", "oilspills", "sewingthreads"], "allow")
+    verdicts |= dict.fromkeys(["qzxcasino", "pokerbets", "qzx-bets"], "block")
+    probes = [(-n, f"http://{host}.test/", None) for n, host in enumerate(verdicts, 1)]
+    pages = frame(spark, stored_rows(sample_dir, "pages", "page_id", "url", "html") + probes, PAGES)
+    found = judge_urls(pages, page_word_counts(pages)).filter("page_id < 0")
+    expected = [(f"{host}.test", verdict) for host, verdict in verdicts.items()]
+    assert_same_rows(found.select("host", "verdict"), expected)
+
+
+@pytest.mark.parametrize("with_labels", [True, False])
+def test_the_model_beats_its_seeds_on_held_out_hosts(spark, as_if_huge, with_labels):
+    shady = "casino poker slots jackpot betting roulette lucky bonus spin".split()
+    plain = "film reviews garden tips news recipes travel school music books maps trains".split()
+    truth = {
+        "".join(words) + ".test": unwanted
+        for pool, unwanted in ((shady, True), (plain, False))
+        for words in permutations(pool, 3)
+    }
+    seeded = {host for host in truth if re.search("|".join(SEED_WORDS), host)}
+    held_out = set(random.Random(4).sample(sorted(truth), len(truth) // 2))
+    given = [(host.upper(), unwanted) for host, unwanted in truth.items() if host not in held_out]
+    odd = [(None, True), ("filmnewstips.test", None), given[0]]
+    labels = frame(spark, given + odd, "host string, unwanted boolean") if with_labels else None
+
+    pages = frame(spark, [(n, f"x://{host}/", None) for n, host in enumerate(truth)], PAGES)
+    counts = frame(spark, [(word, 50) for word in shady + plain], "word string, n bigint")
+    found = dict(rows_of(judge_urls(pages, counts, labels=labels).select("host", "verdict")))
+    assert any((host in seeded) != truth[host] for host in held_out)
+    assert all((found[host] == "block") == truth[host] for host in held_out)
+
+
+def test_a_label_overrules_a_seed(spark):
+    unwanted = {"adult-school.test": False, "lucky-spin.test": True}
+    rows = [(n, f"x://{host}/{n}", HTML) for host in unwanted for n in range(5)]
+    pages, schema = frame(spark, rows, PAGES), "host string, unwanted boolean"
+    labels = frame(spark, [*unwanted.items(), ("lucky-spin.test", False)], schema)
+    found = judge_urls(pages, page_word_counts(pages), labels=labels)
+    assert dict(rows_of(found.selectExpr("host", "verdict = 'block'"))) == unwanted
+
+
+def log_odds_by_hand(found):
+    """Naive Bayes over the distinct addresses, for paths whose names are single words."""
+    tokens = {
+        host + path: words.split() + [f"/{name}" for name in re.findall("[a-z]+", path.lower())]
+        for _, host, path, *_, words in found
+    }
+    uses, n_rows = {True: Counter(), False: Counter()}, Counter()
+    for own in tokens.values():
+        unwanted = not set(SEED_WORDS).isdisjoint(own)
+        uses[unwanted].update(own)
+        n_rows[unwanted] += 1
+    sizes = {unwanted: counts.total() + 1 for unwanted, counts in uses.items()}
+
+    def evidence(own, unwanted):
+        shares = (uses[unwanted][t] / sizes[unwanted] + 1 / sum(sizes.values()) for t in own)
+        return math.log(n_rows[unwanted] + 0.5) + sum(map(math.log, shares))
+
+    odds = {address: evidence(own, True) - evidence(own, False) for address, own in tokens.items()}
+    return [odds[host + path] for _, host, path, *_ in found]
+
+
 def test_an_empty_table(spark):
     pages = frame(spark, [], PAGES)
     assert judge_urls(pages, page_word_counts(pages)).count() == 0
@@ -106,6 +176,7 @@ def test_verdicts_of_the_sample(spark, sample_dir):
     found = rows_of(url_verdicts(spark, sample_dir))
     rows = stored_rows(sample_dir, "pages", "page_id", "url")
     assert_same_rows(ruled(found), [locate_by_hand(*row) for row in rows])
+    assert [row[5] for row in found] == pytest.approx(log_odds_by_hand(found))
     for _, host, _, rule, verdict, *_ in found:
         unwanted = re.search("casino|bets|pills|adult|ads|spam", host)
         assert rule or verdict == ("block" if unwanted else "allow")
