@@ -2,16 +2,17 @@
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. The
 network predicts units: the end, each of the commonest words, and groups of all other words by
-their spelling. Within its unit, a word's probability is its smoothed share of the unit's count,
-and each spelling group reserves one share for unseen words. So every word of the vocabulary has
-its own probability, however many there are, while the network has a fixed size.
+their spelling. Within its group, a word's hash is its path through a tree whose every turn the
+network predicts too, and the same hash tells the network which word it has just read. Only words
+that share one of the million leaves are told apart by their counts alone, and each group reserves
+one share for unseen words. So context bears on every word, while the network has a fixed size.
 
 Training passes once over all texts, in a few steps. In each, every task continues from the same
 weights on its own texts, and Spark averages the results (McDonald et al. 2010).
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from filmloom.llm import ragged
 from filmloom.llm.corpus import long_id, stage_numbered, whole_text
-from filmloom.llm.recurrent import END, Network, Shape, Trainer
+from filmloom.llm.recurrent import END, UNIT_BITS, Network, Shape, Trainer, branch_odds, units_of
+from filmloom.llm.span_hashes import xxh64_spans
 from filmloom.llm.words import CodedTexts, coded_chunks, count_words, spaced_bytes
 from filmloom.operators.skew import lookup_join
 from filmloom.workspace import stage
@@ -33,6 +35,8 @@ SMOOTHING = 0.5
 # Each averaging step's share of the texts, and its learning rate.
 SCHEDULE = ((1, 0.03), (3, 0.02), (12, 0.01))
 _WORDS_PER_BATCH = 2**18
+_WEIGHTS_PER_ROW = 1_024
+_WEIGHT_ROWS = "first int, n_tokens bigint, weights binary"
 
 
 class Lexicon(NamedTuple):
@@ -40,19 +44,29 @@ class Lexicon(NamedTuple):
 
     shortlist: pa.Array
     n_units: int
+    depth: int
+
+    @property
+    def first_group(self) -> int:
+        return len(self.shortlist) + 1
 
     def units_of(self, words: pa.Array) -> np.ndarray:
         data, bounds = spaced_bytes(words)
         letters = np.frombuffer(data, np.uint8)
         opening = letters[bounds[:-1]].astype(np.uint32) * 256 + letters[bounds[:-1] + 1]
         spelling = opening * 2 + (letters[bounds[1:] - 2] < ord("a"))
-        first_group = len(self.shortlist) + 1
-        group = (spelling * np.uint32(2654435761) >> 12) % (self.n_units - first_group)
+        group = (spelling * np.uint32(2654435761) >> 12) % (self.n_units - self.first_group)
         place = pc.index_in(words, self.shortlist).fill_null(-1).to_numpy()
-        return np.where(place >= 0, place + 1, first_group + group).astype(np.uint16)
+        return np.where(place >= 0, place + 1, self.first_group + group).astype(np.uint16)
+
+    def tokens_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's unit and, outside the shortlist, its path in that unit's tree."""
+        units, (data, bounds) = self.units_of(words), spaced_bytes(words)
+        paths = xxh64_spans(data, bounds[:-1], bounds[1:] - 1, 0) % 2**self.depth + 2**self.depth
+        return np.where(units < self.first_group, 0, paths << UNIT_BITS).astype(np.uint32) | units
 
     def encode(self, texts: CodedTexts) -> np.ndarray:
-        return np.insert(self.units_of(texts.words)[texts.codes], np.cumsum(texts.lengths), END)
+        return np.insert(self.tokens_of(texts.words)[texts.codes], np.cumsum(texts.lengths), END)
 
 
 @dataclass(frozen=True)
@@ -65,6 +79,7 @@ class LanguageModel:
     n_distinct: int
     lexicon: Lexicon
     unit_mass: np.ndarray
+    odds: np.ndarray
     shape: Shape
     weights: np.ndarray
 
@@ -82,20 +97,23 @@ def train_language_model(
     """
     if not 4 <= shape.units <= 2**16:
         raise ValueError(f"a network needs between 4 and 65,536 units, not {shape.units}")
+    if not 1 <= shape.depth <= 14:
+        raise ValueError(f"a unit's tree has between 1 and 14 levels, not {shape.depth}")
     counts, n_texts = stage(count_words(docs)), docs.count()
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     shortlist = _commonest(counts, shape.units * 3 // 4 - 1)["word"].combine_chunks()
-    lexicon = Lexicon(shortlist, shape.units)
-    unit_mass = _unit_mass(counts, lexicon, n_texts)
+    lexicon = Lexicon(shortlist, shape.units, shape.depth)
+    unit_mass, leaf_mass = _masses(counts, lexicon, n_texts)
+    odds = branch_odds(leaf_mass)
 
     weights = Network.untrained(shape, unit_mass).vector
     bounds = list(accumulate((share for share, _ in schedule), initial=0))
     turn = F.pmod(F.xxhash64("text"), F.lit(bounds[-1]))
     for (low, high), (_, rate) in zip(pairwise(bounds), schedule):
         texts = docs.filter(turn.between(low, high - 1)).select(whole_text())
-        weights = _train_and_average(texts, lexicon, shape, weights, rate, window)
+        weights = _train_and_average(texts, lexicon, Network(shape, weights, odds), rate, window)
     totals = n_texts, n_words + n_texts, n_distinct + (n_texts > 0)
-    return LanguageModel(counts, *totals, lexicon, unit_mass, shape, weights)
+    return LanguageModel(counts, *totals, lexicon, unit_mass, odds, shape, weights)
 
 
 def score_documents(model: LanguageModel, docs: DataFrame, shared_words: int = 2**18) -> DataFrame:
@@ -108,46 +126,52 @@ def score_documents(model: LanguageModel, docs: DataFrame, shared_words: int = 2
     joined, which does not change the result.
     """
     common = docs.sparkSession.sparkContext.broadcast(_commonest(model.counts, shared_words))
-    lexicon, shape, weights = model.lexicon, model.shape, model.weights
+    lexicon, shape, weights, odds = model.lexicon, model.shape, model.weights, model.odds
     log_mass = np.log10(np.maximum(model.unit_mass, SMOOTHING))
 
     def score(batches):
-        network = Network(shape, weights)
+        network = Network(shape, weights, odds)
         for chunk in coded_chunks(batches, lower=True):
-            units, n_tokens = lexicon.encode(chunk), chunk.lengths + 1
-            of_units = network.log_likelihoods(units, n_tokens) / math.log(10)
+            tokens, n_tokens = lexicon.encode(chunk), chunk.lengths + 1
+            of_units, tilts = (n / math.log(10) for n in network.log_likelihoods(tokens, n_tokens))
             place = pc.index_in(chunk.words, common.value["word"])
             counts = common.value["n"].take(place).fill_null(0).to_numpy()
             logs = np.where(counts > 0, np.log10(counts + SMOOTHING), 0)
             for texts, words in ragged.runs(chunk.lengths, _WORDS_PER_BATCH):
                 codes, lengths = chunk.codes[words], chunk.lengths[texts]
-                own_units = units[words.start + texts.start : words.stop + texts.stop]
-                own_logs = logs[codes]
-                rare = own_logs == 0
+                own = slice(words.start + texts.start, words.stop + texts.stop)
+                own_units, own_logs = units_of(tokens[own]), logs[codes]
+                own_tilts, rare = tilts[own][own_units != END], own_logs == 0
+                uses = [chunk.words.take(codes[rare]), own_tilts[rare]]
+                uses = pa.StructArray.from_arrays(uses, ["word", "tilt"])
                 columns = {
                     "doc_id": chunk.rows["doc_id"][texts],
                     "n_tokens": n_tokens[texts],
                     "units": of_units[texts] - ragged.sums(log_mass[own_units], lengths + 1, float),
                     "common": ragged.sums(own_logs, lengths, float),
-                    "rare": ragged.as_lists(
-                        chunk.words.take(codes[rare]), ragged.sums(rare, lengths)
-                    ),
+                    "tilts": ragged.sums(own_tilts * ~rare, lengths, float),
+                    "rare": ragged.as_lists(uses, ragged.sums(rare, lengths)),
                 }
                 yield pa.record_batch(columns)
 
-    schema = "doc_id bigint, n_tokens bigint, units double, common double, rare array<string>"
+    schema = (
+        "doc_id bigint, n_tokens bigint, units double, common double, tilts double,"
+        " rare array<struct<word: string, tilt: float>>"
+    )
     scored = stage_numbered(docs.select(long_id(), whole_text()).mapInArrow(score, schema))
-    uses = scored.select("row_no", F.explode("rare").alias("word"))
-    seen = (
-        lookup_join(uses, model.counts, "word", spread_by=["row_no"])
-        .groupBy("row_no")
-        .agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("logs"))
+    uses = scored.select("row_no", F.inline("rare"))
+    # An unseen word lies beside its unit's tree and not in it, so its tilt goes with it.
+    seen = lookup_join(uses, model.counts, "word", spread_by=["row_no"]).groupBy("row_no").agg(
+        F.count("*").alias("seen"),
+        F.sum(F.log10(F.col("n") + SMOOTHING)).alias("logs"),
+        F.sum("tilt").alias("rare_tilts"),
     )
 
     unseen = F.col("n_rare") - F.coalesce("seen", F.lit(0))
     of_counts = F.col("common") + F.coalesce("logs", F.lit(0.0)) + unseen * math.log10(SMOOTHING)
     of_counts += math.log10(model.n_texts + SMOOTHING)
     log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
+    of_context = F.col("units") + F.col("tilts") + F.coalesce("rare_tilts", F.lit(0.0))
     narrow = scored.withColumn("n_rare", F.size("rare")).drop("rare")
     return narrow.join(seen, "row_no", "left").select(
         "doc_id",
@@ -155,7 +179,7 @@ def score_documents(model: LanguageModel, docs: DataFrame, shared_words: int = 2
         (F.col("n_tokens") - unseen - int(model.n_texts == 0)).alias("n_known"),
         F.lit(model.n_tokens).cast("long").alias("train_tokens"),
         (of_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (of_counts + F.col("units")).alias("score"),
+        (of_counts + of_context).alias("score"),
     )
 
 
@@ -169,43 +193,66 @@ def _commonest(counts: DataFrame, max_words: int) -> pa.Table:
     return words.sort_by([("n", "descending"), ("word", "ascending")]).combine_chunks()
 
 
-def _unit_mass(counts: DataFrame, lexicon: Lexicon, n_texts: int) -> np.ndarray:
-    """The smoothed counts of each unit's words, with the share that it keeps for unseen ones."""
+def _masses(counts: DataFrame, lexicon: Lexicon, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smoothed counts of each unit, with its share for unseen words, and of each leaf."""
 
-    def add_up(batches):
-        mass = np.zeros(lexicon.n_units)
+    def tokenise(batches):
         for batch in batches:
-            smoothed = batch["n"].to_numpy() + SMOOTHING
-            mass += np.bincount(lexicon.units_of(batch["word"]), smoothed, lexicon.n_units)
-        yield _as_rows(mass)
+            tokens = lexicon.tokens_of(batch["word"]).astype(np.int32)
+            yield pa.record_batch({"token": tokens, "n": batch["n"]})
 
-    mass = _sum_vectors(counts.mapInArrow(add_up, "place int, value double"), lexicon.n_units)
-    mass[END] = n_texts + SMOOTHING
-    mass[len(lexicon.shortlist) + 1 :] += SMOOTHING
-    return mass
+    # At most one row per leaf of the network, however many words there are.
+    by_token = counts.mapInArrow(tokenise, "token int, n bigint").groupBy("token")
+    summed = by_token.agg(F.sum(F.col("n") + SMOOTHING)).toArrow()
+    tokens, mass = (column.to_numpy() for column in summed.columns)
+    units, paths, n_leaves = units_of(tokens), tokens >> UNIT_BITS, 2**lexicon.depth
+
+    unit_mass = np.bincount(units, mass, lexicon.n_units).astype(float)
+    unit_mass[END] = n_texts + SMOOTHING
+    unit_mass[lexicon.first_group :] += SMOOTHING
+    leaf_mass, deep = np.zeros((lexicon.n_units - lexicon.first_group, n_leaves)), paths > 0
+    leaf_mass[units[deep] - lexicon.first_group, paths[deep] - n_leaves] = mass[deep]
+    return unit_mass, leaf_mass
 
 
 def _train_and_average(
-    texts: DataFrame, lexicon: Lexicon, shape: Shape, weights: np.ndarray, rate: float, window: int
+    texts: DataFrame, lexicon: Lexicon, start: Network, rate: float, window: int
 ) -> np.ndarray:
+    shape, weights, odds = start.shape, start.vector, start.odds
+
     def train(batches):
-        trainer, n_tokens = Trainer(Network(shape, weights.copy()), rate, window), 0
-        for units in map(lexicon.encode, coded_chunks(batches, lower=True)):
-            trainer.learn(units)
-            n_tokens += len(units)
+        trainer, n_tokens = Trainer(Network(shape, weights.copy(), odds), rate, window), 0
+        for tokens in map(lexicon.encode, coded_chunks(batches, lower=True)):
+            trainer.learn(tokens)
+            n_tokens += len(tokens)
         if n_tokens:
-            yield _as_rows(np.append(trainer.network.vector, 1.0) * n_tokens)
-
-    total = _sum_vectors(texts.mapInArrow(train, "place int, value double"), len(weights) + 1)
-    return (total[:-1] / total[-1]).astype(np.float32) if total[-1] else weights
-
-
-def _as_rows(vector: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"place": np.arange(len(vector), dtype=np.int32), "value": vector})
-
-
-def _sum_vectors(rows: DataFrame, size: int) -> np.ndarray:
-    summed = rows.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(size)
-    total[summed["place"].to_numpy()] = summed["value"].to_numpy()
-    return total
+            firsts = range(0, len(weights), _WEIGHTS_PER_ROW)
+            slices = np.split(trainer.network.vector, firsts[1:])
+            yield _weight_rows(firsts, [n_tokens] * len(firsts), slices)
+
+    trained = texts.mapInArrow(train, _WEIGHT_ROWS).repartition("first")
+    averaged = trained.mapInArrow(_average, _WEIGHT_ROWS).toArrow().sort_by("first")["weights"]
+    return np.frombuffer(b"".join(averaged.to_pylist()), np.float32) if len(averaged) else weights
+
+
+def _average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each slice's mean, weighted by tokens. One running sum per slice is all that is held."""
+    sums, sizes = {}, {}
+    for batch in batches:
+        for first, n_tokens, data in zip(*batch.to_pydict().values()):
+            own = np.frombuffer(data, np.float32).astype(float)
+            sums[first] = sums.get(first, 0) + n_tokens * own
+            sizes[first] = sizes.get(first, 0) + n_tokens
+    if sums:
+        yield _weight_rows(sums, sizes.values(), (sums[first] / sizes[first] for first in sums))
+
+
+def _weight_rows(
+    firsts: Iterable[int], n_tokens: Iterable[int], slices: Iterable[np.ndarray]
+) -> pa.RecordBatch:
+    columns = {
+        "first": pa.array(list(firsts), pa.int32()),
+        "n_tokens": list(n_tokens),
+        "weights": [own.astype(np.float32).tobytes() for own in slices],
+    }
+    return pa.record_batch(columns)

@@ -1,9 +1,15 @@
-"""A gated recurrent network (Cho et al. 2014) that predicts the next of a fixed set of units.
+"""A gated recurrent network (Cho et al. 2014) that predicts the next word of any vocabulary.
 
 The output is class-factored (Goodman 2001): one softmax picks a class of units, and a second one
-the unit in it. Sequences run side by side in lanes and advance a window of steps at a time; the
-state is carried from window to window, and gradients stop at a window's edge. Unit END closes a
-text, and as an input it clears the state, so texts can follow each other in a lane.
+the unit in it. Below a unit that holds many words, a binary tree leads on to the word's leaf (Morin
+and Bengio 2005). The weights of its branches, and the input vectors of its leaves, are rows of two
+hashed tables, so the network keeps its size however many words there are.
+
+A token is a unit in its low UNIT_BITS and a path above them: 0 for none, or a 1 and then the turns.
+
+Sequences run side by side in lanes and advance a window of steps at a time; the state is carried
+from window to window, and gradients stop at a window's edge. Unit END closes a text, and as an
+input it clears the state, so texts can follow each other in a lane.
 """
 
 import math
@@ -14,38 +20,70 @@ import numpy as np
 from filmloom.llm import ragged
 
 END = 0
+UNIT_BITS = 16
 _MAX_LANES = 512
 _MIN_UPDATES = 24
 _SCORED_PER_WINDOW = 2**14
+# Adam would take a full step on a hashed row after one sighting. This much summed gradient is
+# needed for half a step, which keeps the noise of rare words out of the rows that they share.
+_HASHED_DAMPING = 0.4
 
 
 class Shape(NamedTuple):
     classes: int = 32
     class_size: int = 32
     hidden: int = 16
+    depth: int = 12
+    hashed_rows: int = 2**13
 
     @property
     def units(self) -> int:
         return self.classes * self.class_size
 
 
+def units_of(tokens: np.ndarray) -> np.ndarray:
+    return tokens.astype(np.uint16)
+
+
+def hashed_row(keys: np.ndarray, n_rows: int) -> np.ndarray:
+    """Fibonacci hashing of 32-bit keys."""
+    mixed = keys.astype(np.uint32) * np.uint32(2654435761)
+    return mixed.astype(np.int64) * n_rows >> 32
+
+
+def branch_odds(leaf_mass: np.ndarray) -> np.ndarray:
+    """From the masses (trees, leaves), the log-odds of turning right after each partial path."""
+    odds, mass = np.zeros(leaf_mass.shape, np.float32), leaf_mass + 1e-9
+    while width := mass.shape[1] // 2:
+        left, right = mass[:, 0::2], mass[:, 1::2]
+        odds[:, width : 2 * width], mass = np.log(right / left), left + right
+    return odds
+
+
 class Network:
-    """Named views of one flat ``vector`` of weights. Gates are ordered update, reset, candidate."""
+    """Named views of one flat ``vector`` of weights. Gates are ordered update, reset, candidate.
 
-    def __init__(self, shape: Shape, vector: np.ndarray | None = None):
-        classes, class_size, hidden = shape
+    ``odds`` are the branch_odds of the last units, those that have a tree. They are not trained.
+    """
+
+    def __init__(
+        self, shape: Shape, vector: np.ndarray | None = None, odds: np.ndarray | None = None
+    ):
+        classes, class_size, hidden, _, hashed_rows = shape
         parts = [
             (shape.units, hidden),
             *((3, rows, hidden) for rows in (hidden, hidden, 1)),
             *((classes, columns) for columns in (hidden, 1)),
             *((classes, class_size, columns) for columns in (hidden, 1)),
+            (2, hashed_rows, hidden),
         ]
         ends = np.cumsum([math.prod(part) for part in parts])
-        self.shape = shape
+        self.shape, self.odds = shape, odds
         self.vector = np.zeros(ends[-1], np.float32) if vector is None else vector
         views = [flat.reshape(part) for flat, part in zip(np.split(self.vector, ends), parts)]
         self.embedding, self.from_input, self.from_state, self.gate_bias = views[:4]
-        self.class_weights, self.class_bias, self.unit_weights, self.unit_bias = views[4:]
+        self.class_weights, self.class_bias, self.unit_weights, self.unit_bias = views[4:8]
+        self.leaf_embedding, self.branch_weights = self.hashed = views[8]
 
     @classmethod
     def untrained(cls, shape: Shape, unit_mass: np.ndarray) -> "Network":
@@ -60,9 +98,16 @@ class Network:
         network.unit_bias[:] = np.log(mass / mass.sum(axis=1, keepdims=True))
         return network
 
-    def log_likelihoods(self, units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The natural log-probability of each whole text; every text ends in END."""
-        inputs, starts = np.roll(units, 1), ragged.starts_of(lengths)
+    def log_likelihoods(
+        self, tokens: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The natural log-probability of each whole text's units, and the tilt of each token.
+
+        Every text ends in END. A tilt is the log of how much likelier the context makes the
+        token's leaf, within its unit, than the counts alone do.
+        """
+        inputs, starts = np.roll(tokens, 1), ragged.starts_of(lengths)
+        tilts = np.zeros(len(tokens), self.vector.dtype)
         totals, longest_first = np.zeros(len(lengths)), np.argsort(-lengths, kind="stable")
         for first in range(0, len(lengths), _MAX_LANES):
             texts, done = longest_first[first : first + _MAX_LANES], 0
@@ -72,12 +117,14 @@ class Network:
                 step = done + np.arange(steps)[:, None]
                 inside, at = step < lengths[texts], starts[texts] + step
                 states = self._forward(inputs.take(at, mode="clip"), state)
-                chosen, _ = self._predict(states, units.take(at, mode="clip"))
+                targets = np.where(inside, tokens.take(at, mode="clip"), END)
+                chosen, _ = self._predict(states, units_of(targets))
+                tilts[at[inside]] = self._descend(states, targets)[0][inside]
                 totals[texts] += np.where(inside, chosen, 0).sum(axis=0, dtype=float)
                 done += steps
                 texts = texts[lengths[texts] > done]
                 state = states[-1, : len(texts)]
-        return totals
+        return totals, tilts
 
     def gradient(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
@@ -85,7 +132,8 @@ class Network:
         """The gradient of a (steps, lanes) window's summed loss, and the state after it."""
         slope, tape = Network(self.shape, np.zeros_like(self.vector)), []
         states = self._forward(inputs, state, tape)
-        _, d_states = self._predict(states, targets, slope)
+        _, d_states = self._predict(states, units_of(targets), slope)
+        d_states += self._descend(states, targets, slope)[1]
 
         d_drive, d_state = np.empty((3, *states.shape), states.dtype), 0
         to_state = self.from_state.transpose(0, 2, 1).copy()
@@ -103,25 +151,36 @@ class Network:
             d_state[inputs[step] == END] = 0
             d_gates[2] = d_candidate
 
-        d_drive, seen = d_drive.reshape(3, inputs.size, -1), inputs.ravel().astype(np.intp)
+        d_drive, seen = d_drive.reshape(3, inputs.size, -1), inputs.ravel()
         slope.gate_bias[:] = np.ones((1, inputs.size), states.dtype) @ d_drive
-        slope.from_input[:] = self.embedding.take(seen, axis=0).T @ d_drive
+        slope.from_input[:] = self._embed(seen).T @ d_drive
         d_embedded = sum(weights @ d.T for weights, d in zip(self.from_input, d_drive))
-        for column, d_column in zip(slope.embedding.T, d_embedded):
-            column[:] = np.bincount(seen, d_column, self.shape.units)
+        units, deep = units_of(seen).astype(np.intp), np.flatnonzero(seen >> UNIT_BITS)
+        rows = hashed_row(seen[deep], self.shape.hashed_rows)
+        for cell, d_cell in enumerate(d_embedded):
+            slope.embedding[:, cell] = np.bincount(units, d_cell, self.shape.units)
+            slope.leaf_embedding[:, cell] = np.bincount(rows, d_cell[deep], self.shape.hashed_rows)
         return slope.vector, states[-1]
 
     def blank_state(self, lanes: int) -> np.ndarray:
         return np.zeros((lanes, self.shape.hidden), self.vector.dtype)
 
+    def _embed(self, tokens: np.ndarray) -> np.ndarray:
+        vectors = self.embedding.take(units_of(tokens), axis=0)
+        deep = np.flatnonzero(tokens >> UNIT_BITS)
+        rows = hashed_row(tokens[deep], self.shape.hashed_rows)
+        vectors[deep] += self.leaf_embedding.take(rows, axis=0)
+        return vectors
+
     def _forward(self, inputs: np.ndarray, state: np.ndarray, tape: list | None = None):
         """The state after each step. A ``tape`` receives what the way back needs."""
-        drive_of = self.embedding @ self.from_input + self.gate_bias
+        drives = self._embed(inputs.ravel()) @ self.from_input + self.gate_bias
+        drives = drives.reshape(3, *inputs.shape, -1)
         states = np.empty((len(inputs), *state.shape), state.dtype)
-        for step, units in enumerate(inputs):
+        for step, tokens in enumerate(inputs):
             before = state.copy()
-            before[units == END] = 0
-            drive, recalled = drive_of.take(units, axis=1), before @ self.from_state
+            before[tokens == END] = 0
+            drive, recalled = drives[:, step], before @ self.from_state
             gates, candidate = drive[:2], drive[2]
             gates += recalled[:2]
             # The logistic function of twice the input, in a form that cannot overflow.
@@ -158,6 +217,32 @@ class Network:
         d_states = slope and d_hidden.take(back, axis=0).reshape(states.shape)
         return chosen[back].reshape(targets.shape), d_states
 
+    def _descend(self, states: np.ndarray, targets: np.ndarray, slope: "Network | None" = None):
+        """The targets' tilts and, given a ``slope`` to fill, the states' gradient."""
+        tilts, d_states = np.zeros(targets.shape, states.dtype), slope and np.zeros_like(states)
+        deep = targets >> UNIT_BITS > 0
+        if not deep.any():
+            return tilts, d_states
+        tokens, hidden = targets[deep].astype(np.int32)[:, None], states[deep]
+        depth, n_rows = self.shape.depth, self.shape.hashed_rows
+        taken = tokens >> UNIT_BITS >> np.arange(depth, dtype=np.int32)
+        tree = units_of(tokens).astype(np.int32) - (self.shape.units - len(self.odds))
+        nodes, side = (tree << depth) + (taken >> 1), (2 * (taken & 1) - 1).astype(states.dtype)
+        rows, prior = hashed_row(nodes, n_rows), self.odds.take(nodes)
+        weights = self.branch_weights.take(rows, axis=0)
+        chosen = _log_sigmoid(side * (prior + np.einsum("ndh,nh->nd", weights, hidden)))
+        tilts[deep] = (chosen - _log_sigmoid(side * prior)).sum(axis=1)
+        if slope:
+            d_odds = side * (np.exp(chosen) - 1)
+            d_states[deep] = (d_odds[:, None] @ weights)[:, 0]
+            for column, cell in zip(slope.branch_weights.T, hidden.T):
+                column[:] = np.bincount(rows.ravel(), (d_odds * cell[:, None]).ravel(), n_rows)
+        return tilts, d_states
+
+
+def _log_sigmoid(values: np.ndarray) -> np.ndarray:
+    return np.minimum(values, 0) - np.log(1 + np.exp(-np.abs(values)))
+
 
 def _softmax(weights, bias, hidden, targets, slopes):
     """One output layer. ``slopes``, if given, receive the gradients of its weights and bias."""
@@ -183,12 +268,14 @@ class Trainer:
         self.network, self.learning_rate, self.window = network, learning_rate, window
         self._mean, self._square = np.zeros((2, len(network.vector)), network.vector.dtype)
         self._updates = 0
+        self._damping = Network(network.shape, np.full_like(network.vector, 1e-6))
 
-    def learn(self, units: np.ndarray) -> None:
+    def learn(self, tokens: np.ndarray) -> None:
         """Pass once over texts that lie end to end; the last lane wraps around to the start."""
-        lanes = int(np.clip(len(units) // (self.window * _MIN_UPDATES), 1, _MAX_LANES))
-        layout = lanes, math.ceil(len(units) / lanes)
-        inputs, targets = (np.resize(u, layout).T.copy() for u in (np.roll(units, 1), units))
+        lanes = int(np.clip(len(tokens) // (self.window * _MIN_UPDATES), 1, _MAX_LANES))
+        layout = lanes, math.ceil(len(tokens) / lanes)
+        inputs, targets = (np.resize(t, layout).T.copy() for t in (np.roll(tokens, 1), tokens))
+        self._damping.hashed[:] = _HASHED_DAMPING / (self.window * lanes)
         state = self.network.blank_state(lanes)
         for first in range(0, len(inputs), self.window):
             steps = slice(first, first + self.window)
@@ -201,4 +288,4 @@ class Trainer:
         self._mean += 0.1 * (slope - self._mean)
         self._square += 0.01 * (slope * slope - self._square)
         rate = self.learning_rate * math.sqrt(1 - 0.99**self._updates) / (1 - 0.9**self._updates)
-        self.network.vector -= rate * self._mean / (np.sqrt(self._square) + 1e-6)
+        self.network.vector -= rate * self._mean / (np.sqrt(self._square) + self._damping.vector)

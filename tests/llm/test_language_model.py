@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -9,33 +10,58 @@ import pytest
 from filmloom.llm import recurrent
 from filmloom.llm.language_model import score_documents, train_language_model
 from filmloom.llm.queries import language_model_scores
-from filmloom.llm.recurrent import END, Network, Shape, Trainer
+from filmloom.llm.recurrent import END, Network, Shape, Trainer, branch_odds, hashed_row
 from tests.llm.samples import frame, odd_documents, plain_words, prose, stored_rows
 from tests.support import assert_same_rows, rows_of
 
-TINY = Shape(classes=3, class_size=4, hidden=5)
+TINY = Shape(classes=3, class_size=4, hidden=5, depth=3, hashed_rows=7)
 
 
 def random_network():
-    return Network(TINY, np.random.default_rng(1).normal(0, 0.5, len(Network(TINY).vector)))
+    chance = np.random.default_rng(1)
+    weights = chance.normal(0, 0.5, len(Network(TINY).vector))
+    return Network(TINY, weights, branch_odds(chance.uniform(1, 9, (3, 8))))
 
 
-def log_likelihood_by_hand(network, units):
+def leaf(unit, number):
+    return (8 + number) * 2**16 + unit
+
+
+def log_likelihood_by_hand(network, tokens):
     def log_softmax(weights, bias):
         logits = weights @ state + bias[:, 0]
         return logits - np.log(np.exp(logits).sum())
 
-    total = 0.0
-    for previous, unit in zip([END, *units], units):
+    def row(key):
+        return hashed_row(np.array([key]), TINY.hashed_rows)[0]
+
+    total, tokens = 0.0, list(map(int, tokens))
+    for previous, token in zip([END, *tokens], tokens):
         if previous == END:
             state = np.zeros(network.shape.hidden)
-        drive = network.embedding[previous] @ network.from_input + network.gate_bias[:, 0]
+        read = network.embedding[previous % 2**16]
+        read = read + (previous >= 2**16) * network.leaf_embedding[row(previous)]
+        drive = read @ network.from_input + network.gate_bias[:, 0]
         recalled = state @ network.from_state
         update, reset = 1 / (1 + np.exp(-2 * (drive[:2] + recalled[:2])))
         state = update * state + (1 - update) * np.tanh(drive[2] + reset * recalled[2])
+        path, unit = divmod(token, 2**16)
         group, member = divmod(unit, network.shape.class_size)
         total += log_softmax(network.class_weights, network.class_bias)[group]
         total += log_softmax(network.unit_weights[group], network.unit_bias[group])[member]
+        while path > 1:
+            (path, turn), tree = divmod(path, 2), unit - TINY.units + len(network.odds)
+            odds = network.odds[tree, path] + network.branch_weights[row(tree * 8 + path)] @ state
+            total -= np.logaddexp(0, -odds if turn else odds)
+    return total
+
+
+def by_counts(network, token):
+    """The log-probability of a token's leaf within its unit, without any context."""
+    (path, unit), total = divmod(int(token), 2**16), 0.0
+    while path > 1:
+        path, turn = divmod(path, 2)
+        total -= np.logaddexp(0, float(network.odds[unit - TINY.units, path]) * (-1) ** turn)
     return total
 
 
@@ -53,17 +79,29 @@ def test_scores_carry_the_state_across_windows(monkeypatch):
     monkeypatch.setattr(recurrent, "_MAX_LANES", 3)
     network, chance = random_network(), np.random.default_rng(2)
     texts = [[*chance.integers(1, 12, n), END] for n in (30, 0, 7, 7, 61, 1, 13)]
-    found = network.log_likelihoods(np.concatenate(texts), np.array([*map(len, texts)]))
+    texts = [[leaf(u, chance.integers(8)) if u > 8 else u for u in text] for text in texts]
+    lengths = np.array([*map(len, texts)])
+    of_units, tilts = network.log_likelihoods(np.concatenate(texts), lengths)
+    of_leaves = tilts + [by_counts(network, token) for token in np.concatenate(texts)]
+    found = of_units + [own.sum() for own in np.split(of_leaves, np.cumsum(lengths)[:-1])]
     assert found == pytest.approx([log_likelihood_by_hand(network, text) for text in texts])
 
 
+def test_the_chances_of_all_next_tokens_add_up_to_one():
+    network, context = random_network(), [3, leaf(10, 5)]
+    tokens = [*range(9), *(leaf(unit, number) for unit in (9, 10, 11) for number in range(8))]
+    total = sum(math.exp(log_likelihood_by_hand(network, [*context, t])) for t in tokens)
+    assert total == pytest.approx(math.exp(log_likelihood_by_hand(network, context)))
+
+
 def test_the_gradient_equals_finite_differences():
-    network, lanes = random_network(), np.array([[3, 7, END, 11, 2, 2], [9, 1, 4, 4, 6, END]])
+    lanes = [[3, 7, END, leaf(11, 6), 2, 2], [leaf(9, 1), leaf(10, 4), 4, 4, 6, END]]
+    network, lanes = random_network(), np.array(lanes)
     inputs = np.pad(lanes, ((0, 0), (1, 0)))[:, :-1]
     slope, _ = network.gradient(inputs.T, lanes.T, network.blank_state(2))
 
     def loss(change):
-        changed = Network(TINY, network.vector + change)
+        changed = Network(TINY, network.vector + change, network.odds)
         return -sum(log_likelihood_by_hand(changed, lane) for lane in lanes)
 
     numeric = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(slope))]
@@ -77,7 +115,7 @@ def test_training_learns_what_only_the_state_can_know():
     for _ in range(6):
         trainer.learn(units)
     probes = np.array([1, 9, 9, 9, 5, END, 1, 9, 9, 9, 6, END])
-    matched, mismatched = trainer.network.log_likelihoods(probes, np.array([6, 6]))
+    (matched, mismatched), _ = trainer.network.log_likelihoods(probes, np.array([6, 6]))
     assert matched > math.log(0.15) and mismatched < math.log(0.01)
 
 
@@ -92,11 +130,41 @@ def test_scores_of_odd_rows(spark, as_if_huge):
     vocabulary = model.lexicon.units_of(pa.array(list(counts)))
     mass = np.bincount(vocabulary, np.array(list(counts.values())) + 0.5, TINY.units)
     mass[len(model.lexicon.shortlist) + 1 :] += 0.5
-    words = rows[0][1].split()
+    words = rows[10][1].split()
     units = model.lexicon.units_of(pa.array(words))
-    expected = log_likelihood_by_hand(Network(TINY, model.weights), [*units, END]) / math.log(10)
+    network = Network(TINY, model.weights, model.odds)
+    tokens = [*model.lexicon.tokens_of(pa.array(words)), END]
+    tilted = log_likelihood_by_hand(network, tokens) - sum(by_counts(network, t) for t in tokens)
+    expected = tilted / math.log(10)
     expected += sum(math.log10((counts[w] + 0.5) / mass[unit]) for w, unit in zip(words, units))
-    assert [row[5] for row in found if row[0] == 0] == pytest.approx([expected], rel=1e-5)
+    assert [row[5] for row in found if row[0] == 10] == pytest.approx([expected], rel=1e-5)
+
+    # The network reads an unseen word like any other, but predicts no more of it than its unit.
+    words = rows[0][1].split()
+    tokens, expected = [*model.lexicon.tokens_of(pa.array(words)), END], 0.0
+    for at, (word, token) in enumerate(zip([*words, None], tokens)):
+        predicted = token if counts[word] else token % 2**16
+        expected += log_likelihood_by_hand(network, [*tokens[:at], predicted])
+        expected -= log_likelihood_by_hand(network, tokens[:at]) + by_counts(network, predicted)
+        expected += math.log((counts[word] + 0.5) / mass[token % 2**16]) if word else 0
+    assert not all(counts[word] for word in words)
+    scores = [row[5] for row in found if row[0] == 0]
+    assert scores == pytest.approx([expected / math.log(10)], rel=1e-5)
+
+
+def test_context_orders_two_rare_words_with_the_same_first_letters(spark):
+    usual = ["moonlight stars", "morning stalls"]
+    swapped = ["moonlight stalls", "morning stars"]
+    chance = random.Random(5)
+    rows = [(n, " ".join(chance.choices(usual, k=40))) for n in range(300)]
+    # Four units leave room for two words, so all of these fall into one spelling group.
+    rows += [(-1, "the of " * 7_000)]
+    shape = Shape(classes=2, class_size=2, hidden=8, depth=6, hashed_rows=64)
+    model = train_language_model(frame(spark, rows).coalesce(1), shape, schedule=[(1, 0.05)] * 6)
+    assert len(set(model.lexicon.units_of(pa.array(" ".join(usual).split())))) == 1
+    probes = score_documents(model, frame(spark, list(enumerate(usual + swapped))))
+    scores = [row[5] for row in sorted(rows_of(probes))]
+    assert scores[0] > scores[2] + 0.5 and scores[1] > scores[3] + 0.5
 
 
 def test_empty_tables(spark):
