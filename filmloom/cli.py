@@ -8,7 +8,15 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from filmloom.jobs import csv_loads, film_database, history, rating_loads, record_tables, safe_loads
+from filmloom.jobs import (
+    csv_loads,
+    film_database,
+    folder_loads,
+    history,
+    rating_loads,
+    record_tables,
+    safe_loads,
+)
 from filmloom.operators.checked import BadInputError
 from filmloom.plans.deliveries import delivered_metadata
 from filmloom.queries.index import all_queries
@@ -72,6 +80,19 @@ def load_ratings(args: argparse.Namespace) -> None:
         raise BadInputError("--every needs a warehouse folder, which also keeps the stream's place")
 
 
+def load_folder(args: argparse.Namespace) -> None:
+    """Load a folder's new wiki or metadata files in batches, each file exactly once."""
+    feed, target = folder_loads.FEEDS[args.kind], open_target(build_session(), args.target)
+    folder_loads.load_folder(args.folder, feed, target, on_progress=log_progress)
+
+
+def audit_folder(args: argparse.Namespace) -> None:
+    """Show or write the files of a loaded folder that need attention."""
+    feed, target = folder_loads.FEEDS[args.kind], open_target(build_session(), args.target)
+    files = folder_loads.audit_folder(args.folder, feed, target)
+    _deliver(files.filter("state != 'loaded'"), args.output)
+
+
 def load_rating_file(args: argparse.Namespace) -> None:
     """Append one ratings file of any size with its row numbers, logging the progress."""
     csv_loads.load_rating_file(args.file, open_target(build_session(), args.target), args.table)
@@ -155,6 +176,14 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--target", required=True, help="warehouse folder or JDBC address")
     command.add_argument("--every", help='keep watching at this interval, such as "1 minute"')
 
+    for job in (load_folder, audit_folder):
+        command = add(job)
+        command.add_argument("kind", choices=folder_loads.FEEDS)
+        command.add_argument("--folder", required=True, help="where these files are delivered")
+        command.add_argument("--target", required=True, help="warehouse folder or JDBC address")
+        if job is audit_folder:
+            command.add_argument("--output", help="new folder for the result as Parquet")
+
     for job in (load_rating_file, load_csv):
         command = add(job)
         command.add_argument("--file", required=True, help="CSV with a header")

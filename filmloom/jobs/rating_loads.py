@@ -8,23 +8,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.filesystem import Location
-from filmloom.operators.checked import BadInputError, Checked
+from filmloom.jobs.folder_loads import FILE_IDENTITY, load_in_batches
+from filmloom.operators.checked import Checked
 from filmloom.operators.reshape import labelled_union
 from filmloom.schemas import RATINGS
 from filmloom.sinks.loading import LoadReport
 from filmloom.sinks.progress import OnProgress
 from filmloom.sinks.targets import Changes, Target
 from filmloom.sinks.warehouse import Snapshot, Transaction, Warehouse
-from filmloom.sources.folders import list_folder
-from filmloom.sources.listing import in_batches
 from filmloom.sources.rating_csv import RatingFolder, parse_rating_files
-from filmloom.workspace import materialize, scratch_scope, stage
+from filmloom.workspace import materialize, stage
 
 RATING_COLUMNS = tuple(RATINGS.fieldNames())
-BULK_BYTES_PER_CORE = 2**30
-
-_IDENTITY = ["file_no", "file_name"]
 
 
 def _not_in(ledger: str, files: DataFrame, keys: list[str], tables: Snapshot) -> DataFrame:
@@ -34,7 +29,7 @@ def _not_in(ledger: str, files: DataFrame, keys: list[str], tables: Snapshot) ->
 def _load(files: DataFrame, parsed: Checked, changes: Changes) -> None:
     changes.append("rating_lines", parsed.rows.select("file_no", *RATING_COLUMNS))
     changes.append("rating_quarantine", parsed.rejects)
-    changes.append("loaded_files", files.select(*_IDENTITY))
+    changes.append("loaded_files", files.select(*FILE_IDENTITY))
 
 
 def load_new_files(files: DataFrame, changes: Transaction) -> None:
@@ -42,10 +37,10 @@ def load_new_files(files: DataFrame, changes: Transaction) -> None:
 
     They come with their ``file_text``, or as a bounded batch of names from stream_folder.
     """
-    names = files.select(*_IDENTITY)
+    names = files.select(*FILE_IDENTITY)
     if changes.has_table("loaded_files"):
         known = stage(changes.look_up("loaded_files", names.select("file_name")))
-        files, names = (side.join(known, _IDENTITY, "anti") for side in (files, names))
+        files, names = (side.join(known, FILE_IDENTITY, "anti") for side in (files, names))
     if "file_text" in files.columns:
         _load(names, parse_rating_files(files).stored(), changes)
     else:
@@ -65,24 +60,13 @@ def bulk_load(
     process holds the names of one batch at a time. Loaded files are not opened again, and a load
     that stops keeps its finished batches. The first load creates the tables even without a file.
     """
-    spark, tables, reports = target.spark, target.snapshot(), []
-    max_bytes = bytes_per_batch or spark.sparkContext.defaultParallelism * BULK_BYTES_PER_CORE
-    if not Location(spark, path).matches():
-        raise BadInputError(f"{path} does not exist")
-
-    def load(batch: pa.Table) -> None:
-        with scratch_scope(spark), target.transaction(on_progress) as changes:
-            folder = RatingFolder(spark, batch)
-            _load(folder.files.coalesce(1), folder.parse(), changes)
-        reports.extend(changes.reports)
-
-    with scratch_scope(spark):
-        new = _not_in("loaded_files", list_folder(spark, path), _IDENTITY, tables)
-        for batch in in_batches(new, files_per_batch, max_bytes):
-            load(batch)
-        if not reports and not tables.has_table("loaded_files"):
-            load(new.limit(0).toArrow())
-    return reports
+
+    def load(batch: pa.Table, changes: Changes) -> None:
+        folder = RatingFolder(target.spark, batch)
+        _load(folder.files.coalesce(1), folder.parse(), changes)
+
+    batching = files_per_batch, bytes_per_batch, on_progress
+    return load_in_batches(path, target, "loaded_files", load, *batching)
 
 
 def append_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -9,17 +9,22 @@ from filmloom.plans import movies, wiki
 from filmloom.plans.metadata import check_metadata
 
 
-def validate_files(files: DataFrame, parsed: Checked) -> DataFrame:
-    """Per file: the reader's verdict, its good and bad items, and the earlier file it repeats.
-
-    ``parsed`` is what the files' reader made of them. ``rejection`` says why a file failed.
-    """
+def tally_items(parsed: Checked, file_key: str) -> DataFrame:
+    """Per file with an item: its good and bad items, and the reason if it is rejected whole."""
     whole_file = F.isnull(parsed.place[-1])
-    tallies = parsed.items.groupBy("file_no").agg(
+    return parsed.items.groupBy(file_key).agg(
         F.count_if(F.isnull("problem")).alias("n_good"),
         F.count(F.when(~whole_file, F.col("problem"))).alias("n_set_aside"),
         F.max(F.when(whole_file, F.col("problem"))).alias("rejection"),
     )
+
+
+def validate_files(files: DataFrame, parsed: Checked) -> DataFrame:
+    """Per file: the reader's verdict, its good and bad items, and the earlier file it repeats.
+
+    ``parsed`` is what the files' reader made of them. ``rejection`` says why a file failed.
+    """
+    tallies = tally_items(parsed, "file_no")
     # Files are compared by digest, so their texts never cross a shuffle.
     digest = F.concat(F.sha2("file_text", 256), "file_name").alias("digest")
     named = files.select("file_no", "file_name", digest)

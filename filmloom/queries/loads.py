@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filmloom.jobs import (
     bucketed_films,
     film_database,
+    folder_loads,
     history,
     merges,
     rating_loads,
@@ -100,6 +101,20 @@ def bulk_load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("rating_lines")
 
 
+def bulk_load_film_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered wiki and metadata files in batches; audit each against its stored rows."""
+    data = FilmData(spark, data_dir)
+
+    def load_and_audit(table: str) -> DataFrame:
+        load = _unpacked(data.files(table)), folder_loads.FEEDS[table], new_warehouse(spark)
+        folder_loads.load_folder(*load)
+        return folder_loads.audit_folder(*load).drop("file_name", "rejection")
+
+    with side_by_side(spark) as start:
+        audits = {table: start(load_and_audit, table) for table in folder_loads.FEEDS}
+    return labelled_union("source_table", {table: job.result() for table, job in audits.items()})
+
+
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file's verdict, with the reason for each rejection."""
     data = FilmData(spark, data_dir)

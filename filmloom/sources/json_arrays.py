@@ -64,8 +64,8 @@ def parse_array_files(files: DataFrame) -> Checked:
     return Checked(_with_records(elements), _PLACE)
 
 
-def read_array_files(spark: SparkSession, path: str) -> Checked:
-    """Read one file or a folder of them, once, with any file split between tasks.
+def read_array_files(spark: SparkSession, source: str | pa.Table) -> Checked:
+    """Read one file, a folder or a listed batch of them, once, with any file split between tasks.
 
     A task cannot know whether its chunk starts inside a string, so it outlines the chunk both
     ways. Running sums over those outlines settle that, and which commas separate elements. A file
@@ -74,7 +74,7 @@ def read_array_files(spark: SparkSession, path: str) -> Checked:
     Compressed files are unpacked by their ending. In them, a byte-order mark or one stray brace
     after the array goes unnoticed; neither changes a record.
     """
-    folder = SplitFolder(spark, path, "}")
+    folder = SplitFolder(spark, source, "}")
     pieces = folder.pieces().withColumn("value", F.col("value").cast("binary"))
     chunks = stage(pieces.mapInArrow(_outline_chunks, from_arrow_schema(_CHUNKS)))
     parts = chunks.select("place", "data").join(_locate_chunks(chunks), "place")
