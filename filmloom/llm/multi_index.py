@@ -13,8 +13,8 @@ from filmloom.llm import ragged
 
 CODE_BITS = 64
 SUBSTRINGS = 4
-_SUBSTRING_BITS = CODE_BITS // SUBSTRINGS
-_TABLE_STARTS = np.arange(SUBSTRINGS) << _SUBSTRING_BITS
+SUBSTRING_BITS = CODE_BITS // SUBSTRINGS
+_TABLE_STARTS = np.arange(SUBSTRINGS) << SUBSTRING_BITS
 
 
 class MultiIndex:
@@ -22,10 +22,10 @@ class MultiIndex:
         self._codes = codes
         buckets = _buckets(codes).ravel()
         self._rows = np.argsort(buckets, kind="stable") // SUBSTRINGS
-        self._sizes = np.bincount(buckets, minlength=SUBSTRINGS << _SUBSTRING_BITS)
+        self._sizes = np.bincount(buckets, minlength=SUBSTRINGS << SUBSTRING_BITS)
         self._starts, self._filled = ragged.starts_of(self._sizes), self._sizes > 0
-        n_flipped = np.bitwise_count(np.arange(2**_SUBSTRING_BITS))
-        self._flips = [np.flatnonzero(n_flipped == n) for n in range(_SUBSTRING_BITS + 1)]
+        n_flipped = np.bitwise_count(np.arange(2**SUBSTRING_BITS))
+        self._flips = [np.flatnonzero(n_flipped == n) for n in range(SUBSTRING_BITS + 1)]
 
     def rings(self, code: np.uint64) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Search outward from ``code``, probing no further than the caller reads.

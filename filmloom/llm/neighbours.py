@@ -1,15 +1,19 @@
 """Approximate nearest neighbours by cosine: learned binary codes, multi-index hashing, reranking.
 
 A rotation learned by iterative quantisation (Gong and Lazebnik 2011) turns every vector into 64
-sign bits. The index is cut into shards of bounded size, and blocks of queries visit every shard.
-There a query retrieves all codes within a growing Hamming radius and reranks their vectors exactly.
-Vectors at angle ``a`` differ in each bit with a chance of about ``a / pi``, so the search stops at
-the radius that would very likely hold anything nearer than the k-th best so far. Close neighbours
-end it after a few probes; where there are none, it widens by itself and recall holds.
+sign bits. A query retrieves all codes within a growing Hamming radius and reranks their vectors
+exactly. Vectors at angle ``a`` differ in each bit with a chance of about ``a / pi``, so the search
+stops at the radius that would very likely hold anything nearer than the k-th best so far.
+
+The inner rings are probed by a join on the codes' substrings, which brings a query together with
+its close rows and no others. That settles every query with k close neighbours. The rest have to
+look so far that no part of the index can be ruled out: blocks of them visit every shard, each with
+its k-th score so far as a floor. Either way a task holds one tile of bounded size.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import takewhile
 from statistics import NormalDist
 
 import numpy as np
@@ -19,12 +23,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.llm.bit_slices import pack_bits
+from filmloom.llm.code_probes import meeting_cells, probed_radius
 from filmloom.llm.corpus import bounded_sample, long_id
-from filmloom.llm.multi_index import CODE_BITS, MultiIndex
+from filmloom.llm.multi_index import CODE_BITS, SUBSTRINGS, MultiIndex
 from filmloom.operators.dedup import keep_first, top_per_group
+from filmloom.operators.skew import lookup_join
 from filmloom.workspace import stage
 
+MAX_PROBE_BITS = 3
+
 _QUANTISATION_STEPS = 30
+# Below every cosine.
+_NO_FLOOR = -2.0
 
 
 @dataclass(frozen=True)
@@ -60,6 +70,7 @@ def nearest_neighbours(
     confidence: float = 0.95,
     shard_rows: int = 2**15,
     block_queries: int = 2**15,
+    probe_bits: int = 2,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query, never the one with the query's own id.
 
@@ -68,38 +79,96 @@ def nearest_neighbours(
     is the intended chance of finding the k-th neighbour; nearer ones are found more surely. Queries
     are cleaned as in build_index and meet the vectors of their own length. Without queries or
     candidates there are no rows.
+
+    The join probes ``probe_bits`` around each substring. At the default confidence, 1, 2 or 3 bits
+    settle the queries whose k-th cosine is about 0.98, 0.94 or 0.88, for 68, 548 or 2,788 probes.
     """
     if k < 1:
         raise ValueError(f"ask for at least one neighbour, not {k}")
-    margin = NormalDist().inv_cdf(confidence)
+    if not 0 <= probe_bits <= MAX_PROBE_BITS:
+        raise ValueError(f"probe 0 to {MAX_PROBE_BITS} bits, not {probe_bits}")
+    search = _Search(k, NormalDist().inv_cdf(confidence), shard_rows, block_queries)
     asked = stage(_with_codes(_one_per_id(queries), index.rotation))
     n_shards = max(1, math.ceil(index.rows.count() / shard_rows))
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(asked.count() / block_queries), math.ceil(cores / n_shards))
+    close = stage(search.ranked(search.nearby(index.rows, asked, n_shards, probe_bits)))
 
-    def own(n: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    floors = close.filter(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    asked = asked.join(floors, "vec_id", "left").fillna({"floor": _NO_FLOOR})
+    settling = _least_cosine_within(probed_radius(probe_bits), search.margin)
+    unsettled = stage(asked.filter(F.col("floor") < settling))
+    if unsettled.isEmpty():
+        return close
+    distant = search.everywhere(index.rows, unsettled, n_shards)
+    return search.ranked(close.drop("rank").unionByName(distant))
 
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        sides = [(side, pc.list_value_length(side["embedding"])) for side in (shard, block)]
-        return pa.concat_tables(
-            _search_shard(*(side.filter(pc.equal(own, n)) for side, own in sides), n, k, margin)
-            for n in pc.unique(sides[1][1]).to_pylist() or [1]
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    margin: float
+    shard_rows: int
+    block_queries: int
+
+    def nearby(self, rows: DataFrame, asked: DataFrame, n_shards: int, bits: int) -> DataFrame:
+        """Search the probed radius, cutting a crowded cell into as many tiles as it needs."""
+        n_cells = SUBSTRINGS * n_shards
+        cells = stage(meeting_cells(rows, asked, bits, n_cells))
+        rows, asked = (
+            stage(lookup_join(side, cells.filter(wanted), "code", spread_by=["vec_id"]))
+            for side, wanted in ((rows, "NOT is_query"), (asked, "is_query"))
         )
-
-    shards = index.rows.withColumn("shard", own(n_shards)).withColumn("block", every(n_blocks))
-    blocks = asked.withColumn("shard", every(n_shards)).withColumn("block", own(n_blocks))
-    # A fixed number of partitions, because the work in a tile is far greater than its bytes.
-    left, right = (
-        side.repartition(2 * n_shards * n_blocks, "shard", "block").groupBy("shard", "block")
-        for side in (shards, blocks)
-    )
-    found = left.cogroup(right).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
+        cuts = (
+            F.ceil(F.count_if(~F.col("is_query")) / self.shard_rows).alias("n_shards"),
+            F.ceil(F.count_if("is_query") / self.block_queries).alias("n_blocks"),
+        )
+        visitors = rows.select("cell", "is_query").union(asked.select("cell", "is_query"))
+        grids = stage(visitors.groupBy("cell").agg(*cuts))
+        n_tiles = grids.selectExpr("sum(n_shards * n_blocks)").first()[0] or 1
+        rows, asked = (lookup_join(s, grids, "cell", spread_by=["vec_id"]) for s in (rows, asked))
+        asked = asked.withColumn("floor", F.lit(_NO_FLOOR))
+        return self._in_tiles(rows, asked, n_tiles, probed_radius(bits))
+
+    def everywhere(self, rows: DataFrame, asked: DataFrame, n_shards: int) -> DataFrame:
+        """Search as far as each query's floor demands, with the whole index as one cell."""
+        cores = asked.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(math.ceil(asked.count() / self.block_queries), math.ceil(cores / n_shards))
+        grid = {"cell": F.lit(0), "n_shards": F.lit(n_shards), "n_blocks": F.lit(n_blocks)}
+        sides = (side.withColumns(grid) for side in (rows, asked))
+        return self._in_tiles(*sides, n_shards * n_blocks, CODE_BITS)
+
+    def ranked(self, found: DataFrame) -> DataFrame:
+        """Each query's k best, counting once a row that several tiles found."""
+        once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        best = top_per_group(once, ["query_id"], [F.desc("score"), "vec_id"], self.k)
+        return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
+
+    def _in_tiles(self, rows: DataFrame, asked: DataFrame, n_tiles: int, radius: int) -> DataFrame:
+        def own(n: str) -> Column:
+            return F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
+
+        def every(n: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
+
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            sides = [(side, pc.list_value_length(side["embedding"])) for side in (shard, block)]
+            return pa.concat_tables(
+                _search_shard(
+                    *(side.filter(pc.equal(lengths, n)) for side, lengths in sides),
+                    *(n, self.k, self.margin, radius),
+                )
+                for n in pc.unique(sides[1][1]).to_pylist() or [1]
+            )
+
+        tile, vector = ["cell", "shard", "block"], ["vec_id", "embedding", "code"]
+        shards = rows.withColumn("shard", own("n_shards")).withColumn("block", every("n_blocks"))
+        blocks = asked.withColumn("shard", every("n_shards")).withColumn("block", own("n_blocks"))
+        # A fixed number of partitions, because the work in a tile is far greater than its bytes.
+        left, right = (
+            side.repartition(2 * n_tiles, *tile).groupBy(*tile)
+            for side in (shards.select(*tile, *vector), blocks.select(*tile, *vector, "floor"))
+        )
+        schema = "query_id bigint, vec_id bigint, score double"
+        return left.cogroup(right).applyInArrow(search, schema)
 
 
 def learn_rotation(directions: np.ndarray) -> np.ndarray:
@@ -154,7 +223,7 @@ def _with_codes(rows: DataFrame, rotation: np.ndarray) -> DataFrame:
 
 
 def _search_shard(
-    shard: pa.Table, block: pa.Table, dimensions: int, k: int, margin: float
+    shard: pa.Table, block: pa.Table, dimensions: int, k: int, margin: float, max_radius: int
 ) -> pa.Table:
     def columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         codes = rows["code"].to_numpy().view(np.uint64)
@@ -163,8 +232,8 @@ def _search_shard(
     ids, directions, codes = columns(shard)
     index = MultiIndex(codes)
     found = [(ids[:0], ids[:0], np.zeros(0))]
-    for query_id, direction, code in zip(*columns(block)):
-        best, scores, needed = ids[:0], np.zeros(0), CODE_BITS
+    for query_id, direction, code, floor in zip(*columns(block), block["floor"].to_numpy()):
+        best, scores, needed = ids[:0], np.zeros(0), min(max_radius, _radius_for(floor, margin))
         for radius, rows, distances in index.rings(code):
             rows = rows[(distances <= needed) & (ids[rows] != query_id)]
             # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
@@ -176,11 +245,17 @@ def _search_shard(
                 needed = min(needed, _radius_for(kth, margin))
             if radius >= needed:
                 break
-        order = np.lexsort((best, -scores))[:k]
+        order = np.lexsort((best, -scores))[: min(k, np.sum(scores >= floor))]
         found.append((np.full(len(order), query_id), best[order], scores[order]))
     return pa.table([*map(np.concatenate, zip(*found))], names=["query_id", "vec_id", "score"])
 
 
+def _least_cosine_within(radius: int, margin: float) -> float:
+    """From this cosine on, a k-th neighbour asks for no wider search than ``radius``."""
+    cosines = np.linspace(1, 0, 2001).tolist()
+    return min(takewhile(lambda cosine: _radius_for(cosine, margin) <= radius, cosines))
+
+
 def _radius_for(cosine: float, margin: float) -> int:
     """The expected Hamming distance at this cosine, plus ``margin`` standard deviations."""
     p = math.acos(max(-1.0, min(1.0, cosine))) / math.pi

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from filmloom.llm.code_probes import meeting_cells, probed_radius
 from filmloom.llm.multi_index import MultiIndex
 from filmloom.llm.neighbours import build_index, learn_rotation, nearest_neighbours
 from filmloom.llm.queries import similar_vectors
@@ -58,6 +59,42 @@ def test_recall_over_several_shards_and_blocks(spark, dimensions, offset):
     assert recall_of(found, rows, range(0, 1200, 20), 5) >= 0.9
 
 
+@pytest.mark.parametrize("probe_bits", [0, 2])
+def test_close_codes_share_a_cell_and_lone_ones_get_none(spark, as_if_huge, probe_bits):
+    bits = np.random.default_rng(3).integers(0, 2**64, (5, 400), np.uint64)
+    codes = bits[0, :100].repeat(4) ^ np.bitwise_and.reduce(bits[1:])
+    close = np.argwhere(np.bitwise_count(codes[::7, None] ^ codes) <= probed_radius(probe_bits))
+    signed = codes.view(np.int64).tolist()
+    sides = (frame(spark, [(c,) for c in some], "code bigint") for some in (signed, signed[::7]))
+    cells = {}
+    for is_query, code, cell in rows_of(meeting_cells(*sides, probe_bits, 1000)):
+        cells.setdefault((is_query, code), set()).add(cell)
+
+    pairs = [((True, signed[7 * query]), (False, signed[row])) for query, row in close]
+    assert all(cells[query] & cells[row] for query, row in pairs)
+    assert set(cells) == {side for pair in pairs for side in pair}
+    assert max(len(cells[row]) for _, row in pairs) <= 4
+
+
+def test_tight_clusters_are_settled_without_visiting_every_shard(spark, monkeypatch):
+    monkeypatch.delattr("filmloom.llm.neighbours._Search.everywhere")
+    chance = np.random.default_rng(4)
+    centres = chance.normal(size=(100, 64)).repeat(10, axis=0)
+    rows = list(enumerate((centres + chance.normal(0, 0.12, centres.shape)).tolist()))
+    index, queries = build_index(frame(spark, rows, VECTORS)), frame(spark, rows[::20], VECTORS)
+    found = rows_of(nearest_neighbours(index, queries, 5, shard_rows=500))
+    assert recall_of(found, rows, range(0, 1000, 20), 5) >= 0.95
+
+
+def test_a_crowd_of_copies_is_split_and_still_ties_by_id(spark, as_if_huge):
+    others = np.random.default_rng(5).normal(size=(40, 16)).tolist()
+    vectors = frame(spark, list(enumerate([others[0]] * 80 + others[1:])), VECTORS)
+    queries = vectors.filter("vec_id IN (0, 1, 79)")
+    found = nearest_neighbours(build_index(vectors), queries, 2, shard_rows=30, block_queries=2)
+    expected = [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (79, 1, 0), (79, 2, 1)]
+    assert_same_rows(found.drop("score"), expected)
+
+
 def test_ties_and_unusable_vectors(spark):
     usable = [(3, [2.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 0.0]), (4, [-3.0, 4.0])] * 2
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
