@@ -1,7 +1,10 @@
 """The junk in these tests is made up: prose that is shouted, stuttered or strewn with symbols."""
 
+from string import ascii_uppercase, digits, punctuation
+
 import numpy as np
 import pytest
+import regex
 
 from filmloom.llm.corpus import bounded_sample, read_table
 from filmloom.llm.quality import drop_low_quality, score_quality
@@ -44,7 +47,39 @@ def strength_by_hand(p, groups, parents):
     within = spread(np.arange(len(p)), groups) / (len(p) - n_groups)
     size = sum((groups == g).sum() / (parents == c).sum() for g, c in zip(groups, parents))
     between = (spread(groups, parents) - (n_groups - n_parents) * within) / (len(p) - size)
-    return max(2, within / between)
+    return max(2, within / between) if between > 1e-12 else 1e12
+
+
+def features_by_hand(text):
+    marks, size = ".,;:?'\"()-", len(text.encode()) + 1
+    kinds = ascii_uppercase, digits, marks, set(punctuation) - set(marks), "\n"
+    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
+    triples = list(zip(words, words[1:], words[2:]))
+    of_words = [
+        sum(len(word.encode()) <= 3 for word in words),
+        sum(len(word.encode()) > 12 for word in words),
+        sum(word == before for before, word in zip(words, words[1:])),
+        len(words) - len(set(words)),
+        len(triples) - len(set(triples)),
+    ]
+    shares = [sum(map(text.count, kind)) / (size + 50) for kind in kinds]
+    return [np.log(size), *np.sqrt(shares + [n / (len(words) + 8) for n in of_words])]
+
+
+def text_probabilities_by_hand(texts, labelled, good):
+    """The ridge logistic model of the broken lines, fitted by reweighted least squares."""
+    features = np.array([features_by_hand(text or "") for text in texts])
+    bends = np.quantile(features[labelled], [0, 0.25, 0.75], axis=0)
+    lines = np.hstack([np.maximum(features - bend, 0) for bend in bends])
+    lines = (lines - lines[labelled].mean(axis=0)) / (lines[labelled].std(axis=0) + 0.02)
+    design = np.column_stack([lines, np.ones(len(texts))])
+    ridge, beta = np.diag([1.0] * lines.shape[1] + [1e-3**0.5]), np.zeros(design.shape[1])
+    for _ in range(200):
+        p = 1 / (1 + np.exp(-design[labelled] @ beta))
+        weight = np.sqrt(p * (1 - p) + 1e-12)
+        system = np.vstack([design[labelled] * weight[:, None], ridge])
+        beta += np.linalg.lstsq(system, np.append((good - p) / weight, -ridge @ beta))[0] / 2
+    return 1 / (1 + np.exp(-design @ beta))
 
 
 def test_site_rates_are_shrunk_as_by_hand(spark, as_if_huge):
@@ -93,6 +128,27 @@ def test_the_training_sample_is_bounded_and_stable(spark):
     assert len(samples[0]) == 100 and samples[0] == samples[1]
 
 
+def test_the_sample_is_judged_as_by_hand_from_its_texts(spark, sample_dir):
+    rows = sorted(stored_rows(sample_dir, "documents", "doc_id", "text", "source", "lang"))
+    labels = dict(stored_rows(sample_dir, "labels", "doc_id", "quality"))
+    labelled = [at for at, row in enumerate(rows) if labels.get(row[0]) is not None]
+    good = np.array([labels[rows[at][0]] for at in labelled])
+    p = text_probabilities_by_hand([row[1] for row in rows], labelled, good)
+
+    rate, parents = np.full(len(p), p.mean()), np.zeros(len(p))
+    for depth in (3, 4):
+        groups = np.unique([str(row[2:depth]) for row in rows], return_inverse=True)[1]
+        weight = strength_by_hand(p, groups, parents)
+        others = (groups == groups[:, None]) & ~np.eye(len(p), dtype=bool)
+        rate, parents = (others @ p + weight * rate) / (others.sum(axis=1) + weight), groups
+    if_good, if_bad = p * rate / good.mean(), (1 - p) * (1 - rate) / (1 - good.mean())
+    expected = if_good / (if_good + if_bad)
+
+    ids, keep, quality, *_ = zip(*sorted(rows_of(document_quality(spark, sample_dir))))
+    assert list(ids) == [row[0] for row in rows] and list(keep) == (expected >= 0.5).tolist()
+    assert np.array(quality) == pytest.approx(expected, abs=1e-4)
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     kept = {row[0]: row[1] for row in rows_of(score_quality(docs, labels.filter("doc_id % 2 = 0")))}
