@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from filmloom.llm import ragged
 
@@ -10,6 +11,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # A cell holds its score times this, plus the place in the passage where its alignment starts.
 _POINT = 2**32
 _CELLS_PER_ROW = 2**15
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def align(items: pa.ListArray, passages: pa.ListArray) -> np.ndarray:
@@ -27,6 +29,31 @@ def align(items: pa.ListArray, passages: pa.ListArray) -> np.ndarray:
     return best
 
 
+def score_ceilings(items: pa.ListArray, passages: pa.ListArray) -> np.ndarray:
+    """For each pair, a score that no alignment exceeds, in time linear in its words.
+
+    A passage's word can only gain if the item has it somewhere, and two in a row need a gap between
+    them unless the item has them in a row too. The best stretch of such gains is the ceiling.
+    """
+
+    def keyed(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pair = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        words = lists.flatten().to_numpy().view(np.uint64) + pair.view(np.uint64) * _MIXER
+        return pair, words, words * _MIXER + np.roll(words, 1)
+
+    _, item_words, item_couples = keyed(items)
+    pair, words, couples = keyed(passages)
+    known = pc.is_in(words, pa.array(item_words)).to_numpy(False)
+    joined = pc.is_in(couples, pa.array(item_couples)).to_numpy(False)
+    gains = np.where(known, MATCH + GAP * (np.roll(known, 1) & ~joined), max(MISMATCH, GAP))
+    # Each pair starts far below the last, so that no stretch reaches back into it.
+    heights = np.cumsum(gains) - pair * _POINT
+    ceilings = np.zeros(len(items), np.int64)
+    np.maximum.at(ceilings, pair, heights - np.minimum.accumulate(heights - gains))
+    # An alignment pays for no gap before its first word.
+    return ceilings - GAP
+
+
 def _pad(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     lengths = lists.value_lengths().to_numpy()
     filled = np.arange(lengths.max()) < lengths[:, None]

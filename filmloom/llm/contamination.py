@@ -4,6 +4,7 @@ Seed and extend, as in sequence search. The seeds are those short runs of an ite
 corpus would hardly produce by chance. They are joined to the documents' runs, and Smith-Waterman
 then aligns the item with the passage around every hit. Rarity is judged by the corpus's word
 counts and not by how often a seed occurs, so an item that leaked a million times keeps its seeds.
+A passage that shares too little with the item to reach the score is not aligned at all.
 
 Wording that many different items share, such as an instruction, is their template. It gives no
 seeds and proves no copy, so a document that quotes it is not set against all those items.
@@ -13,6 +14,7 @@ the join, and the joins are salted for seeds and items that are hit very often.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.llm import ragged
-from filmloom.llm.alignment import MATCH, align
+from filmloom.llm.alignment import MATCH, align, score_ceilings
 from filmloom.llm.bloom import possible_members, share_filter
 from filmloom.llm.corpus import content_hash, long_id, split_documents, stage_numbered, whole_text
 from filmloom.llm.words import HashedTexts, hash_ngrams, hash_words, text_slices
@@ -33,6 +35,7 @@ from filmloom.workspace import stage
 SEED_SPACING = 8
 TEMPLATE_WORDS = 4
 
+_WORDS_AT_ONCE = 2**19
 # Scripts that put no spaces between words.
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
@@ -73,10 +76,10 @@ def find_contamination(
     seeds = stage(_rare_seeds(items, shares, seed_words, max_seed_chance))
     suspects = _suspects(docs, seeds, n_item_words, run_sizes or [seed_words])
 
-    def suffices(score: Column, perfect: Column) -> Column:
+    def suffices(score: Column | np.ndarray, perfect: Column | np.ndarray) -> Column | np.ndarray:
         return (score / perfect >= min_similarity) | (score >= MATCH * enough_words)
 
-    aligned = _align_passages(_passages(suspects, seeds), suspects, items)
+    aligned = _align_passages(_passages(suspects, seeds), suspects, items, suffices)
     score, perfect = F.col("alignment_score"), MATCH * F.col("length")
     copies = aligned.withColumn("similarity", score / perfect).filter(
         suffices(score, perfect) & suffices(F.col("own_score"), F.col("own_perfect"))
@@ -243,7 +246,9 @@ def _passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
-def _align_passages(passages: DataFrame, suspects: DataFrame, items: DataFrame) -> DataFrame:
+def _align_passages(
+    passages: DataFrame, suspects: DataFrame, items: DataFrame, suffices: Callable
+) -> DataFrame:
     passage = F.expr("slice(words, int(first + 1), int(after - first)) AS passage")
     cut = passages.join(suspects.drop("hits"), "row_no")
     cut = stage(cut.select("row_no", "doc_id", "content_hash", "item_no", "first", passage))
@@ -251,8 +256,16 @@ def _align_passages(passages: DataFrame, suspects: DataFrame, items: DataFrame)
     carried = ["row_no", "doc_id", "content_hash", "item_id", "length"]
     added = ["alignment_score", "start_word", "end_word", "own_score", "own_perfect"]
 
-    def extend(batches):
+    def promising(batches):
         for batch in batches:
+            sizes = batch["length"].to_numpy() + batch["passage"].value_lengths().to_numpy()
+            for some, _ in ragged.runs(sizes, _WORDS_AT_ONCE):
+                rows = batch[some]
+                ceilings = score_ceilings(rows["item"], rows["passage"])
+                yield rows.filter(suffices(ceilings, MATCH * rows["length"].to_numpy()))
+
+    def extend(batches):
+        for batch in filter(len, promising(batches)):
             score, start, end = align(batch["item"], batch["passage"])
             first = batch["first"].to_numpy()
             own_score, own_perfect = score.copy(), MATCH * batch["length"].to_numpy()

@@ -6,7 +6,7 @@ from itertools import permutations, product
 
 import pyarrow as pa
 
-from filmloom.llm.alignment import align
+from filmloom.llm.alignment import align, score_ceilings
 from filmloom.llm.contamination import drop_contaminated, find_contamination
 from filmloom.llm.queries import benchmark_copies
 from filmloom.llm.words import hash_words
@@ -58,6 +58,23 @@ def test_alignment_equals_the_textbook_recurrence():
         assert score == score_by_hand(item, passage) == score_by_hand(item, passage[start:end])
 
 
+def test_no_alignment_exceeds_its_ceiling():
+    chance = random.Random(11)
+    vocabularies = [range(chance.randint(2, 40)) for _ in range(3000)]
+    items, passages = (
+        pa.array([chance.choices(words, k=chance.randint(1, n)) for words in vocabularies])
+        for n in (15, 40)
+    )
+    assert (score_ceilings(items[5:], passages[5:]) >= align(items, passages)[0, 5:]).all()
+
+
+def test_the_ceiling_rules_out_a_lone_seed_and_scattered_words():
+    item, filler = list(range(30)), [99] * 20
+    scattered = [word for shared in item for word in (shared, 99, 99)]
+    passages = [[*filler, 4, 5, 6, *filler], scattered, [], [*filler, *item]]
+    assert score_ceilings(pa.array([item] * 4), pa.array(passages)).tolist() == [7, 3, 1, 61]
+
+
 def test_edited_copies_are_found_and_clean_documents_are_not(spark, as_if_huge):
     question, essay = prose(40, "question").split(), prose(120, "essay").split()
     plain = "the of and to in a the a of in and to the"
