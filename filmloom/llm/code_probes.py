@@ -31,10 +31,12 @@ def meeting_cells(rows: DataFrame, queries: DataFrame, probe_bits: int, n_cells:
         for n in range(probe_bits + 1)
         for bits in combinations(range(SUBSTRING_BITS), n)
     ]
+    # Spark's size estimate ignores the explosion, and would let it broadcast far too many probes.
     probes = (
         _filed(queries)
         .withColumn("flip", F.explode(F.expr(f"array({', '.join(map(str, flips))})")))
         .selectExpr("code AS query_code", "bucket ^ flip AS bucket")
+        .hint("merge")
     )
     differences = F.col("code").bitwiseXOR(F.col("query_code"))
     first_table = F.coalesce(

@@ -19,7 +19,7 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from filmloom.llm.bit_slices import pack_bits
@@ -111,12 +111,14 @@ class _Search:
 
     def nearby(self, rows: DataFrame, asked: DataFrame, n_shards: int, bits: int) -> DataFrame:
         """Search the probed radius, cutting a crowded cell into as many tiles as it needs."""
-        n_cells = SUBSTRINGS * n_shards
-        cells = stage(meeting_cells(rows, asked, bits, n_cells))
+        cells = stage(meeting_cells(rows, asked, bits, SUBSTRINGS * n_shards))
         rows, asked = (
-            stage(lookup_join(side, cells.filter(wanted), "code", spread_by=["vec_id"]))
+            lookup_join(side, cells.filter(wanted), "code", spread_by=["vec_id"])
             for side, wanted in ((rows, "NOT is_query"), (asked, "is_query"))
         )
+        # Equal vectors tie, so only their k smallest ids besides the query's own can be answers.
+        rows = top_per_group(rows, ["cell", "code", "embedding"], ["vec_id"], self.k + 1)
+        rows, asked = stage(rows), stage(asked)
         cuts = (
             F.ceil(F.count_if(~F.col("is_query")) / self.shard_rows).alias("n_shards"),
             F.ceil(F.count_if("is_query") / self.block_queries).alias("n_blocks"),
@@ -159,16 +161,18 @@ class _Search:
                 for n in pc.unique(sides[1][1]).to_pylist() or [1]
             )
 
-        tile, vector = ["cell", "shard", "block"], ["vec_id", "embedding", "code"]
+        def dealt(side: DataFrame, *extra: str) -> GroupedData:
+            # Tiles go to the tasks in turn: their work is far greater than their bytes, and a hash
+            # would give some tasks several and others none.
+            tile = ["cell", "shard", "block"]
+            task = F.expr(f"int((bigint(shard) * n_blocks + block + cell) % {n_tiles}) AS task")
+            side = side.select(task, *tile, "vec_id", "embedding", "code", *extra)
+            return side.repartitionById(n_tiles, "task").groupBy("task", *tile)
+
         shards = rows.withColumn("shard", own("n_shards")).withColumn("block", every("n_blocks"))
         blocks = asked.withColumn("shard", every("n_shards")).withColumn("block", own("n_blocks"))
-        # A fixed number of partitions, because the work in a tile is far greater than its bytes.
-        left, right = (
-            side.repartition(2 * n_tiles, *tile).groupBy(*tile)
-            for side in (shards.select(*tile, *vector), blocks.select(*tile, *vector, "floor"))
-        )
         schema = "query_id bigint, vec_id bigint, score double"
-        return left.cogroup(right).applyInArrow(search, schema)
+        return dealt(shards).cogroup(dealt(blocks, "floor")).applyInArrow(search, schema)
 
 
 def learn_rotation(directions: np.ndarray) -> np.ndarray:
