@@ -2,12 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmloom.operators.skew import cluster_by, hot_keys
-from filmloom.plans.ratings import PAIR, latest
-from filmloom.workspace import materialize, stage
+from filmloom.operators.skew import ROWS_PER_TASK, hot_keys, is_among, task_count
+from filmloom.plans.ratings import PAIR, latest, valid
+from filmloom.workspace import stage
 
 TEST_EVERY = 5
 ACTIVE_USER_FILMS = 5
@@ -28,14 +28,22 @@ def film_split(is_known: Column) -> Column:
 
 def hold_out_last_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the current ratings into those to train on and each active user's most recent one."""
-    hot_users = hot_keys(ratings, "user_id")
-    current = materialize(cluster_by(latest(ratings), "user_id", ["movie_id"], hot_users))
-    last = F.max(F.struct("epoch_seconds", "movie_id", "rating")).alias("last")
-    held_out = stage(
-        current.groupBy("user_id")
-        .agg(last, F.count("*").alias("n_films"))
-        .filter(F.col("n_films") >= ACTIVE_USER_FILMS)
-        .select("user_id", "last.movie_id", "last.rating")
+    n_tasks = task_count(ratings.sparkSession, ratings.count(), ROWS_PER_TASK)
+    hot_users = hot_keys(valid(ratings), "user_id")
+    is_hot = is_among("user_id", hot_users)
+    moment = F.struct("epoch_seconds", "movie_id")
+    history = {"last": F.max(moment), "n_films": F.count("*")}
+
+    # One shuffle by user serves both the choice among repeats and the window.
+    user = Window.partitionBy("user_id")
+    current = latest(ratings.filter(~is_hot).repartition(n_tasks, "user_id")).withColumns(
+        {name: total.over(user) for name, total in history.items()}
     )
-    training = current.join(held_out, list(PAIR), "left_anti").select(*PAIR, "rating")
-    return materialize(training), held_out
+    if hot_users:
+        spread = latest(ratings.filter(is_hot))
+        totals = spread.groupBy("user_id").agg(*(v.alias(name) for name, v in history.items()))
+        current = current.unionByName(spread.join(F.broadcast(totals), "user_id"))
+    is_held_out = (moment == F.col("last")) & (F.col("n_films") >= ACTIVE_USER_FILMS)
+    marked = stage(current.select(*PAIR, "rating", is_held_out.alias("held_out")))
+    training = marked.filter("NOT held_out").drop("held_out")
+    return training, stage(marked.filter("held_out").drop("held_out"))

@@ -7,6 +7,8 @@ lengths, which tells for each user exactly which further blocks could still hold
 """
 
 import math
+from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.models.evaluation import Evaluated, hold_out_last_ratings
+from filmloom.models.evaluation import ACTIVE_USER_FILMS, Evaluated, hold_out_last_ratings
 from filmloom.models.tastes import TasteModel, fit_tastes
 from filmloom.operators.dedup import top_per_group
 from filmloom.operators.running import look_back
 from filmloom.operators.skew import hot_keys, lookup_join
 from filmloom.plans.ratings import PAIR
-from filmloom.workspace import materialize, stage
+from filmloom.workspace import stage
 
 POPULARITY_WEIGHT = 1.5
 FILMS_PER_BLOCK = 256
 USERS_PER_TASK = 20_000
 
+_BEST = (
+    "user_id bigint, bias double, taste array<double>, movie_id array<bigint>, score array<double>"
+)
+
 
 def _with_place(films: DataFrame, measure: str) -> DataFrame:
     """Number the films from 0 in ``place``, by descending measure and then by id."""
@@ -48,13 +54,12 @@ def recommend(
     appeal = F.col("bias") + F.log("n_ratings") * POPULARITY_WEIGHT + model.mean
     films = _with_place(model.films.select("movie_id", appeal.alias("appeal"), "taste"), "appeal")
     films = stage(films.withColumn("block", F.floor(F.col("place") / films_per_block)))
-    seen = lookup_join(rated, films.select("movie_id", "block"), "movie_id", spread_by=["user_id"])
     askers = model.users.join(users, "user_id", "left_semi").select("user_id", "bias", "taste")
 
-    # Stored, because Spark would fold a literal key away and join the shards by a nested loop.
-    first_requests = stage(askers.withColumn("block", F.lit(0).cast("bigint")))
-    first = _best_of_blocks(first_requests, films.filter("block = 0"), seen.filter("block = 0"), n)
-    first = materialize(first.withColumn("last_block", _last_promising_block(films, n)))
+    first = _best_of_one_block(askers, films.filter("block = 0"), rated, n)
+    first = first.withColumn("last_block", _last_promising_block(films, n))
+    still_needed = {c: F.when(F.col("last_block") > 0, F.col(c)) for c in ("bias", "taste")}
+    first = stage(first.withColumns(still_needed))
     unsettled = first.filter("last_block > 0")
     listed = F.posexplode(F.arrays_zip("movie_id", "score"))
     columns = ("user_id", "pos + 1 AS rank_no", "col.movie_id", "col.score")
@@ -62,6 +67,9 @@ def recommend(
     if unsettled.isEmpty():
         return settled
 
+    open_users = stage(unsettled.select("user_id"))
+    seen = stage(lookup_join(rated.select(*PAIR), open_users, "user_id", spread_by=["movie_id"]))
+    seen = lookup_join(seen, films.select("movie_id", "block"), "movie_id", spread_by=["user_id"])
     further_blocks = F.explode(F.sequence(F.lit(1), "last_block")).alias("block")
     further = _best_of_blocks(unsettled.select(*askers.columns, further_blocks), films, seen, n)
     finalists = further.unionByName(unsettled.drop("last_block")).select("user_id", listed)
@@ -88,8 +96,8 @@ def _last_promising_block(films: DataFrame, n: int) -> Column:
     return last_block
 
 
-def _best_of_blocks(requests: DataFrame, films: DataFrame, seen: DataFrame, n: int) -> DataFrame:
-    """Per request (a user and a block), arrays of the block's best unseen films and scores."""
+def _scorer(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that gives each asker arrays of the best unseen offered films and their scores."""
 
     def best(askers: pa.Table, offered: pa.Table) -> pa.Table:
         def matrix(table: pa.Table) -> np.ndarray:
@@ -114,11 +122,28 @@ def _best_of_blocks(requests: DataFrame, films: DataFrame, seen: DataFrame, n: i
             .append_column("score", pa.ListArray.from_arrays(offsets, top_scores[unseen]))
         )
 
+    return best
+
+
+def _best_of_one_block(askers: DataFrame, films: DataFrame, rated: DataFrame, n: int) -> DataFrame:
+    """Everyone's best unseen films of a single block, which is small enough to go to every task."""
+    best, offered = _scorer(n), films.select("movie_id", "appeal", "taste").toArrow()
+    seen = rated.filter(F.col("movie_id").isin(offered["movie_id"].to_pylist()))
+    seen_lists = seen.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen"))
+
+    def score(batches):
+        for batch in batches:
+            if offered.num_rows:
+                yield from best(pa.table(batch), offered).to_batches()
+
+    return askers.join(seen_lists, "user_id", "left").mapInArrow(score, _BEST)
+
+
+def _best_of_blocks(requests: DataFrame, films: DataFrame, seen: DataFrame, n: int) -> DataFrame:
+    """Per request (a user and a block), arrays of the block's best unseen films and scores."""
     # A list holds no more than one block's films, however much its user has rated.
     seen_lists = seen.groupBy("user_id", "block").agg(F.collect_list("movie_id").alias("seen"))
-    cores = films.sparkSession.sparkContext.defaultParallelism
-    least_shards = F.when(F.col("block") == 0, cores).otherwise(1)
-    n_shards = F.greatest(F.ceil(F.count("*") / USERS_PER_TASK), least_shards).alias("n_shards")
+    n_shards = F.ceil(F.count("*") / USERS_PER_TASK).alias("n_shards")
     shards = stage(requests.groupBy("block").agg(n_shards))
     askers = (
         lookup_join(requests, shards, "block", spread_by=["user_id"])
@@ -131,36 +156,40 @@ def _best_of_blocks(requests: DataFrame, films: DataFrame, seen: DataFrame, n: i
     return (
         askers.groupBy("block", "shard")
         .cogroup(offered.drop("block").groupBy("film_block", "film_shard"))
-        .applyInArrow(
-            best,
-            "user_id bigint, bias double, taste array<double>,"
-            " movie_id array<bigint>, score array<double>",
-        )
+        .applyInArrow(_scorer(n), _BEST)
     )
 
 
 def _popularity_hits(training: DataFrame, held_out: DataFrame, n: int) -> DataFrame:
     """The users whose held-out film is among the ``n`` most rated films they have not rated."""
     popularity = training.groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
-    places = stage(_with_place(popularity, "n_ratings").drop("n_ratings"))
-    hot = hot_keys(training, "movie_id")
+    # Nobody can skip more films than they have rated, so no later place can be a hit.
+    most_rated = training.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    places = _with_place(stage(popularity), "n_ratings").drop("n_ratings")
+    places = stage(places.filter(F.col("place") < most_rated + n))
     wanted, rated = (
-        lookup_join(side, places, "movie_id", spread_by=["user_id"], hot=hot)
+        lookup_join(side, places, "movie_id", spread_by=["user_id"])
         for side in (held_out, training)
     )
     goals = wanted.selectExpr("user_id", "place AS goal")
+    is_sure = F.col("goal") < n
+    hot_users = hot_keys(training, "user_id")
     return (
-        lookup_join(rated, goals, "user_id", spread_by=["movie_id"])
+        lookup_join(rated, goals.filter(~is_sure), "user_id", spread_by=["movie_id"], hot=hot_users)
         .groupBy("user_id", "goal")
         .agg(F.count_if(F.col("place") < F.col("goal")).alias("skipped"))
         .filter(F.col("goal") - F.col("skipped") < n)
+        .drop("skipped")
+        .unionByName(goals.filter(is_sure))
     )
 
 
 def recommend_to_active_users(ratings: DataFrame, n: int = 10) -> Evaluated:
     """Recommend films without each active user's last rating, and see how often it is hit."""
     training, held_out = hold_out_last_ratings(ratings)
-    recommended = recommend(fit_tastes(training), held_out, training, n)
+    model = fit_tastes(training)
+    maybe_active = model.users.filter(F.col("n_ratings") >= ACTIVE_USER_FILMS - 1)
+    recommended = recommend(replace(model, users=maybe_active), held_out, training, n)
 
     def rate_of(hits: DataFrame) -> Column:
         return F.try_divide(hits.agg(F.count("*")).scalar(), "n_held_out")

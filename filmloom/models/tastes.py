@@ -1,26 +1,32 @@
 """Learning tastes from ratings, by alternating least squares with user and film biases.
 
-MLlib's ALS takes only 32-bit ids and keeps all ratings of a film in one task. Here each step's
-normal equations are ordinary sums, so the map tasks absorb a film or user of any size.
+MLlib's ALS takes only 32-bit ids and keeps all ratings of a film in one task. Here the users are
+dealt into blocks of bounded size, whose ratings are packed once. A block is sent the factors of
+each of its films once, fits its users a chunk at a time, and answers with what they say about each
+film. So factors never travel with every rating, and a film of any size costs a row per block.
+A user who would overload a chunk is fitted by a join and ordinary sums instead.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.scores import SCORES
+from filmloom.models import least_squares
 from filmloom.models.evaluation import Evaluated, hold_out_last_ratings
-from filmloom.operators.skew import hot_keys, lookup_join
+from filmloom.models.least_squares import BIAS_PENALTY, N_FACTORS, PRODUCTS, RANK, as_lists, solve
+from filmloom.operators.parcels import pack_by
+from filmloom.operators.skew import hot_keys, is_among, lookup_join, task_count
 from filmloom.plans.ratings import PAIR
 from filmloom.workspace import materialize, stage
 
-RANK = 4
 ITERATIONS = 2
-BIAS_PENALTY = 3.0
-TASTE_PENALTY = 15.0
+RATINGS_PER_BLOCK = 20_000_000
+RATINGS_PER_CHUNK = 250_000
 
 
 @dataclass(frozen=True)
@@ -49,33 +55,68 @@ class TasteModel:
 
 def fit_tastes(training: DataFrame, iterations: int = ITERATIONS) -> TasteModel:
     """Fit the model to materialized rows that are unique by user and film."""
-    mean = training.agg(F.avg("rating")).first()[0] or 0.0
-    hot = {key: hot_keys(training, key) for key in PAIR}
+    n_ratings, mean = training.agg(F.count("*"), F.coalesce(F.avg("rating"), F.lit(0.0))).first()
+    n_blocks = task_count(training.sparkSession, n_ratings, RATINGS_PER_BLOCK)
+    n_chunks = task_count(training.sparkSession, n_ratings, RATINGS_PER_CHUNK)
+    hot_users = hot_keys(training, "user_id")
+    is_hot = is_among("user_id", hot_users)
+
+    chunked = training.withColumn("chunk", F.when(~is_hot, F.pmod(F.hash("user_id"), n_chunks)))
+    block = F.col("chunk") % n_blocks
+    packable = chunked.filter(~is_hot).select("chunk", *PAIR, F.col("rating").cast("double"))
+    parcels = stage(pack_by(packable, "chunk")).withColumn("block", block)
+    tallies = stage(
+        chunked.withColumn("block", block)
+        .repartition(n_blocks, "block", "movie_id")
+        .groupBy("block", "movie_id")
+        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    )
+
+    def from_blocks(films: DataFrame, step: Callable, schema: str) -> DataFrame:
+        factors = films.select("movie_id", F.concat(F.array("bias"), "taste").alias("factors"))
+        sent = tallies.filter("block IS NOT NULL").drop("total").join(factors, "movie_id")
+        blocks = parcels.unionByName(sent, allowMissingColumns=True)
+        blocks = blocks.repartitionById(n_blocks, "block").sortWithinPartitions("movie_id", "chunk")
+        return blocks.mapInArrow(partial(step, mean), schema)
+
+    def from_hot_users(key: str, other: DataFrame, other_key: str) -> DataFrame:
+        evidence = F.concat("taste", F.array(F.col("rating") - mean - F.col("bias")))
+        rated = training.filter(is_hot).join(other, other_key)
+        return rated.select(key, F.lit(1).alias("n"), evidence.alias("evidence"))
 
-    def refit(key: str, other_key: str, other: DataFrame) -> DataFrame:
-        fixed = other.select(other_key, "bias", "taste")
-        rated = lookup_join(training, fixed, other_key, spread_by=[key], hot=hot[other_key])
-        return _least_squares(rated.withColumn("rating", F.col("rating") - mean), key)
+    def fit_hot_users(films: DataFrame) -> DataFrame:
+        return _least_squares(from_hot_users("user_id", films, "movie_id"), "user_id")
 
     noise = [F.xxhash64("movie_id", F.lit(i)) / 2.0**64 for i in range(RANK)]
-    films = training.groupBy("movie_id").agg(
-        (F.sum(F.col("rating") - mean) / (F.count("*") + BIAS_PENALTY)).alias("bias"),
+    films = tallies.groupBy("movie_id").agg(
+        ((F.sum("total") - F.sum("n") * mean) / (F.sum("n") + BIAS_PENALTY)).alias("bias"),
         F.array(*noise).alias("taste"),
     )
     for _ in range(iterations):
-        films = stage(refit("movie_id", "user_id", refit("user_id", "movie_id", films)))
-    return TasteModel(mean, stage(refit("user_id", "movie_id", films)), films)
-
-
-def _least_squares(rated: DataFrame, key: str) -> DataFrame:
-    """Per key, the bias and taste that best explain its ratings given the other side's."""
-    inputs = ["1D", *(f"taste[{i}]" for i in range(RANK))]
-    gram = [f"sum({a} * {b})" for i, a in enumerate(inputs) for b in inputs[: i + 1]]
-    moments = [f"sum({a} * (rating - bias))" for a in inputs]
-    sums = F.expr(f"array({', '.join(gram + moments)})")
+        schema = "movie_id bigint, n bigint, evidence array<double>"
+        evidence = from_blocks(films, least_squares.film_evidence, schema)
+        if hot_users:
+            fitted = F.broadcast(stage(fit_hot_users(films)))
+            evidence = evidence.unionByName(from_hot_users("movie_id", fitted, "user_id"))
+        films = stage(_least_squares(evidence.repartition(n_blocks, "movie_id"), "movie_id"))
+
+    schema = "user_id bigint, n_ratings bigint, bias double, taste array<double>"
+    users = from_blocks(films, least_squares.user_factors, schema)
+    if hot_users:
+        users = users.unionByName(fit_hot_users(films))
+    return TasteModel(mean, stage(users), films)
+
+
+def _least_squares(evidence: DataFrame, key: str) -> DataFrame:
+    """Per key, the bias and taste that best explain rows of the evidence of ``n`` ratings."""
+    inputs = ["1D", *(f"evidence[{i}]" for i in range(N_FACTORS))]
+    terms = [
+        f"sum(IF(n = 1, {inputs[i]} * {inputs[j]}, evidence[{place}]))"
+        for place, (i, j) in enumerate(PRODUCTS)
+    ]
     return (
-        rated.groupBy(key)
-        .agg(F.count("*").alias("n_ratings"), sums.alias("sums"))
+        evidence.groupBy(key)
+        .agg(F.sum("n").alias("n_ratings"), F.expr(f"array({', '.join(terms)})").alias("sums"))
         .withColumn("solution", _solve(F.col("sums")))
         .selectExpr(key, "n_ratings", "solution[0] AS bias", f"slice(solution, 2, {RANK}) AS taste")
     )
@@ -83,20 +124,12 @@ def _least_squares(rated: DataFrame, key: str) -> DataFrame:
 
 def _solve(sums: Column) -> Column:
     """Solve ridge systems given as their lower triangle followed by their right-hand side."""
-    penalties = np.diag([BIAS_PENALTY] + [TASTE_PENALTY] * RANK)
 
     @F.arrow_udf("array<double>")
-    def solve(batch: pa.Array) -> pa.Array:
-        size = len(penalties)
-        rows, columns = np.tril_indices(size)
-        packed = batch.flatten().to_numpy().reshape(len(batch), len(rows) + size)
-        systems = np.empty((len(batch), size, size))
-        systems[:, rows, columns] = systems[:, columns, rows] = packed[:, :-size]
-        solutions = np.linalg.solve(systems + penalties, packed[:, -size:, None])
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * size
-        return pa.ListArray.from_arrays(offsets, solutions.ravel())
-
-    return solve(sums)
+    def solutions(batch: pa.Array) -> pa.Array:
+        return as_lists(solve(batch.flatten().to_numpy().reshape(len(batch), len(PRODUCTS))))
+
+    return solutions(sums)
 
 
 def predict_last_ratings(ratings: DataFrame) -> Evaluated:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 HOT_KEY_SETTING = "spark.filmloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
+ROWS_PER_TASK = 1_500_000
 SALT = "_salt"
 
 # A key at the threshold is expected this often in the sample that looks for hot keys.
@@ -133,13 +134,15 @@ def salted_sides(
     )
 
 
-def cluster_by(df: DataFrame, key: str, spread_by: Sequence[str], hot: Sequence) -> DataFrame:
-    """Bring each key's rows into one partition, except the hot keys', which go to all of them.
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """The number of cores, doubled until no task gets more than its rows.
 
-    Later aggregations by the key then do nearly all their work before they shuffle.
+    Any such count divides the larger ones, so rows that are hashed into both stay together.
     """
-    n_salts = _n_salts(df.sparkSession)
-    return df.repartition(key, _salt(key, hot, spread_by, n_salts))
+    n_tasks = spark.sparkContext.defaultParallelism
+    while n_tasks * rows_per_task < n_rows:
+        n_tasks *= 2
+    return n_tasks
 
 
 def _n_salts(spark: SparkSession) -> int:

@@ -156,6 +156,32 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def task_metrics(spark, folder):
+    """Yields a list that gets the metrics of the block's tasks, from an event log in the folder."""
+    jvm, context, tasks = spark._jvm, spark._jsc.sc(), []
+    folder.mkdir()
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        conf.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "events").open() as lines:
+        tasks += filter(None, (json.loads(line).get("Task Metrics") for line in lines))
+
+
 @contextmanager
 def stop_at_commit(after=False):
     """Expect the block to be stopped just before, or just after, its first warehouse commit."""
