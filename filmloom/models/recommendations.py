@@ -8,7 +8,6 @@ lengths, which tells for each user exactly which further blocks could still hold
 
 import math
 from collections.abc import Callable
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.models.evaluation import ACTIVE_USER_FILMS, Evaluated, hold_out_last_ratings
+from filmloom.models.evaluation import Evaluated, hold_out_last_ratings
 from filmloom.models.tastes import TasteModel, fit_tastes
 from filmloom.operators.dedup import top_per_group
 from filmloom.operators.running import look_back
@@ -187,9 +186,7 @@ def _popularity_hits(training: DataFrame, held_out: DataFrame, n: int) -> DataFr
 def recommend_to_active_users(ratings: DataFrame, n: int = 10) -> Evaluated:
     """Recommend films without each active user's last rating, and see how often it is hit."""
     training, held_out = hold_out_last_ratings(ratings)
-    model = fit_tastes(training)
-    maybe_active = model.users.filter(F.col("n_ratings") >= ACTIVE_USER_FILMS - 1)
-    recommended = recommend(replace(model, users=maybe_active), held_out, training, n)
+    recommended = recommend(fit_tastes(training).for_active_users(), held_out, training, n)
 
     def rate_of(hits: DataFrame) -> Column:
         return F.try_divide(hits.agg(F.count("*")).scalar(), "n_held_out")

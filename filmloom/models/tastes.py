@@ -8,7 +8,7 @@ A user who would overload a chunk is fitted by a join and ordinary sums instead.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.scores import SCORES
 from filmloom.models import least_squares
-from filmloom.models.evaluation import Evaluated, hold_out_last_ratings
+from filmloom.models.evaluation import ACTIVE_USER_FILMS, Evaluated, hold_out_last_ratings
 from filmloom.models.least_squares import BIAS_PENALTY, N_FACTORS, PRODUCTS, RANK, as_lists, solve
 from filmloom.operators.parcels import pack_by
 from filmloom.operators.skew import hot_keys, is_among, lookup_join, task_count
 from filmloom.plans.ratings import PAIR
-from filmloom.workspace import materialize, stage
+from filmloom.workspace import stage
 
 ITERATIONS = 2
 RATINGS_PER_BLOCK = 20_000_000
@@ -40,6 +40,10 @@ class TasteModel:
     users: DataFrame
     films: DataFrame
 
+    def for_active_users(self) -> "TasteModel":
+        """Without the users who have too few training ratings to have had one held out."""
+        return replace(self, users=self.users.filter(F.col("n_ratings") >= ACTIVE_USER_FILMS - 1))
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating``; a user or film that was not in training counts as average."""
         scored = pairs
@@ -136,7 +140,7 @@ def predict_last_ratings(ratings: DataFrame) -> Evaluated:
     """Predict each active user's most recent rating from all the other ratings."""
     training, held_out = hold_out_last_ratings(ratings)
     model = fit_tastes(training)
-    predictions = materialize(model.predict(held_out))
+    predictions = stage(model.for_active_users().predict(held_out))
 
     def error_of(guess: Column) -> Column:
         return F.sqrt(F.avg(F.pow(guess - F.col("rating"), 2)))

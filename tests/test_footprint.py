@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmloom.models import tastes
+from filmloom.models.evaluation import hold_out_last_ratings
 from filmloom.models.recommendations import recommend_to_active_users
 from filmloom.operators.skew import HOT_KEY_SETTING
 from filmloom.workspace import stage
-from tests.support import assert_same_rows, rows_of, settings, task_metrics
+from tests.support import assert_same_rows, rows_of, settings, source_frame, task_metrics
 
 N_RATINGS = 200_000
 
@@ -52,6 +53,26 @@ def test_recommending_sends_no_factors_along_with_the_ratings(spark, measure):
     assert bytes_moved(tasks) < 120 * N_RATINGS
 
 
+def test_predicting_sends_no_factors_along_with_the_ratings(spark, measure):
+    ratings = stage(made_up_ratings(spark, N_RATINGS, 8, 2_000))
+    tasks = measure(lambda: tastes.predict_last_ratings(ratings).report)
+    assert bytes_moved(tasks) < 100 * N_RATINGS
+
+
+@pytest.mark.parametrize("hot_key_rows", [6, 100_000])
+def test_a_user_with_just_five_films_is_predicted_by_their_own_taste(spark, hot_key_rows):
+    rows = [(1, film, 5.0, None) for film in range(5)] + [(1, 4, 1.0, None)]
+    rows += [(2, film, 1.0, 9 - film) for film in range(5)]
+    rows += [(3, film % 4, 3.0, film) for film in range(7)]
+    ratings = stage(source_frame(spark, "ratings", rows))
+    with settings(spark, {HOT_KEY_SETTING: hot_key_rows}):
+        training, held_out = hold_out_last_ratings(ratings)
+        predictions = tastes.predict_last_ratings(ratings).predictions
+    assert_same_rows(held_out, [(1, 4, 5.0), (2, 0, 1.0)])
+    assert training.count() == 12
+    assert_same_rows(predictions, tastes.fit_tastes(training).predict(held_out))
+
+
 @pytest.mark.parametrize("hot_key_rows", [25, 100_000])
 def test_tastes_fitted_in_blocks_equal_plain_least_squares(spark, monkeypatch, hot_key_rows):
     monkeypatch.setattr(tastes, "RATINGS_PER_BLOCK", 300)
