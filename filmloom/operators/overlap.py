@@ -12,13 +12,14 @@ becomes one bit of a mask on its items, and its share of an overlap is read off
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.operators.dedup import top_per_group
+from filmloom.operators.pair_counts import count_pairs
+from filmloom.operators.parcels import pack_by
 from filmloom.operators.skew import hot_keys_by_count, lookup_join
 from filmloom.workspace import stage
 
@@ -50,6 +51,7 @@ def overlapping_pairs(
     groups = _measure_groups(memberships, tiling)
     items = _describe_items(memberships, list(groups.giants), min_common, best_per_item)
     items, n_listed = _number_items(items)
+    width = (items.agg(F.max("code")).first()[0] or 0) + 1
     hot_items = hot_keys_by_count(items, "item", "size")
     hot_codes = hot_keys_by_count(items, "code", "size") if hot_items else []
     cores = memberships.sparkSession.sparkContext.defaultParallelism
@@ -60,7 +62,7 @@ def overlapping_pairs(
     # No slice of an item holds more than half a block's share of the memberships.
     slices = F.ceil(F.col("size") * (2 * n_blocks / groups.n_memberships))
     tiles = _tiles(members.withColumn("slices", slices), n_blocks, min_common)
-    counted = _count_blocks(tiles, n_blocks, tiling)
+    counted = _count_blocks(tiles, n_blocks, width, tiling)
 
     pairs = counted.groupBy("code", "partner").agg(F.sum("n").alias("n"))
     others = items.selectExpr("code AS partner", "item AS other", "size AS other_size", "withheld")
@@ -206,47 +208,8 @@ def _tiles(members: DataFrame, n_blocks: int, min_common: int) -> DataFrame:
     )
 
 
-def _count_blocks(tiles: DataFrame, n_blocks: int, tiling: Tiling) -> DataFrame:
+def _count_blocks(tiles: DataFrame, n_blocks: int, width: int, tiling: Tiling) -> DataFrame:
     """Per block, how often each anchor meets each later partner, if as often as it needs."""
-    steps_in_memory = tiling.steps_in_memory
-
-    def ranked(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct codes in order, and the place there of every code of the lists."""
-        encoded = lists.flatten().dictionary_encode()
-        codes, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        return codes, ranks.astype(np.int32)[encoded.indices.to_numpy()]
-
-    def count(block: pa.Table) -> pa.Table:
-        anchor_lists, needed_lists, partner_lists = (
-            block[name].combine_chunks() for name in ("anchors", "needed", "partners")
-        )
-        anchors, anchor_ranks = ranked(anchor_lists)
-        partners, partner_ranks = ranked(partner_lists)
-        width = len(partners)
-        needed = np.empty(len(anchors), np.int64)
-        needed[anchor_ranks] = needed_lists.flatten().to_numpy()
-
-        # The lists are sorted, so an anchor's partners are the last ones of its tile's list.
-        tile_of = anchor_lists.value_parent_indices().to_numpy()
-        ends = np.cumsum(partner_lists.value_lengths().to_numpy(), dtype=np.int64)[tile_of]
-        lengths = ends - np.searchsorted(
-            partner_lists.value_parent_indices().to_numpy() * width + partner_ranks,
-            tile_of * width + np.searchsorted(partners, anchors, side="right")[anchor_ranks],
-        )
-        n_passes = 1 + lengths.sum() // steps_in_memory
-        found = []
-        for pass_no in range(n_passes):
-            chosen = anchor_ranks % n_passes == pass_no
-            steps = lengths[chosen]
-            places = np.repeat(ends[chosen] - np.cumsum(steps), steps)
-            places += np.arange(len(places))
-            cells = np.repeat(anchor_ranks[chosen].astype(np.int64) * width, steps)
-            cells, counts = np.unique(cells + partner_ranks[places], return_counts=True)
-            enough = counts >= needed[cells // width]
-            rows, columns = np.divmod(cells[enough], width)
-            pairs = anchors[rows], partners[columns], counts[enough]
-            found.append(pa.table(pairs, ["code", "partner", "n"]))
-        return pa.concat_tables(found)
-
-    blocks = tiles.repartitionById(n_blocks, "block").groupBy("block")
-    return blocks.applyInArrow(count, "code bigint, partner bigint, n bigint")
+    blocks = pack_by(tiles, "block").repartitionById(n_blocks, "block")
+    count = partial(count_pairs, width, tiling.steps_in_memory)
+    return blocks.mapInArrow(count, "code bigint, partner bigint, n bigint")

@@ -7,6 +7,7 @@ shuffle files and in the memory of the task that sorts them.
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,13 @@ def pack_by(df: DataFrame, key: str) -> DataFrame:
     return df.mapInArrow(pack, f"{key} int, parcel binary")
 
 
-def unpack(parcels: Iterable[bytes]) -> list[np.ndarray]:
-    """The parcels' columns as int64. View doubles as float64, and see array_values for arrays."""
-    return [np.concatenate(parts) for parts in zip(*map(_parts, parcels))]
+def unpack(parcels: Iterable[bytes], n_parts: int | None = None) -> list[np.ndarray]:
+    """The parcels' columns as parts of int64, or only the first ``n_parts`` of these.
+
+    View doubles as float64, and see array_values for arrays.
+    """
+    opened = (islice(_parts(parcel), n_parts) for parcel in parcels)
+    return [np.concatenate(parts) for parts in zip(*opened)]
 
 
 def array_values(lengths: np.ndarray, gaps: np.ndarray) -> np.ndarray:

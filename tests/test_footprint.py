@@ -1,6 +1,8 @@
 """What the costly jobs shuffle, store and hold in memory. All ratings are made up for the tests."""
 
+import tracemalloc
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from filmloom.models import tastes
 from filmloom.models.evaluation import hold_out_last_ratings
 from filmloom.models.recommendations import recommend_to_active_users
+from filmloom.operators.pair_counts import count_pairs
+from filmloom.operators.parcels import pack_by
 from filmloom.operators.skew import HOT_KEY_SETTING
 from filmloom.workspace import stage
 from tests.support import assert_same_rows, rows_of, settings, source_frame, task_metrics
@@ -113,3 +117,24 @@ def test_tastes_fitted_in_blocks_equal_plain_least_squares(spark, monkeypatch, h
             [(*row[:3], *row.taste) for row in found.collect()],
             [(key, len(rated[key]), *factors) for key, factors in expected.items()],
         )
+
+
+def test_counting_few_items_takes_no_more_memory_for_more_groups(spark):
+    codes = "sequence(0, 19)"
+    tiles = spark.range(0, 5_000, 1, 1).selectExpr(
+        "0 AS block", f"{codes} AS anchors", "array_repeat(1, 20) AS needed", f"{codes} AS partners"
+    )
+    batches = pack_by(tiles, "block").toArrow().to_batches()
+
+    def peak_bytes(copies):
+        tracemalloc.start()
+        try:
+            found = list(count_pairs(20, 2_000_000, iter(batches * copies)))
+            peak = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        rows = [tuple(row.values()) for batch in found for row in batch.to_pylist()]
+        assert rows == [(*pair, 5_000 * copies) for pair in combinations(range(20), 2)]
+        return peak
+
+    assert peak_bytes(60) < 1.2 * peak_bytes(6)
