@@ -2,9 +2,9 @@
 
 This is one triangle of a sparse matrix product. Items are put in an order, small ones first, and
 dealt as anchors into blocks of bounded work. Each block receives the later members of its anchors'
-groups as their partners, and one task counts it in arrays. So a pair is shipped and counted once,
-as two numbers whatever the items' type, and only becomes a row if it can reach the required
-overlap.
+groups as their partners, and one task counts it in arrays. So a pair is counted once, and only
+becomes a row if it can reach the required overlap. It is shipped at most once, as a compressed gap
+between two small codes whatever the items' type; a group's anchors in one block share their list.
 
 Both kinds of skew are split. An item in very many groups is counted in slices. A giant group
 becomes one bit of a mask on its items, and its share of an overlap is read off the masks.
@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from filmloom.operators.dedup import top_per_group
 from filmloom.operators.pair_counts import count_pairs
 from filmloom.operators.parcels import pack_by
-from filmloom.operators.skew import hot_keys_by_count, lookup_join
+from filmloom.operators.skew import (
+    ROWS_PER_TASK,
+    SALT,
+    hot_keys_by_count,
+    lookup_join,
+    salted_sides,
+    task_count,
+)
 from filmloom.workspace import stage
 
 _MASK_BITS = 63
@@ -31,8 +38,9 @@ class Tiling:
     """How the work is cut up. No setting changes the result."""
 
     list_length: int = 1_024
-    steps_per_block: int = 16_000_000
+    steps_per_block: int = 64_000_000
     steps_in_memory: int = 2_000_000
+    steps_per_pass: int = 16_000_000
 
 
 def overlapping_pairs(
@@ -50,43 +58,55 @@ def overlapping_pairs(
     """
     groups = _measure_groups(memberships, tiling)
     items = _describe_items(memberships, list(groups.giants), min_common, best_per_item)
-    items, n_listed = _number_items(items)
-    width = (items.agg(F.max("code")).first()[0] or 0) + 1
+    items, n_listed, width = _number_items(items)
     hot_items = hot_keys_by_count(items, "item", "size")
     hot_codes = hot_keys_by_count(items, "code", "size") if hot_items else []
-    cores = memberships.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(cores, math.ceil(groups.steps(n_listed) / tiling.steps_per_block))
-
-    members = lookup_join(memberships, items, "item", spread_by=["group"], hot=hot_items)
-    members = _with_list_counts(members, groups, n_listed, tiling.list_length)
-    # No slice of an item holds more than half a block's share of the memberships.
-    slices = F.ceil(F.col("size") * (2 * n_blocks / groups.n_memberships))
-    tiles = _tiles(members.withColumn("slices", slices), n_blocks, min_common)
-    counted = _count_blocks(tiles, n_blocks, width, tiling)
-
-    pairs = counted.groupBy("code", "partner").agg(F.sum("n").alias("n"))
+    spark, steps = memberships.sparkSession, groups.steps(n_listed)
+    n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(steps / tiling.steps_per_block))
+    n_passes = max(1, math.ceil(steps / n_blocks / tiling.steps_per_pass))
+    n_tasks = task_count(spark, groups.n_memberships, ROWS_PER_TASK)
+
+    def described(rows: DataFrame) -> DataFrame:
+        # No slice of an item holds more than half a block's share of the memberships.
+        slices = F.ceil(F.col("size") * (2 * n_blocks / groups.n_memberships))
+        # A slice sees only part of its item's groups, so it has to report every count.
+        needed = F.when(slices > 1, 1).otherwise(min_common - F.bit_count("mask"))
+        members = lookup_join(rows, items, "item", spread_by=["group"], hot=hot_items)
+        return members.withColumns({"slices": slices, "needed": needed})
+
+    short, long = _split_by_degree(memberships, groups, tiling.list_length)
+    tiles = _with_later_partners(_short_tiles(described(short), n_blocks, n_tasks))
+    if long is not None:
+        members = _with_list_counts(described(long), groups, n_listed, tiling.list_length)
+        tiles = tiles.unionByName(_with_later_partners(_long_tiles(members, n_blocks)))
+    counted = _count_blocks(tiles, n_blocks, n_passes, width, tiling)
+
+    # One shuffle serves both the sum over an anchor's slices and the join of its partners.
     others = items.selectExpr("code AS partner", "item AS other", "size AS other_size", "withheld")
-    pairs = lookup_join(pairs, others, "partner", spread_by=["code"], hot=hot_codes)
-    pairs = lookup_join(pairs, items.drop("withheld"), "code", spread_by=["partner"], hot=hot_codes)
+    counted, others = salted_sides(counted, others, "partner", ["code"], hot_codes)
+    pairs = counted.repartition("partner", SALT).groupBy("partner", SALT, "code")
+    pairs = pairs.agg(F.sum("n").alias("n")).join(others, ["partner", SALT]).drop(SALT)
+    pairs = lookup_join(pairs, items.drop("withheld"), "code", spread_by=["other"], hot=hot_codes)
     pairs = pairs.withColumn("n_common", F.expr("n + bit_count(mask & withheld)"))
     return _both_ways(pairs.filter(F.col("n_common") >= min_common))
 
 
-def _number_items(items: DataFrame) -> tuple[DataFrame, int]:
-    """Store the items with a small unique ``code``, and count those on the giants' lists.
+def _number_items(items: DataFrame) -> tuple[DataFrame, int, int]:
+    """The items with a small unique ``code``, how many the giants list, and a bound on the codes.
 
-    Codes rise with the size, so that hot items are partners and seldom anchors. The listed items
-    come last, or the giants would not bring them to the others.
+    Codes rise with the size, so that hot items are partners and seldom anchors, and so that the
+    usual partners lie close together. The listed items come last, or the giants would not bring
+    them to the others.
     """
+    is_listed = F.expr("mask != withheld")
+    order = is_listed, "size", "item"
+    items = items.repartitionByRange(*order).sortWithinPartitions(*order)
     items = stage(items.withColumn("serial", F.monotonically_increasing_id()))
     # Spark counts a task's rows in the lower 33 bits. Without those gaps, lists compress better.
     task, row = F.shiftright("serial", 33), F.col("serial") % 2**33
-    is_listed = F.expr("mask != withheld")
     totals = items.agg(F.max(task) + 1, F.max(row) + 1, F.count_if(is_listed)).first()
     n_tasks, n_rows, n_listed = (total or 0 for total in totals)
-    item_class = F.floor(F.log2("size")) + F.when(is_listed, 64).otherwise(0)
-    code = (item_class * n_tasks + task) * n_rows + row
-    return items.withColumn("code", code).drop("serial"), n_listed
+    return items.withColumn("code", task * n_rows + row).drop("serial"), n_listed, n_tasks * n_rows
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -149,14 +169,21 @@ def _describe_items(
     return marked.withColumn("withheld", F.coalesce("withheld", "mask"))
 
 
+def _split_by_degree(
+    memberships: DataFrame, groups: _Groups, length: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The members of the groups that fit one list, and those of any others with their degree."""
+    if groups.largest <= length:
+        return memberships, None
+    long_groups = stage(groups.degrees.filter(F.col("degree") > length))
+    hot = hot_keys_by_count(long_groups, "group", "degree")
+    marked = lookup_join(memberships, long_groups, "group", "left", spread_by=["item"], hot=hot)
+    return marked.filter("degree IS NULL"), marked.filter("degree IS NOT NULL")
+
+
 def _with_list_counts(members: DataFrame, groups: _Groups, n_listed: int, length: int) -> DataFrame:
     """Add into how many lists a member's group is cut, and whether it is listed as a partner."""
-    degree = F.lit(1)
-    if groups.largest > length:
-        long_groups = stage(groups.degrees.filter(F.col("degree") > length))
-        hot = hot_keys_by_count(long_groups, "group", "degree")
-        members = lookup_join(members, long_groups, "group", "left", spread_by=["item"], hot=hot)
-        degree = F.coalesce("degree", degree)
+    degree = F.col("degree")
     in_giant = F.col("group").isin(*groups.giants)
     n_partners = F.when(in_giant, F.least(degree, F.lit(n_listed))).otherwise(degree)
     return members.withColumns(
@@ -169,25 +196,41 @@ def _with_list_counts(members: DataFrame, groups: _Groups, n_listed: int, length
 
 
 def _bucket(column: str, n: Column, seed: int) -> Column:
-    return F.pmod(F.xxhash64(column, F.lit(seed)), n)
+    # Spark may evaluate a join key ahead of the filter that drops the rows without any bucket.
+    return F.pmod(F.xxhash64(column, F.lit(seed)), F.greatest(n, F.lit(1)))
+
+
+def _block(n_blocks: int) -> Column:
+    block = F.pmod(F.col("code") + _bucket("group", F.col("slices"), 2), F.lit(n_blocks))
+    return block.cast("int").alias("block")
+
+
+def _short_tiles(members: DataFrame, n_blocks: int, n_tasks: int) -> DataFrame:
+    """Rows that set a group's anchors in one block against all its members, in one shuffle."""
+    by_block = F.sort_array(F.collect_list(F.struct(_block(n_blocks), "code", "needed")))
+    n_anchors = "size(blocks) - size(array_remove(blocks, block))"
+    anchors = f"slice(members, int(array_position(blocks, block)), {n_anchors}) AS anchors"
+    return (
+        members.select("group", "code", "slices", "needed")
+        .repartition(n_tasks, "group")
+        .groupBy("group")
+        .agg(by_block.alias("members"))
+        .selectExpr("members", "members.block AS blocks", "sort_array(members.code) AS partners")
+        .withColumn("block", F.explode(F.array_distinct("blocks")))
+        .selectExpr("block", anchors, "partners")
+        .withColumn("lowest", F.expr("anchors[0].code"))
+    )
 
 
-def _tiles(members: DataFrame, n_blocks: int, min_common: int) -> DataFrame:
-    """Rows that set a group's anchors in one block against one list of its later members."""
-    blocks = F.lit(n_blocks)
-    block = F.pmod(_bucket("item", blocks, 1) + _bucket("group", F.col("slices"), 2), blocks)
-    # A slice sees only part of its item's groups, so it has to report every count.
-    needed = F.when(F.col("slices") > 1, 1).otherwise(min_common - F.bit_count("mask"))
+def _long_tiles(members: DataFrame, n_blocks: int) -> DataFrame:
+    """Rows that set a group's anchors in one block against one list of its members."""
     anchors = (
         members.filter("partner_lists > 0")
         .groupBy(
-            "group",
-            "partner_lists",
-            block.cast("int").alias("block"),
-            _bucket("item", F.col("anchor_lists"), 3),
+            "group", "partner_lists", _block(n_blocks), _bucket("item", F.col("anchor_lists"), 3)
         )
         .agg(
-            F.collect_list(F.struct("code", needed.alias("needed"))).alias("anchors"),
+            F.collect_list(F.struct("code", "needed")).alias("anchors"),
             F.min("code").alias("lowest"),
         )
         .withColumn("list_no", F.explode(F.sequence(F.lit(0), F.col("partner_lists") - 1)))
@@ -195,9 +238,14 @@ def _tiles(members: DataFrame, n_blocks: int, min_common: int) -> DataFrame:
     partners = (
         members.filter("is_partner")
         .groupBy("group", _bucket("item", F.col("partner_lists"), 3).alias("list_no"))
-        .agg(F.sort_array(F.collect_list("code")).alias("partners"), F.max("code").alias("highest"))
+        .agg(F.sort_array(F.collect_list("code")).alias("partners"))
     )
-    tiles = anchors.join(partners, ["group", "list_no"]).filter("lowest < highest")
+    return anchors.join(partners, ["group", "list_no"])
+
+
+def _with_later_partners(tiles: DataFrame) -> DataFrame:
+    """Keep only the partners after a tile's ``lowest`` anchor, and the tiles that have some."""
+    tiles = tiles.filter("lowest < element_at(partners, -1)")
     # A slice is much faster than a filter, but needs the lowest anchor to be on this very list.
     place = F.array_position("partners", F.col("lowest"))
     later = F.when(place > 0, F.slice("partners", place + 1, F.size("partners"))).otherwise(
@@ -208,8 +256,10 @@ def _tiles(members: DataFrame, n_blocks: int, min_common: int) -> DataFrame:
     )
 
 
-def _count_blocks(tiles: DataFrame, n_blocks: int, width: int, tiling: Tiling) -> DataFrame:
+def _count_blocks(
+    tiles: DataFrame, n_blocks: int, n_passes: int, width: int, tiling: Tiling
+) -> DataFrame:
     """Per block, how often each anchor meets each later partner, if as often as it needs."""
     blocks = pack_by(tiles, "block").repartitionById(n_blocks, "block")
-    count = partial(count_pairs, width, tiling.steps_in_memory)
+    count = partial(count_pairs, width, n_passes, tiling.steps_in_memory)
     return blocks.mapInArrow(count, "code bigint, partner bigint, n bigint")

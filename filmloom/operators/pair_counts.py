@@ -2,6 +2,7 @@
 
 The tiles stay packed and are opened a few at a time. Each such run is reduced to its distinct
 pairs at once, so a block of few items takes little memory however many groups they share.
+A block with more pairs than fit is counted in passes, each for some of its anchors.
 """
 
 import sys
@@ -16,13 +17,14 @@ from filmloom.operators.parcels import array_values, in_runs, unpack, unpacked_b
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RUN_BYTES = 2**19
+_MARKS_PER_RANGE = 4_096
 
 # Ascending cells, each an anchor's rank times the width plus a partner's code, and their counts.
 Tally = tuple[np.ndarray, np.ndarray]
 
 
 def count_pairs(
-    width: int, steps_in_memory: int, batches: Iterator[pa.RecordBatch]
+    width: int, n_passes: int, steps_in_memory: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The code, partner and n of the pairs that meet as often as their anchor needs.
 
@@ -30,12 +32,18 @@ def count_pairs(
     """
     parcels = (parcel for batch in batches for parcel in batch["parcel"].to_pylist())
     runs = list(in_runs(parcels, unpacked_bytes, _RUN_BYTES))
+
+    def count(anchors: np.ndarray, needed: np.ndarray) -> Iterator[pa.RecordBatch]:
+        tallies = [t for run in runs for t in _tallies(run, anchors, width, steps_in_memory)]
+        for cells, counts in _merged(tallies, steps_in_memory):
+            enough = counts >= needed[cells // width]
+            ranks, partners = np.divmod(cells[enough], width)
+            pairs = [anchors[ranks], partners, counts[enough]]
+            yield pa.record_batch(pairs, ["code", "partner", "n"])
+
     anchors, needed = _anchors(runs)
-    tallies = [t for run in runs for t in _tallies(run, anchors, width, steps_in_memory)]
-    for cells, counts in _merged(tallies, len(anchors), width, steps_in_memory):
-        enough = counts >= needed[cells // width]
-        ranks, partners = np.divmod(cells[enough], width)
-        yield pa.record_batch([anchors[ranks], partners, counts[enough]], ["code", "partner", "n"])
+    for first in range(min(n_passes, len(anchors))):
+        yield from count(anchors[first::n_passes].copy(), needed[first::n_passes])
 
 
 def _anchors(runs: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,8 +67,9 @@ def _tallies(run: list[bytes], anchors: np.ndarray, width: int, max_steps: int)
     n_anchors, anchor_gaps, _, _, n_partners, partner_gaps = unpack(run)
     codes, partners = array_values(n_anchors, anchor_gaps), array_values(n_partners, partner_gaps)
     tiles = np.arange(len(n_anchors))
-    tile_of = np.repeat(tiles, n_anchors)
     ranks = np.searchsorted(anchors, codes)
+    chosen = anchors.take(ranks, mode="clip") == codes
+    codes, ranks, tile_of = codes[chosen], ranks[chosen], np.repeat(tiles, n_anchors)[chosen]
 
     # The lists are sorted, so an anchor's partners are the last ones of its tile's list.
     ends = np.cumsum(n_partners)[tile_of]
@@ -76,10 +85,11 @@ def _tallies(run: list[bytes], anchors: np.ndarray, width: int, max_steps: int)
         yield cells, counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
-def _merged(tallies: list[Tally], n_anchors: int, width: int, max_cells: int) -> Iterator[Tally]:
-    """The sum of the tallies, in ranges of anchors with about ``max_cells`` entries each."""
-    n_ranges = -(-sum(len(cells) for cells, _ in tallies) // max_cells)
-    bounds = np.linspace(0, n_anchors, n_ranges + 1).astype(np.int64) * width
+def _merged(tallies: list[Tally], max_cells: int) -> Iterator[Tally]:
+    """The sum of the tallies, in ranges of cells with about ``max_cells`` entries each."""
+    stride = 1 + max_cells // _MARKS_PER_RANGE
+    marks = np.sort(np.concatenate([cells[::stride] for cells, _ in tallies]))
+    bounds = [*marks[:: max_cells // stride], np.iinfo(np.int64).max]
     for bound in zip(bounds, bounds[1:]):
         spans = [slice(*np.searchsorted(cells, bound)) for cells, _ in tallies]
         cells, counts = (

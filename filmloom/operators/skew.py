@@ -134,6 +134,16 @@ def salted_sides(
     )
 
 
+def cluster_by(df: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Deal the rows into tasks of bounded size by their key and a SALT that splits the hot keys.
+
+    An aggregation whose groups include those two columns then needs no shuffle of its own.
+    """
+    n_tasks = task_count(df.sparkSession, df.count(), ROWS_PER_TASK)
+    salt = _salt(key, hot_keys(df, key), spread_by, _SALTS_PER_PARTITION * n_tasks)
+    return df.withColumn(SALT, salt).repartition(n_tasks, key, SALT)
+
+
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
     """The number of cores, doubled until no task gets more than its rows.
 

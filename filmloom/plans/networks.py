@@ -7,14 +7,17 @@ from filmloom.functions.names import credited_name
 from filmloom.operators.clique_rank import clique_pagerank
 from filmloom.operators.dedup import top_per_group
 from filmloom.operators.overlap import overlapping_pairs
+from filmloom.operators.skew import SALT, cluster_by
 from filmloom.plans.ratings import valid
-from filmloom.workspace import materialize
+from filmloom.workspace import stage
 
 
 def similar_films(ratings: DataFrame, n: int = 10, min_common: int = 3) -> DataFrame:
     """For each film, the ``n`` films whose audiences have the highest Jaccard similarity to its."""
-    audiences = valid(ratings).selectExpr("user_id AS group", "movie_id AS item").distinct()
-    pairs = overlapping_pairs(materialize(audiences), min_common, best_per_item=n).selectExpr(
+    rated = valid(ratings).selectExpr("user_id AS group", "movie_id AS item")
+    audiences = cluster_by(rated, "group", ["item"]).distinct().drop(SALT)
+    audiences = stage(audiences.sortWithinPartitions("group"))
+    pairs = overlapping_pairs(audiences, min_common, best_per_item=n).selectExpr(
         "item AS movie_id",
         "other AS other_movie_id",
         "n_common",

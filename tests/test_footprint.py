@@ -14,6 +14,7 @@ from filmloom.models.recommendations import recommend_to_active_users
 from filmloom.operators.pair_counts import count_pairs
 from filmloom.operators.parcels import pack_by
 from filmloom.operators.skew import HOT_KEY_SETTING
+from filmloom.plans.networks import similar_films
 from filmloom.workspace import stage
 from tests.support import assert_same_rows, rows_of, settings, source_frame, task_metrics
 
@@ -129,7 +130,7 @@ def test_counting_few_items_takes_no_more_memory_for_more_groups(spark):
     def peak_bytes(copies):
         tracemalloc.start()
         try:
-            found = list(count_pairs(20, 2_000_000, iter(batches * copies)))
+            found = list(count_pairs(20, 1, 2_000_000, iter(batches * copies)))
             peak = tracemalloc.get_traced_memory()[1]
         finally:
             tracemalloc.stop()
@@ -138,3 +139,8 @@ def test_counting_few_items_takes_no_more_memory_for_more_groups(spark):
         return peak
 
     assert peak_bytes(60) < 1.2 * peak_bytes(6)
+
+
+def test_shared_audiences_cost_few_bytes_per_rating(spark, measure):
+    ratings = stage(made_up_ratings(spark, N_RATINGS, 25, 10_000))
+    assert bytes_moved(measure(lambda: similar_films(ratings))) < 70 * N_RATINGS

@@ -131,6 +131,13 @@ def test_overlaps_are_exact(spark, as_if_huge, rng, n_giants, min_common):
     assert_same_rows(found, overlaps_by_brute_force(groups, min_common))
 
 
+def test_overlaps_counted_in_several_passes_are_exact(spark, rng):
+    groups = skewed_groups(rng, n_giants=2) + [{1, 2, 3}] * 300
+    tiling = Tiling(list_length=8, steps_in_memory=50, steps_per_pass=100)
+    found = overlapping_pairs(memberships(spark, groups), 3, tiling=tiling)
+    assert_same_rows(found, overlaps_by_brute_force(groups, 3))
+
+
 def test_a_pair_of_a_group_is_shipped_at_most_once(spark, rng, monkeypatch):
     groups, shipped = [set(rng.sample(range(200), 4)) for _ in range(100)], []
     count_blocks = overlap._count_blocks
