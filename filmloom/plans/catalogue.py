@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions import names, scores
@@ -10,7 +10,8 @@ from filmloom.functions.dates import epoch_to_date
 from filmloom.operators.dedup import top_per_group
 from filmloom.operators.reshape import labelled_rows
 from filmloom.operators.running import exact_quantile, look_back, place_values
-from filmloom.plans.ratings import valid, valid_and_timed
+from filmloom.operators.skew import SALT, cluster_by
+from filmloom.plans.ratings import PAIR, score_counts, valid, valid_and_timed
 from filmloom.workspace import materialize
 
 ATTRIBUTE_COLUMNS = (
@@ -58,10 +59,9 @@ def film_credits(films: DataFrame, roles: Sequence[str] = CREDIT_ROLES) -> DataF
     return _first_places(people).toDF("kaggle_id", "credit_role", "person_name", "billing_no")
 
 
-def _score_statistics(ratings: DataFrame, *also: Column) -> DataFrame:
-    """Per rated film: count, mean, median, deviation, weighted rating and further aggregates."""
-    by_film = valid(ratings).groupBy(F.col("movie_id").alias("kaggle_id"))
-    counts = materialize(by_film.agg(*scores.count_each_score(), *also))
+def _score_statistics(counts: DataFrame) -> DataFrame:
+    """Add count, mean, median, deviation and weighted rating to each film's score_counts."""
+    counts = materialize(counts.withColumnRenamed("movie_id", "kaggle_id"))
     overall_mean = counts.agg(F.sum(scores.sum_of_scores()) / F.sum(scores.number_of_scores()))
     damped_sum = scores.sum_of_scores() + overall_mean.scalar() * PRIOR_RATINGS
     means = {"n_ratings": scores.number_of_scores(), "mean_rating": scores.mean_score()}
@@ -74,9 +74,24 @@ def _score_statistics(ratings: DataFrame, *also: Column) -> DataFrame:
     )
 
 
+def _score_and_rater_counts(ratings: DataFrame) -> DataFrame:
+    """Like score_counts, with each film's number of distinct raters as ``n_users``."""
+    # Raters are told apart by sorting, as a distinct count would keep all counters for each one.
+    # A rater's repeats share a salt, which lets the counts of a popular film's parts be added up.
+    previous = F.lag("user_id").over(Window.partitionBy("movie_id", SALT).orderBy("user_id"))
+    parts = (
+        cluster_by(valid(ratings).select(*PAIR, "rating"), "movie_id", ["user_id"])
+        .withColumn("is_first", ~previous.eqNullSafe(F.col("user_id")))
+        .groupBy("movie_id", SALT)
+        .agg(*scores.count_each_score(), F.count_if("is_first").alias("n_users"))
+    )
+    totals = (F.sum(name).alias(name) for name in (*scores.SCORE_COLUMNS, "n_users"))
+    return parts.groupBy("movie_id").agg(*totals)
+
+
 def rating_summary(films: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each film's number of ratings and raters and the exact statistics of its scores."""
-    rated = _score_statistics(ratings, F.count_distinct("user_id").alias("n_users"))
+    rated = _score_statistics(_score_and_rater_counts(ratings))
     statistics = ("mean_rating", "median_rating", "std_rating", "weighted_rating")
     return (
         films.join(rated, "kaggle_id", "left")
@@ -91,7 +106,7 @@ def _genres() -> Column:
 
 def top_by_genre(films: DataFrame, ratings: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` rated films of each genre with the best weighted rating."""
-    rated = films.join(_score_statistics(ratings), "kaggle_id")
+    rated = films.join(_score_statistics(score_counts(ratings)), "kaggle_id")
     details = ("kaggle_id", "title", "n_ratings", "weighted_rating")
     entrants = rated.select(F.explode(_genres()).alias("genre"), *details)
     best = top_per_group(entrants, ["genre"], [F.desc("weighted_rating"), "kaggle_id"], n)

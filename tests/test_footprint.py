@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from filmloom.models import tastes
 from filmloom.models.evaluation import hold_out_last_ratings
 from filmloom.models.recommendations import recommend_to_active_users
+from filmloom.operators import skew
 from filmloom.operators.pair_counts import count_pairs
 from filmloom.operators.parcels import pack_by
 from filmloom.operators.skew import HOT_KEY_SETTING
+from filmloom.plans.catalogue import rating_summary
 from filmloom.plans.networks import similar_films
 from filmloom.workspace import stage
 from tests.support import assert_same_rows, rows_of, settings, source_frame, task_metrics
@@ -144,3 +146,22 @@ def test_counting_few_items_takes_no_more_memory_for_more_groups(spark):
 def test_shared_audiences_cost_few_bytes_per_rating(spark, measure):
     ratings = stage(made_up_ratings(spark, N_RATINGS, 25, 10_000))
     assert bytes_moved(measure(lambda: similar_films(ratings))) < 70 * N_RATINGS
+
+
+def test_counting_raters_takes_no_more_task_memory_for_more_ratings(spark, measure, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100_000)
+    # One file, in which one film has half of the rows and each of its raters comes twice.
+    ratings = spark.range(0, 3_000_000, 1, 1).selectExpr(
+        "IF(id % 2 = 0, id % 1500000, id) AS user_id",
+        "IF(id % 2 = 0, 0, id % 1000) AS movie_id",
+        "3D AS rating",
+    )
+    films = spark.createDataFrame([(0, "A"), (1, "B"), (2, "C")], "kaggle_id bigint, title string")
+    ratings, summaries = stage(ratings), []
+
+    def summarize():
+        summaries.append(rating_summary(films, ratings).select("title", "n_ratings", "n_users"))
+        return summaries[0]
+
+    assert max(task["Peak Execution Memory"] for task in measure(summarize)) < 300 * 2**20
+    assert_same_rows(summaries[0], [("A", 1_500_000, 750_000), ("B", 3_000, 3_000), ("C", 0, 0)])
